@@ -1,0 +1,42 @@
+"""The few file system calls that Spark's readers and writers do not offer, on any Hadoop file system."""
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on HDFS, an object store or the local disk, reached with the session's credentials."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._jvm = spark._jvm
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        location = self._hadoop.Path(path)
+        self._fs = location.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._location = self._fs.makeQualified(location)
+
+    @property
+    def uri(self) -> str:
+        """The absolute, percent-encoded address."""
+        return self._location.toUri().toString()
+
+    def exists(self) -> bool:
+        return self._fs.exists(self._location)
+
+    def create(self) -> None:
+        self._fs.mkdirs(self._location)
+
+    def names(self) -> list[str]:
+        """The names of the entries, none if the folder does not exist."""
+        if not self.exists():
+            return []
+        paths = self._hadoop.FileUtil.stat2Paths(self._fs.listStatus(self._location))
+        # Fetched as the one text `{path,path,...}`, since every entry would otherwise cost calls into the JVM.
+        listing = self._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+        return f",{listing[1:-1]}".split(f",{self._location.toString()}/")[1:]
+
+    def touch(self, name: str) -> None:
+        """Create an empty file. Having no content, it appears atomically on every file system."""
+        self._fs.create(self._hadoop.Path(self._location, name), False).close()
+
+    def remove_child(self, name: str) -> None:
+        """Remove a subfolder that the caller has just made."""
+        self._fs.delete(self._hadoop.Path(self._location, name), True)
