@@ -1,0 +1,44 @@
+"""The state of the market that the reports start from."""
+
+from collections.abc import Mapping
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+
+from staylake.feeds import BOOKINGS, HOSTS, LISTINGS, STAMP, Feed
+from staylake.functions.rentals import CONFIRMED, has_status
+from staylake.operators.joins import lookup
+from staylake.operators.timeline import Timeline
+from staylake.plans import models
+
+
+@dataclass(frozen=True)
+class Market:
+    """Current rows and version histories over all deliveries, such as the raw or bronze tables hold."""
+
+    deliveries: Mapping[Feed, DataFrame]
+
+    def current(self, feed: Feed) -> DataFrame:
+        return models.current(feed, self.deliveries[feed])
+
+    def versions(self, feed: Feed) -> DataFrame:
+        return models.versions(feed, self.deliveries[feed])
+
+    def timeline(self, feed: Feed) -> Timeline:
+        return Timeline.of(self.deliveries[feed], feed.key, STAMP)
+
+    def confirmed_bookings(self) -> DataFrame:
+        return self.current(BOOKINGS).where(has_status(CONFIRMED))
+
+    def hosted_listings(self, *host_columns: str) -> DataFrame:
+        """The current listings with the struct `host` of these columns, which is null for an unknown host."""
+        hosts = self.current(HOSTS).selectExpr("host_id", f"struct({', '.join(['host_id', *host_columns])}) AS host")
+        return lookup(self.current(LISTINGS), hosts, "host_id", keys_like=self.deliveries[LISTINGS])
+
+    def with_listing(self, bookings: DataFrame, listings: DataFrame) -> DataFrame:
+        """Left-join rows at booking grain to listings. Hot listings are told from the raw deliveries."""
+        return lookup(bookings, listings, "listing_id", keys_like=self.deliveries[BOOKINGS])
+
+    def with_country(self, bookings: DataFrame) -> DataFrame:
+        """Add the country of each booking's current listing, null without one."""
+        return self.with_listing(bookings, self.current(LISTINGS).select("listing_id", "country"))
