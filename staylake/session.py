@@ -32,6 +32,15 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("staylake").config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like `spark` but for these settings, which thus do not reach the caller's other work."""
+    session = spark.newSession()
+    changed = dict(spark.conf.getAll.items() - session.conf.getAll.items())
+    for name, value in {**changed, **settings}.items():
+        session.conf.set(name, value)
+    return session
+
+
 def working_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused path inside the shared folder named by `spark.checkpoint.dir`.
 
