@@ -1,17 +1,19 @@
 """Data checks. A check is a query for the rows that violate a rule; it passes if there are none."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylake.operators.merge import stack
+from staylake.operators.joins import orphans
+from staylake.operators.merge import stack, union_all
 
 
-def nulls(rows: DataFrame, column: str) -> DataFrame:
-    """The rows in which the column is null. Parquet statistics let the scan skip row groups without any."""
-    return rows.where(F.isnull(column))
+def nulls(rows: DataFrame, *columns: str) -> DataFrame:
+    """The rows with a null in any of the columns. Parquet statistics let the scan skip row groups without one."""
+    return rows.where(" OR ".join(f"{name} IS NULL" for name in columns))
 
 
 def duplicates(rows: DataFrame, column: str) -> DataFrame:
@@ -20,17 +22,9 @@ def duplicates(rows: DataFrame, column: str) -> DataFrame:
     return counts.where(F.col("row_count") > 1)
 
 
-def require_unique(rows: DataFrame, column: str) -> DataFrame:
-    """Return the rows if no value occurs twice, for merges that should fail rather than pick a winner."""
-    example = duplicates(rows, column).first()
-    if example is not None:
-        raise ValueError(f"{column} {example[column]!r} occurs {example.row_count} times.")
-    return rows
-
-
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One `table_name` and `row_count` per table, empty ones included."""
-    counts = {name: rows.agg(F.count("*").alias("row_count")) for name, rows in tables.items()}
+    counts = {name: rows.selectExpr("count(*) AS row_count") for name, rows in tables.items()}
     return stack("table_name", counts)
 
 
@@ -41,17 +35,22 @@ def empty_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 @dataclass(frozen=True)
 class CheckSuite:
-    """Named checks that are evaluated together. `violations[name]` holds the offending rows."""
+    """Named checks that are evaluated together.
+
+    Counting is apart from finding the offending rows, so that checks of one kind share a pass over their
+    table. Each of the `tallies` is one row, with a column of failures per check.
+    """
 
-    violations: Mapping[str, DataFrame]
+    tallies: Sequence[DataFrame]
+    finders: Mapping[str, Callable[[], DataFrame]]
 
-    def ending_in(self, suffix: str) -> "CheckSuite":
-        """Just the checks of one kind, such as `not_null`."""
-        return CheckSuite({name: rows for name, rows in self.violations.items() if name.endswith(suffix)})
+    def violations(self, check_name: str) -> DataFrame:
+        """The rows that fail one check."""
+        return self.finders[check_name]()
 
     def report(self) -> DataFrame:
         """One row per check: `check_name`, its number of `failures`, and whether it `passed`."""
-        counts = row_counts(self.violations).toDF("check_name", "failures")
+        counts = union_all(tally.unpivot([], tally.columns, "check_name", "failures") for tally in self.tallies)
         return counts.withColumn("passed", F.col("failures") == 0)
 
     def failures(self) -> dict[str, int]:
@@ -61,3 +60,36 @@ class CheckSuite:
     def passes(self) -> bool:
         """Run all checks and give one verdict."""
         return not self.failures()
+
+
+def all_of(*suites: CheckSuite) -> CheckSuite:
+    """The checks of all these suites, to be run as one job."""
+    tallies = [tally for suite in suites for tally in suite.tallies]
+    return CheckSuite(tallies, {name: find for suite in suites for name, find in suite.finders.items()})
+
+
+def no_rows(check_name: str, violations: DataFrame) -> CheckSuite:
+    """A check from any query for offending rows."""
+    return CheckSuite([violations.selectExpr(f"count(*) AS {check_name}")], {check_name: lambda: violations})
+
+
+def not_null(rows: DataFrame, columns: Mapping[str, str]) -> CheckSuite:
+    """Checks that columns, given by the names of their checks, are filled."""
+    counts = (f"count_if({column} IS NULL) AS {name}" for name, column in columns.items())
+    tally = nulls(rows, *columns.values()).selectExpr(*counts)
+    return CheckSuite([tally], {name: partial(nulls, rows, column) for name, column in columns.items()})
+
+
+def relationships(rows: DataFrame, parents: Mapping[str, DataFrame]) -> CheckSuite:
+    """The checks `<column>_relationship`: a column's non-null values occur in the same column of its parent.
+
+    The columns must be of one type. Values are counted before they are looked up, so a hot one is a single row.
+    """
+    columns = list(parents)
+    used = rows.unpivot([], columns, "source", "value").dropna().groupBy("source", "value").count()
+    known = stack("source", {name: parent.select(F.col(name).alias("value")) for name, parent in parents.items()})
+    tally = used.join(known, ["source", "value"], "left_anti").selectExpr(
+        *(f"zeroifnull(sum(count) FILTER (WHERE source = '{name}')) AS {name}_relationship" for name in columns)
+    )
+    finders = {f"{name}_relationship": partial(orphans, rows, name, parents[name], name) for name in columns}
+    return CheckSuite([tally], finders)

@@ -47,11 +47,13 @@ def enrich(
     return joined.drop(key).withColumnRenamed("_matched_key", key)
 
 
-def denormalize(fact: DataFrame, dimensions: Sequence[tuple[DataFrame, str]]) -> DataFrame:
+def denormalize(
+    fact: DataFrame, dimensions: Sequence[tuple[DataFrame, str]], keys_like: DataFrame | None = None
+) -> DataFrame:
     """Left-join each dimension on a key of the fact. The fact keeps its rows and its own keys."""
     wide = fact
     for dimension, key in dimensions:
-        wide = lookup(wide, dimension, key, keys_like=fact)
+        wide = lookup(wide, dimension, key, keys_like=fact if keys_like is None else keys_like)
     return wide
 
 

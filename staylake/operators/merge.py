@@ -26,8 +26,9 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]
     """
     columns = rows.columns
     ranked = [*order, *(name for name in columns if name not in keys and name not in order)]
-    winners = rows.dropna(subset=list(keys)).groupBy(*keys).agg(F.max(F.struct(*ranked)).alias("_row"))
-    return winners.select(*keys, "_row.*").select(*columns)
+    greatest = F.expr(f"max(struct({', '.join(ranked)})) AS _row")
+    winners = rows.dropna(subset=list(keys)).groupBy(*keys).agg(greatest)
+    return winners.selectExpr(*(name if name in keys else f"_row.{name}" for name in columns))
 
 
 def deduplicate(rows: DataFrame, key: str, order: Sequence[str] = ()) -> DataFrame:
@@ -35,20 +36,15 @@ def deduplicate(rows: DataFrame, key: str, order: Sequence[str] = ()) -> DataFra
     return greatest_per_key(rows, [key], order).unionByName(rows.where(F.isnull(key)))
 
 
-def upsert(target: DataFrame, *deltas: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Apply the deltas in turn: a matched key is replaced whole, a new or null key is inserted.
+def upsert(target: DataFrame, delta: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Apply a delta that holds each key once at most: a match is replaced whole, a new or null key is inserted."""
+    return target.join(delta, list(keys), "left_anti").unionByName(delta).select(*target.columns)
 
-    Each delta must hold a key once at most. Any number of them takes a single anti join, in which a row
-    is dropped if a later delta has its key.
-    """
-    if not deltas:
-        return target
-    numbered = [rows.withColumn("_turn", F.lit(turn)) for turn, rows in enumerate((target, *deltas))]
-    earlier = union_all(numbered[:-1]).alias("earlier")
-    later = union_all(numbered[1:]).select(*keys, "_turn").alias("later")
-    replaced = [F.col(f"earlier.{name}") == F.col(f"later.{name}") for name in keys]
-    replaced.append(F.col("earlier._turn") < F.col("later._turn"))
-    return earlier.join(later, replaced, "left_anti").drop("_turn").unionByName(deltas[-1])
+
+def without_replaced(rows: DataFrame, later: DataFrame, keys: Sequence[str], turn: str) -> DataFrame:
+    """Drop the rows whose key is in `later` with a greater `turn`. This applies any number of deltas in one join."""
+    is_replaced = [*(f"old.{name} = new.{name}" for name in keys), f"old.{turn} < new.{turn}"]
+    return rows.alias("old").join(later.alias("new"), F.expr(" AND ".join(is_replaced)), "left_anti")
 
 
 def with_stored(delta: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:

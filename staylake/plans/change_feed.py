@@ -48,7 +48,8 @@ class BookingChangeFeed:
         """Publish and apply the changes that the deliveries above the mark bring."""
         self._apply_changes()
         delta = models.as_silver(BOOKINGS, models.current(BOOKINGS, self.changes.pending(deliveries)))
-        self.changes.append(describe_changes(delta, self.bookings.read()).withColumn("run_no", F.lit(run_no)))
+        changes = describe_changes(delta, self.bookings.read_for(delta))
+        self.changes.append(changes.withColumn("run_no", F.lit(run_no)))
         self._apply_changes()
 
     def read(self) -> DataFrame:

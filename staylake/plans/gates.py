@@ -5,26 +5,43 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from staylake.feeds import Feed
-from staylake.operators.checks import CheckSuite, duplicates, empty_tables, nulls
-from staylake.operators.joins import orphans
+from staylake.operators import checks
+from staylake.operators.checks import CheckSuite
 
 REQUIRED_FACT_COLUMNS = ("booking_id", "total_booking_amount", "listing_id", "host_id")
 
 
 def source_checks(raw: Mapping[Feed, DataFrame]) -> CheckSuite:
-    """Every raw row has an id and no raw table is empty. Whole tables count, not just the latest load."""
-    missing_ids = {f"{feed.raw_name}_id_not_null": nulls(rows, feed.key) for feed, rows in raw.items()}
-    empty = empty_tables({feed.raw_name: rows for feed, rows in raw.items()})
-    return CheckSuite({**missing_ids, "raw_tables_not_empty": empty})
+    """The gate before a refresh. Whole tables count, not just the latest load."""
+    return checks.all_of(sources_have_ids(raw), sources_have_rows(raw))
+
+
+def sources_have_ids(raw: Mapping[Feed, DataFrame]) -> CheckSuite:
+    return checks.all_of(*(checks.not_null(raw[feed], {f"{feed.raw_name}_id_not_null": feed.key}) for feed in raw))
+
+
+def sources_have_rows(raw: Mapping[Feed, DataFrame]) -> CheckSuite:
+    return checks.no_rows("raw_tables_not_empty", checks.empty_tables({feed.raw_name: raw[feed] for feed in raw}))
+
+
+def new_ids_are_unique(new_rows: Mapping[Feed, DataFrame]) -> CheckSuite:
+    """For strict runs, which would rather stop than choose between two new deliveries of one id."""
+    repeated = {f"{feed.raw_name}_new_ids_unique": checks.duplicates(new_rows[feed], feed.key) for feed in new_rows}
+    return checks.all_of(*(checks.no_rows(name, ids) for name, ids in repeated.items()))
 
 
 def fact_checks(fact: DataFrame, dim_listings: DataFrame, dim_hosts: DataFrame) -> CheckSuite:
-    """The fact's key is unique, its required columns are filled, and its listings and hosts exist."""
-    return CheckSuite(
-        {
-            "booking_id_unique": duplicates(fact, "booking_id"),
-            **{f"{column}_not_null": nulls(fact, column) for column in REQUIRED_FACT_COLUMNS},
-            "listing_id_relationship": orphans(fact, "listing_id", dim_listings, "listing_id"),
-            "host_id_relationship": orphans(fact, "host_id", dim_hosts, "host_id"),
-        }
-    )
+    """The seven checks after a refresh."""
+    return checks.all_of(fact_is_unique(fact), fact_is_filled(fact), fact_is_linked(fact, dim_listings, dim_hosts))
+
+
+def fact_is_unique(fact: DataFrame) -> CheckSuite:
+    return checks.no_rows("booking_id_unique", checks.duplicates(fact, "booking_id"))
+
+
+def fact_is_filled(fact: DataFrame) -> CheckSuite:
+    return checks.not_null(fact, {f"{column}_not_null": column for column in REQUIRED_FACT_COLUMNS})
+
+
+def fact_is_linked(fact: DataFrame, dim_listings: DataFrame, dim_hosts: DataFrame) -> CheckSuite:
+    return checks.relationships(fact, {"listing_id": dim_listings, "host_id": dim_hosts})

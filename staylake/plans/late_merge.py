@@ -1,17 +1,16 @@
 """Merging the pipe's booking deliveries, which commit out of order, with those of the scheduled loads.
 
-A high-water mark would lose the late ones. Here each delivery is compared with the stored row instead.
+A high-water mark would lose the late ones. Here the stamps decide between a delivery and the stored row.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylake.feeds import BOOKINGS, STAMP
+from staylake.feeds import BOOKINGS
 from staylake.functions.rentals import booking_total
-from staylake.operators.merge import superseding
 from staylake.plans import models
 from staylake.plans.warehouse import Warehouse
-from staylake.sources.tables import KeyedTable
+from staylake.sources.tables import LatestTable
 
 # The origin is compared last and the greater wins, so a row that came both ways counts as scheduled.
 SCHEDULED = "scheduled"
@@ -23,12 +22,11 @@ class MergedBookings:
 
     def __init__(self, warehouse: Warehouse):
         path, columns = warehouse.path("merged_bookings", "silver"), {**BOOKINGS.columns, "origin": "string"}
-        self.table = KeyedTable(warehouse.spark, path, columns, ["booking_id"])
+        self.table = LatestTable(warehouse.spark, path, columns, ["booking_id"])
 
     def merge(self, deliveries: DataFrame, origin: str) -> int:
-        """Upsert the deliveries that beat the stored rows. Batches may come in any order, and twice."""
-        batch = deliveries.select(*BOOKINGS.columns, F.lit(origin).alias("origin"))
-        return self.table.upsert(superseding(batch, self.table.read(), "booking_id", [STAMP]))
+        """Upsert the deliveries. An older row never replaces a newer one, so batches may come in any order."""
+        return self.table.upsert(deliveries.withColumn("origin", F.lit(origin)))
 
     def read(self) -> DataFrame:
         """The bookings in the shape of silver, with their `origin`."""

@@ -92,10 +92,16 @@ def fact(bookings: DataFrame, listings: DataFrame, hosts: DataFrame) -> DataFram
     return enrich(measures, chain).select(*FACT_COLUMNS)
 
 
-def mart(facts: DataFrame, bookings: DataFrame, listings: DataFrame, hosts: DataFrame) -> DataFrame:
-    """One wide row per fact row: its frozen measures beside the current attributes of its dimensions."""
+def mart(
+    facts: DataFrame, bookings: DataFrame, listings: DataFrame, hosts: DataFrame, keys_like: DataFrame | None = None
+) -> DataFrame:
+    """One wide row per fact row: its frozen measures beside the current attributes of its dimensions.
+
+    Bookings go first, because stored tables that had to be shuffled to be read are then partitioned by their
+    id already. The widest dimension goes last. `keys_like` is as in `lookup`.
+    """
     dimensions = [(bookings, "booking_id"), (hosts, "host_id"), (listings, "listing_id")]
-    return denormalize(facts, dimensions).select(*MART_COLUMNS)
+    return denormalize(facts, dimensions, keys_like).selectExpr(*MART_COLUMNS)
 
 
 def _precedence(deliveries: DataFrame) -> list[str]:

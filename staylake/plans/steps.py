@@ -25,30 +25,33 @@ def as_bronze(deliveries: DataFrame) -> DataFrame:
 def update_bronze(warehouse: Warehouse, feed: Feed, raw: Table | DataFrame) -> int:
     """Append the new raw deliveries, keeping every version. Like all steps, return the rows written."""
     bronze = warehouse.bronze(feed)
-    return bronze.append(as_bronze(bronze.pending(raw)))
+    return 0 if bronze.has_caught_up(raw) else bronze.append(as_bronze(bronze.pending(raw)))
 
 
 def update_silver(warehouse: Warehouse, feed: Feed, deliveries: Table | DataFrame) -> int:
     """Upsert the latest new delivery of each id. Being above the mark, it beats whatever is stored."""
     silver = warehouse.silver(feed)
-    return silver.upsert(models.silver(feed, silver.pending(deliveries)))
+    return 0 if silver.has_caught_up(deliveries) else silver.upsert(models.silver(feed, silver.pending(deliveries)))
 
 
 def update_dimension(warehouse: Warehouse, feed: Feed) -> int:
     """Upsert the silver rows above the dimension's mark."""
-    dimension = warehouse.dimension(feed)
-    return dimension.upsert(models.dimension(feed, dimension.pending(warehouse.silver(feed))))
+    silver, dimension = warehouse.silver(feed), warehouse.dimension(feed)
+    if dimension.has_caught_up(silver):
+        return 0
+    return dimension.upsert(models.dimension(feed, dimension.pending(silver)))
 
 
 def fact_rows(warehouse: Warehouse, bookings: DataFrame) -> DataFrame:
     """The fact rows of these silver bookings, given the listings and hosts stored now."""
-    return models.fact(bookings, warehouse.silver(LISTINGS).read(), warehouse.silver(HOSTS).read())
+    listings = warehouse.silver(LISTINGS).read_for(bookings)
+    return models.fact(bookings, listings, warehouse.silver(HOSTS).read_for(listings))
 
 
 def update_fact(warehouse: Warehouse) -> int:
     """Upsert the bookings above the fact's mark. Later changes to a listing or host leave a row as it is."""
-    fact = warehouse.fact()
-    return fact.upsert(fact_rows(warehouse, fact.pending(warehouse.silver(BOOKINGS))))
+    silver, fact = warehouse.silver(BOOKINGS), warehouse.fact()
+    return 0 if fact.has_caught_up(silver) else fact.upsert(fact_rows(warehouse, fact.pending(silver)))
 
 
 def clustered(rows: DataFrame, moment: str, month_column: str) -> DataFrame:
@@ -65,7 +68,9 @@ def update_mart(warehouse: Warehouse) -> int:
     """Replace the mart, unless it was built from exactly these versions of the fact and dimensions."""
     inputs = [warehouse.fact(), *map(warehouse.dimension, (BOOKINGS, LISTINGS, HOSTS))]
     built_from = "-".join(str(table.version()) for table in inputs)
-    rows = models.mart(*(table.read() for table in inputs))
+    if warehouse.mart().last_label() == built_from:
+        return 0
+    rows = models.mart(*(table.read() for table in inputs), keys_like=warehouse.fact().read_unmerged())
     return warehouse.mart().replace(clustered(rows, "booking_date", MART_PARTITION), built_from)
 
 
@@ -75,5 +80,8 @@ def update_snapshot(warehouse: Warehouse, feed: Feed) -> int:
     Going by silver's version rather than by stamps, this also sees late rows that a rebuild brought in.
     """
     silver, history = warehouse.silver(feed), warehouse.snapshot(feed)
-    written = silver.written_since(int(history.last_label() or 0))
-    return history.upsert(history_changes(history.read(), written, feed.key, STAMP), str(silver.version()))
+    seen, version = int(history.last_label() or 0), silver.version()
+    if seen == version:
+        return 0
+    written = silver.written_since(seen)
+    return history.upsert(history_changes(history.read_for(written), written, feed.key, STAMP), str(version))

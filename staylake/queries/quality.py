@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staylake.audits import increments, keys, volume
 from staylake.feeds import BOOKINGS, FEEDS, HOSTS, LISTINGS, STAMP, Feed
-from staylake.operators.checks import CheckSuite
 from staylake.operators.merge import stack
 from staylake.plans import gates, models
 from staylake.plans.refresh import stored_fact_checks
@@ -32,12 +31,12 @@ def source_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_key_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Just the three checks that every raw row has an id."""
-    return gates.source_checks(Exports(spark, data_dir).raw_tables()).ending_in("not_null").report()
+    return gates.sources_have_ids(Exports(spark, data_dir).raw_tables()).report()
 
 
 def source_emptiness_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Just the check that no raw table is empty."""
-    return gates.source_checks(Exports(spark, data_dir).raw_tables()).ending_in("not_empty").report()
+    return gates.sources_have_rows(Exports(spark, data_dir).raw_tables()).report()
 
 
 SOURCE_CHECKS_SQL = f"""
@@ -49,28 +48,26 @@ SOURCE_KEY_CHECKS_SQL = f"{SOURCE_CHECKS_SQL} WHERE check_name LIKE '%not_null'"
 SOURCE_EMPTINESS_CHECK_SQL = f"{SOURCE_CHECKS_SQL} WHERE check_name LIKE '%not_empty'"
 
 
-def _fact_suite(spark: SparkSession, data_dir: str) -> CheckSuite:
-    return stored_fact_checks(warehouse_with_fact(spark, data_dir, LISTINGS, HOSTS))
-
-
 def fact_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven checks over the fact and dimensions that three runs leave."""
-    return _fact_suite(spark, data_dir).report()
+    return stored_fact_checks(warehouse_with_fact(spark, data_dir, LISTINGS, HOSTS)).report()
 
 
 def fact_uniqueness_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Just the check that no booking is in the fact twice."""
-    return _fact_suite(spark, data_dir).ending_in("unique").report()
+    return gates.fact_is_unique(warehouse_with_fact(spark, data_dir).fact().read()).report()
 
 
 def fact_completeness_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Just the four checks that the fact's ids and total are filled."""
-    return _fact_suite(spark, data_dir).ending_in("not_null").report()
+    return gates.fact_is_filled(warehouse_with_fact(spark, data_dir).fact().read()).report()
 
 
 def fact_relationship_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Just the two checks that the fact's listings and hosts are in their dimensions."""
-    return _fact_suite(spark, data_dir).ending_in("relationship").report()
+    warehouse = warehouse_with_fact(spark, data_dir, LISTINGS, HOSTS)
+    listings, hosts = warehouse.dimension(LISTINGS), warehouse.dimension(HOSTS)
+    return gates.fact_is_linked(warehouse.fact().read(), listings.read(), hosts.read()).report()
 
 
 FACT_CHECKS_SQL = f"""WITH {MODEL_VIEWS}

@@ -22,44 +22,45 @@ from pyspark.sql import functions as F
 from staylake.feeds import STAMP, Columns, ddl
 from staylake.functions.clock import timestamp_literal
 from staylake.operators.high_water import FLOOR
-from staylake.operators.merge import union_all, upsert
+from staylake.operators.joins import lookup
+from staylake.operators.merge import greatest_per_key, union_all, without_replaced
+from staylake.operators.sizing import input_bytes, is_small, materialize
 from staylake.session import empty_frame
 from staylake.sources.folders import Folder
 
 MARKERS = "_published"
 MICROSECOND = timedelta(microseconds=1)
 
+# The stored column that tells which write of a keyed table brought a row.
+WRITTEN_IN = "_version"
+# A table that is this many times the size of a batch is searched for the batch's ids rather than joined whole.
+SEARCH_RATIO = 10
+
 
 @dataclass(frozen=True)
 class Part:
-    """A written folder of rows."""
+    """A written folder of rows. It stands for the `span` writes up to the one numbered `version`.
+
+    So an append has a span of 1, and a part that holds the whole table has its version as its span.
+    """
 
+    version: int
+    span: int
     folder: str
     rows: int
     high_water: datetime | None
-
-
-@dataclass(frozen=True)
-class Marker:
-    """The publication of a part, which either holds the whole table (`full`) or adds to it."""
-
-    version: int
-    full: bool
-    part: Part
     label: str
 
     @property
-    def name(self) -> str:
-        newest = self.part.high_water
-        micros = "" if newest is None else (newest - datetime.min) // MICROSECOND
-        kind = "full" if self.full else "delta"
-        return f"{self.version:09d}_{kind}_{self.part.folder}_{self.part.rows}_{micros}_{quote(self.label, '')}"
+    def marker(self) -> str:
+        micros = "" if self.high_water is None else (self.high_water - datetime.min) // MICROSECOND
+        return f"{self.version:09d}_{self.span:09d}_{self.folder}_{self.rows}_{micros}_{quote(self.label, '')}"
 
     @classmethod
-    def from_name(cls, name: str) -> Self:
-        version, kind, folder, rows, micros, label = name.split("_", 5)
-        newest = datetime.min + int(micros) * MICROSECOND if micros else None
-        return cls(int(version), kind == "full", Part(folder, int(rows), newest), unquote(label))
+    def from_marker(cls, marker: str) -> Self:
+        version, span, folder, rows, micros, label = marker.split("_", 5)
+        high_water = datetime.min + int(micros) * MICROSECOND if micros else None
+        return cls(int(version), int(span), folder, int(rows), high_water, unquote(label))
 
 
 class Table:
@@ -91,35 +92,43 @@ class Table:
     def layer(self) -> str:
         return self.path.split("/")[-2]
 
+    def parts(self) -> list[Part]:
+        """The published parts that make up the table now, oldest first."""
+        parts = []
+        for part in map(Part.from_marker, sorted(self._markers.names(), reverse=True)):
+            if not parts or part.version <= parts[-1].version - parts[-1].span:
+                parts.append(part)
+        return parts[::-1]
+
     def version(self) -> int:
         """The number of writes published so far."""
-        live = self._live()
-        return live[-1].version if live else 0
+        parts = self.parts()
+        return parts[-1].version if parts else 0
 
     def last_label(self) -> str:
-        live = self._live()
-        return live[-1].label if live else ""
+        parts = self.parts()
+        return parts[-1].label if parts else ""
 
     def high_water(self) -> datetime | None:
         """The newest stamp stored, None if there is none."""
-        return max(filter(None, (marker.part.high_water for marker in self._live())), default=None)
+        return max((part.high_water for part in self.parts() if part.high_water), default=None)
 
     def count(self) -> int:
-        return sum(marker.part.rows for marker in self._live())
+        return sum(part.rows for part in self.parts())
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the returned frame."""
-        return self._read(self._live())
+        return self._read(self.parts())
 
     def read_after(self, mark: datetime) -> DataFrame:
         """The rows stamped strictly after `mark`. Parts before the first that has any are not opened."""
-        live = self._live()
-        newer = (i for i, marker in enumerate(live) if (marker.part.high_water or mark) > mark)
-        return self._read(live[next(newer, len(live)) :]).where(F.col(self.stamp) > timestamp_literal(mark))
+        parts = self.parts()
+        newer = (i for i, part in enumerate(parts) if part.high_water and part.high_water > mark)
+        return self._read(parts[next(newer, len(parts)) :]).where(F.col(self.stamp) > timestamp_literal(mark))
 
     def written_since(self, version: int) -> DataFrame:
-        """The rows written after the table had this version, whatever their stamps."""
-        return self._read([marker for marker in self._live() if marker.version > version])
+        """The rows written after the table had this version, and any that were compacted with them."""
+        return self._read([part for part in self.parts() if part.version > version])
 
     def pending(self, source: "Table | DataFrame") -> DataFrame:
         """The source rows that an incremental run takes: all at first, then those above this table's mark."""
@@ -129,9 +138,15 @@ class Table:
         mark = self.high_water() or FLOOR
         return source.read_after(mark) if is_stored else source.where(F.col(STAMP) > timestamp_literal(mark))
 
+    def has_caught_up(self, source: "Table | DataFrame") -> bool:
+        """Whether the markers alone show that nothing is `pending`, which saves an idle run its Spark jobs."""
+        if not (isinstance(source, Table) and self.version()):
+            return False
+        return (source.high_water() or datetime.min) <= (self.high_water() or FLOOR)
+
     def append(self, rows: DataFrame, label: str = "") -> int:
         """Add the rows and return their number."""
-        return self._write(rows, False, label)
+        return self._write(rows, label)
 
     def append_if(self, rows: DataFrame, accept: Callable[[], bool]) -> int:
         """Write the rows, but add them only if `accept()` then holds. Return the number written.
@@ -147,70 +162,78 @@ class Table:
 
     def replace(self, rows: DataFrame, label: str = "") -> int:
         """Make the rows the table's only content, and return their number. They may be read from it."""
-        return self._write(rows, True, label)
-
-    def compact(self) -> None:
-        """Rewrite the table as one part."""
-        self.publish(self.stage(self.read()), full=True, label=self.last_label())
+        return self._write(rows, label, whole=True)
 
-    def stage(self, rows: DataFrame) -> Part:
-        """Write a part that no reader sees until it is published."""
-        folder, written = uuid.uuid4().hex, Observation()
-        newest = F.max(self.stamp or timestamp_literal(None))
-        rows = rows.select(*self.columns).observe(written, F.count("*").alias("rows"), newest.alias("newest"))
-        if dict(rows.dtypes) != dict(self.columns):
-            raise TypeError(f"{self.name} takes ({ddl(self.columns)}), not ({ddl(dict(rows.dtypes))}).")
-        rows.write.partitionBy(*self.partition_by).parquet(f"{self.path}/{folder}")
-        return Part(folder, written.get["rows"], written.get["newest"])
+    def stage(self, rows: DataFrame, label: str = "", whole: bool = False) -> Part:
+        """Write the next part, which adds to the table or is the `whole` of it. No reader sees it yet."""
+        version = self.version() + 1
+        return self._store(rows, version, version if whole else 1, label)
 
-    def publish(self, part: Part, full: bool = False, label: str = "") -> None:
+    def publish(self, part: Part) -> None:
         """Make a staged part visible. Adding no rows to an existing table leaves it as it is."""
-        version = self.version()
-        full = full or not version
-        if full or part.rows:
-            self._markers.touch(Marker(version + 1, full, part, label).name)
+        if part.version != self.version() + 1:
+            raise RuntimeError(f"Another job wrote to {self.name} during this write, which is not published.")
+        if part.rows or part.span == part.version:
+            self._markers.touch(part.marker)
+
+    def compact(self, keep: int = 0) -> None:
+        """Rewrite all parts but the first `keep` as one. The table's rows and version stay the same."""
+        parts = self.parts()[keep:]
+        if len(parts) > 1:
+            span = sum(part.span for part in parts)
+            self._markers.touch(self._store(self._read(parts), parts[-1].version, span, parts[-1].label).marker)
 
     def unused(self) -> list[str]:
         """Replaced and never published parts and their markers: safe to delete while no job is running."""
-        live = self._live()
-        entries = Folder(self.spark, self.path).names() + [f"{MARKERS}/{n}" for n in self._markers.names()]
-        needed = {MARKERS, *(m.part.folder for m in live), *(f"{MARKERS}/{m.name}" for m in live)}
+        parts = self.parts()
+        entries = Folder(self.spark, self.path).names() + [f"{MARKERS}/{name}" for name in self._markers.names()]
+        needed = {MARKERS, *(part.folder for part in parts), *(f"{MARKERS}/{part.marker}" for part in parts)}
         return sorted(f"{self.path}/{entry}" for entry in entries if entry not in needed)
 
     @cached_property
     def _markers(self) -> Folder:
         return Folder(self.spark, f"{self.path}/{MARKERS}")
 
-    def _live(self) -> list[Marker]:
-        """The last full part and all after it."""
-        markers = [Marker.from_name(name) for name in sorted(self._markers.names())]
-        return markers[max((i for i, marker in enumerate(markers) if marker.full), default=0) :]
-
-    def _write(self, rows: DataFrame, full: bool, label: str) -> int:
+    def _write(self, rows: DataFrame, label: str, whole: bool = False) -> int:
         if label and label == self.last_label():
             return 0
-        part = self.stage(rows)
-        self.publish(part, full, label)
+        part = self.stage(rows, label, whole)
+        self.publish(part)
         return part.rows
 
-    def _read(self, markers: Sequence[Marker]) -> DataFrame:
-        folders = [f"{self.path}/{marker.part.folder}" for marker in markers if marker.part.rows]
-        return self._combine(folders) if folders else empty_frame(self.spark, self.columns)
+    def _store(self, rows: DataFrame, version: int, span: int, label: str) -> Part:
+        rows = rows.selectExpr(*self.columns)
+        if dict(rows.dtypes) != dict(self.columns):
+            raise TypeError(f"{self.name} takes ({ddl(self.columns)}), not ({ddl(dict(rows.dtypes))}).")
+        folder, written = uuid.uuid4().hex, Observation()
+        newest = F.max(self.stamp or timestamp_literal(None))
+        rows = rows.observe(written, F.count("*").alias("rows"), newest.alias("newest"))
+        self._as_stored(rows, version).write.partitionBy(*self.partition_by).parquet(f"{self.path}/{folder}")
+        figures = written.get
+        return Part(version, span, folder, figures["rows"], figures["newest"], label)
 
-    def _combine(self, folders: Sequence[str]) -> DataFrame:
+    def _as_stored(self, rows: DataFrame, version: int) -> DataFrame:
+        return rows
+
+    def _read(self, parts: Sequence[Part]) -> DataFrame:
         # Spark discovers partition folders under one root at a time.
-        return union_all(map(self._scan, folders)) if self.partition_by else self._scan(*folders)
+        if self.partition_by and parts:
+            return union_all(self._scan([part], self.columns) for part in parts)
+        return self._scan(parts, self.columns)
 
-    def _scan(self, *folders: str) -> DataFrame:
-        return self.spark.read.schema(ddl(self.columns)).parquet(*folders)
+    def _scan(self, parts: Sequence[Part], columns: Columns) -> DataFrame:
+        folders = [f"{self.path}/{part.folder}" for part in parts if part.rows]
+        if not folders:
+            return empty_frame(self.spark, columns)
+        return self.spark.read.schema(ddl(columns)).parquet(*folders)
 
 
 class KeyedTable(Table):
-    """A table with one row per key, kept by upserts.
+    """A table with one row per key, kept by upserts. The first key column is called the id.
 
-    An upsert writes only its own rows, and readers drop the rows that it replaced. Once `max_deltas` have
-    piled up, or they outweigh the base, the table is compacted. Its full size is thus paid for once in
-    many runs, not in each.
+    An upsert writes only its own rows, and readers drop the rows that it replaced. Once `max_parts` have
+    piled up, the recent ones are compacted. An older part joins them only when they outweigh it, so a row is
+    rewritten a logarithmic number of times in its life, and not in every run.
     """
 
     def __init__(
@@ -220,25 +243,67 @@ class KeyedTable(Table):
         columns: Columns,
         keys: Sequence[str],
         stamp: str | None = STAMP,
-        max_deltas: int = 24,
+        max_parts: int = 24,
     ):
         super().__init__(spark, path, columns, stamp)
         self.keys = keys
-        self.max_deltas = max_deltas
+        self.max_parts = max_parts
 
     def count(self) -> int:
-        return self.read().count()
+        return self.read().count() if len(self.parts()) > 1 else super().count()
 
     def append(self, rows: DataFrame, label: str = "") -> int:
         raise TypeError(f"{self.name} is kept by upserts.")
 
     def upsert(self, rows: DataFrame, label: str = "") -> int:
         """Replace or insert the rows, which hold each non-null key once at most; return their number."""
-        sizes = [marker.part.rows for marker in self._live()]
-        base, deltas = sum(sizes[:1]), sizes[1:]
-        if len(deltas) >= self.max_deltas or (len(deltas) > 1 and sum(deltas) > base):
-            self.compact()
-        return self._write(rows, False, label)
-
-    def _combine(self, folders: Sequence[str]) -> DataFrame:
-        return upsert(*map(self._scan, folders), keys=self.keys)
+        sizes = [part.rows for part in self.parts()]
+        if len(sizes) >= self.max_parts:
+            outweighed = (i for i, size in enumerate(sizes) if size <= sum(sizes[i + 1 :]))
+            self.compact(keep=next(outweighed, len(sizes) - 2))
+        return self._write(rows, label)
+
+    def read_unmerged(self) -> DataFrame:
+        """All stored rows, replaced ones too. This needs no join, and serves to tell which values are hot."""
+        return self._scan_versioned(self.parts())
+
+    def read_for(self, batch: DataFrame) -> DataFrame:
+        """At least the rows whose id occurs in the batch, for joining the two.
+
+        A large table is first searched for the ids of a small batch, so that only the matches are merged
+        and joined. If the ids can be broadcast, the table is scanned once and never shuffled.
+        """
+        stored, id_column = self.read_unmerged(), self.keys[0]
+        if is_small(stored) or input_bytes(stored) <= SEARCH_RATIO * input_bytes(batch):
+            return self.read()
+        found = materialize(lookup(stored, batch.select(id_column).distinct(), id_column, "left_semi"))
+        return self._merged(found, found)
+
+    def _as_stored(self, rows: DataFrame, version: int) -> DataFrame:
+        return rows.selectExpr("*", f"{version} AS {WRITTEN_IN}")
+
+    def _read(self, parts: Sequence[Part]) -> DataFrame:
+        if len(parts) < 2:
+            return self._scan(parts, self.columns)
+        return self._merged(self._scan_versioned(parts), self._scan_versioned(parts[1:]))
+
+    def _scan_versioned(self, parts: Sequence[Part]) -> DataFrame:
+        return self._scan(parts, {**self.columns, WRITTEN_IN: "int"})
+
+    def _merged(self, rows: DataFrame, later: DataFrame) -> DataFrame:
+        return without_replaced(rows, later, self.keys, WRITTEN_IN).selectExpr(*self.columns)
+
+
+class LatestTable(KeyedTable):
+    """A keyed table in which a key's row with the latest stamp wins, rather than the one written last.
+
+    Ties go to the greater row. Batches may therefore come in any order and more than once, and an upsert
+    never has to read the table.
+    """
+
+    def upsert(self, rows: DataFrame, label: str = "") -> int:
+        """Offer the rows, which may repeat keys, and return the number of keys. Rows without one are left out."""
+        return super().upsert(self._merged(rows, rows), label)
+
+    def _merged(self, rows: DataFrame, later: DataFrame) -> DataFrame:
+        return greatest_per_key(rows.selectExpr(*self.columns), self.keys, [self.stamp])

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylake.feeds import BOOKINGS, STAMP
-from staylake.operators.merge import superseding, union_all
+from staylake.operators.merge import union_all
 from staylake.plans import models, steps
 from staylake.plans.warehouse import Warehouse
 from staylake.session import concurrently
-from staylake.sources.tables import KeyedTable, Table
+from staylake.sources.tables import LatestTable, Table
 from staylake.streaming.job import StreamJob
 
 
@@ -19,15 +19,14 @@ class LiveBookings(StreamJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.latest = KeyedTable(self.spark, warehouse.path(self.name, "silver"), BOOKINGS.columns, ["booking_id"])
+        self.latest = LatestTable(self.spark, warehouse.path(self.name, "silver"), BOOKINGS.columns, ["booking_id"])
         self.keyless = Table(self.spark, warehouse.path("keyless_bookings", "silver"), BOOKINGS.columns)
 
     def process(self, batch: DataFrame, label: str) -> None:
-        winners = superseding(batch, self.latest.read(), "booking_id", [STAMP])
         concurrently(
             self.spark,
             [
-                lambda: self.latest.upsert(winners, label),
+                lambda: self.latest.upsert(batch, label),
                 lambda: self.keyless.append(batch.where(F.isnull("booking_id")), label),
             ],
         )
@@ -53,23 +52,32 @@ class LiveFact(StreamJob):
 
 
 class DistinctDeliveries(StreamJob):
-    """Unites any number of booking streams and passes on each keyed content once, whatever its stamps."""
+    """Unites any number of booking streams and passes on each keyed content once, whatever its stamps.
+
+    The contents seen are kept in Spark's state store, so a batch costs the same however many came before.
+    An aggregate serves instead of `dropDuplicates` because it also merges copies before the shuffle.
+    """
 
     name = "distinct_deliveries"
+    output_mode = "update"
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.seen = Table(self.spark, warehouse.path(self.name, "bronze"), BOOKINGS.columns)
+        self.passed_on = Table(self.spark, warehouse.path(self.name, "bronze"), BOOKINGS.columns)
 
     def combine(self, *streams: DataFrame) -> DataFrame:
-        return union_all(stream.select(*BOOKINGS.columns) for stream in streams).dropna(subset=["booking_id"])
+        deliveries = union_all(stream.select(*BOOKINGS.columns) for stream in streams).dropna(subset=["booking_id"])
+        # In a stream this is the time of the batch, which a repeated batch takes from the checkpoint.
+        batched = deliveries.withColumn("batch", F.current_timestamp())
+        is_new = (F.min("batch") == F.max("batch")).alias("is_new")
+        return batched.groupBy(*BOOKINGS.fields).agg(F.min(STAMP).alias(STAMP), is_new).where("is_new")
 
     def process(self, batch: DataFrame, label: str) -> None:
-        # Inside a struct two nulls are equal, also in a join.
-        content = F.struct(*BOOKINGS.fields).alias("content")
-        contents = batch.groupBy(*BOOKINGS.fields).agg(F.min(STAMP).alias(STAMP)).select(content, STAMP)
-        unseen = contents.join(self.seen.read().select(content), "content", "left_anti")
-        self.seen.append(unseen.select("content.*", STAMP), label)
+        if label == self.passed_on.last_label():
+            # The rows are stored already, but Spark commits the state of a batch only if the batch is read.
+            batch.count()
+        else:
+            self.passed_on.append(batch, label)
 
     def read(self) -> DataFrame:
-        return self.seen.read()
+        return self.passed_on.read()

@@ -30,7 +30,7 @@ class DailyRevenue(StreamJob):
         )
 
     def process(self, batch: DataFrame, label: str) -> None:
-        winners = superseding(batch, self.counted.read(), "booking_id", [STAMP]).persist()
+        winners = superseding(batch, self.counted.read_for(batch), "booking_id", [STAMP]).persist()
         try:
             corrections = _figures(winners, F.lit(1)).unionByName(_figures(winners.select("stored.*"), F.lit(-1)))
             days = self.daily.read().unionByName(corrections).groupBy("day")

@@ -59,13 +59,14 @@ class LateListingMatch(StreamJob):
 
     def _earlier_arrivals(self, listings: DataFrame) -> DataFrame:
         firsts = listings.groupBy("listing_id").agg(F.min(STAMP).alias("arrived_at"))
-        both = with_stored(firsts, self.arrivals.read(), ["listing_id"])
+        both = with_stored(firsts, self.arrivals.read_for(firsts), ["listing_id"])
         return both.where(F.isnull("stored") | (F.col("arrived_at") < F.col("stored.arrived_at")))
 
     def _changed_holds(self, bookings: DataFrame) -> DataFrame:
         verdict, arrived_at = F.struct("outcome", "released_at"), F.col("arrived_at")
         held = self.read().select(*HOLD_KEYS, verdict.alias("stored"))
-        dated = lookup(held.unionByName(bookings, allowMissingColumns=True), self.arrivals.read(), "listing_id")
+        open_cases = held.unionByName(bookings, allowMissingColumns=True)
+        dated = lookup(open_cases, self.arrivals.read_for(open_cases), "listing_id")
         # A listing's first stamp only ever moves back, so a new booking that need not wait never will.
         of_interest = dated.where(F.isnotnull("stored") | F.isnull(arrived_at) | (arrived_at > F.col(STAMP)))
         distinct = of_interest.groupBy(*HOLD_KEYS, arrived_at).agg(F.max("stored").alias("stored"))

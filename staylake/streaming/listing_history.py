@@ -33,7 +33,7 @@ class ListingHistory(StreamJob):
         self.periods = KeyedTable(self.spark, path, PERIOD_COLUMNS, PERIOD_KEYS, stamp="valid_from")
 
     def process(self, batch: DataFrame, label: str) -> None:
-        self.periods.upsert(changed_periods(self.periods.read(), batch), label)
+        self.periods.upsert(changed_periods(self.periods.read_for(batch), batch), label)
 
     def read(self) -> DataFrame:
         return self.periods.read()
