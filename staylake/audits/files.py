@@ -1,15 +1,20 @@
 """Audits of landed files, given as rows of `file_path`, `landed_at` and `csv_text`. Nothing is loaded."""
 
+from collections.abc import Callable, Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylake.feeds import FEEDS, Feed
-from staylake.functions.parsing import nullify, parse
+from staylake.functions.csv_text import split_fields, split_pieces, split_records
+from staylake.functions.parsing import CONVERTED_TYPES, parse
 from staylake.operators.joins import lookup
 from staylake.operators.sizing import reusable
-from staylake.sources.csv import NULL_TOKENS, field_text, split_fields, split_records
+from staylake.sources.csv import NULL_TOKENS
 from staylake.sources.landing import is_piped, is_scheduled
 
+RECORDS_PER_PIECE = 1000
+
 
 def manifest(files: DataFrame) -> DataFrame:
     """Each file's size and MD5, and as `copy_of` the first file to land with the same, non-empty content."""
@@ -44,30 +49,25 @@ def routing(files: DataFrame) -> DataFrame:
 
 def bad_values(files: DataFrame) -> DataFrame:
     """Every value that would fail a load, with its file, feed, record number and column."""
-    layout = _per_feed({feed: F.lit([list(field) for field in feed.fields.items()]) for feed in FEEDS})
-    fields = _records(files).where(F.col("record_no") > 0).select(
-        "file_path", "feed", "record_no", F.posexplode("fields").alias("position", "field")
-    )
-    bound = fields.withColumns(
-        {"column": F.get(layout, "position"), "raw_value": nullify(field_text(F.col("field")), NULL_TOKENS)}
-    )
-    name, kind, value = F.col("column")[0], F.col("column")[1], F.col("raw_value")
-    kinds = sorted({kind for feed in FEEDS for kind in feed.fields.values()})
-    is_bad = F.coalesce(*(F.when(kind == each, parse(value, each).isNull()) for each in kinds))
-    return bound.where(value.isNotNull() & is_bad).select(
-        "file_path", "feed", "record_no", name.alias("column_name"), value
-    )
+    records = _records(files).where(F.col("record_no") > 0)
+    # With a plain explode, Spark would test for empty arrays before the shuffle and so parse the fields there.
+    fields = records.select("*", F.posexplode_outer("fields").alias("position", "raw_value"))
+
+    name = F.get(_per_feed(lambda feed: feed.fields), "position").alias("column_name")
+    kind = F.get(_per_feed(lambda feed: feed.fields.values()), "position")
+    value = F.col("raw_value")
+    is_bad = F.coalesce(*(F.when(kind == each, parse(value, each).isNull()) for each in CONVERTED_TYPES))
+    return fields.where(~value.isin(*NULL_TOKENS) & is_bad).select("file_path", "feed", "record_no", name, value)
 
 
 def shapes(files: DataFrame) -> DataFrame:
     """What the lenient format hides, per file and feed: odd headers, ragged records and null tokens."""
-    header = _per_feed({feed: F.lit(list(feed.columns)) for feed in FEEDS})
+    header = _per_feed(lambda feed: feed.columns)
     fields, expected = F.col("fields"), F.size(header)
     is_header, is_record = F.col("record_no") == 0, F.col("record_no") > 0
-    bound = F.slice(fields, 1, expected - 1)
-    null_tokens = F.size(F.filter(bound, lambda field: field_text(field).isin(*NULL_TOKENS)))
+    null_tokens = F.size(F.filter(F.slice(fields, 1, expected - 1), lambda field: field.isin(*NULL_TOKENS)))
     return _records(files).groupBy("file_path", "feed").agg(
-        (F.count_if(is_header & (F.transform(fields, field_text) == header)) > 0).alias("header_ok"),
+        (F.count_if(is_header & (fields == header)) > 0).alias("header_ok"),
         F.count_if(is_record).alias("record_count"),
         F.count_if(is_record & (F.size(fields) < expected)).alias("short_records"),
         F.count_if(is_record & (F.size(fields) > expected)).alias("long_records"),
@@ -79,19 +79,23 @@ def _pipe_feeds(path: Column) -> Column:
     return F.array_compact(F.array(*(F.when(is_piped(path, feed), feed.name) for feed in FEEDS)))
 
 
-def _per_feed(values: dict[Feed, Column]) -> Column:
-    return F.create_map(*(part for feed, value in values.items() for part in (F.lit(feed.name), value)))[F.col("feed")]
+def _per_feed(texts: Callable[[Feed], Iterable[str]]) -> Column:
+    """The array of these texts for the feed that the row's column `feed` names."""
+    arrays = F.array(*(F.lit(list(texts(feed))) for feed in FEEDS))
+    return F.map_from_arrays(F.lit([feed.name for feed in FEEDS]), arrays)[F.col("feed")]
 
 
 def _records(files: DataFrame) -> DataFrame:
     """One row of `fields` per record and feed whose pipe takes the file. The header is record 0.
 
-    A file without records gives one row of nulls, so that it is not lost from view.
+    A file without records gives one row of nulls, so that it is not lost from view. The task that holds a
+    file only cuts it into pieces, which are then dealt out to be parsed.
     """
     routed = files.withColumn("feed", F.explode(_pipe_feeds(F.col("file_path"))))
-    records = routed.select(
-        "file_path", "feed", F.posexplode_outer(split_records(F.col("csv_text"))).alias("record_no", "record")
-    )
+    pieces = F.posexplode_outer(split_pieces(F.col("csv_text"), RECORDS_PER_PIECE)).alias("piece_no", "piece")
+    dealt = routed.select("file_path", "feed", pieces).repartition("file_path", "piece_no")
+    records = dealt.select("*", F.posexplode_outer(split_records(F.col("piece"))).alias("offset", "record"))
+    record_no = F.col("piece_no").cast("bigint") * RECORDS_PER_PIECE + F.col("offset")
     return records.select(
-        "file_path", "feed", F.col("record_no").cast("bigint"), split_fields(F.col("record")).alias("fields")
+        "file_path", "feed", record_no.alias("record_no"), split_fields(F.col("record")).alias("fields")
     )

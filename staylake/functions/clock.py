@@ -25,6 +25,11 @@ def timestamp_literal(moment: datetime | None) -> Column:
     return F.lit(moment and moment.isoformat()).cast("timestamp_ntz")
 
 
+def in_utc(instant: Column | str) -> Column:
+    """What a clock in UTC shows at an instant, given as a timestamp with a zone."""
+    return timestamp_literal(datetime(1970, 1, 1)) + F.unix_micros(instant) * F.expr("INTERVAL 1 MICROSECOND")
+
+
 def hours(count: int) -> Column:
     """An interval of whole hours."""
     return F.make_dt_interval(hours=F.lit(count))
@@ -61,6 +66,5 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
 
 def timestamp_text(moment: Column | str) -> Column:
     """The moment as `yyyy-MM-dd HH:mm:ss.SSSSSS`."""
-    text, point = as_column(moment).cast("string"), F.lit(".")
-    fraction = F.split_part(text, point, F.lit(2))
-    return F.concat(F.substring_index(text, ".", 1), point, F.rpad(fraction, 6, "0"))
+    # A cast drops the fraction's trailing zeros, and the point with them. The point is the 20th character.
+    return F.overlay(F.rpad(as_column(moment).cast("string"), 26, "0"), F.lit("."), 20)

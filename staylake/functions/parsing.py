@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+CONVERTED_TYPES = ("bigint", "boolean", "date", "timestamp_ntz")
+
 # The accepted spellings of each type.
 NUMBER = r"[+-]?[0-9]+(\.[0-9]+)?"
 TRUE = r"(?i)true|t|yes|y|on|1"
@@ -36,7 +38,8 @@ def parse(text: Column, kind: str) -> Column:
         case "string":
             return text
         case "bigint":
-            return F.when(matches(text, NUMBER), text.try_cast("decimal(38,0)").try_cast(kind))
+            rounded = F.when(text.contains("."), text.try_cast("decimal(38,0)").try_cast(kind))
+            return F.when(matches(text, NUMBER), rounded.otherwise(text.try_cast(kind)))
         case "boolean":
             return F.when(matches(text, TRUE), True).when(matches(text, FALSE), False)
         case "date":

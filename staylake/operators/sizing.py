@@ -1,11 +1,19 @@
-"""Size checks, by which operators choose between a plan for small inputs and one for any size."""
+"""Size checks, by which operators choose their plan, and intermediate results that are read more than once."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import DataFrame, SparkSession
 
 from staylake.session import working_folder
+from staylake.sources.folders import Folder
 
 UNKNOWN_SIZE = 2**63 - 1
 
+# The folders that `materialize` has made inside the innermost `scratch_space`.
+_made_folders: ContextVar[list[str]] = ContextVar("made_folders")
+
 
 def input_bytes(rows: DataFrame) -> int:
     """The size of all that the plan reads, or `UNKNOWN_SIZE`. It comes from file listings; no job runs."""
@@ -24,11 +32,12 @@ def is_small(rows: DataFrame) -> bool:
 
 
 def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
-    """Write the rows to the shared working folder and read them back.
+    """Write the rows to a new folder in the shared working folder and read them back.
 
     This cuts the lineage in a way that survives lost executors, and makes the true size known.
     """
     folder = working_folder(rows.sparkSession, "rows")
+    _made_folders.get([]).append(folder)
     rows.write.partitionBy(*partition_by).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
@@ -36,3 +45,30 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
 def reusable(rows: DataFrame) -> DataFrame:
     """Prepare rows for being read several times. Small ones are cheaper to compute again than to store."""
     return rows if is_small(rows) else materialize(rows)
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """When the `with` block ends, remove the folders that `materialize` made inside it.
+
+    This suits jobs that store their results. A frame that outlives the block must not depend on those folders.
+    """
+    made: list[str] = []
+    token = _made_folders.set(made)
+    try:
+        yield
+    finally:
+        _made_folders.reset(token)
+        for folder in made:
+            parent, _, name = folder.rpartition("/")
+            Folder(spark, parent).remove_child(name)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep the rows on the executors for the length of a `with` block. Lost ones are computed again."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()

@@ -6,13 +6,14 @@ from datetime import datetime
 from enum import StrEnum, auto
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from staylake.feeds import FEEDS, SOURCE_FILE, STAMP, Feed
 from staylake.functions.clock import timestamp_literal
+from staylake.operators.sizing import scratch_space
 from staylake.plans.warehouse import Warehouse
-from staylake.session import concurrently, empty_frame, local_frame
+from staylake.session import concurrently, empty_frame, local_frame, tuned
 from staylake.sources.csv import BAD_VALUE
 from staylake.sources.landing import LandingArea, is_first_extract
 
@@ -50,6 +51,11 @@ def stamped(rows: DataFrame, loaded_at: datetime) -> DataFrame:
     return rows.withColumn(STAMP, timestamp_literal(loaded_at))
 
 
+def files_with_bad_values() -> Column:
+    """An aggregate over typed records: the sorted names of the files in which a value is not of its type."""
+    return F.sort_array(F.collect_set(F.when(F.col(BAD_VALUE), F.col(SOURCE_FILE)))).alias("bad_files")
+
+
 def load_new_files(landing: LandingArea, warehouse: Warehouse, feed: Feed, loaded_at: datetime) -> Load:
     """Append the feed's files that no earlier load took.
 
@@ -62,7 +68,8 @@ def load_new_files(landing: LandingArea, warehouse: Warehouse, feed: Feed, loade
 def load_all_feeds(landing: LandingArea, warehouse: Warehouse, loaded_at: datetime) -> list[Load]:
     """Load the three feeds side by side. Each succeeds or fails on its own."""
     loads = (partial(load_new_files, landing, warehouse, feed, loaded_at) for feed in FEEDS)
-    return concurrently(warehouse.spark, loads)
+    with tuned(warehouse.spark):
+        return concurrently(warehouse.spark, loads)
 
 
 def bootstrap_feed(landing: LandingArea, warehouse: Warehouse, feed: Feed, loaded_at: datetime) -> Load:
@@ -89,12 +96,12 @@ def _load(landing: LandingArea, warehouse: Warehouse, feed: Feed, files: DataFra
         raise ValueError(f"{raw.name} has rows from {at} or later, so no refresh would pick these up.")
 
     found = Observation()
-    bad_files = F.collect_set(F.when(F.col(BAD_VALUE), F.col(SOURCE_FILE))).alias("bad_files")
-    records = stamped(landing.read(feed, files), at).observe(found, bad_files)
-    records_read = raw.append_if(records, lambda: not found.get["bad_files"])
-    load = Load(feed.name, len(names), records_read, tuple(sorted(found.get["bad_files"])))
+    with scratch_space(warehouse.spark):
+        records = stamped(landing.read(feed, files), at).observe(found, files_with_bad_values())
+        records_read = raw.append_if(records, lambda: not found.get["bad_files"])
+    load = Load(feed.name, len(names), records_read, tuple(found.get["bad_files"]))
     if load.status is LoadStatus.LOADED:
-        ledger.append(stamped(files, at))
+        ledger.append(stamped(files, at).coalesce(1))
     else:
         logger.warning("Nothing was loaded into %s; bad values in: %s", raw.name, ", ".join(load.bad_files))
     return load
@@ -103,6 +110,6 @@ def _load(landing: LandingArea, warehouse: Warehouse, feed: Feed, files: DataFra
 def _loaded_files(warehouse: Warehouse, feed: Feed) -> DataFrame:
     """The ledger of loaded files, completed from the raw rows if a load died between writing the two."""
     raw, ledger = warehouse.raw(feed), warehouse.loaded_files(feed)
-    if (raw.high_water() or datetime.min) > (ledger.high_water() or datetime.min):
+    if raw.is_ahead_of(ledger):
         ledger.append(ledger.pending(raw).select(*ledger.columns).distinct())
     return ledger.read()

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from staylake.feeds import BOOKINGS, FEEDS, HOSTS, LISTINGS, SOURCE_FILE, Feed
 from staylake.operators.merge import stack
+from staylake.operators.sizing import reusable
 from staylake.plans import load
 from staylake.plans.load import LoadStatus
 from staylake.plans.warehouse import Warehouse
@@ -13,6 +14,7 @@ from staylake.queries.sql_views import FILE_VIEWS, per_feed
 from staylake.session import local_frame
 from staylake.sources.exports import Exports
 from staylake.sources.landing import is_first_extract, is_piped, is_scheduled
+from staylake.streaming.job import await_all
 from staylake.streaming.pipes import Pipe, running_pipes
 
 LOAD_COLUMNS = {
@@ -156,8 +158,9 @@ FIRST_BOOKING_EXTRACT_SQL = f"""WITH {FILE_VIEWS}
 
 def _piped_with_two_restarts(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     warehouse, files = new_warehouse(spark), archived_files(spark, data_dir, is_piped, [feed])
+    arrivals = reusable(files.select("file_path", "landed_at"))
     for _, landing in land_by_run(files):
-        Pipe(landing, warehouse, feed, arrivals=files).start().awaitTermination()
+        Pipe(landing, warehouse, feed, arrivals).drain()
     return warehouse.raw(feed).read()
 
 
@@ -185,8 +188,7 @@ def pipe_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the three pipes over one landing area: which of them loaded or skipped each file with records."""
     warehouse, landing = new_warehouse(spark), land_all(Exports(spark, data_dir).landing_files())
     with running_pipes(landing, warehouse, every=None) as pipes:
-        for pipe in pipes:
-            pipe.awaitTermination()
+        await_all(pipes)
 
     def files(feed: Feed) -> DataFrame:
         loaded = warehouse.raw(feed).read().groupBy(SOURCE_FILE).agg(F.count("*").alias("rows_added"))

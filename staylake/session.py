@@ -2,8 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 import pyarrow as pa
@@ -16,21 +18,21 @@ from staylake.feeds import Columns, ddl
 
 T = TypeVar("T")
 
-# Streaming state is kept off the heap, and a batch uploads only what it changed.
-STATE_SETTINGS = {
+# These settings only affect speed. No result depends on them, or on the session's time zone.
+TUNING = {
+    # Streaming state is kept off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # A skewed join is split even where that costs a further shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
+# Left to itself, Spark starts a task for every single file that a load names.
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
-# These settings only affect speed. No result depends on them, or on the session's time zone.
-SETTINGS = {
-    **STATE_SETTINGS,
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+# What can only be set when a session is made.
+STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -38,17 +40,23 @@ SETTINGS = {
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with `SETTINGS`, overridden by `settings`. Master and sizing come from spark-submit."""
-    return SparkSession.builder.appName("staylake").config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    """A session for this library's jobs, with any further settings. Master and sizing come from spark-submit."""
+    builder = SparkSession.builder.appName("staylake")
+    return builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
-    """A session like `spark` but for these settings, which thus do not reach the caller's other work."""
-    session = spark.newSession()
-    changed = dict(spark.conf.getAll.items() - session.conf.getAll.items())
-    for name, value in {**changed, **settings}.items():
-        session.conf.set(name, value)
-    return session
+@contextmanager
+def tuned(spark: SparkSession) -> Iterator[None]:
+    """Apply `TUNING` for the length of a `with` block. Whatever the user has set stays as it is."""
+    settings = {**TUNING, LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}
+    missing = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in missing:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in missing:
+            spark.conf.unset(name)
 
 
 def working_folder(spark: SparkSession, purpose: str) -> str:
@@ -73,7 +81,7 @@ def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T
     """
     jobs = [inheritable_thread_target(spark)(job) for job in jobs]
     with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
-        futures = [pool.submit(job) for job in jobs]
+        futures = [pool.submit(copy_context().run, job) for job in jobs]
     return [future.result() for future in futures]
 
 

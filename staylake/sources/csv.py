@@ -3,60 +3,104 @@
 Records end with LF or CRLF, blank lines are ignored, and the first record is skipped whatever it says.
 Fields may be double-quoted and lose the white space outside their quotes. They bind by position: missing
 ones are null and further ones are dropped.
+
+A quoted field may hold a line break, and Spark reads such CSV with one task per file. That is fine for the
+hourly files, which `read_whole` takes. A first extract may hold a third of a feed, so large files go to
+`read_split`.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from staylake.feeds import Columns, ddl
+from staylake.functions.csv_text import ends_inside_quotes, is_blank, split_records
 from staylake.functions.parsing import nullify, parse
+from staylake.operators.merge import union_all
+from staylake.operators.running import total, with_running
+from staylake.operators.sizing import materialize
 
 BAD_VALUE = "has_bad_value"
+FILE_URI = "file_uri"
 
 # The field values that stand for null, quoted or not.
 NULL_TOKENS = ("NULL", "null", "NA", "")
 
-READER_OPTIONS = {
+FIELD_OPTIONS = {
     "escape": '"',
-    # Left to itself the reader expects every line to end like the first. A CR goes with the white space.
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "true",
     "ignoreTrailingWhiteSpace": "true",
     "mode": "PERMISSIVE",
 }
+# Left to itself the reader expects every line to end like the first. A CR goes with the white space.
+FILE_OPTIONS = {**FIELD_OPTIONS, "header": "true", "lineSep": "\n"}
 
-_QUOTED = r'"((?:[^"]++|"")*+)"'
-_FIELD = rf"(?:[ \t]*+{_QUOTED})?+[^,\n]*+"
+# Senders end a record with their own time, which is never used. Declaring it keeps the usual record from
+# counting as ragged, which costs the reader an exception.
+_SENDER_TIME = "_sender_time"
+_GLOB_ESCAPES = str.maketrans({symbol: "\\" + symbol for symbol in "\\*?[]{}"})
 
 
 @dataclass(frozen=True)
 class CsvDialect:
-    """What a sender may vary. Without `quoted_line_breaks`, Spark can split a file over several tasks."""
+    """How a sender spells null, and the size in bytes above which a file is split over several tasks."""
 
     null_tokens: Sequence[str] = NULL_TOKENS
-    quoted_line_breaks: bool = True
+    split_above: int = 8 * 2**20
+
+    def is_large(self) -> Column:
+        """Whether a scanned file is to be split. Spark decides this from the listing, without opening it."""
+        return F.col("_metadata.file_size") > self.split_above
+
+
+def file_uri() -> Column:
+    """The percent-encoded address of the file that a scanned row comes from."""
+    return F.col("_metadata.file_path").alias(FILE_URI)
+
 
+def as_paths(uris: Iterable[str]) -> list[str]:
+    """The addresses in the form that Spark's readers take, which is that of a glob."""
+    return [unquote(uri).translate(_GLOB_ESCAPES) for uri in uris]
 
-def scan(
-    reader: DataFrameReader | DataStreamReader,
-    paths: str | list[str],
-    fields: Sequence[str],
-    dialect: CsvDialect,
+
+def read_whole(
+    reader: DataFrameReader | DataStreamReader, paths: str | list[str], fields: Sequence[str], takes: Column
 ) -> DataFrame:
-    """Read CSV files, in batch or as a stream, into one text column per field and the file's `file_uri`."""
+    """Read files, in batch or as a stream, into one text column per field and the `FILE_URI`.
+
+    `takes` picks among the files by their `_metadata`.
+    """
     records = (
-        reader.schema(ddl(dict.fromkeys([*fields, "_ragged_line"], "string")))
-        .options(**READER_OPTIONS, header=True, multiLine=dialect.quoted_line_breaks)
-        .option("columnNameOfCorruptRecord", "_ragged_line")
+        reader.schema(_text_schema(*fields, _SENDER_TIME, "_ragged_line"))
+        .options(**FILE_OPTIONS, multiLine=True, columnNameOfCorruptRecord="_ragged_line", inputBufferSize=2**16)
         .csv(paths)
     )
     # The reader takes white space after the last line break for a record.
-    is_blank = F.isnull(fields[0]) & F.col("_ragged_line").isNotNull() & ~F.col("_ragged_line").rlike(r"\S")
-    return records.where(~is_blank).select(*fields, F.col("_metadata.file_path").alias("file_uri"))
+    is_padding = F.isnull(fields[0]) & F.isnotnull("_ragged_line") & is_blank(F.col("_ragged_line"))
+    return records.where(takes & ~is_padding).select(*fields, file_uri())
+
+
+def read_split(spark: SparkSession, uris: Sequence[str], fields: Sequence[str]) -> DataFrame:
+    """As `read_whole`, with each file spread over as many tasks as its size calls for.
+
+    One pass over the lines finds the files that do have a line break inside quotes. In the others a line is
+    a record, and Spark's reader can split them.
+    """
+    unfinished = _lines(spark, uris).where(ends_inside_quotes(F.col("text")))
+    wrapped = {uri for (uri,) in unfinished.select(FILE_URI).distinct().collect()}
+    parts = []
+    if plain := [uri for uri in uris if uri not in wrapped]:
+        reader = spark.read.schema(_text_schema(*fields, _SENDER_TIME)).options(**FILE_OPTIONS)
+        parts.append(reader.csv(as_paths(plain)).select(*fields, file_uri()))
+    if wrapped:
+        parsed = F.from_csv("record", _text_schema(*fields, _SENDER_TIME), FIELD_OPTIONS)
+        records = _rejoined(_lines(spark, wrapped)).withColumn("parsed", parsed)
+        parts.append(records.select(*(f"parsed.{name}" for name in fields), FILE_URI))
+    return union_all(parts)
 
 
 def without_null_tokens(texts: DataFrame, fields: Sequence[str], tokens: Sequence[str]) -> DataFrame:
@@ -74,25 +118,45 @@ def typed(texts: DataFrame, fields: Columns) -> DataFrame:
     return values.withColumn(BAD_VALUE, F.expr(lost or "false")).drop("_text")
 
 
-def split_records(file_text: Column) -> Column:
-    """A whole file's text as the array of its records, header first.
+def _text_schema(*names: str) -> str:
+    return ddl(dict.fromkeys(names, "string"))
 
-    This and the next two functions serve the audits, which need what Spark's reader hides: a record's
-    number and the difference between an empty field and a missing one.
-    """
-    without_mark = F.regexp_replace(file_text, "\\A\ufeff", "")
-    record = rf"(?<![^\n])(?![ \t\r]*+(?:\n|\z)){_FIELD}(?:,{_FIELD})*+"
-    return F.regexp_extract_all(without_mark, F.lit(record), 0)
 
+def _lines(spark: SparkSession, uris: Iterable[str]) -> DataFrame:
+    """The `text` of every line, with the offset of the `block` of its file that one task reads."""
+    lines = spark.read.text(as_paths(uris), lineSep="\n")
+    return lines.select(file_uri(), F.col("_metadata.file_block_start").alias("block"), F.col("value").alias("text"))
 
-def split_fields(record: Column) -> Column:
-    """A record as the array of its fields, still padded and quoted."""
-    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
 
+def _rejoined(lines: DataFrame) -> DataFrame:
+    """Each `record` after the header, with the lines that quotes hold together joined again.
 
-def field_text(field: Column) -> Column:
-    """A field without its padding and quotes."""
-    trimmed = F.btrim(field, F.lit(" \t\r"))
-    unquoted = F.replace(F.regexp_extract(trimmed, _QUOTED, 1), F.lit('""'), F.lit('"'))
-    return F.when(trimmed.startswith('"'), unquoted).otherwise(trimmed)
+    A line with an odd number of quotes toggles between outside and inside. So the toggles before a line tell
+    whether it stands alone, and if not, to which of the file's wrapped records it belongs.
+    """
+    text, toggles, toggled = F.col("text"), F.col("toggles"), F.col("toggled")
+    # Stored, because another scan might cut the files into other blocks.
+    numbered = materialize(
+        lines.withColumns(
+            {
+                "line": F.monotonically_increasing_id(),
+                "toggles": F.regexp_count(text, F.lit('"')) % 2,
+                "filled": (~is_blank(text)).cast("int"),
+            }
+        )
+    )
+    placed = with_running(
+        numbered, [FILE_URI], "line", F.col("block"), toggled=total(toggles), filled_before=total("filled")
+    )
+    stands_alone = (toggled % 2 == 0) & (toggles == 0)
+    in_order = F.sort_array(F.collect_list(F.struct("block", "line", "text")))
+    wrapped = (
+        placed.where(~stands_alone)
+        .groupBy(FILE_URI, F.floor(toggled / 2))
+        .agg(F.array_join(in_order["text"], "\n").alias("text"), F.min("filled_before").alias("filled_before"))
+        # Stray quotes may have joined several records, and none of them must be lost.
+        .select("*", F.posexplode(split_records(text)).alias("position", "record"))
+        .where(F.col("filled_before") + F.col("position") > 0)
+    )
+    single = placed.where(stands_alone & (F.col("filled") > 0) & (F.col("filled_before") > 0))
+    return single.select(FILE_URI, text.alias("record")).unionByName(wrapped.select(FILE_URI, "record"))

@@ -1,17 +1,21 @@
 """The landing area: the folder in which senders drop CSV files. Files stay there and never change."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from urllib.parse import unquote, urlsplit
+from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from staylake.feeds import SOURCE_FILE, Feed
+from staylake.functions.clock import in_utc
 from staylake.functions.parsing import matches
-from staylake.session import local_frame
+from staylake.operators.sizing import input_bytes
+from staylake.session import local_frame, tuned
 from staylake.sources import csv
-from staylake.sources.csv import CsvDialect
+from staylake.sources.csv import FILE_URI, CsvDialect
 from staylake.sources.folders import Folder
 
 # The paths, relative to the landing root, that each way of loading takes for a feed.
@@ -22,10 +26,12 @@ PIPE_PATTERN = r".*{feed}.*\.csv"
 # By default a file stream ignores files that are a week older than the newest, and has no batch limit.
 STREAM_OPTIONS = {"maxFileAge": "36500d", "maxFilesPerTrigger": "20000"}
 
-_GLOB_ESCAPES = str.maketrans({symbol: "\\" + symbol for symbol in "\\*?[]{}"})
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_LARGE_FILE = "large_file"
 
 
 def is_first_extract(path: Column, feed: Feed) -> Column:
+    """Whether the file is the one that first-time setup loads for the feed."""
     return path == FIRST_EXTRACT_PATH.format(feed=feed.name)
 
 
@@ -53,11 +59,11 @@ class LandingArea:
     escaped_names: bool = False
 
     def files(self, subfolder: str = "") -> DataFrame:
-        """The `source_file` and `file_uri` of every file, empty ones included. No file is opened."""
+        """The `file_uri` and `source_file` of every file, empty ones included. No file is opened."""
         folder = f"{self.root}/{subfolder}"
-        uris = self._listing(folder).inputFiles() if Folder(self.spark, folder).exists() else []
-        listed = local_frame(self.spark, [(uri,) for uri in uris], {"file_uri": "string"})
-        return listed.withColumn(SOURCE_FILE, self._relative(F.col("file_uri")))
+        uris = self._binary_files(folder).inputFiles() if Folder(self.spark, folder).exists() else []
+        listed = local_frame(self.spark, [(uri,) for uri in uris], {FILE_URI: "string"})
+        return listed.withColumn(SOURCE_FILE, self._relative(F.col(FILE_URI)))
 
     def scheduled_files(self, feed: Feed) -> DataFrame:
         """The `files` that the scheduled load takes for the feed."""
@@ -65,46 +71,69 @@ class LandingArea:
 
     def contents(self) -> DataFrame:
         """`file_path`, `landed_at` (the modification time in UTC) and `csv_text` of each non-empty file."""
-        return self._listing(self.root).select(
-            self._relative(F.col("_metadata.file_path")).alias("file_path"),
-            F.expr("TIMESTAMP_NTZ '1970-01-01' + unix_micros(modificationTime) * INTERVAL 1 MICROSECOND").alias(
-                "landed_at"
-            ),
+        return self._binary_files(self.root).select(
+            self._relative(csv.file_uri()).alias("file_path"),
+            in_utc("modificationTime").alias("landed_at"),
             F.col("content").cast("string").alias("csv_text"),
         )
 
     def read_text(self, feed: Feed, files: DataFrame) -> DataFrame:
         """The records of some of the `files` as text, with their `source_file` and null tokens in place."""
         # Only names are collected, which Spark needs in one place anyway to plan the scan.
-        paths = [unquote(uri).translate(_GLOB_ESCAPES) for (uri,) in files.select("file_uri").collect()]
-        return self._named(csv.scan(self.spark.read, paths, list(feed.fields), self.dialect))
+        paths = csv.as_paths(uri for (uri,) in files.select(FILE_URI).collect())
+        with tuned(self.spark):
+            texts = csv.read_whole(self.spark.read, paths, list(feed.fields), ~self.dialect.is_large())
+            if not paths or input_bytes(texts) <= self.dialect.split_above:
+                return self._named(texts)
+            large = self._binary_files(paths).where(self.dialect.is_large()).select(csv.file_uri())
+            return self._with_large_files(texts, feed, large)
 
     def read(self, feed: Feed, files: DataFrame) -> DataFrame:
         """The typed records of some of the `files`, with their `source_file` and the bad value flag."""
         return self._typed(self.read_text(feed, files), feed)
 
     def stream(self, feed: Feed) -> DataFrame:
-        """As `read`, for the files of the feed's pipe as they arrive."""
-        reader = self.spark.readStream.options(**STREAM_OPTIONS, recursiveFileLookup=True, pathGlobFilter="*.csv")
-        texts = self._named(csv.scan(reader, self.root, list(feed.fields), self.dialect))
-        return self._typed(texts.where(is_piped(F.col(SOURCE_FILE), feed)), feed)
+        """The files of the feed's pipe as they arrive. Hand each micro-batch to `read_batch`.
 
-    def _listing(self, folder: str) -> DataFrame:
-        return self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+        An ordinary file gives its records as text. A large one gives a single row with its address.
+        """
+        taken, is_large = is_piped(self._relative(csv.file_uri()), feed), self.dialect.is_large()
+        texts = csv.read_whole(self._stream_reader(), self.root, list(feed.fields), taken & ~is_large)
+        listed = self._stream_reader().format("binaryFile").schema(_BINARY_FILE_SCHEMA).load(self.root)
+        large = listed.where(taken & is_large).select(csv.file_uri().alias(_LARGE_FILE))
+        return texts.unionByName(large, allowMissingColumns=True)
+
+    def read_batch(self, feed: Feed, batch: DataFrame) -> DataFrame:
+        """As `read`, for the files of one micro-batch of the `stream`."""
+        texts = batch.where(F.isnull(_LARGE_FILE)).drop(_LARGE_FILE)
+        return self._typed(self._with_large_files(texts, feed, batch.select(_LARGE_FILE).dropna()), feed)
+
+    def _binary_files(self, paths: str | Sequence[str]) -> DataFrame:
+        return self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+
+    def _stream_reader(self) -> DataStreamReader:
+        return self.spark.readStream.options(**STREAM_OPTIONS, recursiveFileLookup=True, pathGlobFilter="*.csv")
+
+    def _with_large_files(self, texts: DataFrame, feed: Feed, large: DataFrame) -> DataFrame:
+        if uris := [uri for (uri,) in large.collect()]:
+            texts = texts.unionByName(csv.read_split(self.spark, uris, list(feed.fields)))
+        return self._named(texts)
 
     def _named(self, texts: DataFrame) -> DataFrame:
-        return texts.withColumn(SOURCE_FILE, self._relative(F.col("file_uri"))).drop("file_uri")
+        return texts.withColumn(SOURCE_FILE, self._relative(F.col(FILE_URI))).drop(FILE_URI)
 
     def _typed(self, texts: DataFrame, feed: Feed) -> DataFrame:
         texts = csv.without_null_tokens(texts, list(feed.fields), self.dialect.null_tokens)
         return csv.typed(texts, feed.fields)
 
     @cached_property
-    def _root_path(self) -> str:
-        return urlsplit(Folder(self.spark, self.root).uri).path.rstrip("/") + "/"
+    def _root_prefix(self) -> str:
+        """The root's address without the scheme, which Spark spells in more than one way."""
+        address = urlsplit(Folder(self.spark, self.root).uri)
+        return f"{address.netloc}{address.path.rstrip('/')}/"
 
     def _relative(self, uri: Column) -> Column:
-        path = _percent_decoded(F.regexp_replace(uri, rf"\A[^/]*(//[^/]*)?\Q{self._root_path}\E", ""))
+        path = _percent_decoded(F.substr(uri, F.instr(uri, self._root_prefix) + len(self._root_prefix)))
         return _percent_decoded(path) if self.escaped_names else path
 
 

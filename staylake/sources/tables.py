@@ -138,11 +138,13 @@ class Table:
         mark = self.high_water() or FLOOR
         return source.read_after(mark) if is_stored else source.where(F.col(STAMP) > timestamp_literal(mark))
 
+    def is_ahead_of(self, other: "Table") -> bool:
+        """Whether this table holds a stamp that is newer than any in the other."""
+        return (self.high_water() or datetime.min) > (other.high_water() or datetime.min)
+
     def has_caught_up(self, source: "Table | DataFrame") -> bool:
         """Whether the markers alone show that nothing is `pending`, which saves an idle run its Spark jobs."""
-        if not (isinstance(source, Table) and self.version()):
-            return False
-        return (source.high_water() or datetime.min) <= (self.high_water() or FLOOR)
+        return isinstance(source, Table) and self.version() > 0 and not source.is_ahead_of(self)
 
     def append(self, rows: DataFrame, label: str = "") -> int:
         """Add the rows and return their number."""
@@ -157,7 +159,7 @@ class Table:
         if accept():
             self.publish(part)
         else:
-            Folder(self.spark, self.path).remove_child(part.folder)
+            self._discard(part)
         return part.rows
 
     def replace(self, rows: DataFrame, label: str = "") -> int:
@@ -175,10 +177,17 @@ class Table:
             raise RuntimeError(f"Another job wrote to {self.name} during this write, which is not published.")
         if part.rows or part.span == part.version:
             self._markers.touch(part.marker)
+        else:
+            self._discard(part)
+
+    def compact(self) -> None:
+        """Rewrite the recent parts as one. The table's rows and version stay the same.
 
-    def compact(self, keep: int = 0) -> None:
-        """Rewrite all parts but the first `keep` as one. The table's rows and version stay the same."""
-        parts = self.parts()[keep:]
+        A part that outweighs all later ones together is left alone, so old data is seldom written again.
+        """
+        parts = self.parts()
+        while len(parts) > 2 and parts[0].rows > sum(part.rows for part in parts[1:]):
+            parts = parts[1:]
         if len(parts) > 1:
             span = sum(part.span for part in parts)
             self._markers.touch(self._store(self._read(parts), parts[-1].version, span, parts[-1].label).marker)
@@ -212,6 +221,10 @@ class Table:
         figures = written.get
         return Part(version, span, folder, figures["rows"], figures["newest"], label)
 
+    def _discard(self, part: Part) -> None:
+        """Remove a part that this job has just staged and will not publish."""
+        Folder(self.spark, self.path).remove_child(part.folder)
+
     def _as_stored(self, rows: DataFrame, version: int) -> DataFrame:
         return rows
 
@@ -232,8 +245,7 @@ class KeyedTable(Table):
     """A table with one row per key, kept by upserts. The first key column is called the id.
 
     An upsert writes only its own rows, and readers drop the rows that it replaced. Once `max_parts` have
-    piled up, the recent ones are compacted. An older part joins them only when they outweigh it, so a row is
-    rewritten a logarithmic number of times in its life, and not in every run.
+    piled up, the next upsert compacts them. So no run rewrites the whole table for an hour's changes.
     """
 
     def __init__(
@@ -257,10 +269,8 @@ class KeyedTable(Table):
 
     def upsert(self, rows: DataFrame, label: str = "") -> int:
         """Replace or insert the rows, which hold each non-null key once at most; return their number."""
-        sizes = [part.rows for part in self.parts()]
-        if len(sizes) >= self.max_parts:
-            outweighed = (i for i, size in enumerate(sizes) if size <= sum(sizes[i + 1 :]))
-            self.compact(keep=next(outweighed, len(sizes) - 2))
+        if len(self.parts()) >= self.max_parts:
+            self.compact()
         return self._write(rows, label)
 
     def read_unmerged(self) -> DataFrame:

@@ -7,6 +7,7 @@ from staylake.feeds import BOOKINGS, STAMP
 from staylake.functions.clock import day_of, hour_of, seconds_between
 from staylake.functions.rentals import CANCELLED, CONFIRMED, booking_total, has_status, lacks_total, sum_or_zero
 from staylake.operators.merge import superseding
+from staylake.operators.sizing import cached
 from staylake.plans.warehouse import Warehouse
 from staylake.sources.tables import KeyedTable, Table
 from staylake.streaming.job import StreamJob
@@ -30,16 +31,13 @@ class DailyRevenue(StreamJob):
         )
 
     def process(self, batch: DataFrame, label: str) -> None:
-        winners = superseding(batch, self.counted.read_for(batch), "booking_id", [STAMP]).persist()
-        try:
+        with cached(superseding(batch, self.counted.read_for(batch), "booking_id", [STAMP])) as winners:
             corrections = _figures(winners, F.lit(1)).unionByName(_figures(winners.select("stored.*"), F.lit(-1)))
             days = self.daily.read().unionByName(corrections).groupBy("day")
             figures = days.agg(*(sum_or_zero(name).alias(name) for name in DAILY_FIGURES))
             # The figures go first: their corrections can only be worked out while the old rows are stored.
             self.daily.replace(figures.where(F.col("bookings") > 0), label)
             self.counted.upsert(winners, label)
-        finally:
-            winners.unpersist()
 
     def read(self) -> DataFrame:
         return self.daily.read()

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from staylake.plans.warehouse import Warehouse
-from staylake.session import build_session, session_with
+from staylake.session import build_session
 from tests.dirty_tables import write_dirty_tables
 
 
@@ -32,7 +32,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def spark_at_scale(spark: SparkSession) -> SparkSession:
     """A session in which no input counts as small, so that every operator takes its plan for large data."""
-    return session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
 
 
 @pytest.fixture(params=["spark", "spark_at_scale"])

@@ -131,7 +131,7 @@ def _files(random: Random, feed: Feed) -> list[dict]:
 
 
 def _csv_text(random: Random, feed: Feed, stamp: datetime, count: int) -> str:
-    lines = [random.choice(["", "", "﻿", "renamed_"]) + ",".join(feed.columns)]
+    lines = [random.choice(["", "", "\ufeff", "renamed_"]) + ",".join(feed.columns)]
     for _ in range(count):
         fields = [_csv_field(random, value) for value in _delivery(random, feed, stamp).values()]
         lines.append(",".join(random.choice([fields, fields, fields, fields[:3], [*fields, "more"]])))
