@@ -1,15 +1,18 @@
 """The state of the market that the reports start from."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from staylake.feeds import BOOKINGS, HOSTS, LISTINGS, STAMP, Feed
 from staylake.functions.rentals import CONFIRMED, has_status
 from staylake.operators.joins import lookup
+from staylake.operators.merge import stack
 from staylake.operators.timeline import Timeline
 from staylake.plans import models
+from staylake.session import concurrently
 
 
 @dataclass(frozen=True)
@@ -18,16 +21,26 @@ class Market:
 
     deliveries: Mapping[Feed, DataFrame]
 
+    def per_feed(self, audit: Callable[[Feed, DataFrame], DataFrame]) -> DataFrame:
+        """An audit's rows for the deliveries of every feed, each under the `table_name` of its raw table."""
+        jobs = {feed.raw_name: partial(audit, feed, rows) for feed, rows in self.deliveries.items()}
+        results = concurrently(self.deliveries[BOOKINGS].sparkSession, jobs.values())
+        return stack("table_name", dict(zip(jobs, results, strict=True)))
+
     def current(self, feed: Feed) -> DataFrame:
+        """Each id's latest version."""
         return models.current(feed, self.deliveries[feed])
 
     def versions(self, feed: Feed) -> DataFrame:
+        """One row per id and load."""
         return models.versions(feed, self.deliveries[feed])
 
     def timeline(self, feed: Feed) -> Timeline:
+        """The way to walk along the feed's `versions`."""
         return Timeline.of(self.deliveries[feed], feed.key, STAMP)
 
     def confirmed_bookings(self) -> DataFrame:
+        """The bookings whose latest version is confirmed."""
         return self.current(BOOKINGS).where(has_status(CONFIRMED))
 
     def hosted_listings(self, *host_columns: str) -> DataFrame:

@@ -6,7 +6,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylake.feeds import BOOKINGS, STAMP, Feed
+from staylake.analytics.market import Market
+from staylake.feeds import BOOKINGS, HOSTS, LISTINGS, STAMP, Feed
 from staylake.functions.clock import day_of, hour_from, month_of, timestamp_literal
 from staylake.functions.rentals import booking_total
 from staylake.operators.high_water import floored, high_water
@@ -14,7 +15,6 @@ from staylake.operators.joins import lookup
 from staylake.operators.running import highest, lowest, with_running
 from staylake.operators.sizing import reusable
 from staylake.operators.timeline import Timeline
-from staylake.plans import models
 from staylake.plans.quarantine import with_host_match
 
 
@@ -75,13 +75,14 @@ def missed_by_snapshots(feed: Feed, deliveries: DataFrame, cutoffs: Sequence[dat
     )
 
 
-def reconcile_bookings(deliveries: DataFrame, listings: DataFrame, hosts: DataFrame) -> DataFrame:
+def reconcile_bookings(market: Market) -> DataFrame:
     """Per load day, what became of the raw booking rows and their money on the way to a rebuilt mart."""
+    deliveries, listings, hosts = market.deliveries[BOOKINGS], market.current(LISTINGS), market.current(HOSTS)
     load_day, has_host = day_of(STAMP).alias("load_day"), F.col("has_host")
     delivered = deliveries.groupBy(load_day).agg(
         F.count("*").alias("raw_rows"), F.count_if(F.isnull("booking_id")).alias("keyless_rows")
     )
-    bookings = models.current(BOOKINGS, deliveries).select(load_day, "listing_id", booking_total().alias("total"))
+    bookings = market.current(BOOKINGS).select(load_day, "listing_id", booking_total().alias("total"))
     current = with_host_match(bookings, listings, hosts, keys_like=deliveries).groupBy("load_day").agg(
         F.count("*").alias("current_rows"),
         F.count_if(has_host.isNull()).alias("no_listing_rows"),

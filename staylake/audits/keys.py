@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylake.feeds import STAMP, Feed
+from staylake.analytics.market import Market
+from staylake.feeds import BOOKINGS, HOSTS, LISTINGS, STAMP, Feed
 from staylake.operators.joins import lookup
+from staylake.operators.merge import stack
 from staylake.operators.sizing import reusable
 
 
@@ -22,16 +24,20 @@ def repeated_ids(feed: Feed, deliveries: DataFrame) -> DataFrame:
 def conflicts(feed: Feed, deliveries: DataFrame) -> DataFrame:
     """The ids that one load delivers with differing values, and the columns in which they differ.
 
-    `already_known` tells whether an earlier load had the id, so that the conflict hits an update.
+    `already_known` tells whether an earlier load had the id, so that the conflict hits an update. Few ids
+    come twice in one load, so those are found first, from two columns, and only their rows are compared.
     """
-    keyed = deliveries.dropna(subset=[feed.key])
+    keyed = deliveries.select(*feed.columns).dropna(subset=[feed.key])
+    repeated = keyed.groupBy(feed.key, STAMP).count().where(F.col("count") > 1).select(feed.key).distinct()
+    variants = reusable(lookup(keyed, reusable(repeated), feed.key, "left_semi").distinct())
+
     # Wrapped in a struct, a null is a value like any other to `min` and `max`.
     differing = (F.when(F.min(F.struct(name)) != F.max(F.struct(name)), name) for name in feed.attributes)
-    loads = keyed.select(*feed.columns).distinct().groupBy(feed.key, STAMP).agg(
+    loads = variants.groupBy(feed.key, STAMP).agg(
         F.count("*").alias("variants"), F.concat_ws(",", *differing).alias("differing_columns")
     )
-    ambiguous = reusable(loads.where(F.col("variants") > 1))
-    return lookup(ambiguous, first_arrivals(keyed, feed.key), feed.key, "inner").select(
+    ambiguous = loads.where(F.col("variants") > 1)
+    return lookup(ambiguous, first_arrivals(variants, feed.key), feed.key, "inner", keys_like=variants).select(
         F.col(feed.key).cast("string").alias("id"),
         STAMP,
         "variants",
@@ -56,6 +62,16 @@ def missing_parents(children: DataFrame, parents: DataFrame, key: str) -> DataFr
     )
 
 
+def orphan_references(market: Market) -> DataFrame:
+    """The `missing_parents` of both relations: the listings of bookings and the hosts of listings."""
+    raw = market.deliveries
+    relations = {
+        "booking_listing": missing_parents(raw[BOOKINGS], raw[LISTINGS], "listing_id"),
+        "listing_host": missing_parents(raw[LISTINGS], raw[HOSTS], "host_id"),
+    }
+    return stack("relation", relations)
+
+
 def loaded_twice(feed: Feed, scheduled: DataFrame, piped: DataFrame) -> DataFrame:
     """The keyed contents that both the scheduled load and the pipe brought, with their rows in each."""
     both = scheduled.select(*feed.fields, F.col(STAMP).alias("scheduled_at")).unionByName(
@@ -83,3 +99,9 @@ def hot_keys(rows: DataFrame, column: str, one_in: int = 500) -> DataFrame:
     counts = likely.groupBy("key_value").agg(F.count("*").alias("estimated_rows"))
     sized = counts.withColumn("table_rows", rows.agg(F.count(column)).scalar())
     return sized.where(F.col("estimated_rows") * one_in >= F.col("table_rows"))
+
+
+def hot_references(market: Market) -> DataFrame:
+    """The listings that dominate the booking feed and the hosts that dominate the listing feed."""
+    counted_in = {"listing_id": BOOKINGS, "host_id": LISTINGS}
+    return stack("key_name", {key: hot_keys(market.deliveries[feed], key) for key, feed in counted_in.items()})

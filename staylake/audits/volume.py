@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from staylake.analytics.market import Market
 from staylake.feeds import STAMP, Feed
 from staylake.functions.clock import day_of, hour_of, seconds_between
 from staylake.session import local_frame
@@ -14,29 +15,30 @@ _FAMILY_TYPES = {"number": "bigint", "time": "timestamp_ntz", "text": "string",
 _FAMILIES = {"date": "time", **{kind: family for family, kind in _FAMILY_TYPES.items()}}
 
 
-def outages(stamps: DataFrame, longer_than_hours: int = 2) -> DataFrame:
+def outages(market: Market, longer_than_hours: int = 2) -> DataFrame:
     """The pauses between consecutive loads, and the rows of the load that ended each.
 
-    `stamps` has the `table_name` and `created_at` of every row. No pause of an hour or more lies within one
-    clock hour, so the window sees one row per hour, however many loads there are.
+    No pause of an hour or more lies within one clock hour, so the window sees one row per hour, however many
+    loads there are.
     """
-    loads = stamps.groupBy("table_name", STAMP).count()
+    loads = _stamps(market).groupBy("table_name", STAMP).count()
     clock_hours = loads.groupBy("table_name", hour_of(STAMP).alias("hour")).agg(
         F.min(STAMP).alias("gap_end"),
         F.min_by("count", STAMP).alias("catch_up_rows"),
         F.max(STAMP).alias("last_load"),
     )
-    gaps = clock_hours.withColumn("gap_start", F.lag("last_load").over(Window.partitionBy("table_name").orderBy("hour")))
+    by_hour = Window.partitionBy("table_name").orderBy("hour")
+    gaps = clock_hours.withColumn("gap_start", F.lag("last_load").over(by_hour))
     seconds = seconds_between("gap_start", "gap_end")
     return gaps.where(seconds > longer_than_hours * 3600).select(
         "table_name", "gap_start", "gap_end", F.floor(seconds).cast("bigint").alias("gap_seconds"), "catch_up_rows"
     )
 
 
-def daily_volume(stamps: DataFrame) -> DataFrame:
+def daily_volume(market: Market) -> DataFrame:
     """Each table's rows per day, flagged `low` below half and `high` above twice the recent median."""
     by_day = Window.partitionBy("table_name").orderBy("load_day")
-    busy = stamps.groupBy("table_name", day_of(STAMP).alias("load_day")).count()
+    busy = _stamps(market).groupBy("table_name", day_of(STAMP).alias("load_day")).count()
     spans = busy.withColumn("quiet_until", F.coalesce(F.lead("load_day").over(by_day) - 1, "load_day"))
     days = spans.select(
         "table_name", "count", F.posexplode(F.sequence("load_day", "quiet_until")).alias("offset", "load_day")
@@ -69,6 +71,10 @@ def column_profile(feed: Feed, deliveries: DataFrame) -> DataFrame:
     )
 
 
+def _stamps(market: Market) -> DataFrame:
+    return market.per_feed(lambda _, deliveries: deliveries.select(STAMP))
+
+
 def _cell(name: str, kind: str) -> Column:
     slots = (
         f"CAST({name if family == _FAMILIES[kind] else 'NULL'} AS {slot_type}) AS {family}"

@@ -2,47 +2,56 @@
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylake.analytics.market import Market
 from staylake.feeds import BOOKINGS
 from staylake.functions.rentals import CANCELLED, CONFIRMED, has_status
-from staylake.learning.features import clipped, log_scale, model_inputs, vectorized
+from staylake.learning.features import clipped, log_scale, model_inputs, on_grid, vectorized
+from staylake.operators.sizing import materialize
 
 FEATURE_SLOTS = 2**12
+INPUTS = ("nights_booked", "booking_amount", "price_per_night", "room_type", "response_rate", "is_superhost")
 
 
 def decided_bookings(market: Market) -> DataFrame:
-    """The dated bookings that are confirmed or cancelled, with the label `cancelled` and the inputs."""
+    """The dated bookings that are confirmed or cancelled, with the label `cancelled` and the `INPUTS`."""
     decided = market.current(BOOKINGS).where(has_status(CONFIRMED) | has_status(CANCELLED))
     listings = market.hosted_listings("response_rate", "is_superhost").select(
         "listing_id", "price_per_night", "room_type", "host.response_rate", "host.is_superhost"
     )
-    inputs = model_inputs(
-        {
-            "nights": log_scale("nights_booked", 365),
-            "amount": log_scale("booking_amount", 100_000),
-            "service_fee": log_scale("service_fee", 10_000),
-            "price": log_scale("price_per_night", 5_000),
-            "response_rate": clipped("response_rate", 0, 100) / 100,
-        },
-        {"room_type": "room_type", "superhost": F.col("is_superhost").cast("string")},
-    )
-    rows = market.with_listing(decided.dropna(subset=["booking_date"]), listings).withColumns(inputs)
-    return rows.select("booking_id", "booking_date", has_status(CANCELLED).alias("cancelled"), *inputs)
+    rows = market.with_listing(decided.dropna(subset=["booking_date"]), listings)
+    return rows.select("booking_id", "booking_date", has_status(CANCELLED).alias("cancelled"), *INPUTS)
 
 
 def train(examples: DataFrame, model_path: str) -> None:
-    """Fit the model to rows of `decided_bookings` and store it under a path that is not yet taken."""
+    """Fit the model to rows of `decided_bookings` and store it under a path that is not yet taken.
+
+    The features lie on a grid, so the bookings are read once, to count them per cell. The solver then iterates
+    over the weighted cells, whose number does not grow with the bookings.
+    """
     # Laplace's prior, one blank example of each outcome, keeps the fit defined for any history, even none.
     prior = examples.sparkSession.range(0, 2, numPartitions=1).select((F.col("id") == 1).alias("cancelled"))
-    rows = vectorized(examples.unionByName(prior, allowMissingColumns=True), FEATURE_SLOTS)
-    labelled = rows.select("features", F.col("cancelled").cast("double").alias("label"))
-    LogisticRegression(family="binomial", regParam=1e-4, maxIter=30, tol=1e-4).fit(labelled).save(model_path)
+    features = _features()
+    rows = examples.unionByName(prior, allowMissingColumns=True).withColumns(features)
+    cells = materialize(rows.groupBy(F.col("cancelled").cast("double").alias("label"), *features).count())
+    regression = LogisticRegression(family="binomial", weightCol="count", regParam=1e-4, maxIter=30, tol=1e-4)
+    regression.fit(vectorized(cells, FEATURE_SLOTS)).save(model_path)
 
 
 def score(examples: DataFrame, model_path: str) -> DataFrame:
     """Each example's `probability` of cancellation under the stored model, beside its true label."""
-    scored = LogisticRegressionModel.load(model_path).transform(vectorized(examples, FEATURE_SLOTS))
+    rows = vectorized(examples.withColumns(_features()), FEATURE_SLOTS)
+    scored = LogisticRegressionModel.load(model_path).transform(rows)
     return scored.select("booking_id", "cancelled", vector_to_array("probability")[1].alias("probability"))
+
+
+def _features() -> dict[str, Column]:
+    numbers = {
+        "nights": on_grid(log_scale("nights_booked", 365), 0.1),
+        "amount": on_grid(log_scale("booking_amount", 100_000), 0.5),
+        "price": on_grid(log_scale("price_per_night", 5_000), 0.25),
+        "response_rate": on_grid(clipped("response_rate", 0, 100) / 100, 0.05),
+    }
+    return model_inputs(numbers, {"room_type": "room_type", "superhost": F.col("is_superhost").cast("string")})

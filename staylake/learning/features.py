@@ -21,6 +21,11 @@ def log_scale(value: Column | str, high: float) -> Column:
     return F.log1p(clipped(value, 0, high))
 
 
+def on_grid(value: Column, step: float) -> Column:
+    """The value moved down to a multiple of `step`."""
+    return F.floor(value / step) * step
+
+
 def model_inputs(numbers: Mapping[str, Column], categories: Mapping[str, Column | str]) -> dict[str, Column]:
     """Named input columns. A missing number is 0 beside a flag, so a model learns what it stands for."""
     inputs = {f"x_{name}": F.coalesce(plain_label(text), F.lit("")) for name, text in categories.items()}

@@ -29,8 +29,8 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def empty_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The `row_counts` of the tables that have no rows."""
-    return row_counts(tables).where(F.col("row_count") == 0)
+    """The `row_counts` of the tables that have no rows. No task reads beyond its first row."""
+    return row_counts({name: rows.limit(1) for name, rows in tables.items()}).where(F.col("row_count") == 0)
 
 
 @dataclass(frozen=True)

@@ -20,6 +20,7 @@ HISTORY_COLUMNS = {
 
 
 def open_end() -> Column:
+    """`OPEN_END` as a literal."""
     return timestamp_literal(OPEN_END)
 
 
@@ -58,3 +59,30 @@ def snapshot(history: DataFrame | None, current: DataFrame, key: str, updated_at
     if history is None:
         return open_versions(current, key, updated_at)
     return upsert(history, history_changes(history, current, key, updated_at), keys=[key, "valid_from"])
+
+
+def valid_at(history: DataFrame, moment: datetime) -> DataFrame:
+    """The rows as they stood at a past moment, without the history columns."""
+    at = timestamp_literal(moment)
+    return history.where((F.col("valid_from") <= at) & (at < F.col("valid_to"))).drop(*HISTORY_COLUMNS)
+
+
+def broken_chains(history: DataFrame, key: str) -> DataFrame:
+    """The keys whose versions do not run from the first to one open version without a gap or an overlap.
+
+    In a sound chain every end but the open one cancels out against the next version's start. Counting starts
+    and ends needs no sort, so a key may have any number of versions.
+    """
+    edges = F.array(
+        F.struct(F.col("valid_from").alias("moment"), F.lit(1).alias("step")),
+        F.struct(F.col("valid_to").alias("moment"), F.lit(-1).alias("step")),
+    )
+    runs_forward = F.coalesce(F.col("valid_from") < F.col("valid_to"), F.lit(False))
+    moments = (
+        history.select(key, runs_forward.alias("runs_forward"), F.inline(edges))
+        .groupBy(key, "moment")
+        .agg(F.sum("step").alias("step"), F.bool_and("runs_forward").alias("runs_forward"))
+    )
+    loose_edges, is_open = F.sum(F.abs("step")), F.bool_or(F.col("moment").eqNullSafe(open_end()))
+    chains = moments.groupBy(key).agg(((loose_edges == 2) & is_open & F.bool_and("runs_forward")).alias("is_sound"))
+    return chains.where(~F.col("is_sound")).select(key)

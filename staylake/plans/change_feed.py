@@ -65,5 +65,5 @@ class BookingChangeFeed:
         )
 
     def _apply_changes(self) -> None:
-        if self.bookings.high_water() != self.changes.high_water():
+        if self.changes.is_ahead_of(self.bookings):
             self.bookings.upsert(self.bookings.pending(self.changes))

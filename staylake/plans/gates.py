@@ -3,10 +3,12 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from staylake.feeds import Feed
+from staylake.feeds import STAMP, Feed
 from staylake.operators import checks
 from staylake.operators.checks import CheckSuite
+from staylake.operators.history import broken_chains, open_end
 
 REQUIRED_FACT_COLUMNS = ("booking_id", "total_booking_amount", "listing_id", "host_id")
 
@@ -17,10 +19,12 @@ def source_checks(raw: Mapping[Feed, DataFrame]) -> CheckSuite:
 
 
 def sources_have_ids(raw: Mapping[Feed, DataFrame]) -> CheckSuite:
+    """Every raw row has an id."""
     return checks.all_of(*(checks.not_null(raw[feed], {f"{feed.raw_name}_id_not_null": feed.key}) for feed in raw))
 
 
 def sources_have_rows(raw: Mapping[Feed, DataFrame]) -> CheckSuite:
+    """No raw table is empty. The violations are the names of those that are."""
     return checks.no_rows("raw_tables_not_empty", checks.empty_tables({feed.raw_name: raw[feed] for feed in raw}))
 
 
@@ -36,12 +40,25 @@ def fact_checks(fact: DataFrame, dim_listings: DataFrame, dim_hosts: DataFrame)
 
 
 def fact_is_unique(fact: DataFrame) -> CheckSuite:
+    """No booking is in the fact twice."""
     return checks.no_rows("booking_id_unique", checks.duplicates(fact, "booking_id"))
 
 
 def fact_is_filled(fact: DataFrame) -> CheckSuite:
+    """The ids and the total are not null. This is what a booking of an unknown listing fails."""
     return checks.not_null(fact, {f"{column}_not_null": column for column in REQUIRED_FACT_COLUMNS})
 
 
 def fact_is_linked(fact: DataFrame, dim_listings: DataFrame, dim_hosts: DataFrame) -> CheckSuite:
+    """The listings and hosts that the fact names are in their dimensions."""
     return checks.relationships(fact, {"listing_id": dim_listings, "host_id": dim_hosts})
+
+
+def history_checks(feed: Feed, history: DataFrame, silver: DataFrame) -> CheckSuite:
+    """Checks of a snapshot: each id's versions form one chain, and its open version is silver's row."""
+    still_open = history.where(F.col("valid_to") == open_end())
+    behind = silver.dropna(subset=[feed.key]).join(still_open, [feed.key, STAMP], "left_anti")
+    return checks.all_of(
+        checks.no_rows(f"{feed.name}_snapshot_unbroken", broken_chains(history, feed.key)),
+        checks.no_rows(f"{feed.name}_snapshot_current", behind),
+    )

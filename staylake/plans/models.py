@@ -104,6 +104,20 @@ def mart(
     return denormalize(facts, dimensions, keys_like).selectExpr(*MART_COLUMNS)
 
 
+def mart_from_silver(
+    bookings: DataFrame, listings: DataFrame, hosts: DataFrame, keys_like: DataFrame | None = None
+) -> DataFrame:
+    """The mart of keyed silver rows that all stem from one moment.
+
+    Nothing is frozen then, so no fact is needed and the bookings are joined just once.
+    """
+    bookings, listings, hosts = (
+        rows.withColumnRenamed(STAMP, DIMENSION_STAMP[feed])
+        for feed, rows in ((BOOKINGS, bookings), (LISTINGS, listings), (HOSTS, hosts))
+    )
+    return enrich(bookings, [(listings, "listing_id"), (hosts, "host_id")], keys_like).select(*MART_COLUMNS)
+
+
 def _precedence(deliveries: DataFrame) -> list[str]:
     """The later load wins. Within a load the later file name does, if the rows still know their file."""
     return [STAMP, SOURCE_FILE] if SOURCE_FILE in deliveries.columns else [STAMP]

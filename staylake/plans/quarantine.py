@@ -3,20 +3,22 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylake.feeds import BOOKINGS
+from staylake.feeds import BOOKINGS, STAMP
+from staylake.functions.clock import timestamp_literal
 from staylake.functions.rentals import lacks_total
 from staylake.operators.joins import enrich, lookup
-from staylake.operators.sizing import reusable
+from staylake.operators.sizing import reusable, scratch_space
 from staylake.plans.warehouse import Warehouse
-from staylake.session import concurrently
 from staylake.sources.tables import Table
 
 
 def passed_bookings(warehouse: Warehouse) -> Table:
+    """The deliveries that are fit to be merged."""
     return Table(warehouse.spark, warehouse.path("passed_bookings", "bronze"), BOOKINGS.columns)
 
 
 def quarantined_bookings(warehouse: Warehouse) -> Table:
+    """The deliveries that are held back, each with its `reasons`."""
     columns = {**BOOKINGS.columns, "reasons": "string"}
     return Table(warehouse.spark, warehouse.path("quarantined_bookings", "bronze"), columns)
 
@@ -42,18 +44,19 @@ def with_reasons(deliveries: DataFrame, listings: DataFrame, hosts: DataFrame) -
     return with_host_match(deliveries, listings, hosts).select(*deliveries.columns, reasons.alias("reasons"))
 
 
-def screen_bookings(warehouse: Warehouse, deliveries: DataFrame, listings: DataFrame, hosts: DataFrame) -> None:
-    """Append each new delivery to either the passed or the quarantined bookings.
+def screen_bookings(warehouse: Warehouse, deliveries: Table | DataFrame, listings: DataFrame, hosts: DataFrame) -> None:
+    """Append each new delivery to either the passed or the quarantined bookings, never to both.
 
-    Each table goes by its own mark, so a job that died between the two writes is completed by the next.
+    The quarantine is written first. If the job dies before the other write, the next one passes the rows that
+    were not held back then, without judging them again by listings that may have changed.
     """
     passed, quarantined = passed_bookings(warehouse), quarantined_bookings(warehouse)
-    judged = reusable(with_reasons(deliveries, listings, hosts))
-    is_sound = F.col("reasons") == ""
-    concurrently(
-        warehouse.spark,
-        [
-            lambda: passed.append(passed.pending(judged.where(is_sound))),
-            lambda: quarantined.append(quarantined.pending(judged.where(~is_sound))),
-        ],
-    )
+    new = passed.pending(deliveries).select(*BOOKINGS.columns)
+    with scratch_space(warehouse.spark):
+        judged = reusable(with_reasons(quarantined.pending(new), listings, hosts))
+        sound = judged.where(F.col("reasons") == "").drop("reasons")
+        if quarantined.is_ahead_of(passed):
+            judged_before = new.where(F.col(STAMP) <= timestamp_literal(quarantined.high_water()))
+            sound = sound.unionByName(judged_before.exceptAll(passed.pending(quarantined).drop("reasons")))
+        quarantined.append(judged.where(F.col("reasons") != ""))
+        passed.append(sound)

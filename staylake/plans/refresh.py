@@ -10,11 +10,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from staylake.feeds import BOOKINGS, FEEDS, HOSTS, LISTINGS, Feed
-from staylake.operators.checks import CheckSuite
+from staylake.operators.checks import CheckSuite, all_of
+from staylake.operators.sizing import scratch_space
 from staylake.plans import gates, models, steps
 from staylake.plans.load import Load, LoadStatus, load_all_feeds
 from staylake.plans.warehouse import Warehouse
-from staylake.session import concurrently
+from staylake.session import concurrently, tuned
 from staylake.sources.landing import LandingArea
 from staylake.sources.tables import Table
 
@@ -62,29 +63,34 @@ class RunReport:
         ]
 
 
-def load_and_refresh(landing: LandingArea, root: str, run_time: datetime) -> RunReport:
-    """Load the new files into the warehouse at `root` and refresh it, unless a load fails."""
+def load_and_refresh(landing: LandingArea, root: str, run_time: datetime, strict: bool = False) -> RunReport:
+    """Load the new files into the warehouse at `root` and `refresh` it, unless a load fails."""
     warehouse = Warehouse(landing.spark, root)
     loads = load_all_feeds(landing, warehouse, run_time)
     has_failed = any(load.status is LoadStatus.FAILED for load in loads)
-    report = replace(RunReport(Stage.LOAD) if has_failed else refresh(warehouse), loads=loads)
+    report = replace(RunReport(Stage.LOAD) if has_failed else refresh(warehouse, strict=strict), loads=loads)
     level = logging.WARNING if report.failed_stage else logging.INFO
     logger.log(level, "Run of %s: %s, failed stage: %s", run_time, report.outcome, report.failed_stage)
     return report
 
 
-def refresh(warehouse: Warehouse, raw: Mapping[Feed, DataFrame] | None = None) -> RunReport:
+def refresh(warehouse: Warehouse, raw: Mapping[Feed, DataFrame] | None = None, strict: bool = False) -> RunReport:
     """One gated refresh from `raw`, by default the warehouse's own raw tables.
 
     A failed source check stops the run before any write. Failed fact checks are reported and undo nothing.
+    A `strict` run also stops if an id is among the new rows twice; otherwise its latest row wins.
     """
-    if raw is None:
-        # The new rows are fixed first, so rows that a pipe adds meanwhile cannot slip past the checks.
-        new_rows = {feed: warehouse.bronze(feed).pending(warehouse.raw(feed)) for feed in FEEDS}
-        raw = {feed: warehouse.raw(feed).read() for feed in FEEDS}
-    else:
-        new_rows = raw
-    if failures := gates.source_checks(raw).failures():
+    sources = raw or {feed: warehouse.raw(feed) for feed in FEEDS}
+    # The new rows are fixed first, so rows that a pipe adds meanwhile cannot slip past the checks.
+    new_rows = {
+        feed: warehouse.bronze(feed).pending(source)
+        for feed, source in sources.items()
+        if not warehouse.bronze(feed).has_caught_up(source)
+    }
+    gate = gates.source_checks(raw or warehouse.raw_tables())
+    if strict:
+        gate = all_of(gate, gates.new_ids_are_unique(new_rows))
+    if failures := gate.failures():
         return RunReport(Stage.SOURCE_CHECKS, failures)
     rows_written = update_all(warehouse, new_rows)
     failures = stored_fact_checks(warehouse).failures()
@@ -158,5 +164,6 @@ def rebuild(warehouse: Warehouse, raw: Mapping[Feed, DataFrame] | None = None) -
 
 
 def _write_together(warehouse: Warehouse, jobs: Mapping[Table, Callable[[], int]]) -> dict[str, int]:
-    written = concurrently(warehouse.spark, jobs.values())
+    with tuned(warehouse.spark), scratch_space(warehouse.spark):
+        written = concurrently(warehouse.spark, jobs.values())
     return {table.name: rows for table, rows in zip(jobs, written, strict=True)}

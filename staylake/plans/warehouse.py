@@ -36,8 +36,13 @@ class Warehouse:
         return f"{self.root}/{(layer or DEFAULT_LAYER).strip()}/{name}"
 
     def raw(self, feed: Feed) -> Table:
+        """Every loaded delivery, with its load stamp and source file."""
         return Table(self.spark, self.path(feed.raw_name), loaded_columns(feed))
 
+    def raw_tables(self) -> dict[Feed, DataFrame]:
+        """Every delivery that is loaded by now, per feed."""
+        return {feed: self.raw(feed).read() for feed in FEEDS}
+
     def loaded_files(self, feed: Feed) -> Table:
         """The files that the scheduled load has taken, and when."""
         return Table(self.spark, self.path(f"loaded_{feed.name}_files"), FILE_LIST_COLUMNS)
@@ -47,24 +52,30 @@ class Warehouse:
         return Table(self.spark, self.path(f"skipped_{feed.name}_files"), FILE_LIST_COLUMNS)
 
     def bronze(self, feed: Feed) -> Table:
+        """The deliveries that a refresh has taken in, unchanged."""
         return Table(self.spark, self.path(f"bronze_{feed.name}", "bronze"), loaded_columns(feed))
 
     def silver(self, feed: Feed) -> KeyedTable:
+        """The current row of each id, with its derived column."""
         path = self.path(f"silver_{feed.name}", "silver")
         return KeyedTable(self.spark, path, models.SILVER_COLUMNS[feed], [feed.key])
 
     def dimension(self, feed: Feed) -> KeyedTable:
+        """The descriptive columns of each id, for the star schema."""
         path, stamp = self.path(f"dim_{feed.name}", "gold"), models.DIMENSION_STAMP[feed]
         return KeyedTable(self.spark, path, models.DIMENSION_COLUMNS[feed], [feed.key], stamp)
 
     def fact(self) -> KeyedTable:
+        """The measures of each booking, as they stood when it was last merged."""
         return KeyedTable(self.spark, self.path("fact", "gold"), models.FACT_COLUMNS, ["booking_id"])
 
     def mart(self) -> Table:
+        """The "one big table": the fact joined to its dimensions, with a folder per booking month."""
         columns = {**models.MART_COLUMNS, MART_PARTITION: "date"}
         return Table(self.spark, self.path("obt", "marts"), columns, "booking_created_at", [MART_PARTITION])
 
     def snapshot(self, feed: Feed) -> KeyedTable:
+        """The type 2 history of silver."""
         path = self.path(f"{feed.name}_snapshot", "snapshots")
         columns = {**models.SILVER_COLUMNS[feed], **HISTORY_COLUMNS}
         return KeyedTable(self.spark, path, columns, [feed.key, "valid_from"])

@@ -12,8 +12,7 @@ from staylake.operators.merge import deduplicate, union_all, upsert
 from staylake.operators.sizing import materialize, reusable
 from staylake.plans import models, steps
 from staylake.queries.layers import SILVER_LISTINGS_SQL, history_columns_sql, with_text_valid_to
-from staylake.queries.quality import per_raw_table
-from staylake.queries.replay import RUNS, new_warehouse
+from staylake.queries.replay import RUNS, exported_market, new_warehouse
 from staylake.queries.sql_views import (
     MODEL_VIEWS,
     PRICE_BAND,
@@ -82,7 +81,7 @@ RAW_TABLE_SIZES_SQL = per_feed("SELECT 'raw_<feed>' AS table_name, count(*) AS r
 
 def raw_table_marks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest stamp in each raw table, null for an empty one."""
-    return per_raw_table(spark, data_dir, lambda _, rows: high_water(rows, STAMP, floor=None))
+    return exported_market(spark, data_dir).per_feed(lambda _, rows: high_water(rows, STAMP, floor=None))
 
 
 RAW_TABLE_MARKS_SQL = per_feed("""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staylake.analytics import histories, prices, trends
 from staylake.feeds import BOOKINGS, HOSTS, LISTINGS, Feed
-from staylake.queries.reports import exported_market
+from staylake.queries.replay import exported_market
 from staylake.queries.sql_views import MODEL_VIEWS
 from staylake.sources.exports import Exports
 

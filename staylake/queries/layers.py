@@ -1,6 +1,7 @@
 """The warehouse's tables, as three incremental runs over the exported raw tables leave them."""
 
 from collections.abc import Callable
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,22 +9,26 @@ from pyspark.sql import functions as F
 
 from staylake.feeds import BOOKINGS, FEEDS, HOSTS, LISTINGS, Feed
 from staylake.functions.clock import timestamp_text
+from staylake.operators.merge import union_all
 from staylake.plans import models, refresh, steps
 from staylake.plans.date_dimension import update_date_dimension
+from staylake.plans.snapshots import mart_as_of
 from staylake.plans.warehouse import Warehouse
 from staylake.queries.replay import RUNS, new_warehouse
 from staylake.queries.sql_views import MODEL_VIEWS, OPEN_END, STAMP_FORMAT, mart_of, per_feed, run_of
 from staylake.session import concurrently, local_frame
 from staylake.sources.exports import Exports
-from staylake.sources.tables import Table
 
 
 def _bronze(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    raw = Exports(spark, data_dir).raw(feed)
-    bronze = Table(spark, new_warehouse(spark).bronze(feed).path, {**feed.columns, "run_no": "int"})
+    """The stored bronze table, read back in the pieces that the runs appended."""
+    warehouse, raw = new_warehouse(spark), Exports(spark, data_dir).raw(feed)
+    bronze, pieces = warehouse.bronze(feed), []
     for run in RUNS:
-        bronze.append(bronze.pending(run.seen(raw)).withColumn("run_no", F.lit(run.number)))
-    return bronze.read()
+        version = bronze.version()
+        steps.update_bronze(warehouse, feed, run.seen(raw))
+        pieces.append(bronze.written_since(version).select(*feed.columns, F.lit(run.number).alias("run_no")))
+    return union_all(pieces)
 
 
 def bronze_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -212,3 +217,24 @@ LAYER_INVENTORY_SQL = f"WITH {MODEL_VIEWS} " + per_feed("""
     SELECT 'staging' AS layer, 'raw_<feed>' AS table_name, count(*) AS row_count FROM raw_<feed>
     UNION ALL SELECT 'bronze', 'bronze_<feed>', count(*) FROM raw_<feed>
     UNION ALL SELECT 'silver', 'silver_<feed>', count(*) FROM silver_<feed>""")
+
+
+def warehouse_with_snapshots(spark: SparkSession, data_dir: str) -> Warehouse:
+    """A warehouse in which each run updated silver and the three snapshots."""
+    warehouse, raw = new_warehouse(spark), Exports(spark, data_dir).raw_tables()
+    for run in RUNS:
+        refresh.update_silver_layer(warehouse, run.seen_tables(raw))
+        concurrently(spark, [partial(steps.update_snapshot, warehouse, feed) for feed in FEEDS])
+    return warehouse
+
+
+def mart_at_august_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wide table as it stood when August ended, from the snapshots that all three runs leave."""
+    return mart_as_of(warehouse_with_snapshots(spark, data_dir), RUNS[1].time - timedelta(microseconds=1))
+
+
+_UNTIL_AUGUST = ", ".join(
+    f"{feed.raw_name} AS (FROM {feed.raw_name} WHERE created_at < '2026-09-01' AND {feed.key} IS NOT NULL)"
+    for feed in FEEDS
+)
+MART_AT_AUGUST_CLOSE_SQL = f"WITH {_UNTIL_AUGUST}, {MODEL_VIEWS} {mart_of('rebuilt_fact')}"

@@ -12,8 +12,7 @@ from staylake.learning.demand import forecast_demand
 from staylake.learning.nightly_prices import estimate_prices
 from staylake.learning.segments import segment_listings
 from staylake.operators.sizing import materialize
-from staylake.queries.replay import new_warehouse
-from staylake.queries.reports import exported_market
+from staylake.queries.replay import exported_market, new_warehouse
 
 SCORED_FROM = datetime(2026, 7, 1)
 FORECAST_FROM = date(2026, 8, 1)

@@ -1,29 +1,20 @@
 """The checks and audits, over the exported raw tables."""
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from staylake.audits import increments, keys, volume
-from staylake.feeds import BOOKINGS, FEEDS, HOSTS, LISTINGS, STAMP, Feed
-from staylake.operators.merge import stack
-from staylake.plans import gates, models
+from staylake.feeds import BOOKINGS, FEEDS, HOSTS, LISTINGS, Feed
+from staylake.plans import gates
 from staylake.plans.refresh import stored_fact_checks
-from staylake.queries.layers import warehouse_with_fact
-from staylake.queries.replay import CUTOFFS, RUNS
+from staylake.plans.snapshots import stored_history_checks
+from staylake.queries.layers import warehouse_with_fact, warehouse_with_snapshots
+from staylake.queries.replay import CUTOFFS, RUNS, exported_market
 from staylake.queries.sql_views import MODEL_VIEWS, per_feed
 from staylake.sources.exports import Exports
 
 
-def per_raw_table(
-    spark: SparkSession, data_dir: str, audit: Callable[[Feed, DataFrame], DataFrame]
-) -> DataFrame:
-    """An audit's rows for all three raw tables, each under its `table_name`."""
-    raw = Exports(spark, data_dir).raw_tables()
-    return stack("table_name", {feed.raw_name: audit(feed, rows) for feed, rows in raw.items()})
-
-
 def source_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four checks of the gate before a refresh."""
     return gates.source_checks(Exports(spark, data_dir).raw_tables()).report()
@@ -89,9 +80,14 @@ FACT_COMPLETENESS_CHECKS_SQL = f"{FACT_CHECKS_SQL} WHERE check_name LIKE '%not_n
 FACT_RELATIONSHIP_CHECKS_SQL = f"{FACT_CHECKS_SQL} WHERE check_name LIKE '%relationship'"
 
 
+def history_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The checks that the snapshots of three runs have no gaps or overlaps and are up to date with silver."""
+    return stored_history_checks(warehouse_with_snapshots(spark, data_dir)).report()
+
+
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw ids with several rows, telling exact repeats from redeliveries."""
-    return per_raw_table(spark, data_dir, keys.repeated_ids)
+    return exported_market(spark, data_dir).per_feed(keys.repeated_ids)
 
 
 DUPLICATE_KEYS_SQL = per_feed("""
@@ -102,7 +98,7 @@ DUPLICATE_KEYS_SQL = per_feed("""
 
 def merge_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw ids that one load delivers with differing values."""
-    return per_raw_table(spark, data_dir, keys.conflicts)
+    return exported_market(spark, data_dir).per_feed(keys.conflicts)
 
 
 def _conflicts_sql(feed: Feed) -> str:
@@ -120,12 +116,7 @@ MERGE_CONFLICTS_SQL = " UNION ALL ".join(map(_conflicts_sql, FEEDS))
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings and hosts that raw rows name before they have arrived, if they ever do."""
-    raw = Exports(spark, data_dir).raw_tables()
-    relations = {
-        "booking_listing": keys.missing_parents(raw[BOOKINGS], raw[LISTINGS], "listing_id"),
-        "listing_host": keys.missing_parents(raw[LISTINGS], raw[HOSTS], "host_id"),
-    }
-    return stack("relation", relations)
+    return keys.orphan_references(exported_market(spark, data_dir))
 
 
 ORPHAN_REFERENCES_SQL = " UNION ALL ".join(
@@ -160,8 +151,7 @@ DOUBLE_LOAD_AUDIT_SQL = f"""
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings that dominate the booking feed and the hosts that dominate the listing feed."""
-    exports, counted_in = Exports(spark, data_dir), {"listing_id": BOOKINGS, "host_id": LISTINGS}
-    return stack("key_name", {key: keys.hot_keys(exports.raw(feed), key) for key, feed in counted_in.items()})
+    return keys.hot_references(exported_market(spark, data_dir))
 
 
 APPROX_HOT_KEYS_SQL = " UNION ALL ".join(
@@ -175,7 +165,7 @@ APPROX_HOT_KEYS_SQL = " UNION ALL ".join(
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, distinct values and range of every raw column."""
-    return per_raw_table(spark, data_dir, volume.column_profile)
+    return exported_market(spark, data_dir).per_feed(volume.column_profile)
 
 
 def _profile_sql(feed: Feed, name: str, kind: str) -> str:
@@ -196,13 +186,9 @@ RAW_COLUMN_PROFILE_SQL = " UNION ALL ".join(
 )
 
 
-def _stamps(spark: SparkSession, data_dir: str) -> DataFrame:
-    return per_raw_table(spark, data_dir, lambda _, rows: rows.select(STAMP))
-
-
 def feed_freshness_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pauses of more than two hours between loads, and the size of the load after each."""
-    return volume.outages(_stamps(spark, data_dir))
+    return volume.outages(exported_market(spark, data_dir))
 
 
 FEED_FRESHNESS_GAPS_SQL = per_feed("""
@@ -214,7 +200,7 @@ FEED_FRESHNESS_GAPS_SQL = per_feed("""
 
 def load_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed's rows per day, flagged where they are far from the median of the two weeks before."""
-    return volume.daily_volume(_stamps(spark, data_dir))
+    return volume.daily_volume(exported_market(spark, data_dir))
 
 
 LOAD_VOLUME_ANOMALIES_SQL = per_feed("""
@@ -243,7 +229,7 @@ def high_water_increments(spark: SparkSession, data_dir: str) -> DataFrame:
     def preview(feed: Feed, rows: DataFrame) -> DataFrame:
         return increments.preview(feed, rows, {"filled": RUNS[1].seen(rows), "empty": rows.where("false")})
 
-    return per_raw_table(spark, data_dir, preview)
+    return exported_market(spark, data_dir).per_feed(preview)
 
 
 HIGH_WATER_INCREMENTS_SQL = per_feed("""
@@ -276,7 +262,7 @@ HIGH_WATER_MISSED_ROWS_SQL = """
 
 def snapshot_missed_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versions that never reach the history tables when there are only three runs."""
-    return per_raw_table(spark, data_dir, partial(increments.missed_by_snapshots, cutoffs=CUTOFFS))
+    return exported_market(spark, data_dir).per_feed(partial(increments.missed_by_snapshots, cutoffs=CUTOFFS))
 
 
 SNAPSHOT_MISSED_VERSIONS_SQL = f"WITH {MODEL_VIEWS} " + per_feed("""
@@ -288,9 +274,7 @@ SNAPSHOT_MISSED_VERSIONS_SQL = f"WITH {MODEL_VIEWS} " + per_feed("""
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per load day, what became of the raw booking rows and their money."""
-    raw = Exports(spark, data_dir).raw_tables()
-    listings, hosts = (models.current(feed, raw[feed]) for feed in (LISTINGS, HOSTS))
-    return increments.reconcile_bookings(raw[BOOKINGS], listings, hosts)
+    return increments.reconcile_bookings(exported_market(spark, data_dir))
 
 
 LAYER_RECONCILIATION_SQL = f"""WITH {MODEL_VIEWS},

@@ -10,6 +10,7 @@ from typing import TypeVar
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staylake.analytics.market import Market
 from staylake.feeds import FEEDS, STAMP, Feed
 from staylake.functions.clock import timestamp_literal
 from staylake.plans.warehouse import Warehouse
@@ -56,6 +57,11 @@ def new_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, working_folder(spark, "warehouse"))
 
 
+def exported_market(spark: SparkSession, data_dir: str) -> Market:
+    """The market according to the exported raw tables."""
+    return Market(Exports(spark, data_dir).raw_tables())
+
+
 def archived_files(
     spark: SparkSession, data_dir: str, takes: Callable[[Column, Feed], Column], feeds: Sequence[Feed] = FEEDS
 ) -> DataFrame:
@@ -83,5 +89,5 @@ def stream_by_run(job: Job, *tables: DataFrame, arrived: str = STAMP) -> Job:
         writers = {inbox: run.newly_seen(rows, arrived).write for inbox, rows in inboxes.items()}
         concurrently(job.spark, [partial(writers[inbox].parquet, inbox, "append") for inbox in inboxes])
         streams = [read_inbox(job.spark, inbox, dict(rows.dtypes)) for inbox, rows in inboxes.items()]
-        job.start(*streams).awaitTermination()
+        job.drain(*streams)
     return job

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staylake.analytics import hosts, prices, revenue, stays
 from staylake.analytics.activity import DailyActivity
-from staylake.analytics.market import Market
 from staylake.feeds import BOOKINGS, HOSTS, LISTINGS
-from staylake.queries.replay import new_warehouse
+from staylake.queries.replay import exported_market, new_warehouse
 from staylake.queries.sql_views import MODEL_VIEWS
 from staylake.sources.exports import Exports
 
@@ -23,11 +22,6 @@ _SOLD = f"""{MODEL_VIEWS},
           AND nights_booked BETWEEN 1 AND 365)"""
 
 
-def exported_market(spark: SparkSession, data_dir: str) -> Market:
-    """The market according to the exported raw tables."""
-    return Market(Exports(spark, data_dir).raw_tables())
-
-
 def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confirmed bookings and revenue by country, city and month, with subtotals."""
     return revenue.rollup(exported_market(spark, data_dir))
