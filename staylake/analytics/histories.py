@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylake.analytics.market import Market
+from staylake.analytics.market import STANDING, Market
 from staylake.feeds import BOOKINGS, HOSTS, LISTINGS, STAMP
 from staylake.functions.clock import seconds_between, timestamp_literal
 from staylake.functions.rentals import plain_label, price_band
@@ -15,12 +15,10 @@ from staylake.operators.sizing import reusable
 from staylake.operators.timeline import Timeline
 from staylake.plans.fact_upkeep import with_listing_and_host_at
 
-STANDING = ("is_superhost", "response_rate")
-
 
 def bookings_as_booked(market: Market) -> DataFrame:
     """Each current booking with the price, owner and host standing that were valid on its booking date."""
-    bookings = market.current(BOOKINGS).select("booking_id", "booking_date", "listing_id")
+    bookings = market.current(BOOKINGS, "booking_date", "listing_id").drop(STAMP)
     raw = market.deliveries
     matched = with_listing_and_host_at(bookings, raw[LISTINGS], raw[HOSTS], "booking_date", keys_like=raw[BOOKINGS])
     return matched.select(
@@ -44,7 +42,7 @@ def listing_host_timeline(market: Market) -> DataFrame:
     host_periods = reusable(_host_periods(hosts, market.versions(HOSTS)))
     numbers = host_periods.select("host_id", STAMP, "later")
 
-    versions = market.versions(LISTINGS).select("listing_id", STAMP, "host_id", "price_per_night")
+    versions = market.versions(LISTINGS, "host_id", "price_per_night")
     periods = market.timeline(LISTINGS).with_valid_to(versions)
     periods = hosts.as_of(periods, numbers, STAMP, "first", keys_like=raw_listings)
     periods = hosts.as_of(periods, numbers, "valid_to", "last", strictly_before=True, keys_like=raw_listings)
@@ -77,7 +75,7 @@ def _host_periods(timeline: Timeline, versions: DataFrame) -> DataFrame:
 def host_standing_periods(market: Market) -> DataFrame:
     """A host's periods of unchanged superhost status and response rate, with the versions in each."""
     timeline = market.timeline(HOSTS)
-    versions = market.versions(HOSTS).select("host_id", STAMP, *STANDING)
+    versions = market.versions(HOSTS, *STANDING)
     counted = timeline.looking_ahead(versions, later=total(F.lit(1)))
     starts = timeline.changes(counted, *STANDING).withColumn("remaining", F.col("later") + 1)
     periods = timeline.looking_ahead(starts, valid_to=lowest(STAMP), remaining_after=highest("remaining"))
@@ -87,7 +85,7 @@ def host_standing_periods(market: Market) -> DataFrame:
 
 def price_changes(market: Market) -> DataFrame:
     """Every change of a listing's price, with both bands and, from a positive price, the relative change."""
-    versions = market.versions(LISTINGS).select("listing_id", STAMP, "price_per_night")
+    versions = market.versions(LISTINGS, "price_per_night")
     changes = market.timeline(LISTINGS).changes(versions, "price_per_night").where(F.isnotnull("previous"))
     old, new = F.col("previous.price_per_night"), F.col("price_per_night")
     return changes.select(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from staylake.analytics.market import Market
 from staylake.analytics.revenue import listing_figures
-from staylake.feeds import HOSTS, LISTINGS
+from staylake.feeds import LISTINGS
 from staylake.functions.clock import month_of
 from staylake.functions.rentals import normalize_name
 from staylake.operators.components import component_roots
@@ -20,11 +20,11 @@ def scorecard(market: Market) -> DataFrame:
     Ranking all hosts in one window would sort them in one task. Instead the distinct revenues are ranked,
     in blocks of neighbouring values, and the ranks are joined back.
     """
-    listings = market.current(LISTINGS).select("listing_id", "host_id")
+    listings = market.current(LISTINGS, "host_id")
     portfolios = listings.join(listing_figures(market), "listing_id", "left").groupBy("host_id").agg(
         F.count("*").alias("listings"), *(F.sum(name).alias(name) for name in ("bookings", "cancelled", "revenue"))
     )
-    hosts = market.deliveries[HOSTS].select("host_id").dropna().distinct().join(portfolios, "host_id", "left")
+    hosts = market.known_hosts().join(portfolios, "host_id", "left")
     hosts = materialize(hosts.withColumns({name: F.zeroifnull(name) for name in portfolios.columns[1:]}))
 
     levels = hosts.groupBy("revenue").agg(F.count("*").alias("hosts"), F.sum("revenue").alias("earned"))
@@ -39,8 +39,9 @@ def scorecard(market: Market) -> DataFrame:
 def cohort_retention(market: Market) -> DataFrame:
     """Hosts by the month of their first confirmed booking, and how many of them had one in each later month."""
     stays = market.confirmed_bookings().select("listing_id", month_of("booking_date").alias("month"))
-    owners = market.hosted_listings().select("listing_id", "host.host_id")
-    active = market.with_listing(stays, owners).select("host_id", "month").dropna().distinct()
+    owned = market.with_listing(stays, market.current(LISTINGS, "host_id")).select("host_id", "month")
+    # With one row per host and month no key is hot, and the join and the window share their shuffle.
+    active = owned.dropna().distinct().join(market.known_hosts(), "host_id", "left_semi")
     cohorts = active.withColumn("cohort_month", F.min("month").over(Window.partitionBy("host_id")))
     months_since = F.expr("12 * (year(month) - year(cohort_month)) + month(month) - month(cohort_month)")
     counts = cohorts.groupBy("cohort_month", months_since.alias("months_since")).agg(F.count("*").alias("active_hosts"))
@@ -70,5 +71,7 @@ def transfer_groups(listing_deliveries: DataFrame) -> DataFrame:
             "host_id", F.coalesce("root", "host_id").alias("group_id"), "listings"
         )
     )
-    groups = members.groupBy("group_id").agg(F.count("*").alias("group_hosts"), F.sum("listings").alias("group_listings"))
+    groups = members.groupBy("group_id").agg(
+        F.count("*").alias("group_hosts"), F.sum("listings").alias("group_listings")
+    )
     return lookup(members, groups, "group_id", "inner").select("host_id", *groups.columns)

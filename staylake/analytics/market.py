@@ -5,15 +5,19 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from staylake.feeds import BOOKINGS, HOSTS, LISTINGS, STAMP, Feed
 from staylake.functions.rentals import CONFIRMED, has_status
 from staylake.operators.joins import lookup
 from staylake.operators.merge import stack
+from staylake.operators.skew import colocated
 from staylake.operators.timeline import Timeline
 from staylake.plans import models
 from staylake.session import concurrently
 
+STANDING = ("is_superhost", "response_rate")
+
 
 @dataclass(frozen=True)
 class Market:
@@ -27,13 +31,13 @@ class Market:
         results = concurrently(self.deliveries[BOOKINGS].sparkSession, jobs.values())
         return stack("table_name", dict(zip(jobs, results, strict=True)))
 
-    def current(self, feed: Feed) -> DataFrame:
-        """Each id's latest version."""
-        return models.current(feed, self.deliveries[feed])
+    def current(self, feed: Feed, *attributes: str) -> DataFrame:
+        """Each id's latest version: whole, or just its id, its stamp and the named attributes."""
+        return models.current(feed, self.deliveries[feed], *attributes)
 
-    def versions(self, feed: Feed) -> DataFrame:
-        """One row per id and load."""
-        return models.versions(feed, self.deliveries[feed])
+    def versions(self, feed: Feed, *attributes: str) -> DataFrame:
+        """One row per id and load, in the columns of `current`, ready for windows over each id."""
+        return models.versions(feed, colocated(self.deliveries[feed], feed.key), *attributes)
 
     def timeline(self, feed: Feed) -> Timeline:
         """The way to walk along the feed's `versions`."""
@@ -43,10 +47,14 @@ class Market:
         """The bookings whose latest version is confirmed."""
         return self.current(BOOKINGS).where(has_status(CONFIRMED))
 
-    def hosted_listings(self, *host_columns: str) -> DataFrame:
-        """The current listings with the struct `host` of these columns, which is null for an unknown host."""
-        hosts = self.current(HOSTS).selectExpr("host_id", f"struct({', '.join(['host_id', *host_columns])}) AS host")
-        return lookup(self.current(LISTINGS), hosts, "host_id", keys_like=self.deliveries[LISTINGS])
+    def with_host(self, listings: DataFrame) -> DataFrame:
+        """Add the struct `host`: the id and `STANDING` of each listing's current host, null for an unknown one."""
+        hosts = self.current(HOSTS).select("host_id", F.struct("host_id", *STANDING).alias("host"))
+        return lookup(listings, hosts, "host_id", keys_like=self.deliveries[LISTINGS])
+
+    def known_hosts(self) -> DataFrame:
+        """The `host_id` of every host that was ever delivered."""
+        return self.deliveries[HOSTS].select("host_id").dropna().distinct()
 
     def with_listing(self, bookings: DataFrame, listings: DataFrame) -> DataFrame:
         """Left-join rows at booking grain to listings. Hot listings are told from the raw deliveries."""
@@ -54,4 +62,4 @@ class Market:
 
     def with_country(self, bookings: DataFrame) -> DataFrame:
         """Add the country of each booking's current listing, null without one."""
-        return self.with_listing(bookings, self.current(LISTINGS).select("listing_id", "country"))
+        return self.with_listing(bookings, self.current(LISTINGS, "country").drop(STAMP))

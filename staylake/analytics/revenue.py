@@ -44,7 +44,7 @@ def rollup(market: Market) -> DataFrame:
     monthly = market.confirmed_bookings().groupBy("listing_id", month_of("booking_date").alias("month")).agg(
         F.count("*").alias("bookings"), F.sum(total).alias("revenue"), F.count(total).alias("priced")
     )
-    places = market.current(LISTINGS).select("listing_id", "country", "city", F.col("listing_id").alias("matched"))
+    places = market.current(LISTINGS, "country", "city").withColumn("matched", F.col("listing_id"))
     # A rollup of no rows has no grand total, so a row of no bookings is put in and its subtotals are left out.
     nothing = local_frame(monthly.sparkSession, [(0,)], {"bookings": "bigint"})
     rows = monthly.join(places, "listing_id", "left").unionByName(nothing, allowMissingColumns=True)
@@ -68,7 +68,7 @@ def cancellation_cube(market: Market) -> DataFrame:
         "response_quality": F.when(F.isnotnull("host"), response_band("host.response_rate")),
         "superhost": F.col("host.is_superhost").cast("string"),
     }
-    listings = market.hosted_listings("response_rate", "is_superhost").withColumns(labels)
+    listings = market.with_host(market.current(LISTINGS, "host_id", "price_per_night")).withColumns(labels)
     labelled = listing_figures(market).join(listings, "listing_id", "left").fillna("unknown", list(labels))
     cube = labelled.cube(*labels).agg(
         F.sum("bookings").alias("bookings"),
@@ -85,7 +85,8 @@ def top_listings(market: Market, per_city: int = 5) -> DataFrame:
     Spark applies the limit on the row number before the shuffle too, so a large city sends only its best
     few listings from each task. Its total comes from an aggregate for the same reason.
     """
-    places = market.current(LISTINGS).select("listing_id", F.struct("country", "city").alias("place"))
+    place = F.struct("country", "city").alias("place")
+    places = market.current(LISTINGS, "country", "city").select("listing_id", place)
     earners = reusable(
         listing_figures(market)
         .where(F.col("confirmed") > 0)

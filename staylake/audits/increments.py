@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylake.analytics.market import Market
-from staylake.feeds import BOOKINGS, HOSTS, LISTINGS, STAMP, Feed
+from staylake.feeds import BOOKINGS, LISTINGS, STAMP, Feed
 from staylake.functions.clock import day_of, hour_from, month_of, timestamp_literal
 from staylake.functions.rentals import booking_total
 from staylake.operators.high_water import floored, high_water
 from staylake.operators.joins import lookup
 from staylake.operators.running import highest, lowest, with_running
 from staylake.operators.sizing import reusable
+from staylake.operators.skew import colocated
 from staylake.operators.timeline import Timeline
 from staylake.plans.quarantine import with_host_match
 
@@ -60,7 +61,7 @@ def missed_by_snapshots(feed: Feed, deliveries: DataFrame, cutoffs: Sequence[dat
     an id's versions that are new to it.
     """
     run_no = sum(((F.col(STAMP) >= timestamp_literal(cutoff)).cast("int") for cutoff in cutoffs), F.lit(1))
-    versions = deliveries.select(feed.key, STAMP).dropna().distinct()
+    versions = colocated(deliveries.select(feed.key, STAMP), feed.key).distinct()
     # Among later versions, those of the earliest run come first, and among them the latest.
     ahead = Timeline.of(deliveries, feed.key, STAMP).looking_ahead(
         versions,
@@ -77,7 +78,7 @@ def missed_by_snapshots(feed: Feed, deliveries: DataFrame, cutoffs: Sequence[dat
 
 def reconcile_bookings(market: Market) -> DataFrame:
     """Per load day, what became of the raw booking rows and their money on the way to a rebuilt mart."""
-    deliveries, listings, hosts = market.deliveries[BOOKINGS], market.current(LISTINGS), market.current(HOSTS)
+    deliveries, listings, hosts = market.deliveries[BOOKINGS], market.current(LISTINGS, "host_id"), market.known_hosts()
     load_day, has_host = day_of(STAMP).alias("load_day"), F.col("has_host")
     delivered = deliveries.groupBy(load_day).agg(
         F.count("*").alias("raw_rows"), F.count_if(F.isnull("booking_id")).alias("keyless_rows")

@@ -8,11 +8,15 @@ from staylake.feeds import BOOKINGS, HOSTS, LISTINGS, STAMP, Feed
 from staylake.operators.joins import lookup
 from staylake.operators.merge import stack
 from staylake.operators.sizing import reusable
+from staylake.operators.skew import colocated
+
+# The tasks' summaries are merged in this many groups, so that no single task has to merge them all.
+SUMMARY_GROUPS = 64
 
 
 def repeated_ids(feed: Feed, deliveries: DataFrame) -> DataFrame:
     """The ids with several rows: how many rows, in how many loads, and how many are exact repeats."""
-    contents = deliveries.dropna(subset=[feed.key]).groupBy(*feed.columns).agg(F.count("*").alias("copies"))
+    contents = colocated(deliveries, feed.key).groupBy(*feed.columns).agg(F.count("*").alias("copies"))
     ids = contents.groupBy(F.col(feed.key).cast("string").alias("id")).agg(
         F.sum("copies").alias("row_count"),
         F.count_distinct(STAMP).alias("load_count"),
@@ -89,12 +93,14 @@ def loaded_twice(feed: Feed, scheduled: DataFrame, piped: DataFrame) -> DataFram
 def hot_keys(rows: DataFrame, column: str, one_in: int = 500) -> DataFrame:
     """The values of a column that hold at least one in `one_in` of its non-null rows.
 
-    A frequent-items summary names at most twice `one_in` candidates and misses none. Only those are then
-    counted, so neither the broadcast nor any shuffle grows with the number of distinct values.
+    Such a value is that frequent in at least one group of tasks, whose frequent-items sketch then names it.
+    Only those candidates, twice `one_in` per group at most, are broadcast and counted. So nothing that is
+    shuffled grows with the number of distinct values.
     """
     values = rows.select(F.col(column).alias("key_value")).dropna()
-    summary = values.freqItems(["key_value"], 0.5 / one_in)
-    candidates = summary.select(F.explode("key_value_freqItems").alias("key_value"))
+    frequent = F.expr(f"approx_top_k(key_value, {2 * one_in}, {20 * one_in}).item AS frequent")
+    summaries = values.withColumn("group", F.spark_partition_id() % SUMMARY_GROUPS).groupBy("group").agg(frequent)
+    candidates = summaries.select(F.explode("frequent").alias("key_value"))
     likely = values.join(F.broadcast(candidates), "key_value", "left_semi")
     counts = likely.groupBy("key_value").agg(F.count("*").alias("estimated_rows"))
     sized = counts.withColumn("table_rows", rows.agg(F.count(column)).scalar())

@@ -7,6 +7,7 @@ from datetime import datetime
 
 from staylake.cli import commands
 from staylake.cli.reports import FILE_AUDITS, REPORTS
+from staylake.plans.late_merge import PIPE, SCHEDULED
 from staylake.plans.warehouse import Warehouse
 from staylake.session import build_session, tuned
 
@@ -42,6 +43,8 @@ def build_parser() -> argparse.ArgumentParser:
     strict = _option("--strict", action="store_true", help="stop if an id is among the new rows twice")
     every = _option("--every", metavar="INTERVAL", help="such as '1 minute'; without it, take what is there and stop")
     output = _option("--output", metavar="FOLDER", help="write all rows to this new folder, as Parquet")
+    model = _option("--model", required=True, metavar="FOLDER", help="where the model is stored")
+    cutoff = _option("--cutoff", required=True, type=_moment, metavar="TIME", help="the first booking date to score")
 
     add(commands.bootstrap, landing, at)
     add(commands.run, landing, at, strict)
@@ -53,6 +56,10 @@ def build_parser() -> argparse.ArgumentParser:
     add(commands.recover_fact)
     add(commands.repair_orphans)
     add(commands.screen)
+    add(commands.change_feed)
+    merge_late = add(commands.merge_late)
+    merge_late.add_argument("origin", choices=(SCHEDULED, PIPE), help="the way by which the deliveries came")
+    merge_late.add_argument("deliveries", metavar="FOLDER")
     add(commands.calendar)
     add(commands.compact)
     add(commands.check, output).add_argument("--violations", metavar="CHECK", help="give the rows that fail it")
@@ -60,6 +67,9 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=commands.STREAM_JOBS, metavar="JOB", help="one of: %(choices)s")
     stream.add_argument("inboxes", nargs="+", metavar="INBOX", help="a folder in which Parquet deliveries arrive")
     add(commands.report, output).add_argument("name", choices=REPORTS, metavar="NAME", help="one of: %(choices)s")
+    add(commands.activity, output)
+    add(commands.train_cancellations, model, cutoff)
+    add(commands.score_cancellations, model, cutoff, output)
     add(commands.audit_files, landing, output).add_argument("name", choices=FILE_AUDITS)
     add(commands.mart_as_of, output).add_argument("moment", type=_moment, metavar="TIME")
     add(commands.sql, output).add_argument("statement")

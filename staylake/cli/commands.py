@@ -7,25 +7,27 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from staylake.analytics.activity import DailyActivity
+from staylake.analytics.market import Market
+from staylake.cli.catalog import STREAM_JOBS, all_tables
 from staylake.cli.reports import FILE_AUDITS, REPORTS
-from staylake.feeds import BOOKINGS, HOSTS, LISTINGS
+from staylake.feeds import BOOKINGS, HOSTS, LISTINGS, ddl
 from staylake.functions.clock import now
+from staylake.learning import cancellations
 from staylake.operators.checks import all_of
 from staylake.operators.sizing import scratch_space
 from staylake.plans import backfill as backfills
 from staylake.plans import fact_upkeep, gates, quarantine, snapshots, steps
 from staylake.plans import load as loads
 from staylake.plans import refresh as refreshes
+from staylake.plans.change_feed import BookingChangeFeed
 from staylake.plans.date_dimension import update_date_dimension
+from staylake.plans.late_merge import MergedBookings
 from staylake.plans.refresh import Outcome, RunReport
 from staylake.plans.warehouse import Warehouse
-from staylake.sources.exports import PIPED_COLUMNS
 from staylake.sources.landing import LandingArea
-from staylake.streaming.bookings import DistinctDeliveries, LiveBookings, LiveFact
-from staylake.streaming.figures import DailyRevenue, PipeQuality
+from staylake.sources.tables import Table
 from staylake.streaming.job import await_all, read_inbox
-from staylake.streaming.late_listings import LateListingMatch
-from staylake.streaming.listing_history import ListingHistory
 from staylake.streaming.pipes import running_pipes
 
 DONE, STOPPED, CHECKS_FAILED = 0, 1, 3
@@ -33,20 +35,6 @@ EXIT_STATUS = {Outcome.SUCCEEDED: DONE, Outcome.STOPPED: STOPPED, Outcome.CHECKS
 
 SHOWN_ROWS = 50
 
-# Each streaming job by name, with the columns of the inboxes that it reads.
-STREAM_JOBS = {
-    job.name: (job, inputs)
-    for job, *inputs in (
-        (LiveBookings, BOOKINGS.columns),
-        (LiveFact, BOOKINGS.columns),
-        (DistinctDeliveries, BOOKINGS.columns, BOOKINGS.columns),
-        (DailyRevenue, BOOKINGS.columns),
-        (PipeQuality, PIPED_COLUMNS),
-        (ListingHistory, LISTINGS.columns),
-        (LateListingMatch, BOOKINGS.columns, LISTINGS.columns),
-    )
-}
-
 
 def bootstrap(warehouse: Warehouse, landing: str, at: datetime | None) -> int:
     """Start the raw tables afresh and load each feed's first extract."""
@@ -108,14 +96,25 @@ def screen(warehouse: Warehouse) -> int:
     """Sort the new booking deliveries into passed and quarantined ones, by the listings and hosts in silver."""
     listings, hosts = (warehouse.silver(feed).read() for feed in (LISTINGS, HOSTS))
     quarantine.screen_bookings(warehouse, warehouse.raw(BOOKINGS), listings, hosts)
-    tables = quarantine.passed_bookings(warehouse), quarantine.quarantined_bookings(warehouse)
-    return _print({"table_rows": {table.name: table.count() for table in tables}})
+    return _report_sizes(quarantine.passed_bookings(warehouse), quarantine.quarantined_bookings(warehouse))
+
+
+def change_feed(warehouse: Warehouse) -> int:
+    """Publish in `booking_changes` what the new booking deliveries change, with values before and after."""
+    feed = BookingChangeFeed(warehouse)
+    feed.update(warehouse.raw(BOOKINGS), run_no=feed.changes.version() + 1)
+    return _report_sizes(feed.changes)
+
+
+def merge_late(warehouse: Warehouse, deliveries: str, origin: str) -> int:
+    """Merge Parquet booking deliveries of any age into `merged_bookings`, where the latest stamp wins."""
+    rows = warehouse.spark.read.schema(ddl(BOOKINGS.columns)).parquet(deliveries)
+    return _print({"bookings_offered": MergedBookings(warehouse).merge(rows, origin)})
 
 
 def calendar(warehouse: Warehouse) -> int:
     """Replace the calendar dimension with one that spans all booking dates."""
-    table = update_date_dimension(warehouse, warehouse.silver(BOOKINGS).read())
-    return _print({"table_rows": {table.name: table.count()}})
+    return _report_sizes(update_date_dimension(warehouse, warehouse.silver(BOOKINGS).read()))
 
 
 def compact(warehouse: Warehouse) -> int:
@@ -123,9 +122,10 @@ def compact(warehouse: Warehouse) -> int:
 
     Run it while no other job writes. It deletes nothing itself, since a reader may still be using those paths.
     """
-    for table in warehouse.tables():
+    tables = all_tables(warehouse)
+    for table in tables:
         table.compact()
-    return _print({"unused": [path for table in warehouse.tables() for path in table.unused()]})
+    return _print({"unused": [path for table in tables for path in table.unused()]})
 
 
 def check(warehouse: Warehouse, violations: str | None, output: str | None) -> int:
@@ -159,6 +159,27 @@ def report(warehouse: Warehouse, name: str, output: str | None) -> int:
         return _deliver(REPORTS[name](warehouse), output)
 
 
+def activity(warehouse: Warehouse, output: str | None) -> int:
+    """Add the new deliveries to the daily sketches, and give the distinct listings and bookings per period."""
+    sketches = DailyActivity(warehouse)
+    sketches.update(warehouse.raw(BOOKINGS))
+    return _deliver(sketches.report(), output)
+
+
+def train_cancellations(warehouse: Warehouse, model: str, cutoff: datetime) -> int:
+    """Learn from the bookings dated before the cutoff which ones get cancelled, and store the model."""
+    with scratch_space(warehouse.spark):
+        earlier, _ = cancellations.split(cancellations.decided_bookings(Market(warehouse.raw_tables())), cutoff)
+        cancellations.train(earlier, model)
+    return DONE
+
+
+def score_cancellations(warehouse: Warehouse, model: str, cutoff: datetime, output: str | None) -> int:
+    """Give the bookings dated from the cutoff on their chance of being cancelled, by a stored model."""
+    _, later = cancellations.split(cancellations.decided_bookings(Market(warehouse.raw_tables())), cutoff)
+    return _deliver(cancellations.score(later, model), output)
+
+
 def audit_files(warehouse: Warehouse, name: str, landing: str, output: str | None) -> int:
     """Examine the landed files without loading them."""
     with scratch_space(warehouse.spark):
@@ -172,7 +193,8 @@ def mart_as_of(warehouse: Warehouse, moment: datetime, output: str | None) -> in
 
 def sql(warehouse: Warehouse, statement: str, output: str | None) -> int:
     """Run Spark SQL over the tables, which go by their names, such as `obt` or `silver_hosts`."""
-    warehouse.register_views()
+    for table in all_tables(warehouse):
+        table.read().createOrReplaceTempView(table.name)
     return _deliver(warehouse.spark.sql(statement), output)
 
 
@@ -185,6 +207,10 @@ def _report_loads(results: Sequence[loads.Load]) -> int:
     return _print({"loads": _described(results)}, STOPPED if any(result.bad_files for result in results) else DONE)
 
 
+def _report_sizes(*tables: Table) -> int:
+    return _print({"table_rows": {table.name: table.count() for table in tables}})
+
+
 def _described(results: Sequence[loads.Load]) -> list[dict]:
     return [{**asdict(result), "status": result.status, "rows_added": result.rows_added} for result in results]
 

@@ -46,7 +46,7 @@ MARKET_REPORTS: dict[str, Callable[[Market], DataFrame]] = {
     "approx_total_quantiles": revenue.total_quantiles,
     "host_scorecard": hosts.scorecard,
     "host_cohort_retention": hosts.cohort_retention,
-    "host_name_normalize": lambda market: hosts.normalized_names(market.current(HOSTS)),
+    "host_name_normalize": lambda market: hosts.normalized_names(market.current(HOSTS, "host_name")),
     "host_transfer_groups": lambda market: hosts.transfer_groups(market.deliveries[LISTINGS]),
     "listing_occupancy": stays.occupancy,
     "overlapping_stays": stays.double_bookings,

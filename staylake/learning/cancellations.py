@@ -1,12 +1,15 @@
 """The chance that a booking is cancelled, by logistic regression on its stay, listing and host."""
 
+from datetime import datetime
+
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylake.analytics.market import Market
-from staylake.feeds import BOOKINGS
+from staylake.feeds import BOOKINGS, LISTINGS
+from staylake.functions.clock import timestamp_literal
 from staylake.functions.rentals import CANCELLED, CONFIRMED, has_status
 from staylake.learning.features import clipped, log_scale, model_inputs, on_grid, vectorized
 from staylake.operators.sizing import materialize
@@ -18,13 +21,19 @@ INPUTS = ("nights_booked", "booking_amount", "price_per_night", "room_type", "re
 def decided_bookings(market: Market) -> DataFrame:
     """The dated bookings that are confirmed or cancelled, with the label `cancelled` and the `INPUTS`."""
     decided = market.current(BOOKINGS).where(has_status(CONFIRMED) | has_status(CANCELLED))
-    listings = market.hosted_listings("response_rate", "is_superhost").select(
+    listings = market.with_host(market.current(LISTINGS, "host_id", "room_type", "price_per_night")).select(
         "listing_id", "price_per_night", "room_type", "host.response_rate", "host.is_superhost"
     )
     rows = market.with_listing(decided.dropna(subset=["booking_date"]), listings)
     return rows.select("booking_id", "booking_date", has_status(CANCELLED).alias("cancelled"), *INPUTS)
 
 
+def split(examples: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
+    """The examples dated before the cutoff, to learn from, and the others, to score."""
+    is_earlier = F.col("booking_date") < timestamp_literal(cutoff)
+    return examples.where(is_earlier), examples.where(~is_earlier)
+
+
 def train(examples: DataFrame, model_path: str) -> None:
     """Fit the model to rows of `decided_bookings` and store it under a path that is not yet taken.
 

@@ -28,7 +28,7 @@ def forecast_demand(market: Market, start: date, days: int = 28) -> DataFrame:
 
     Beside it stand the `actual` count and the `baseline` to beat, the mean of the last four weeks.
     """
-    bookings = market.current(BOOKINGS).select(
+    bookings = market.current(BOOKINGS, "listing_id", "booking_date").select(
         "listing_id", F.datediff(day_of("booking_date"), F.lit(start)).alias("offset")
     )
     daily = materialize(market.with_country(bookings).dropna().groupBy("country", "offset").count())

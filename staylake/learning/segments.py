@@ -21,7 +21,7 @@ def segment_listings(listings: DataFrame, segments: int = 6) -> DataFrame:
     rows = materialize(complete.select("listing_id", *sizes, F.ln("price_per_night").alias("log_price")))
 
     scales = rows.agg(*(F.array(F.avg(axis), F.stddev_pop(axis)) for axis in AXES)).first()
-    if scales[0][0] is None:
+    if not any(spread for _, spread in scales):
         return rows.select("listing_id", F.lit(0).alias("segment"), F.lit(0.0).alias("distance"))
     standardized = {
         axis: (F.col(axis) - mean) / spread if spread else F.lit(0.0)
@@ -29,7 +29,8 @@ def segment_listings(listings: DataFrame, segments: int = 6) -> DataFrame:
     }
     points = rows.withColumns(standardized).withColumn("features", array_to_vector(F.array(*AXES)))
 
-    model = KMeans(k=segments, predictionCol="segment", maxIter=50, tol=0.01, seed=0).fit(points)
+    # The block solver, which Spark would pick, fails if it finds fewer starting centres than `segments`.
+    model = KMeans(k=segments, predictionCol="segment", solver="row", maxIter=50, tol=0.01, seed=0).fit(points)
     assigned = model.transform(points)
     # The model's centres are those of the step before, so the means, one per segment, are taken again.
     means = assigned.groupBy("segment").agg(*(F.avg(axis).alias(f"mean_{axis}") for axis in AXES))

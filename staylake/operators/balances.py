@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from staylake.functions.clock import day_of, month_of
 from staylake.operators.merge import greatest_per_key
+from staylake.operators.skew import colocated
 
 
 def closing_states(deliveries: DataFrame, key: str, time: str, unit: Literal["day", "month"]) -> DataFrame:
@@ -15,7 +16,7 @@ def closing_states(deliveries: DataFrame, key: str, time: str, unit: Literal["da
 
     The window over a key holds one row per period at most, however often the key was delivered.
     """
-    dated = deliveries.withColumn("period", _period(time, unit))
+    dated = colocated(deliveries, key).withColumn("period", _period(time, unit))
     states = greatest_per_key(dated, [key, "period"], [time])
     return states.withColumn("next_period", F.lead("period").over(Window.partitionBy(key).orderBy("period")))
 

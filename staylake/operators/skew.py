@@ -60,21 +60,36 @@ class Salting:
         """
         if not self.pieces:
             return rows
-        return rows.withColumn(SALT, F.pmod(F.hash(*rows.columns, F.spark_partition_id()), self._count()))
+        piece = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), self._piece_count())
+        return rows.withColumn(SALT, F.when(self._is_hot(), piece).otherwise(0))
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Copy each row to every piece of its key."""
         if not self.pieces:
             return rows
-        return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._count() - 1)))
-
-    def _count(self) -> Column:
-        # One SQL string saves thousands of calls into the JVM. IN is a hash probe, so only the rows of
-        # hot keys pay for the search in the map.
-        key = f"xxhash64({', '.join(f'`{name}`' for name in self.keys)})"
-        hot = ", ".join(f"{value}L" for value in self.pieces)
-        pieces = ", ".join(f"{value}L, {count}" for value, count in self.pieces.items())
-        return F.expr(f"if({key} IN ({hot}), map({pieces})[{key}], 1)")
+        last_piece = F.when(self._is_hot(), self._piece_count() - 1).otherwise(0)
+        return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_piece)))
+
+    # The next two are written as SQL text, which saves thousands of calls into the JVM.
+    def _is_hot(self) -> Column:
+        return F.expr(f"{self._hash_sql()} IN ({', '.join(f'{key}L' for key in self.pieces)})")
+
+    def _piece_count(self) -> Column:
+        entries = ", ".join(f"{key}L, {count}" for key, count in self.pieces.items())
+        return F.expr(f"map({entries})[{self._hash_sql()}]")
+
+    def _hash_sql(self) -> str:
+        return f"xxhash64({', '.join(f'`{name}`' for name in self.keys)})"
+
+
+def colocated(rows: DataFrame, key: str) -> DataFrame:
+    """The rows that have a key, prepared for several aggregates or windows in a row that all go by that key.
+
+    If no key is hot, one shuffle here serves them all. Otherwise the rows stay where they are, so that each
+    aggregate shrinks the hot key before it shuffles.
+    """
+    keyed = rows.dropna(subset=[key])
+    return keyed if Salting.measure(keyed, [key]).pieces else keyed.repartition(key)
 
 
 def _shuffle_partitions(rows: DataFrame) -> int:

@@ -21,6 +21,11 @@ DATE_PARTS = {
 CALENDAR_COLUMNS = {"calendar_date": "date", **dict.fromkeys(DATE_PARTS, "int"), "is_weekend": "boolean"}
 
 
+def date_dimension(warehouse: Warehouse) -> Table:
+    """The stored calendar."""
+    return Table(warehouse.spark, warehouse.path("dim_date", "gold"), CALENDAR_COLUMNS, stamp=None)
+
+
 def calendar(bookings: DataFrame) -> DataFrame:
     """One row for every day from the first booking date to the last."""
     day = day_of("booking_date")
@@ -32,6 +37,6 @@ def calendar(bookings: DataFrame) -> DataFrame:
 
 def update_date_dimension(warehouse: Warehouse, bookings: DataFrame) -> Table:
     """Replace the gold layer's calendar with one that spans these current bookings, and return it."""
-    table = Table(warehouse.spark, warehouse.path("dim_date", "gold"), CALENDAR_COLUMNS, stamp=None)
+    table = date_dimension(warehouse)
     table.replace(calendar(bookings))
     return table

@@ -30,8 +30,8 @@ def with_listing_and_host_at(
     keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """Add the structs `listing` and `host`: the versions in force at each booking's time in column `at`."""
-    listings = models.versions(LISTINGS, raw_listings).select("listing_id", STAMP, "price_per_night", "host_id")
-    hosts = models.versions(HOSTS, raw_hosts).select("host_id", STAMP, "is_superhost", "response_rate")
+    listings = models.versions(LISTINGS, raw_listings, "price_per_night", "host_id")
+    hosts = models.versions(HOSTS, raw_hosts, "is_superhost", "response_rate")
     listed = Timeline.of(raw_listings, "listing_id", STAMP).as_of(
         bookings, listings, at, "listing", strictly_before, keys_like
     )

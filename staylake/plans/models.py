@@ -4,6 +4,8 @@
                   silver -> fact ---------+-> mart
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 
 from staylake.feeds import BOOKINGS, HOSTS, LISTINGS, SOURCE_FILE, STAMP, Columns, Feed
@@ -54,14 +56,17 @@ MART_COLUMNS = {
 }
 
 
-def versions(feed: Feed, deliveries: DataFrame) -> DataFrame:
-    """One row per id and load. Where a load disagrees with itself, the greatest row counts."""
-    return greatest_per_key(deliveries, [feed.key, STAMP], _precedence(deliveries)[1:])
+def versions(feed: Feed, deliveries: DataFrame, *attributes: str) -> DataFrame:
+    """One row per id and load. Where a load disagrees with itself, the greatest row counts.
+
+    Naming `attributes` gives just those, with the id and the stamp, and spares reading some of the others.
+    """
+    return _greatest(feed, deliveries, [feed.key, STAMP], attributes)
 
 
-def current(feed: Feed, deliveries: DataFrame) -> DataFrame:
-    """Each id's latest version."""
-    return greatest_per_key(deliveries, [feed.key], _precedence(deliveries))
+def current(feed: Feed, deliveries: DataFrame, *attributes: str) -> DataFrame:
+    """Each id's latest version; `attributes` is as in `versions`."""
+    return _greatest(feed, deliveries, [feed.key], attributes)
 
 
 def silver(feed: Feed, deliveries: DataFrame) -> DataFrame:
@@ -118,6 +123,15 @@ def mart_from_silver(
     return enrich(bookings, [(listings, "listing_id"), (hosts, "host_id")], keys_like).select(*MART_COLUMNS)
 
 
+def _greatest(feed: Feed, deliveries: DataFrame, keys: Sequence[str], attributes: Sequence[str]) -> DataFrame:
+    order = [name for name in _precedence(deliveries) if name not in keys]
+    if not attributes:
+        return greatest_per_key(deliveries, keys, order)
+    # Rows compare from left to right, so the columns after the last one wanted cannot change the answer.
+    deciding = feed.attributes[: max(map(feed.attributes.index, attributes)) + 1]
+    return greatest_per_key(deliveries.select(*keys, *order, *deciding), keys).select(feed.key, STAMP, *attributes)
+
+
 def _precedence(deliveries: DataFrame) -> list[str]:
     """The later load wins. Within a load the later file name does, if the rows still know their file."""
     return [STAMP, SOURCE_FILE] if SOURCE_FILE in deliveries.columns else [STAMP]

@@ -107,8 +107,3 @@ class Warehouse:
         if last_day:
             rows = rows.where((month <= last_day) & (day <= last_day))
         return rows.drop(MART_PARTITION)
-
-    def register_views(self) -> None:
-        """Make each table, as it is now, available to `spark.sql` under its name."""
-        for table in self.tables():
-            table.read().createOrReplaceTempView(table.name)

@@ -188,7 +188,7 @@ BOOKING_MART_SQL = f"WITH {MODEL_VIEWS} {mart_of('stored_fact')}"
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calendar dimension, spanning the dates of all current bookings."""
-    bookings = models.current(BOOKINGS, Exports(spark, data_dir).raw(BOOKINGS))
+    bookings = models.current(BOOKINGS, Exports(spark, data_dir).raw(BOOKINGS), "booking_date")
     return update_date_dimension(new_warehouse(spark), bookings).read()
 
 

@@ -3,10 +3,8 @@
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from staylake.feeds import LISTINGS
-from staylake.functions.clock import timestamp_literal
 from staylake.learning import cancellations
 from staylake.learning.demand import forecast_demand
 from staylake.learning.nightly_prices import estimate_prices
@@ -22,9 +20,9 @@ def cancellation_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from the bookings dated before `SCORED_FROM` which ones get cancelled, and score the others."""
     examples = materialize(cancellations.decided_bookings(exported_market(spark, data_dir)))
     model_path = new_warehouse(spark).path("cancellation", "models")
-    is_earlier = F.col("booking_date") < timestamp_literal(SCORED_FROM)
-    cancellations.train(examples.where(is_earlier), model_path)
-    return cancellations.score(examples.where(~is_earlier), model_path)
+    earlier, later = cancellations.split(examples, SCORED_FROM)
+    cancellations.train(earlier, model_path)
+    return cancellations.score(later, model_path)
 
 
 def nightly_price_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -130,7 +130,7 @@ HOST_COHORT_RETENTION_SQL = f"""WITH {_SOLD},
 
 def host_name_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each current host's cleaned-up name, and how many hosts then share it."""
-    return hosts.normalized_names(exported_market(spark, data_dir).current(HOSTS))
+    return hosts.normalized_names(exported_market(spark, data_dir).current(HOSTS, "host_name"))
 
 
 def host_transfer_groups(spark: SparkSession, data_dir: str) -> DataFrame:

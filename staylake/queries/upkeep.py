@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from staylake.feeds import BOOKINGS, HOSTS, LISTINGS, STAMP
 from staylake.functions.clock import hour_after
-from staylake.plans import fact_upkeep, models, quarantine
+from staylake.plans import fact_upkeep, quarantine
 from staylake.plans.backfill import backfill
 from staylake.plans.change_feed import BookingChangeFeed
 from staylake.plans.late_merge import PIPE, SCHEDULED, MergedBookings
 from staylake.queries.layers import warehouse_with_fact
-from staylake.queries.replay import RUNS, new_warehouse
+from staylake.queries.replay import RUNS, exported_market, new_warehouse
 from staylake.queries.sql_views import MODEL_VIEWS, TOTAL, model_views, per_feed
 from staylake.sources.exports import Exports
 
@@ -93,9 +93,9 @@ BACKFILL_MONTHLY_REPLAY_SQL = f"""WITH {model_views(run_no="date_trunc('month',
 
 def booking_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen all booking deliveries against the current listings and hosts, and return those held back."""
-    warehouse, raw = new_warehouse(spark), Exports(spark, data_dir).raw_tables()
-    listings, hosts = (models.current(feed, raw[feed]) for feed in (LISTINGS, HOSTS))
-    quarantine.screen_bookings(warehouse, raw[BOOKINGS], listings, hosts)
+    warehouse, market = new_warehouse(spark), exported_market(spark, data_dir)
+    listings = market.current(LISTINGS, "host_id")
+    quarantine.screen_bookings(warehouse, market.deliveries[BOOKINGS], listings, market.known_hosts())
     return quarantine.quarantined_bookings(warehouse).read()
 
 
