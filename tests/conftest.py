@@ -9,7 +9,8 @@ from pyspark.sql import SparkSession
 
 from staylake.plans.warehouse import Warehouse
 from staylake.session import build_session
-from tests.dirty_tables import write_dirty_tables
+from staylake.sources.landing import LandingArea
+from tests.dirty_tables import write_dirty_tables, write_empty_tables
 
 
 @pytest.fixture(scope="session")
@@ -48,6 +49,14 @@ def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def landing(spark: SparkSession, tmp_path: Path) -> LandingArea:
+    """An empty landing area. Its own name would suit every pipe, and must not count."""
+    root = tmp_path / "hosts listings+bookings"
+    root.mkdir()
+    return LandingArea(spark, str(root))
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the exports in three sizes."""
@@ -60,3 +69,11 @@ def dirty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     folder = tmp_path_factory.mktemp("dirty")
     write_dirty_tables(folder)
     return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Exports without a single row."""
+    folder = tmp_path_factory.mktemp("empty")
+    write_empty_tables(folder)
+    return str(folder)

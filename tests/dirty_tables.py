@@ -91,6 +91,13 @@ def write_dirty_tables(folder: Path, seed: int = 0) -> None:
     _write(folder, "landing_files", ARCHIVE_COLUMNS, [file for feed in FEEDS for file in _files(random, feed)])
 
 
+def write_empty_tables(folder: Path) -> None:
+    """Write the five exported tables into the folder, without rows."""
+    tables = {"piped_bookings": PIPED_COLUMNS, "landing_files": ARCHIVE_COLUMNS}
+    for name, columns in (tables | {feed.raw_name: feed.columns for feed in FEEDS}).items():
+        _write(folder, name, columns, [])
+
+
 def _write(folder: Path, name: str, columns: Columns, rows: list[dict]) -> None:
     schema = pa.schema({column: ARROW_TYPES[kind] for column, kind in columns.items()})
     pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")
@@ -133,7 +140,9 @@ def _files(random: Random, feed: Feed) -> list[dict]:
 def _csv_text(random: Random, feed: Feed, stamp: datetime, count: int) -> str:
     lines = [random.choice(["", "", "\ufeff", "renamed_"]) + ",".join(feed.columns)]
     for _ in range(count):
-        fields = [_csv_field(random, value) for value in _delivery(random, feed, stamp).values()]
+        key, *others = _delivery(random, feed, stamp).values()
+        # In a file a blank id is a missing one, which would stop the very first refresh.
+        fields = [_csv_field(random, value) for value in ("blank" if key in ("", " ") else key, *others)]
         lines.append(",".join(random.choice([fields, fields, fields, fields[:3], [*fields, "more"]])))
         lines += random.choice([[], [], [], [""]])
     line_end = random.choice(["\n", "\r\n"])

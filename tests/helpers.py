@@ -1,15 +1,22 @@
 """Building small inputs and comparing results."""
 
+import io
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
-from staylake.feeds import Columns, Feed
+from staylake.feeds import FEEDS, Columns, Feed
 from staylake.session import local_frame
+from staylake.sources.landing import LandingArea
+from staylake.sources.tables import Part, Table
 
 TABLES = ("raw_hosts", "raw_listings", "raw_bookings", "piped_bookings", "landing_files")
 SPARK_TYPES = {"VARCHAR": "string", "TIMESTAMP": "timestamp_ntz", "INTEGER": "int"}
@@ -46,6 +53,55 @@ def booking(booking_id: str | None, stamp: str, **values) -> dict:
     return {"booking_id": booking_id, **stay, **money, "created_at": at(stamp), **values}
 
 
+def raw_tables(spark: SparkSession, *rows: dict) -> dict[Feed, DataFrame]:
+    """The three raw tables, from a mixture of `host`, `listing` and `booking` rows."""
+
+    def feed_of(row: dict) -> Feed:
+        return next(feed for feed in reversed(FEEDS) if feed.key in row)
+
+    return {feed: deliveries(spark, feed, *(row for row in rows if feed_of(row) is feed)) for feed in FEEDS}
+
+
+def land(landing: LandingArea, path: str, *records: str) -> None:
+    """Drop a CSV file with a header and these records into the landing area."""
+    land_text(landing, path, "".join(f"{line}\n" for line in ("header", *records)))
+
+
+def land_text(landing: LandingArea, path: str, text: str) -> None:
+    """Drop a file in the way a careful sender does, so that no running pipe sees half of it."""
+    target, upload = Path(landing.root, path), Path(landing.root, ".upload")
+    target.parent.mkdir(parents=True, exist_ok=True)
+    upload.write_bytes(text.encode())
+    upload.rename(target)
+
+
+class Crash(Exception):
+    """Stands for the death of the process."""
+
+
+@contextmanager
+def crash_before_publishing(table_name: str) -> Iterator[None]:
+    """Expect the block to die just before a write to this table takes effect."""
+    publish = Table.publish
+
+    def publish_or_die(table: Table, part: Part) -> None:
+        if table.name == table_name:
+            raise Crash(f"died writing {table_name}")
+        publish(table, part)
+
+    with (
+        mock.patch.object(Table, "publish", publish_or_die),
+        pytest.raises((Crash, StreamingQueryException), match="died writing"),
+    ):
+        yield
+
+
+def physical_plan(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def in_order(rows: Iterable[Sequence]) -> list[tuple]:
     """Rows sorted with nulls first. Fractions decide last, as they may differ in their last digits."""
 

@@ -23,9 +23,13 @@ SQL = dict(queries_with_sql())
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, spark_at_scale, data_root, dirty_dir) -> Iterator[dict[tuple, Future]]:
+def comparisons(request, spark, spark_at_scale, data_root, dirty_dir, empty_dir) -> Iterator[dict[tuple, Future]]:
     """The selected comparisons, run a few at a time, since jobs this small leave most cores idle."""
-    setups = {"exported": (spark, str(data_root / "sf0.001")), "dirty_at_scale": (spark_at_scale, dirty_dir)}
+    setups = {
+        "exported": (spark, str(data_root / "sf0.001")),
+        "dirty_at_scale": (spark_at_scale, dirty_dir),
+        "empty": (spark, empty_dir),
+    }
 
     def compare(query: Callable, tables: str) -> None:
         session, folder = setups[tables]
@@ -37,7 +41,7 @@ def comparisons(request, spark, spark_at_scale, data_root, dirty_dir) -> Iterato
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("tables", ["exported", "dirty_at_scale"])
+@pytest.mark.parametrize("tables", ["exported", "dirty_at_scale", "empty"])
 @pytest.mark.parametrize("query", SQL)
 def test_query_matches_its_sql(comparisons, query, tables):
     comparisons[query, tables].result()
