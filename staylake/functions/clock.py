@@ -36,6 +36,7 @@ def hours(count: int) -> Column:
 
 
 def day_of(moment: Column | str) -> Column:
+    """The moment's date."""
     return as_column(moment).cast("date")
 
 
@@ -49,6 +50,11 @@ def hour_of(moment: Column | str) -> Column:
     return day_of(moment).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(moment))
 
 
+def minute_of(moment: Column | str) -> Column:
+    """The last full minute at or before the moment."""
+    return hour_of(moment) + F.make_dt_interval(mins=F.minute(moment))
+
+
 def hour_after(moment: Column | str) -> Column:
     """The first full hour strictly after the moment."""
     return hour_of(moment) + hours(1)

@@ -21,14 +21,13 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]
     """The greatest row of each key, taken whole. Rows with a null in the key are left out.
 
     Rows compare by the `order` columns and then by all others from left to right, nulls lowest, so the
-    winner never depends on the order of the input. As an aggregate this runs before the shuffle too: a
-    task sends on one row per key, however often the key was delivered.
+    winner never depends on the order of the input. Spark applies the limit on the row number before the
+    shuffle too (`WindowGroupLimit`), so a task sends on one row per key, however often the key was delivered.
     """
-    columns = rows.columns
-    ranked = [*order, *(name for name in columns if name not in keys and name not in order)]
-    greatest = F.expr(f"max(struct({', '.join(ranked)})) AS _row")
-    winners = rows.dropna(subset=list(keys)).groupBy(*keys).agg(greatest)
-    return winners.selectExpr(*(name if name in keys else f"_row.{name}" for name in columns))
+    ranked = [*order, *(name for name in rows.columns if name not in keys and name not in order)]
+    greatest_first = ", ".join(f"{name} DESC NULLS LAST" for name in ranked)
+    rank = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {greatest_first}) AS _rank"
+    return rows.dropna(subset=list(keys)).selectExpr("*", rank).where("_rank = 1").drop("_rank")
 
 
 def deduplicate(rows: DataFrame, key: str, order: Sequence[str] = ()) -> DataFrame:

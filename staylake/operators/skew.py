@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylake.operators.sizing import UNKNOWN_SIZE, input_bytes, is_small
@@ -40,12 +40,11 @@ class Salting:
         fraction = SAMPLE_BYTES / size if SAMPLE_BYTES < size < UNKNOWN_SIZE else 1.0
         sample = rows.select(F.xxhash64(*keys).alias("key")).sample(fraction, seed=0)
         counts = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
-        per_partition = counts.pop(None, 0) / _shuffle_partitions(rows)
+        # The rollup's grand total is the row with a null in place of the hash.
+        per_partition = _rows_per_partition(rows.sparkSession, counts.pop(None, 0))
         loads = {key: count / per_partition for key, count in counts.items()}
-        return cls(
-            keys,
-            {key: math.ceil(load * PIECES_PER_PARTITION) for key, load in loads.items() if load > HOT_LOAD},
-        )
+        pieces = {key: math.ceil(load * PIECES_PER_PARTITION) for key, load in loads.items() if load > HOT_LOAD}
+        return cls(keys, pieces)
 
     @property
     def salted_keys(self) -> list[str]:
@@ -92,7 +91,11 @@ def colocated(rows: DataFrame, key: str) -> DataFrame:
     return keyed if Salting.measure(keyed, [key]).pieces else keyed.repartition(key)
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
-    conf = rows.sparkSession.conf
-    initial = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(initial or conf.get("spark.sql.shuffle.partitions"))
+def is_hot(spark: SparkSession, key_rows: int, all_rows: int) -> bool:
+    """Whether a key whose number of rows is known would overload its task in a shuffle of them all."""
+    return key_rows > HOT_LOAD * _rows_per_partition(spark, all_rows)
+
+
+def _rows_per_partition(spark: SparkSession, rows: int) -> float:
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return rows / int(initial or spark.conf.get("spark.sql.shuffle.partitions"))

@@ -7,7 +7,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from staylake.functions.clock import hour_of
+from staylake.functions.clock import minute_of
 from staylake.operators.running import Measure, highest, lowest, with_running
 from staylake.operators.sizing import is_small
 from staylake.operators.skew import Salting
@@ -19,12 +19,12 @@ MAX_VERSIONS_PER_WINDOW = 100_000
 class Timeline:
     """Operations on versions: rows that are unique by a non-null `key` and `time`.
 
-    With `by_hour`, no window holds more than one hour of a key's versions, at the price of extra shuffles.
+    With `by_minute`, no window holds more than one minute of a key's versions, at the price of extra shuffles.
     """
 
     key: str
     time: str
-    by_hour: bool = False
+    by_minute: bool = False
 
     @classmethod
     def of(cls, deliveries: DataFrame, key: str, time: str) -> Self:
@@ -36,7 +36,7 @@ class Timeline:
         if is_small(deliveries):
             return cls(key, time)
         times = deliveries.agg(F.approx_count_distinct(time)).first()[0]
-        return cls(key, time, by_hour=times > MAX_VERSIONS_PER_WINDOW)
+        return cls(key, time, by_minute=times > MAX_VERSIONS_PER_WINDOW)
 
     def looking_back(self, versions: DataFrame, **measures: Measure) -> DataFrame:
         """Add measures over the key's earlier versions."""
@@ -75,19 +75,19 @@ class Timeline:
         together, never paired, and the probes of hot keys are salted; `keys_like` is as in `lookup`.
         """
         keys = [self.key]
-        if self.by_hour:
-            # First find the last hour in which the key had a version, then search that hour alone.
-            hours = versions.groupBy(self.key, hour_of(self.time).alias("_hour"))
-            starts = hours.agg(F.min(self.time).alias("_time"))
-            probes = _latest_before(probes, starts, keys, at, "_hour", strictly_before, keys_like)
-            keys, keys_like = [self.key, "_hour"], None
+        if self.by_minute:
+            # First find the last minute in which the key had a version, then search that minute alone.
+            minutes = versions.groupBy(self.key, minute_of(self.time).alias("_minute"))
+            starts = minutes.agg(F.min(self.time).alias("_time"))
+            probes = _latest_before(probes, starts, keys, at, "_minute", strictly_before, keys_like)
+            keys, keys_like = [self.key, "_minute"], None
         packed = versions.withColumns(
-            {"_hour": hour_of(self.time), "_time": F.col(self.time), name: F.struct(*versions.columns)}
+            {"_minute": minute_of(self.time), "_time": F.col(self.time), name: F.struct(*versions.columns)}
         )
-        return _latest_before(probes, packed, keys, at, name, strictly_before, keys_like).drop("_hour")
+        return _latest_before(probes, packed, keys, at, name, strictly_before, keys_like).drop("_minute")
 
     def _block(self) -> Column | None:
-        return hour_of(self.time) if self.by_hour else None
+        return minute_of(self.time) if self.by_minute else None
 
 
 def _latest_before(

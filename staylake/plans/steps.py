@@ -83,5 +83,6 @@ def update_snapshot(warehouse: Warehouse, feed: Feed) -> int:
     seen, version = int(history.last_label() or 0), silver.version()
     if seen == version:
         return 0
-    written = silver.written_since(seen)
+    # A silver table that was lost and made anew counts its versions from the start.
+    written = silver.written_since(seen if seen < version else 0)
     return history.upsert(history_changes(history.read_for(written), written, feed.key, STAMP), str(version))

@@ -16,7 +16,7 @@ from functools import cached_property
 from typing import Self
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from staylake.feeds import STAMP, Columns, ddl
@@ -25,6 +25,7 @@ from staylake.operators.high_water import FLOOR
 from staylake.operators.joins import lookup
 from staylake.operators.merge import greatest_per_key, union_all, without_replaced
 from staylake.operators.sizing import input_bytes, is_small, materialize
+from staylake.operators.skew import is_hot
 from staylake.session import empty_frame
 from staylake.sources.folders import Folder
 
@@ -39,28 +40,33 @@ SEARCH_RATIO = 10
 
 @dataclass(frozen=True)
 class Part:
-    """A written folder of rows. It stands for the `span` writes up to the one numbered `version`.
+    """A written folder of `rows`, of which `keyless` have no id.
 
-    So an append has a span of 1, and a part that holds the whole table has its version as its span.
+    It stands for the `span` writes up to the one numbered `version`. So an append has a span of 1, and a part
+    that holds the whole table has its version as its span.
     """
 
     version: int
     span: int
-    folder: str
     rows: int
+    keyless: int
     high_water: datetime | None
+    folder: str
     label: str
 
     @property
     def marker(self) -> str:
+        """The name of the file that publishes the part. Such names sort by version and then by span."""
         micros = "" if self.high_water is None else (self.high_water - datetime.min) // MICROSECOND
-        return f"{self.version:09d}_{self.span:09d}_{self.folder}_{self.rows}_{micros}_{quote(self.label, '')}"
+        counts = f"{self.version:09d}_{self.span:09d}_{self.rows}_{self.keyless}"
+        return f"{counts}_{micros}_{self.folder}_{quote(self.label, safe='')}"
 
     @classmethod
     def from_marker(cls, marker: str) -> Self:
-        version, span, folder, rows, micros, label = marker.split("_", 5)
+        """The part that a `marker` stands for."""
+        *counts, micros, folder, label = marker.split("_", 6)
         high_water = datetime.min + int(micros) * MICROSECOND if micros else None
-        return cls(int(version), int(span), folder, int(rows), high_water, unquote(label))
+        return cls(*map(int, counts), high_water, folder, unquote(label))
 
 
 class Table:
@@ -86,10 +92,12 @@ class Table:
 
     @property
     def name(self) -> str:
+        """The last step of the path."""
         return self.path.split("/")[-1]
 
     @property
     def layer(self) -> str:
+        """The name of the folder that the table is in."""
         return self.path.split("/")[-2]
 
     def parts(self) -> list[Part]:
@@ -106,6 +114,7 @@ class Table:
         return parts[-1].version if parts else 0
 
     def last_label(self) -> str:
+        """The label of the last published write; empty if it had none."""
         parts = self.parts()
         return parts[-1].label if parts else ""
 
@@ -114,6 +123,7 @@ class Table:
         return max((part.high_water for part in self.parts() if part.high_water), default=None)
 
     def count(self) -> int:
+        """The number of rows, from the markers."""
         return sum(part.rows for part in self.parts())
 
     def read(self) -> DataFrame:
@@ -215,11 +225,17 @@ class Table:
         if dict(rows.dtypes) != dict(self.columns):
             raise TypeError(f"{self.name} takes ({ddl(self.columns)}), not ({ddl(dict(rows.dtypes))}).")
         folder, written = uuid.uuid4().hex, Observation()
-        newest = F.max(self.stamp or timestamp_literal(None))
-        rows = rows.observe(written, F.count("*").alias("rows"), newest.alias("newest"))
+        rows = rows.observe(
+            written,
+            F.count("*").alias("rows"),
+            F.count_if(self._is_keyless()).alias("keyless"),
+            F.max(self.stamp or timestamp_literal(None)).alias("high_water"),
+        )
         self._as_stored(rows, version).write.partitionBy(*self.partition_by).parquet(f"{self.path}/{folder}")
-        figures = written.get
-        return Part(version, span, folder, figures["rows"], figures["newest"], label)
+        return Part(version, span, folder=folder, label=label, **written.get)
+
+    def _is_keyless(self) -> Column:
+        return F.lit(False)
 
     def _discard(self, part: Part) -> None:
         """Remove a part that this job has just staged and will not publish."""
@@ -262,9 +278,11 @@ class KeyedTable(Table):
         self.max_parts = max_parts
 
     def count(self) -> int:
+        """The number of rows. Only a scan can tell how many of them later parts have replaced."""
         return self.read().count() if len(self.parts()) > 1 else super().count()
 
     def append(self, rows: DataFrame, label: str = "") -> int:
+        """Refuse, because an append could store a key twice."""
         raise TypeError(f"{self.name} is kept by upserts.")
 
     def upsert(self, rows: DataFrame, label: str = "") -> int:
@@ -289,13 +307,21 @@ class KeyedTable(Table):
         found = materialize(lookup(stored, batch.select(id_column).distinct(), id_column, "left_semi"))
         return self._merged(found, found)
 
+    def _is_keyless(self) -> Column:
+        return F.isnull(self.keys[0])
+
     def _as_stored(self, rows: DataFrame, version: int) -> DataFrame:
         return rows.selectExpr("*", f"{version} AS {WRITTEN_IN}")
 
     def _read(self, parts: Sequence[Part]) -> DataFrame:
         if len(parts) < 2:
             return self._scan(parts, self.columns)
-        return self._merged(self._scan_versioned(parts), self._scan_versioned(parts[1:]))
+        rows, later = self._scan_versioned(parts), self._scan_versioned(parts[1:])
+        if not is_hot(self.spark, sum(part.keyless for part in parts), sum(part.rows for part in parts)):
+            return self._merged(rows, later)
+        # Nothing replaces a row without an id, and in the join all of them would meet in one task.
+        keyless = rows.where(self._is_keyless()).select(*self.columns)
+        return self._merged(rows.where(~self._is_keyless()), later).unionByName(keyless)
 
     def _scan_versioned(self, parts: Sequence[Part]) -> DataFrame:
         return self._scan(parts, {**self.columns, WRITTEN_IN: "int"})

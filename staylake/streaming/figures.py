@@ -57,7 +57,8 @@ class PipeQuality(StreamJob):
     """Volume, missing values and commit delay of piped bookings, per hour of load time.
 
     This is a streaming aggregate without a watermark: its state grows by one row an hour, and a row that
-    comes days late still corrects its hour.
+    comes days late still corrects its hour. Spark keeps a state store per shuffle partition, so start this
+    job with few of them.
     """
 
     name = "pipe_quality"

@@ -110,16 +110,16 @@ def test_running_in_blocks_equals_one_window(spark, descending):
 
 @pytest.fixture(scope="module")
 def versions() -> list[tuple]:
-    """Versions twenty minutes or more apart, so that some share an hour and some hours have none."""
+    """Versions twenty seconds or more apart, so that some share a minute and some minutes have none."""
     random = Random(3)
     steps = [(key, step) for key in (1, 2, 3) for step in sorted(random.sample(range(30), 12))]
-    return [(key, MARCH + timedelta(minutes=20 * step), random.choice([None, 1, 1, 2])) for key, step in steps]
+    return [(key, MARCH + timedelta(seconds=20 * step), random.choice([None, 1, 1, 2])) for key, step in steps]
 
 
-@pytest.mark.parametrize("by_hour", [False, True])
+@pytest.mark.parametrize("by_minute", [False, True])
 @pytest.mark.parametrize("strictly_before", [False, True])
-def test_as_of_finds_the_version_in_force(spark_at_scale, versions, by_hour, strictly_before):
-    moments = [None, *(MARCH + timedelta(minutes=10 * step) for step in range(-2, 62))]
+def test_as_of_finds_the_version_in_force(spark_at_scale, versions, by_minute, strictly_before):
+    moments = [None, *(MARCH + timedelta(seconds=10 * step) for step in range(-2, 62))]
     probes = [(key, moment) for key in (1, 1, 1, 2, 4, None) for moment in moments]
 
     def in_force(key: int | None, moment: datetime | None) -> tuple:
@@ -127,28 +127,28 @@ def test_as_of_finds_the_version_in_force(spark_at_scale, versions, by_hour, str
         return max(((t, v) for k, t, v in versions if k == key and limit and t <= limit), default=(None, None))
 
     asking = local_frame(spark_at_scale, probes, {"id": "bigint", "moment": "timestamp_ntz"})
-    found = Timeline("id", "time", by_hour).as_of(
+    found = Timeline("id", "time", by_minute).as_of(
         asking, local_frame(spark_at_scale, versions, VERSION), "moment", "version", strictly_before
     )
     expected = in_order((*probe, *in_force(*probe)) for probe in probes)
     assert rows_of(found, "id", "moment", "version.time", "version.value") == expected
 
 
-@pytest.mark.parametrize("by_hour", [False, True])
-def test_timeline_finds_changes_and_ends(spark, versions, by_hour):
-    timeline, rows = Timeline("id", "time", by_hour), local_frame(spark, versions, VERSION)
+@pytest.mark.parametrize("by_minute", [False, True])
+def test_timeline_finds_changes_and_ends(spark, versions, by_minute):
+    timeline, rows = Timeline("id", "time", by_minute), local_frame(spark, versions, VERSION)
     changes = [versions[0], *(b for a, b in pairwise(versions) if (a[0], a[2]) != (b[0], b[2]))]
     ends = [*((*a, b[1] if a[0] == b[0] else None) for a, b in pairwise(versions)), (*versions[-1], None)]
     assert rows_of(timeline.changes(rows, "value"), *VERSION) == changes
     assert rows_of(timeline.with_valid_to(rows), *VERSION, "valid_to") == ends
 
 
-def test_timeline_goes_by_the_hour_once_a_key_could_have_very_many_versions(spark_at_scale):
+def test_timeline_goes_by_the_minute_once_a_key_could_have_very_many_versions(spark_at_scale):
     def timeline(times: int) -> Timeline:
         return Timeline.of(spark_at_scale.range(300_000).selectExpr("1 AS key", f"id % {times} AS time"), "key", "time")
 
-    assert not timeline(5_000).by_hour
-    assert timeline(300_000).by_hour
+    assert not timeline(5_000).by_minute
+    assert timeline(300_000).by_minute
 
 
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):

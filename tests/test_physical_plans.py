@@ -37,7 +37,12 @@ def test_large_inputs_are_never_broadcast_paired_or_sent_through_python(spark_at
 def test_columns_that_cannot_decide_a_tie_are_not_read(spark, dirty_dir):
     plan = physical_plan(exported_market(spark, dirty_dir).current(BOOKINGS, "listing_id"))
     assert "ReadSchema: struct<booking_id:string,listing_id:bigint,created_at:timestamp_ntz>" in plan
-    assert "partial_max" in plan
+
+
+@pytest.mark.parametrize("report", [reports.listing_occupancy, reports.cancellation_cube, building_blocks.current_fact])
+def test_a_hot_id_is_cut_to_one_row_per_task_before_the_shuffle(spark, dirty_dir, report):
+    plan = physical_plan(report(spark, dirty_dir))
+    assert plan.count("row_number(), 1, Partial") == plan.count("AS _rank") > 0
 
 
 def test_the_gate_pushes_its_null_tests_into_the_scan(spark, dirty_dir):

@@ -1,5 +1,6 @@
 """The refresh: its gates, what it keeps frozen, and how it gets over being cut short."""
 
+import shutil
 from datetime import date
 
 import pytest
@@ -149,6 +150,14 @@ def test_a_rebuild_renews_the_fact_and_leaves_history_to_the_next_run(spark, war
     assert snapshots.stored_history_checks(warehouse).passes()
 
 
+def test_history_goes_on_from_a_silver_table_that_was_made_anew(spark, warehouse, refreshed):
+    shutil.copytree(refreshed.snapshot(HOSTS).path, warehouse.snapshot(HOSTS).path)
+    steps.update_silver(warehouse, HOSTS, raw_tables(spark, host(1, "05-01"))[HOSTS])
+    steps.update_snapshot(warehouse, HOSTS)
+    versions = warehouse.snapshot(HOSTS).read().where("host_id = 1")
+    assert rows_of(versions, "valid_from") == [(at("03-01"),), (at("05-01"),)]
+
+
 def test_a_fact_that_was_first_built_empty_still_fills(spark, warehouse):
     for rows in (FIRST_LOAD[:2], FIRST_LOAD):
         for feed in (LISTINGS, BOOKINGS):

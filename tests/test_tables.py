@@ -123,6 +123,18 @@ def test_compaction_spares_the_bulk_and_lists_only_what_is_no_longer_read(keyed,
     assert read_folders.isdisjoint(Path(path).name for path in keyed.unused())
 
 
+def test_rows_without_an_id_do_not_pile_up_in_one_task(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    keyed = KeyedTable(session, str(tmp_path), {"id": "bigint"}, ["id"], stamp=None)
+    for _ in range(2):
+        keyed.upsert(session.range(0, 6000, numPartitions=8).selectExpr("if(id % 2 = 0, id, NULL) AS id"))
+    per_task = [count for _, count in keyed.read().groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 9000
+    assert max(per_task) < 6000
+
+
 def test_a_small_batch_fetches_just_its_ids_from_a_large_table(spark_at_scale, tmp_path, rows):
     keyed = KeyedTable(spark_at_scale, str(tmp_path), COLUMNS, ["id"])
     keyed.upsert(rows(*((key, "old", MARCH) for key in range(1000))))
