@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from staylake.cli import commands
+from staylake.cli.catalog import STREAM_JOBS
 from staylake.cli.reports import FILE_AUDITS, REPORTS
 from staylake.plans.late_merge import PIPE, SCHEDULED
 from staylake.plans.warehouse import Warehouse
@@ -41,16 +42,17 @@ def build_parser() -> argparse.ArgumentParser:
     landing = _option("--landing", required=True, metavar="FOLDER", help="the folder in which CSV files land")
     at = _option("--at", type=_moment, metavar="TIME", help="the stamp of the load; by default now, in UTC")
     strict = _option("--strict", action="store_true", help="stop if an id is among the new rows twice")
+    patch = _option("--patch-mart", action="store_true", help="write only the changed rows of the mart")
     every = _option("--every", metavar="INTERVAL", help="such as '1 minute'; without it, take what is there and stop")
     output = _option("--output", metavar="FOLDER", help="write all rows to this new folder, as Parquet")
     model = _option("--model", required=True, metavar="FOLDER", help="where the model is stored")
     cutoff = _option("--cutoff", required=True, type=_moment, metavar="TIME", help="the first booking date to score")
 
     add(commands.bootstrap, landing, at)
-    add(commands.run, landing, at, strict)
+    add(commands.run, landing, at, strict, patch)
     add(commands.load, landing, at)
     add(commands.pipes, landing, every)
-    add(commands.refresh, strict)
+    add(commands.refresh, strict, patch)
     add(commands.rebuild)
     add(commands.backfill)
     add(commands.recover_fact)
@@ -64,7 +66,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(commands.compact)
     add(commands.check, output).add_argument("--violations", metavar="CHECK", help="give the rows that fail it")
     stream = add(commands.stream, every)
-    stream.add_argument("job", choices=commands.STREAM_JOBS, metavar="JOB", help="one of: %(choices)s")
+    stream.add_argument("job", choices=STREAM_JOBS, metavar="JOB", help="one of: %(choices)s")
     stream.add_argument("inboxes", nargs="+", metavar="INBOX", help="a folder in which Parquet deliveries arrive")
     add(commands.report, output).add_argument("name", choices=REPORTS, metavar="NAME", help="one of: %(choices)s")
     add(commands.activity, output)

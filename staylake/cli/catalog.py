@@ -17,16 +17,13 @@ from staylake.streaming.listing_history import ListingHistory
 
 # Each streaming job by name, with the columns of the inboxes that it reads.
 STREAM_JOBS = {
-    job.name: (job, inputs)
-    for job, *inputs in (
-        (LiveBookings, BOOKINGS.columns),
-        (LiveFact, BOOKINGS.columns),
-        (DistinctDeliveries, BOOKINGS.columns, BOOKINGS.columns),
-        (DailyRevenue, BOOKINGS.columns),
-        (PipeQuality, PIPED_COLUMNS),
-        (ListingHistory, LISTINGS.columns),
-        (LateListingMatch, BOOKINGS.columns, LISTINGS.columns),
-    )
+    LiveBookings.name: (LiveBookings, [BOOKINGS.columns]),
+    LiveFact.name: (LiveFact, [BOOKINGS.columns]),
+    DistinctDeliveries.name: (DistinctDeliveries, [BOOKINGS.columns, BOOKINGS.columns]),
+    DailyRevenue.name: (DailyRevenue, [BOOKINGS.columns]),
+    PipeQuality.name: (PipeQuality, [PIPED_COLUMNS]),
+    ListingHistory.name: (ListingHistory, [LISTINGS.columns]),
+    LateListingMatch.name: (LateListingMatch, [BOOKINGS.columns, LISTINGS.columns]),
 }
 
 

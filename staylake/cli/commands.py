@@ -17,13 +17,14 @@ from staylake.learning import cancellations
 from staylake.operators.checks import all_of
 from staylake.operators.sizing import scratch_space
 from staylake.plans import backfill as backfills
-from staylake.plans import fact_upkeep, gates, quarantine, snapshots, steps
+from staylake.plans import fact_upkeep, gates, quarantine, snapshots
 from staylake.plans import load as loads
 from staylake.plans import refresh as refreshes
 from staylake.plans.change_feed import BookingChangeFeed
 from staylake.plans.date_dimension import update_date_dimension
 from staylake.plans.late_merge import MergedBookings
-from staylake.plans.refresh import Outcome, RunReport
+from staylake.plans.mart import patch_mart, replace_mart
+from staylake.plans.refresh import Outcome, RunOptions, RunReport
 from staylake.plans.warehouse import Warehouse
 from staylake.sources.landing import LandingArea
 from staylake.sources.tables import Table
@@ -41,10 +42,10 @@ def bootstrap(warehouse: Warehouse, landing: str, at: datetime | None) -> int:
     return _report_loads(loads.bootstrap(LandingArea(warehouse.spark, landing), warehouse, at or now()))
 
 
-def run(warehouse: Warehouse, landing: str, at: datetime | None, strict: bool) -> int:
+def run(warehouse: Warehouse, landing: str, at: datetime | None, **options: bool) -> int:
     """The hourly job: load the new files, check them and update every table."""
     area = LandingArea(warehouse.spark, landing)
-    return _report_run(refreshes.load_and_refresh(area, warehouse.root, at or now(), strict))
+    return _report_run(refreshes.load_and_refresh(area, warehouse.root, at or now(), RunOptions(**options)))
 
 
 def load(warehouse: Warehouse, landing: str, at: datetime | None) -> int:
@@ -59,9 +60,9 @@ def pipes(warehouse: Warehouse, landing: str, every: str | None) -> int:
     return DONE
 
 
-def refresh(warehouse: Warehouse, strict: bool) -> int:
+def refresh(warehouse: Warehouse, **options: bool) -> int:
     """Check the raw tables and update every other table from them."""
-    return _report_run(refreshes.refresh(warehouse, strict=strict))
+    return _report_run(refreshes.refresh(warehouse, options=RunOptions(**options)))
 
 
 def rebuild(warehouse: Warehouse) -> int:
@@ -81,14 +82,14 @@ def recover_fact(warehouse: Warehouse) -> int:
     raw = warehouse.raw_tables()
     with scratch_space(warehouse.spark):
         fact_upkeep.recover_fact(warehouse, raw[BOOKINGS], raw[LISTINGS], raw[HOSTS])
-    return _print({"fact_rows": steps.update_mart(warehouse)})
+    return _print({"fact_rows": replace_mart(warehouse)})
 
 
 def repair_orphans(warehouse: Warehouse) -> int:
     """Fill in the listings and hosts that arrived after their bookings, and update the mart."""
     with scratch_space(warehouse.spark):
         repaired = fact_upkeep.repair_orphans(warehouse).count()
-    steps.update_mart(warehouse)
+    patch_mart(warehouse)
     return _print({"repaired_rows": repaired})
 
 

@@ -14,6 +14,7 @@ from staylake.operators.checks import CheckSuite, all_of
 from staylake.operators.sizing import scratch_space
 from staylake.plans import gates, models, steps
 from staylake.plans.load import Load, LoadStatus, load_all_feeds
+from staylake.plans.mart import patch_mart, replace_mart
 from staylake.plans.warehouse import Warehouse
 from staylake.session import concurrently, tuned
 from staylake.sources.landing import LandingArea
@@ -27,18 +28,37 @@ REPORT_COLUMNS = {"stage": "string", "name": "string", "rows_written": "bigint",
 
 
 class Outcome(StrEnum):
+    """A stopped run has changed no model. One whose checks failed has updated them all."""
+
     SUCCEEDED = auto()
     CHECKS_FAILED = auto()
     STOPPED = auto()
 
 
 class Stage(StrEnum):
+    """The stages of a run, in their order."""
+
     LOAD = auto()
     SOURCE_CHECKS = auto()
     TABLES = auto()
     FACT_CHECKS = auto()
 
 
+@dataclass(frozen=True)
+class RunOptions:
+    """How a run deals with repeated ids and with the mart.
+
+    A `strict` run stops if an id is among the new rows twice; otherwise its latest row wins. With
+    `patch_mart`, only the mart's changed rows are written instead of all; see `plans.mart`.
+    """
+
+    strict: bool = False
+    patch_mart: bool = False
+
+
+DEFAULTS = RunOptions()
+
+
 @dataclass(frozen=True)
 class RunReport:
     """How a run ended. `failures` counts the violations of each check that failed."""
@@ -50,6 +70,7 @@ class RunReport:
 
     @property
     def outcome(self) -> Outcome:
+        """What the failed stage, if any, means for the tables."""
         if self.failed_stage is None:
             return Outcome.SUCCEEDED
         return Outcome.CHECKS_FAILED if self.failed_stage is Stage.FACT_CHECKS else Outcome.STOPPED
@@ -63,22 +84,23 @@ class RunReport:
         ]
 
 
-def load_and_refresh(landing: LandingArea, root: str, run_time: datetime, strict: bool = False) -> RunReport:
+def load_and_refresh(landing: LandingArea, root: str, run_time: datetime, options: RunOptions = DEFAULTS) -> RunReport:
     """Load the new files into the warehouse at `root` and `refresh` it, unless a load fails."""
     warehouse = Warehouse(landing.spark, root)
     loads = load_all_feeds(landing, warehouse, run_time)
     has_failed = any(load.status is LoadStatus.FAILED for load in loads)
-    report = replace(RunReport(Stage.LOAD) if has_failed else refresh(warehouse, strict=strict), loads=loads)
+    report = replace(RunReport(Stage.LOAD) if has_failed else refresh(warehouse, options=options), loads=loads)
     level = logging.WARNING if report.failed_stage else logging.INFO
     logger.log(level, "Run of %s: %s, failed stage: %s", run_time, report.outcome, report.failed_stage)
     return report
 
 
-def refresh(warehouse: Warehouse, raw: Mapping[Feed, DataFrame] | None = None, strict: bool = False) -> RunReport:
+def refresh(
+    warehouse: Warehouse, raw: Mapping[Feed, DataFrame] | None = None, options: RunOptions = DEFAULTS
+) -> RunReport:
     """One gated refresh from `raw`, by default the warehouse's own raw tables.
 
     A failed source check stops the run before any write. Failed fact checks are reported and undo nothing.
-    A `strict` run also stops if an id is among the new rows twice; otherwise its latest row wins.
     """
     sources = raw or {feed: warehouse.raw(feed) for feed in FEEDS}
     # The new rows are fixed first, so rows that a pipe adds meanwhile cannot slip past the checks.
@@ -88,11 +110,11 @@ def refresh(warehouse: Warehouse, raw: Mapping[Feed, DataFrame] | None = None, s
         if not warehouse.bronze(feed).has_caught_up(source)
     }
     gate = gates.source_checks(raw or warehouse.raw_tables())
-    if strict:
+    if options.strict:
         gate = all_of(gate, gates.new_ids_are_unique(new_rows))
     if failures := gate.failures():
         return RunReport(Stage.SOURCE_CHECKS, failures)
-    rows_written = update_all(warehouse, new_rows)
+    rows_written = update_all(warehouse, new_rows, options)
     failures = stored_fact_checks(warehouse).failures()
     return RunReport(Stage.FACT_CHECKS if failures else None, failures, rows_written)
 
@@ -103,13 +125,13 @@ def stored_fact_checks(warehouse: Warehouse) -> CheckSuite:
     return gates.fact_checks(warehouse.fact().read(), listings.read(), hosts.read())
 
 
-def update_all(warehouse: Warehouse, raw: Sources) -> dict[str, int]:
+def update_all(warehouse: Warehouse, raw: Sources, options: RunOptions = DEFAULTS) -> dict[str, int]:
     """Update all fourteen tables, without checks, and return the rows written to each."""
     return {
         **update_bronze_layer(warehouse, raw),
         **update_silver_layer(warehouse),
         **update_gold_layer(warehouse),
-        **update_mart_and_snapshots(warehouse),
+        **update_mart_and_snapshots(warehouse, options),
     }
 
 
@@ -135,10 +157,11 @@ def update_gold_layer(warehouse: Warehouse, feeds: Sequence[Feed] = FEEDS) -> di
     return _write_together(warehouse, {warehouse.fact(): partial(steps.update_fact, warehouse), **jobs})
 
 
-def update_mart_and_snapshots(warehouse: Warehouse) -> dict[str, int]:
+def update_mart_and_snapshots(warehouse: Warehouse, options: RunOptions = DEFAULTS) -> dict[str, int]:
     """Update the tables that nothing else is made from."""
     jobs = {warehouse.snapshot(feed): partial(steps.update_snapshot, warehouse, feed) for feed in FEEDS}
-    return _write_together(warehouse, {warehouse.mart(): partial(steps.update_mart, warehouse), **jobs})
+    update_mart = patch_mart if options.patch_mart else replace_mart
+    return _write_together(warehouse, {warehouse.mart(): partial(update_mart, warehouse), **jobs})
 
 
 def rebuild(warehouse: Warehouse, raw: Mapping[Feed, DataFrame] | None = None) -> None:
@@ -147,20 +170,21 @@ def rebuild(warehouse: Warehouse, raw: Mapping[Feed, DataFrame] | None = None) -
     This renews the prices and rates frozen in the fact, and takes in rows that the marks had passed by.
     """
 
-    def rebuild_silver(feed: Feed) -> None:
+    def rebuild_silver(feed: Feed) -> int:
         bronze = warehouse.bronze(feed)
         bronze.replace(warehouse.raw(feed).read() if raw is None else steps.as_bronze(raw[feed]))
-        warehouse.silver(feed).replace(models.silver(feed, bronze.read()))
+        return warehouse.silver(feed).replace(models.silver(feed, bronze.read()))
 
-    def rebuild_dimension(feed: Feed) -> None:
-        warehouse.dimension(feed).replace(models.dimension(feed, warehouse.silver(feed).read()))
+    def rebuild_dimension(feed: Feed) -> int:
+        return warehouse.dimension(feed).replace(models.dimension(feed, warehouse.silver(feed).read()))
 
-    def rebuild_fact() -> None:
-        warehouse.fact().replace(steps.fact_rows(warehouse, warehouse.silver(BOOKINGS).read()))
+    def rebuild_fact() -> int:
+        return warehouse.fact().replace(steps.fact_rows(warehouse, warehouse.silver(BOOKINGS).read()))
 
-    concurrently(warehouse.spark, [partial(rebuild_silver, feed) for feed in FEEDS])
-    concurrently(warehouse.spark, [rebuild_fact, *(partial(rebuild_dimension, feed) for feed in FEEDS)])
-    steps.update_mart(warehouse)
+    _write_together(warehouse, {warehouse.silver(feed): partial(rebuild_silver, feed) for feed in FEEDS})
+    dimensions = {warehouse.dimension(feed): partial(rebuild_dimension, feed) for feed in FEEDS}
+    _write_together(warehouse, {warehouse.fact(): rebuild_fact, **dimensions})
+    replace_mart(warehouse)
 
 
 def _write_together(warehouse: Warehouse, jobs: Mapping[Table, Callable[[], int]]) -> dict[str, int]:

@@ -63,16 +63,27 @@ class Warehouse:
     def dimension(self, feed: Feed) -> KeyedTable:
         """The descriptive columns of each id, for the star schema."""
         path, stamp = self.path(f"dim_{feed.name}", "gold"), models.DIMENSION_STAMP[feed]
-        return KeyedTable(self.spark, path, models.DIMENSION_COLUMNS[feed], [feed.key], stamp)
+        return KeyedTable(self.spark, path, models.DIMENSION_COLUMNS[feed], [feed.key], stamp=stamp)
 
     def fact(self) -> KeyedTable:
         """The measures of each booking, as they stood when it was last merged."""
         return KeyedTable(self.spark, self.path("fact", "gold"), models.FACT_COLUMNS, ["booking_id"])
 
-    def mart(self) -> Table:
-        """The "one big table": the fact joined to its dimensions, with a folder per booking month."""
-        columns = {**models.MART_COLUMNS, MART_PARTITION: "date"}
-        return Table(self.spark, self.path("obt", "marts"), columns, "booking_created_at", [MART_PARTITION])
+    def mart(self) -> KeyedTable:
+        """The "one big table": the fact joined to its dimensions.
+
+        Parquet statistics are not used for timestamps without a zone, so it takes a folder per month to let a
+        range of booking dates skip the rest.
+        """
+        return KeyedTable(
+            self.spark,
+            self.path("obt", "marts"),
+            {**models.MART_COLUMNS, MART_PARTITION: "date"},
+            ["booking_id"],
+            stamp="booking_created_at",
+            partition_by=[MART_PARTITION],
+            sort_by=["booking_date"],
+        )
 
     def snapshot(self, feed: Feed) -> KeyedTable:
         """The type 2 history of silver."""

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from staylake.feeds import BOOKINGS, FEEDS, HOSTS, LISTINGS, STAMP
 from staylake.functions import rentals
+from staylake.functions.clock import month_of
 from staylake.operators import checks, history
 from staylake.operators.high_water import floored, high_water, newer_than
 from staylake.operators.joins import orphans
@@ -189,9 +190,9 @@ REPLACED_SILVER_LISTINGS_SQL = SILVER_LISTINGS_SQL
 
 def bookings_laid_out_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """All booking deliveries, read back from a table with a folder per booking month and sorted files."""
-    columns = {**BOOKINGS.columns, "booking_month": "date"}
-    table = Table(spark, new_warehouse(spark).path("bookings_by_date"), columns, partition_by=["booking_month"])
-    table.replace(steps.clustered(Exports(spark, data_dir).raw(BOOKINGS), "booking_date", "booking_month"))
+    path, columns = new_warehouse(spark).path("bookings_by_date"), {**BOOKINGS.columns, "booking_month": "date"}
+    table = Table(spark, path, columns, partition_by=["booking_month"], sort_by=["booking_date"])
+    table.replace(Exports(spark, data_dir).raw(BOOKINGS).withColumn("booking_month", month_of("booking_date")))
     return table.read()
 
 

@@ -1,6 +1,6 @@
 """The warehouse's tables, as three incremental runs over the exported raw tables leave them."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from datetime import timedelta
 from functools import partial
 
@@ -12,6 +12,7 @@ from staylake.functions.clock import timestamp_text
 from staylake.operators.merge import union_all
 from staylake.plans import models, refresh, steps
 from staylake.plans.date_dimension import update_date_dimension
+from staylake.plans.mart import patch_mart, replace_mart
 from staylake.plans.snapshots import mart_as_of
 from staylake.plans.warehouse import Warehouse
 from staylake.queries.replay import RUNS, new_warehouse
@@ -173,17 +174,28 @@ def fact_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
 FACT_BOOKINGS_SQL = f"WITH {MODEL_VIEWS} FROM stored_fact"
 
 
-def booking_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The wide reporting table: the incrementally kept fact with its dimensions' current attributes."""
-    warehouse, raw = new_warehouse(spark), Exports(spark, data_dir).raw_tables()
+def _mart(spark: SparkSession, raw: Mapping[Feed, DataFrame], update_mart: Callable[[Warehouse], int]) -> DataFrame:
+    warehouse = new_warehouse(spark)
     for run in RUNS:
         refresh.update_silver_layer(warehouse, run.seen_tables(raw))
         refresh.update_gold_layer(warehouse)
-        steps.update_mart(warehouse)
+        update_mart(warehouse)
     return warehouse.read_mart()
 
 
+def booking_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wide reporting table: the incrementally kept fact with its dimensions' current attributes."""
+    return _mart(spark, Exports(spark, data_dir).raw_tables(), replace_mart)
+
+
+def patched_booking_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wide table of the bookings that have an id, kept by writing only the rows that each run changes."""
+    raw = Exports(spark, data_dir).raw_tables()
+    return _mart(spark, {**raw, BOOKINGS: raw[BOOKINGS].dropna(subset=["booking_id"])}, patch_mart)
+
+
 BOOKING_MART_SQL = f"WITH {MODEL_VIEWS} {mart_of('stored_fact')}"
+PATCHED_BOOKING_MART_SQL = f"{BOOKING_MART_SQL} WHERE f.booking_id IS NOT NULL"
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:

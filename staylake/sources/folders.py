@@ -8,8 +8,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self._jvm = spark._jvm
-        self._hadoop = spark._jvm.org.apache.hadoop.fs
-        location = self._hadoop.Path(path)
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        location = self._path(path)
         self._fs = location.getFileSystem(spark._jsc.hadoopConfiguration())
         self._location = self._fs.makeQualified(location)
 
@@ -28,15 +28,15 @@ class Folder:
         """The names of the entries, none if the folder does not exist."""
         if not self.exists():
             return []
-        paths = self._hadoop.FileUtil.stat2Paths(self._fs.listStatus(self._location))
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._fs.listStatus(self._location))
         # Fetched as the one text `{path,path,...}`, since every entry would otherwise cost calls into the JVM.
-        listing = self._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+        listing = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
         return f",{listing[1:-1]}".split(f",{self._location.toString()}/")[1:]
 
     def touch(self, name: str) -> None:
         """Create an empty file. Having no content, it appears atomically on every file system."""
-        self._fs.create(self._hadoop.Path(self._location, name), False).close()
+        self._fs.create(self._path(self._location, name), False).close()
 
     def remove_child(self, name: str) -> None:
         """Remove a subfolder that the caller has just made."""
-        self._fs.delete(self._hadoop.Path(self._location, name), True)
+        self._fs.delete(self._path(self._location, name), True)

@@ -10,7 +10,7 @@ A table has one writer at a time. Published parts are never deleted; `Table.unus
 
 import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import KW_ONLY, dataclass
 from datetime import datetime, timedelta
 from functools import cached_property
 from typing import Self
@@ -69,26 +69,22 @@ class Part:
         return cls(*map(int, counts), high_water, folder, unquote(label))
 
 
+@dataclass(frozen=True, eq=False)
 class Table:
     """A table that is appended to or replaced. Until its first write it reads as empty.
 
-    `stamp` is the column that the high-water mark follows. A write may carry a `label`, such as the id
+    `stamp` is the column that the high-water mark follows. With `partition_by`, each part has a folder per
+    value of those columns, whose files are ordered by `sort_by`. A write may carry a `label`, such as the id
     of a micro-batch; it is skipped if the last write had the same one, which makes a retry harmless.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        columns: Columns,
-        stamp: str | None = STAMP,
-        partition_by: Sequence[str] = (),
-    ):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.columns = columns
-        self.stamp = stamp
-        self.partition_by = partition_by
+    spark: SparkSession
+    path: str
+    columns: Columns
+    _: KW_ONLY
+    stamp: str | None = STAMP
+    partition_by: Sequence[str] = ()
+    sort_by: Sequence[str] = ()
 
     @property
     def name(self) -> str:
@@ -138,8 +134,15 @@ class Table:
 
     def written_since(self, version: int) -> DataFrame:
         """The rows written after the table had this version, and any that were compacted with them."""
+        if self.is_rewritten_since(version):
+            return self.read()
         return self._read([part for part in self.parts() if part.version > version])
 
+    def is_rewritten_since(self, version: int) -> bool:
+        """Whether none of the parts of that version is left. A table that was lost and made anew counts again."""
+        parts = self.parts()
+        return not (parts and parts[0].version <= version <= parts[-1].version)
+
     def pending(self, source: "Table | DataFrame") -> DataFrame:
         """The source rows that an incremental run takes: all at first, then those above this table's mark."""
         is_stored = isinstance(source, Table)
@@ -182,25 +185,25 @@ class Table:
         return self._store(rows, version, version if whole else 1, label)
 
     def publish(self, part: Part) -> None:
-        """Make a staged part visible. Adding no rows to an existing table leaves it as it is."""
+        """Make a staged part visible."""
         if part.version != self.version() + 1:
             raise RuntimeError(f"Another job wrote to {self.name} during this write, which is not published.")
-        if part.rows or part.span == part.version:
-            self._markers.touch(part.marker)
-        else:
-            self._discard(part)
+        self._markers.touch(part.marker)
 
     def compact(self) -> None:
         """Rewrite the recent parts as one. The table's rows and version stay the same.
 
-        A part that outweighs all later ones together is left alone, so old data is seldom written again.
+        A part that outweighs all later ones together is left alone, so old data is seldom written again. Of
+        three parts or more, though, at least the last two are taken.
         """
-        parts = self.parts()
-        while len(parts) > 2 and parts[0].rows > sum(part.rows for part in parts[1:]):
-            parts = parts[1:]
-        if len(parts) > 1:
-            span = sum(part.span for part in parts)
-            self._markers.touch(self._store(self._read(parts), parts[-1].version, span, parts[-1].label).marker)
+        parts = recent = self.parts()
+        while len(recent) > 1 and recent[0].rows > sum(part.rows for part in recent[1:]):
+            recent = recent[1:]
+        if len(recent) == 1 and len(parts) > 2:
+            recent = parts[-2:]
+        if len(recent) > 1:
+            span, last = sum(part.span for part in recent), recent[-1]
+            self._markers.touch(self._store(self._read(recent), last.version, span, last.label).marker)
 
     def unused(self) -> list[str]:
         """Replaced and never published parts and their markers: safe to delete while no job is running."""
@@ -217,13 +220,20 @@ class Table:
         if label and label == self.last_label():
             return 0
         part = self.stage(rows, label, whole)
-        self.publish(part)
+        # Adding no rows to an existing table leaves it, and its version, as it is.
+        if part.rows or part.span == part.version:
+            self.publish(part)
+        else:
+            self._discard(part)
         return part.rows
 
     def _store(self, rows: DataFrame, version: int, span: int, label: str) -> Part:
         rows = rows.selectExpr(*self.columns)
         if dict(rows.dtypes) != dict(self.columns):
             raise TypeError(f"{self.name} takes ({ddl(self.columns)}), not ({ddl(dict(rows.dtypes))}).")
+        if self.partition_by:
+            # A rebalance splits a large partition over many tasks and, unlike a range shuffle, takes no sample.
+            rows = rows.hint("rebalance", *self.partition_by).sortWithinPartitions(*self.partition_by, *self.sort_by)
         folder, written = uuid.uuid4().hex, Observation()
         rows = rows.observe(
             written,
@@ -234,29 +244,29 @@ class Table:
         self._as_stored(rows, version).write.partitionBy(*self.partition_by).parquet(f"{self.path}/{folder}")
         return Part(version, span, folder=folder, label=label, **written.get)
 
-    def _is_keyless(self) -> Column:
-        return F.lit(False)
-
     def _discard(self, part: Part) -> None:
         """Remove a part that this job has just staged and will not publish."""
         Folder(self.spark, self.path).remove_child(part.folder)
 
+    def _is_keyless(self) -> Column:
+        return F.lit(False)
+
     def _as_stored(self, rows: DataFrame, version: int) -> DataFrame:
         return rows
 
     def _read(self, parts: Sequence[Part]) -> DataFrame:
-        # Spark discovers partition folders under one root at a time.
-        if self.partition_by and parts:
-            return union_all(self._scan([part], self.columns) for part in parts)
         return self._scan(parts, self.columns)
 
     def _scan(self, parts: Sequence[Part], columns: Columns) -> DataFrame:
         folders = [f"{self.path}/{part.folder}" for part in parts if part.rows]
         if not folders:
             return empty_frame(self.spark, columns)
-        return self.spark.read.schema(ddl(columns)).parquet(*folders)
+        reader = self.spark.read.schema(ddl(columns))
+        # Spark discovers partition folders under one root at a time.
+        return union_all(map(reader.parquet, folders)) if self.partition_by else reader.parquet(*folders)
 
 
+@dataclass(frozen=True, eq=False)
 class KeyedTable(Table):
     """A table with one row per key, kept by upserts. The first key column is called the id.
 
@@ -264,23 +274,18 @@ class KeyedTable(Table):
     piled up, the next upsert compacts them. So no run rewrites the whole table for an hour's changes.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        columns: Columns,
-        keys: Sequence[str],
-        stamp: str | None = STAMP,
-        max_parts: int = 24,
-    ):
-        super().__init__(spark, path, columns, stamp)
-        self.keys = keys
-        self.max_parts = max_parts
+    keys: Sequence[str]
+    _: KW_ONLY
+    max_parts: int = 24
 
     def count(self) -> int:
         """The number of rows. Only a scan can tell how many of them later parts have replaced."""
         return self.read().count() if len(self.parts()) > 1 else super().count()
 
+    def has_keyless_rows(self) -> bool:
+        """Whether any row lacks an id. No upsert can replace such a row."""
+        return any(part.keyless for part in self.parts())
+
     def append(self, rows: DataFrame, label: str = "") -> int:
         """Refuse, because an append could store a key twice."""
         raise TypeError(f"{self.name} is kept by upserts.")
@@ -292,7 +297,7 @@ class KeyedTable(Table):
         return self._write(rows, label)
 
     def read_unmerged(self) -> DataFrame:
-        """All stored rows, replaced ones too. This needs no join, and serves to tell which values are hot."""
+        """All stored rows, replaced ones too. This needs no join, and serves wherever too many rows do no harm."""
         return self._scan_versioned(self.parts())
 
     def read_for(self, batch: DataFrame) -> DataFrame:

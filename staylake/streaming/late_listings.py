@@ -35,9 +35,8 @@ class LateListingMatch(StreamJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.arrivals = KeyedTable(
-            self.spark, warehouse.path("listing_arrivals", "silver"), ARRIVAL_COLUMNS, ["listing_id"], "arrived_at"
-        )
+        path = warehouse.path("listing_arrivals", "silver")
+        self.arrivals = KeyedTable(self.spark, path, ARRIVAL_COLUMNS, ["listing_id"], stamp="arrived_at")
         self.holds = KeyedTable(self.spark, warehouse.path("held_bookings", "silver"), HOLD_COLUMNS, [*HOLD_KEYS])
 
     def combine(self, bookings: DataFrame, listings: DataFrame) -> DataFrame:

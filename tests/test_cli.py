@@ -59,7 +59,7 @@ def test_a_day_in_the_life_of_a_warehouse(staylake, landing, spark, tmp_path):
     status, report = staylake("run", "--landing", landing.root)
     assert (status, report["failed_stage"], report["loads"][1]["bad_files"]) == (1, "load", ["listings/listings_2.csv"])
     land(landing, "listings/listings_2.csv", LATE_LISTING)
-    assert staylake("run", "--landing", landing.root)[0] == 3
+    assert staylake("run", "--landing", landing.root, "--patch-mart")[0] == 3
     assert staylake("repair-orphans") == (0, {"repaired_rows": 1})
     assert staylake("calendar") == (0, {"table_rows": {"dim_date": 2}})
     assert staylake("compact")[1]["unused"]

@@ -8,7 +8,17 @@ from pyspark.sql import functions as F
 
 from staylake.feeds import BOOKINGS, HOSTS, LISTINGS
 from staylake.plans import snapshots, steps
-from staylake.plans.refresh import Outcome, Stage, load_and_refresh, rebuild, refresh, stored_fact_checks, update_all
+from staylake.plans.mart import patch_mart
+from staylake.plans.refresh import (
+    Outcome,
+    RunOptions,
+    Stage,
+    load_and_refresh,
+    rebuild,
+    refresh,
+    stored_fact_checks,
+    update_all,
+)
 from staylake.plans.warehouse import Warehouse
 from staylake.queries.loading import LOAD_HISTORY_SQL
 from staylake.queries.quality import history_checks
@@ -72,6 +82,39 @@ def test_a_range_of_days_reads_only_its_months_of_the_mart(refreshed):
     assert rows_of(refreshed.read_mart(date(2026, 5, 11), date(2026, 6, 30))) == []
 
 
+def test_a_patch_writes_just_the_bookings_that_a_load_touches(spark, warehouse):
+    loaded = [*FIRST_LOAD, host(2, "03-01"), listing(2, "03-01", host_id=2), booking("other", "03-01", listing_id=2)]
+
+    def patch_after(*rows: dict) -> int:
+        loaded.extend(rows)
+        return update_all(warehouse, raw_tables(spark, *loaded), RunOptions(patch_mart=True))["obt"]
+
+    assert patch_after() == 3
+    assert patch_after(listing(1, "03-02", city="Port Ash")) == 2
+    assert patch_after(host(2, "03-03", is_superhost=True), booking("amended", "03-03", booking_date=None)) == 2
+    assert rows_of(warehouse.read_mart(), "booking_id", "city", "is_superhost") == [
+        ("amended", "Port Ash", None),
+        ("kept", "Port Ash", None),
+        ("other", None, True),
+    ]
+    assert rows_of(warehouse.read_mart(first_day=date(2026, 6, 1))) == []
+
+    patched = rows_of(warehouse.read_mart())
+    warehouse.mart().compact()
+    assert (len(warehouse.mart().parts()), rows_of(warehouse.read_mart()), patch_mart(warehouse)) == (1, patched, 0)
+
+
+def test_the_mart_is_replaced_where_a_patch_would_be_wrong(spark, warehouse):
+    keyless = (*FIRST_LOAD, booking(None, "03-01"))
+    for rows in (keyless, (*keyless, listing(1, "03-02", city="Port Ash"))):
+        update_all(warehouse, raw_tables(spark, *rows), RunOptions(patch_mart=True))
+    assert rows_of(warehouse.read_mart(), "city") == [("Port Ash",)] * 3
+
+    warehouse.fact().replace(warehouse.fact().read().where("booking_id = 'kept'"))
+    patch_mart(warehouse)
+    assert rows_of(warehouse.read_mart(), "booking_id") == [("kept",)]
+
+
 def test_history_gives_the_mart_of_a_past_moment(refreshed):
     def as_of(moment: str) -> list[tuple]:
         mart = snapshots.mart_as_of(refreshed, at(moment))
@@ -104,7 +147,7 @@ def test_a_run_that_dies_is_completed_by_the_next(spark, warehouse, refreshed, d
     ],
 )
 def test_a_failed_source_check_stops_the_run_before_any_write(spark, warehouse, rows, strict, failures):
-    report = refresh(warehouse, raw_tables(spark, *rows), strict)
+    report = refresh(warehouse, raw_tables(spark, *rows), RunOptions(strict=strict))
     assert (report.outcome, report.failed_stage, report.failures) == (Outcome.STOPPED, Stage.SOURCE_CHECKS, failures)
     assert not any(table.version() for table in warehouse.tables())
 
