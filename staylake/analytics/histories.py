@@ -5,10 +5,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylake.analytics.market import STANDING, Market
 from staylake.feeds import BOOKINGS, HOSTS, LISTINGS, STAMP
 from staylake.functions.clock import seconds_between, timestamp_literal
 from staylake.functions.rentals import plain_label, price_band
+from staylake.market import STANDING, Market
 from staylake.operators.joins import lookup
 from staylake.operators.running import highest, lowest, total
 from staylake.operators.sizing import reusable

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from staylake.analytics.market import Market
 from staylake.analytics.revenue import listing_figures
 from staylake.feeds import LISTINGS
 from staylake.functions.clock import month_of
 from staylake.functions.rentals import normalize_name
+from staylake.market import Market
 from staylake.operators.components import component_roots
 from staylake.operators.joins import lookup
 from staylake.operators.running import total, with_running

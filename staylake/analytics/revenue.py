@@ -7,7 +7,6 @@ one row, or one per month, of even the busiest listing, so those joins need no s
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from staylake.analytics.market import Market
 from staylake.feeds import BOOKINGS, LISTINGS
 from staylake.functions.clock import day_of, month_of
 from staylake.functions.rentals import (
@@ -19,6 +18,7 @@ from staylake.functions.rentals import (
     response_band,
     sum_or_zero,
 )
+from staylake.market import Market
 from staylake.operators.sizing import reusable
 from staylake.session import local_frame
 

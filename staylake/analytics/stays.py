@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from staylake.analytics.market import Market
 from staylake.functions.clock import day_of, month_of
+from staylake.market import Market
 from staylake.operators.joins import lookup
 from staylake.operators.sizing import reusable
 

@@ -6,10 +6,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylake.analytics.market import Market
 from staylake.feeds import BOOKINGS, LISTINGS, STAMP, Feed
 from staylake.functions.clock import day_of, hour_from, month_of, timestamp_literal
 from staylake.functions.rentals import booking_total
+from staylake.market import Market
 from staylake.operators.high_water import floored, high_water
 from staylake.operators.joins import lookup
 from staylake.operators.running import highest, lowest, with_running

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylake.analytics.market import Market
 from staylake.feeds import BOOKINGS, HOSTS, LISTINGS, STAMP, Feed
+from staylake.market import Market
 from staylake.operators.joins import lookup
 from staylake.operators.merge import stack
 from staylake.operators.sizing import reusable

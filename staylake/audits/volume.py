@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from staylake.analytics.market import Market
 from staylake.feeds import STAMP, Feed
 from staylake.functions.clock import day_of, hour_of, seconds_between
+from staylake.market import Market
 from staylake.session import local_frame
 
 BASELINE_DAYS = 14

@@ -57,6 +57,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(commands.backfill)
     add(commands.recover_fact)
     add(commands.repair_orphans)
+    add(commands.evict_keyless)
     add(commands.screen)
     add(commands.change_feed)
     merge_late = add(commands.merge_late)

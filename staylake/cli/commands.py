@@ -1,4 +1,4 @@
-"""What each command does. A command prints its report as JSON and returns the exit status."""
+"""What each command does. A command prints its report as one line of JSON and returns the exit status."""
 
 import json
 from collections.abc import Sequence
@@ -8,12 +8,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from staylake.analytics.activity import DailyActivity
-from staylake.analytics.market import Market
 from staylake.cli.catalog import STREAM_JOBS, all_tables
 from staylake.cli.reports import FILE_AUDITS, REPORTS
-from staylake.feeds import BOOKINGS, HOSTS, LISTINGS, ddl
+from staylake.feeds import BOOKINGS, FEEDS, HOSTS, LISTINGS, ddl
 from staylake.functions.clock import now
 from staylake.learning import cancellations
+from staylake.market import Market
 from staylake.operators.checks import all_of
 from staylake.operators.sizing import scratch_space
 from staylake.plans import backfill as backfills
@@ -93,6 +93,11 @@ def repair_orphans(warehouse: Warehouse) -> int:
     return _print({"repaired_rows": repaired})
 
 
+def evict_keyless(warehouse: Warehouse) -> int:
+    """Move the raw rows without an id aside, so that the gate opens again. Stop the pipes first."""
+    return _print({"evicted_rows": {feed.raw_name: quarantine.evict_keyless(warehouse, feed) for feed in FEEDS}})
+
+
 def screen(warehouse: Warehouse) -> int:
     """Sort the new booking deliveries into passed and quarantined ones, by the listings and hosts in silver."""
     listings, hosts = (warehouse.silver(feed).read() for feed in (LISTINGS, HOSTS))
@@ -217,7 +222,7 @@ def _described(results: Sequence[loads.Load]) -> list[dict]:
 
 
 def _print(content: dict, status: int = DONE) -> int:
-    print(json.dumps(content, indent=2, default=str))
+    print(json.dumps(content, default=str))
     return status
 
 

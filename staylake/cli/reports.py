@@ -5,13 +5,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from staylake.analytics import histories, hosts, prices, revenue, stays, trends
-from staylake.analytics.market import Market
 from staylake.audits import files, increments, keys, volume
 from staylake.feeds import BOOKINGS, HOSTS, LISTINGS
 from staylake.functions.clock import now
 from staylake.learning.demand import forecast_demand
 from staylake.learning.nightly_prices import estimate_prices
 from staylake.learning.segments import segment_listings
+from staylake.market import Market
 from staylake.plans.fact_upkeep import drift_report
 from staylake.plans.warehouse import Warehouse
 

@@ -7,11 +7,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staylake.analytics.market import Market
 from staylake.feeds import BOOKINGS, LISTINGS
 from staylake.functions.clock import timestamp_literal
 from staylake.functions.rentals import CANCELLED, CONFIRMED, has_status
 from staylake.learning.features import clipped, log_scale, model_inputs, on_grid, vectorized
+from staylake.market import Market
 from staylake.operators.sizing import materialize
 
 FEATURE_SLOTS = 2**12

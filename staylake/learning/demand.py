@@ -9,9 +9,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staylake.analytics.market import Market
 from staylake.feeds import BOOKINGS
 from staylake.functions.clock import day_of
+from staylake.market import Market
 from staylake.operators.sizing import materialize
 
 BASELINE_DAYS = 28

@@ -6,8 +6,8 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from staylake.folders import Folder
 from staylake.session import working_folder
-from staylake.sources.folders import Folder
 
 UNKNOWN_SIZE = 2**63 - 1
 

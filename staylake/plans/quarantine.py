@@ -1,9 +1,9 @@
-"""Holding back the booking deliveries that would fail the fact's checks, before they are merged."""
+"""Setting aside the deliveries that fail the checks, so that the others can go on."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylake.feeds import BOOKINGS, STAMP
+from staylake.feeds import BOOKINGS, STAMP, Feed
 from staylake.functions.clock import timestamp_literal
 from staylake.functions.rentals import lacks_total
 from staylake.operators.joins import enrich, lookup
@@ -12,6 +12,18 @@ from staylake.plans.warehouse import Warehouse
 from staylake.sources.tables import Table
 
 
+def evict_keyless(warehouse: Warehouse, feed: Feed) -> int:
+    """Move the rows without an id from the raw table to `Warehouse.keyless`, and return how many are new there.
+
+    A single such row stops every refresh at the gate. They are stored before they are dropped, so a crash loses
+    none. Their files still count as loaded.
+    """
+    raw, keyless, lacks_id = warehouse.raw(feed), warehouse.keyless(feed), F.isnull(feed.key)
+    moved = keyless.append(raw.read().where(lacks_id).exceptAll(keyless.read()))
+    raw.drop_rows(lacks_id)
+    return moved
+
+
 def passed_bookings(warehouse: Warehouse) -> Table:
     """The deliveries that are fit to be merged."""
     return Table(warehouse.spark, warehouse.path("passed_bookings", "bronze"), BOOKINGS.columns)

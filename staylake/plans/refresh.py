@@ -114,7 +114,7 @@ def refresh(
         gate = all_of(gate, gates.new_ids_are_unique(new_rows))
     if failures := gate.failures():
         return RunReport(Stage.SOURCE_CHECKS, failures)
-    rows_written = update_all(warehouse, new_rows, options)
+    rows_written = {table.name: 0 for table in warehouse.refreshed_tables()} | update_all(warehouse, new_rows, options)
     failures = stored_fact_checks(warehouse).failures()
     return RunReport(Stage.FACT_CHECKS if failures else None, failures, rows_written)
 

@@ -51,6 +51,10 @@ class Warehouse:
         """The files that the pipe has passed over for their bad values, and when."""
         return Table(self.spark, self.path(f"skipped_{feed.name}_files"), FILE_LIST_COLUMNS)
 
+    def keyless(self, feed: Feed) -> Table:
+        """The deliveries without an id that were taken out of the raw table."""
+        return Table(self.spark, self.path(f"keyless_{feed.raw_name}"), loaded_columns(feed))
+
     def bronze(self, feed: Feed) -> Table:
         """The deliveries that a refresh has taken in, unchanged."""
         return Table(self.spark, self.path(f"bronze_{feed.name}", "bronze"), loaded_columns(feed))
@@ -107,8 +111,8 @@ class Warehouse:
 
     def tables(self) -> list[Table]:
         """The staging tables and the refreshed ones."""
-        staging = [make(feed) for make in (self.raw, self.loaded_files, self.skipped_files) for feed in FEEDS]
-        return staging + self.refreshed_tables()
+        staging = (self.raw, self.loaded_files, self.skipped_files, self.keyless)
+        return [table(feed) for table in staging for feed in FEEDS] + self.refreshed_tables()
 
     def read_mart(self, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
         """The mart, or its bookings in a range of days, for which only those months' folders are read."""

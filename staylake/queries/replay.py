@@ -10,9 +10,9 @@ from typing import TypeVar
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylake.analytics.market import Market
 from staylake.feeds import FEEDS, STAMP, Feed
 from staylake.functions.clock import timestamp_literal
+from staylake.market import Market
 from staylake.plans.warehouse import Warehouse
 from staylake.session import concurrently, working_folder
 from staylake.sources.archive import restore

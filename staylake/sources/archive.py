@@ -8,7 +8,7 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from staylake.sources.folders import Folder
+from staylake.folders import Folder
 from staylake.sources.landing import LandingArea
 
 # What cannot stand in a stored name: unusual characters, and whatever would make a path segment hidden,

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from staylake.feeds import Columns, ddl
+from staylake.feeds import STAMP, Columns, ddl
 from staylake.functions.csv_text import ends_inside_quotes, is_blank, split_records
 from staylake.functions.parsing import nullify, parse
 from staylake.operators.merge import union_all
@@ -40,8 +40,8 @@ FIELD_OPTIONS = {
 FILE_OPTIONS = {**FIELD_OPTIONS, "header": "true", "lineSep": "\n"}
 
 # Senders end a record with their own time, which is never used. Declaring it keeps the usual record from
-# counting as ragged, which costs the reader an exception.
-_SENDER_TIME = "_sender_time"
+# counting as ragged, which costs the reader an exception, and the usual header from causing a warning.
+_SENDER_TIME = STAMP
 _GLOB_ESCAPES = str.maketrans({symbol: "\\" + symbol for symbol in "\\*?[]{}"})
 
 

@@ -1,4 +1,4 @@
-"""The landing area: the folder in which senders drop CSV files. Files stay there and never change."""
+"""The landing area: the folder in which senders drop CSV files. Files appear whole, stay and never change."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from staylake.feeds import SOURCE_FILE, Feed
+from staylake.folders import Folder, scanned_files
 from staylake.functions.clock import in_utc
 from staylake.functions.parsing import matches
 from staylake.operators.sizing import input_bytes
 from staylake.session import local_frame, tuned
 from staylake.sources import csv
 from staylake.sources.csv import FILE_URI, CsvDialect
-from staylake.sources.folders import Folder
 
 # The paths, relative to the landing root, that each way of loading takes for a feed.
 FIRST_EXTRACT_PATH = "{feed}/{feed}.csv"
@@ -60,8 +60,10 @@ class LandingArea:
 
     def files(self, subfolder: str = "") -> DataFrame:
         """The `file_uri` and `source_file` of every file, empty ones included. No file is opened."""
+        if not Folder(self.spark, self.root).exists():
+            raise FileNotFoundError(f"There is no landing area at {self.root}.")
         folder = f"{self.root}/{subfolder}"
-        uris = self._binary_files(folder).inputFiles() if Folder(self.spark, folder).exists() else []
+        uris = scanned_files(self._binary_files(folder)) if Folder(self.spark, folder).exists() else []
         listed = local_frame(self.spark, [(uri,) for uri in uris], {FILE_URI: "string"})
         return listed.withColumn(SOURCE_FILE, self._relative(F.col(FILE_URI)))
 

@@ -13,6 +13,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import KW_ONLY, dataclass
 from datetime import datetime, timedelta
 from functools import cached_property
+from itertools import dropwhile
 from typing import Self
 from urllib.parse import quote, unquote
 
@@ -20,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from staylake.feeds import STAMP, Columns, ddl
+from staylake.folders import Folder
 from staylake.functions.clock import timestamp_literal
 from staylake.operators.high_water import FLOOR
 from staylake.operators.joins import lookup
@@ -27,7 +29,6 @@ from staylake.operators.merge import greatest_per_key, union_all, without_replac
 from staylake.operators.sizing import input_bytes, is_small, materialize
 from staylake.operators.skew import is_hot
 from staylake.session import empty_frame
-from staylake.sources.folders import Folder
 
 MARKERS = "_published"
 MICROSECOND = timedelta(microseconds=1)
@@ -179,6 +180,16 @@ class Table:
         """Make the rows the table's only content, and return their number. They may be read from it."""
         return self._write(rows, label, whole=True)
 
+    def drop_rows(self, condition: Column) -> None:
+        """Leave out the rows that meet the condition. Parts before the first that has one are not rewritten."""
+        parts = self.parts()
+        hits = self._scan(parts, self.columns).where(condition).select(F.input_file_name()).distinct()
+        folders = {step for (uri,) in hits.collect() for step in uri.split("/")}
+        if affected := list(dropwhile(lambda part: part.folder not in folders, parts)):
+            kept = self._read(affected).where(~condition.eqNullSafe(True))
+            span, last = sum(part.span for part in affected), affected[-1]
+            self.publish(self._store(kept, last.version + 1, span + 1, last.label))
+
     def stage(self, rows: DataFrame, label: str = "", whole: bool = False) -> Part:
         """Write the next part, which adds to the table or is the `whole` of it. No reader sees it yet."""
         version = self.version() + 1

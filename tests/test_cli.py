@@ -58,7 +58,9 @@ def test_a_day_in_the_life_of_a_warehouse(staylake, landing, spark, tmp_path):
     land(landing, "listings/listings_2.csv", "two")
     status, report = staylake("run", "--landing", landing.root)
     assert (status, report["failed_stage"], report["loads"][1]["bad_files"]) == (1, "load", ["listings/listings_2.csv"])
-    land(landing, "listings/listings_2.csv", LATE_LISTING)
+    land(landing, "listings/listings_2.csv", LATE_LISTING, "NULL,1")
+    assert staylake("run", "--landing", landing.root)[1]["failures"] == {"raw_listings_id_not_null": 1}
+    assert staylake("evict-keyless")[1]["evicted_rows"] == {"raw_hosts": 0, "raw_listings": 1, "raw_bookings": 0}
     assert staylake("run", "--landing", landing.root, "--patch-mart")[0] == 3
     assert staylake("repair-orphans") == (0, {"repaired_rows": 1})
     assert staylake("calendar") == (0, {"table_rows": {"dim_date": 2}})

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from staylake.analytics import prices, revenue
 from staylake.analytics.activity import DailyActivity
-from staylake.analytics.market import Market
 from staylake.audits.keys import hot_keys
 from staylake.feeds import BOOKINGS, LISTINGS
+from staylake.market import Market
 from staylake.queries import building_blocks, histories, reports
 from staylake.queries.sql_views import MODEL_VIEWS
 from tests.helpers import assert_same_rows, booking, deliveries, listing, raw_tables, rows_of, run_sql

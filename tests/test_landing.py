@@ -120,8 +120,10 @@ def test_files_keep_their_names_however_odd(either_landing):
     assert rows_of(either_landing.read(HOSTS, files), SOURCE_FILE) == [(name,) for name in names]
 
 
-def test_a_missing_folder_has_no_files(landing):
+def test_a_feed_may_lack_its_folder_but_the_root_must_exist(landing):
     assert landing.read(HOSTS, landing.scheduled_files(HOSTS)).collect() == []
+    with pytest.raises(FileNotFoundError, match="mistyped"):
+        replace(landing, root=f"{landing.root}/mistyped").scheduled_files(HOSTS)
 
 
 def test_contents_give_the_audits_their_input(landing):

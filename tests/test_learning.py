@@ -6,12 +6,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from staylake.analytics.market import Market
 from staylake.feeds import BOOKINGS, LISTINGS
 from staylake.learning import cancellations
 from staylake.learning.demand import forecast_demand
 from staylake.learning.nightly_prices import estimate_prices
 from staylake.learning.segments import segment_listings
+from staylake.market import Market
 from staylake.queries import predictions
 from staylake.queries.replay import exported_market
 from staylake.queries.sql_views import MODEL_VIEWS

@@ -6,6 +6,7 @@ import pytest
 
 from staylake.feeds import BOOKINGS, FEEDS, HOSTS, LISTINGS, SOURCE_FILE, STAMP
 from staylake.plans.load import Load, LoadStatus, bootstrap, load_all_feeds, load_new_files
+from staylake.plans.quarantine import evict_keyless
 from staylake.plans.refresh import Outcome, refresh
 from staylake.queries.refreshes import refresh_during_ingest
 from staylake.sources.csv import CsvDialect
@@ -60,6 +61,17 @@ def test_a_load_that_no_refresh_would_see_is_refused(landing, warehouse):
         load_new_files(landing, warehouse, HOSTS, at("03-02"))
 
 
+def test_evicted_rows_are_kept_once_and_their_files_stay_loaded(landing, warehouse):
+    land(landing, "hosts/hosts_1.csv", "1,Ann", ",Bob", ",Bob")
+    load_new_files(landing, warehouse, HOSTS, at("03-01"))
+    with crash_before_publishing("raw_hosts"):
+        evict_keyless(warehouse, HOSTS)
+    evict_keyless(warehouse, HOSTS)
+    assert load_new_files(landing, warehouse, HOSTS, at("03-02")).status is LoadStatus.NO_FILES
+    assert rows_of(warehouse.raw(HOSTS).read(), "host_name") == [("Ann",)]
+    assert rows_of(warehouse.keyless(HOSTS).read(), "host_name", SOURCE_FILE) == [("Bob", "hosts/hosts_1.csv")] * 2
+
+
 def test_bootstrap_starts_afresh_with_the_first_extracts(landing, warehouse):
     land(landing, "hosts/hosts.csv", "1")
     land(landing, "hosts/hosts_2.csv", "2")

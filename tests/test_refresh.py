@@ -193,6 +193,13 @@ def test_a_rebuild_renews_the_fact_and_leaves_history_to_the_next_run(spark, war
     assert snapshots.stored_history_checks(warehouse).passes()
 
 
+def test_lost_tables_other_than_the_fact_and_history_are_made_again(spark, warehouse, refreshed):
+    lost = shutil.ignore_patterns("bronze_hosts", "silver_bookings", "dim_listings", "obt")
+    shutil.copytree(refreshed.root, warehouse.root, ignore=lost)
+    refresh(warehouse, raw_tables(spark, *FIRST_LOAD, *SECOND_LOAD))
+    assert contents(warehouse) == contents(refreshed)
+
+
 def test_history_goes_on_from_a_silver_table_that_was_made_anew(spark, warehouse, refreshed):
     shutil.copytree(refreshed.snapshot(HOSTS).path, warehouse.snapshot(HOSTS).path)
     steps.update_silver(warehouse, HOSTS, raw_tables(spark, host(1, "05-01"))[HOSTS])

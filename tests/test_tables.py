@@ -71,6 +71,17 @@ def test_a_table_can_be_replaced_from_itself_while_it_is_being_read(table, rows)
     assert (before.count(), table.count(), table.high_water()) == (2, 1, MARCH)
 
 
+def test_dropping_rows_rewrites_only_from_the_first_part_that_has_one(table, rows):
+    table.drop_rows(F.col("value") == "bad")
+    for batch in ([(1, "good", MARCH)], [(2, "bad", MAY), (3, None, APRIL)], [(4, "good", APRIL)]):
+        table.append(rows(*batch), label=f"batch {batch[0][0]}")
+    first = table.parts()[0]
+    for _ in range(2):
+        table.drop_rows(F.col("value") == "bad")
+    assert rows_of(table.read(), "id") == [(1,), (3,), (4,)]
+    assert (table.parts()[0], table.version(), table.high_water(), table.last_label()) == (first, 4, APRIL, "batch 4")
+
+
 def test_a_labelled_write_happens_once(table, rows):
     assert [table.append(rows((1, "a", MARCH)), label) for label in ("batch_1/x", "batch_1/x", "batch_2")] == [1, 0, 1]
 
