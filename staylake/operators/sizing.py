@@ -22,13 +22,17 @@ def input_bytes(rows: DataFrame) -> int:
     return min(sum(sizes), UNKNOWN_SIZE)
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The bytes that a broadcast may have: `spark.sql.autoBroadcastJoinThreshold`, which is negative for none."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def is_small(rows: DataFrame) -> bool:
-    """Whether all that the plan reads is within `spark.sql.autoBroadcastJoinThreshold`.
+    """Whether all that the plan reads is within the `broadcast_limit`.
 
     This bounds the result too, as long as the plan does not multiply rows.
     """
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return input_bytes(rows) <= limit
+    return input_bytes(rows) <= broadcast_limit(rows.sparkSession)
 
 
 def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:

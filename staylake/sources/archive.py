@@ -17,10 +17,10 @@ _UNSAFE = re.compile(r"[^A-Za-z0-9 ()._/-]|(?<![^/])[._/]")
 
 
 def restore(files: DataFrame, root: str) -> LandingArea:
-    """Write the archived files under `root`, beside any that are there, and return that landing area.
+    """Write the archived files under `root` and return that landing area. Files already there stay as they are.
 
-    Executors write the files. Each is written under a hidden name and then renamed, so a running pipe
-    never sees half of one, and a task that is run again writes the same files again.
+    Executors write the files. Each is written under a hidden name and then renamed, so neither a running pipe
+    nor a task that is run again ever finds half of one.
     """
     folder = Folder(files.sparkSession, root)
     folder.create()
@@ -33,10 +33,13 @@ def restore(files: DataFrame, root: str) -> LandingArea:
         for batch in batches:
             for path, content in zip(batch["file_path"], batch["content"], strict=True):
                 name = unsafe.sub(lambda found: "%" + found[0].encode().hex("%").upper(), path.as_py())
-                store.create_dir(f"{base}/{name}".rpartition("/")[0])
+                target = f"{base}/{name}"
+                if store.get_file_info(target).is_file:
+                    continue
+                store.create_dir(target.rpartition("/")[0])
                 with store.open_output_stream(partial, compression=None) as sink:
                     sink.write(content.as_buffer())
-                store.move(partial, f"{base}/{name}")
+                store.move(partial, target)
             yield batch.select(["file_path"])
 
     contents = files.selectExpr("file_path", "CAST(csv_text AS binary) AS content")

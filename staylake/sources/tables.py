@@ -24,7 +24,7 @@ from staylake.feeds import STAMP, Columns, ddl
 from staylake.folders import Folder
 from staylake.functions.clock import timestamp_literal
 from staylake.operators.high_water import FLOOR
-from staylake.operators.joins import lookup
+from staylake.operators.joins import search
 from staylake.operators.merge import greatest_per_key, union_all, without_replaced
 from staylake.operators.sizing import input_bytes, is_small, materialize
 from staylake.operators.skew import is_hot
@@ -315,12 +315,12 @@ class KeyedTable(Table):
         """At least the rows whose id occurs in the batch, for joining the two.
 
         A large table is first searched for the ids of a small batch, so that only the matches are merged
-        and joined. If the ids can be broadcast, the table is scanned once and never shuffled.
+        and joined.
         """
-        stored, id_column = self.read_unmerged(), self.keys[0]
+        stored = self.read_unmerged()
         if is_small(stored) or input_bytes(stored) <= SEARCH_RATIO * input_bytes(batch):
             return self.read()
-        found = materialize(lookup(stored, batch.select(id_column).distinct(), id_column, "left_semi"))
+        found = materialize(search(stored, batch, self.keys[0]))
         return self._merged(found, found)
 
     def _is_keyless(self) -> Column:

@@ -13,7 +13,7 @@ from staylake.operators import checks, history
 from staylake.operators.components import component_roots
 from staylake.operators.high_water import newer_than
 from staylake.operators.history import OPEN_END
-from staylake.operators.joins import enrich, lookup
+from staylake.operators.joins import enrich, lookup, probable_matches, search
 from staylake.operators.merge import deduplicate, upsert
 from staylake.operators.running import highest, total, with_running
 from staylake.operators.skew import Salting
@@ -73,6 +73,15 @@ def test_lookup_spreads_a_key_that_holds_a_third_of_the_rows(spark, hot_key):
     assert max(per_task) < 2 * 60_000 / 20
 
 
+@pytest.mark.parametrize(("limit", "most_candidates"), [("10000", 11_000), ("16", 100_000), ("-1", 100_000)])
+def test_a_search_finds_every_match_whatever_the_broadcast_limit(spark, limit, most_candidates):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    rows, batch = (session.range(0, 100_000, step).selectExpr("string(nullif(id, 0)) AS key") for step in (1, 20))
+    assert probable_matches(rows, batch, "key").count() <= most_candidates
+    assert rows_of(search(rows, batch.union(batch), "key")) == rows_of(batch.dropna())
+
+
 def test_evenly_spread_keys_are_not_salted(spark_at_scale):
     assert Salting.measure(spark_at_scale.range(10_000), ["id"]).pieces == {}
     assert Salting.measure(spark_at_scale.range(0), ["id"]).pieces == {}
