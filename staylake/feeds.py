@@ -28,6 +28,7 @@ class Feed:
 
     @property
     def key(self) -> str:
+        """The name of the id column."""
         return next(iter(self.fields))
 
     @property
@@ -42,6 +43,7 @@ class Feed:
 
     @property
     def raw_name(self) -> str:
+        """The name of the feed's raw table."""
         return f"raw_{self.name}"
 
 

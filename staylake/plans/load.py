@@ -21,6 +21,8 @@ logger = logging.getLogger(__name__)
 
 
 class LoadStatus(StrEnum):
+    """How a load ended. Files without records count as loaded."""
+
     LOADED = auto()
     FAILED = auto()
     NO_FILES = auto()
@@ -37,12 +39,14 @@ class Load:
 
     @property
     def status(self) -> LoadStatus:
+        """One bad file is enough to fail the load."""
         if not self.files_taken:
             return LoadStatus.NO_FILES
         return LoadStatus.FAILED if self.bad_files else LoadStatus.LOADED
 
     @property
     def rows_added(self) -> int:
+        """All the records read, or none of them."""
         return 0 if self.bad_files else self.records_read
 
 

@@ -35,13 +35,16 @@ class Run:
     until: datetime | None
 
     def seen(self, rows: DataFrame, arrived: str = STAMP) -> DataFrame:
+        """The rows that had come by this run, going by their column `arrived`."""
         return rows.where(F.col(arrived) < timestamp_literal(self.until)) if self.until else rows
 
     def newly_seen(self, rows: DataFrame, arrived: str = STAMP) -> DataFrame:
+        """The `seen` rows that no earlier run saw."""
         seen = self.seen(rows, arrived)
         return seen.where(F.col(arrived) >= timestamp_literal(self.since)) if self.since else seen
 
     def seen_tables(self, raw: Mapping[Feed, DataFrame]) -> dict[Feed, DataFrame]:
+        """The raw tables as this run finds them."""
         return {feed: self.seen(rows) for feed, rows in raw.items()}
 
 

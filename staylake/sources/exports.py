@@ -22,6 +22,7 @@ class Exports:
         return self._read(feed.raw_name, feed.columns)
 
     def raw_tables(self) -> dict[Feed, DataFrame]:
+        """The `raw` deliveries of all three feeds."""
         return {feed: self.raw(feed) for feed in FEEDS}
 
     def piped_bookings(self) -> DataFrame:
