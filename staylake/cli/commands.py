@@ -82,7 +82,8 @@ def recover_fact(warehouse: Warehouse) -> int:
     raw = warehouse.raw_tables()
     with scratch_space(warehouse.spark):
         fact_upkeep.recover_fact(warehouse, raw[BOOKINGS], raw[LISTINGS], raw[HOSTS])
-    return _print({"fact_rows": replace_mart(warehouse)})
+    replace_mart(warehouse)
+    return _print({"fact_rows": warehouse.fact().count()})
 
 
 def repair_orphans(warehouse: Warehouse) -> int:

@@ -51,7 +51,8 @@ def probable_matches(rows: DataFrame, batch: DataFrame, key: str) -> DataFrame:
         return rows
     word = F.pmod(F.xxhash64(key), words)
     bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(xxhash64({key}), {at}) & 63))" for at in (40, 46, 52)))
-    bloom = batch.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    keys = batch.select(F.col(key).try_cast(rows.schema[key].dataType).alias(key))
+    bloom = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     has_bits = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
     return rows.join(F.broadcast(bloom), has_bits, "left_semi")
 

@@ -24,18 +24,21 @@ PIECES_PER_PARTITION = 8
 class Salting:
     """Into how many pieces each hot key is cut. All other keys stay in one piece.
 
-    Keys are identified by their hash, so they may have any type, span several columns or be null.
+    Keys are identified by their hash, so they may have any type, span several columns or be null. Since a
+    hash depends on the type, `keys` fixes the one to take for each column.
+
     Which keys are listed changes only the balance of the work, never a result.
     """
 
-    keys: Sequence[str]
+    keys: Mapping[str, str]
     pieces: Mapping[int, int]
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str]) -> Self:
         """Count a sample of the key columns. A key left out holds less than 1/`MAX_HOT_KEYS` of the rows."""
+        typed_keys = dict(rows.select(*keys).dtypes)
         if is_small(rows):
-            return cls(keys, {})
+            return cls(typed_keys, {})
         size = input_bytes(rows)
         fraction = SAMPLE_BYTES / size if SAMPLE_BYTES < size < UNKNOWN_SIZE else 1.0
         sample = rows.select(F.xxhash64(*keys).alias("key")).sample(fraction, seed=0)
@@ -44,7 +47,7 @@ class Salting:
         per_partition = _rows_per_partition(rows.sparkSession, counts.pop(None, 0))
         loads = {key: count / per_partition for key, count in counts.items()}
         pieces = {key: math.ceil(load * PIECES_PER_PARTITION) for key, load in loads.items() if load > HOT_LOAD}
-        return cls(keys, pieces)
+        return cls(typed_keys, pieces)
 
     @property
     def salted_keys(self) -> list[str]:
@@ -78,7 +81,8 @@ class Salting:
         return F.expr(f"map({entries})[{self._hash_sql()}]")
 
     def _hash_sql(self) -> str:
-        return f"xxhash64({', '.join(f'`{name}`' for name in self.keys)})"
+        values = (f"try_cast(`{name}` AS {kind})" for name, kind in self.keys.items())
+        return f"xxhash64({', '.join(values)})"
 
 
 def colocated(rows: DataFrame, key: str) -> DataFrame:

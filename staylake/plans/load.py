@@ -78,9 +78,10 @@ def load_all_feeds(landing: LandingArea, warehouse: Warehouse, loaded_at: dateti
 
 def bootstrap_feed(landing: LandingArea, warehouse: Warehouse, feed: Feed, loaded_at: datetime) -> Load:
     """Start the feed's raw table afresh, forgetting the files loaded so far, and load its first extract."""
+    # Listed first, so that a wrong landing folder is noticed before anything is emptied.
+    extract = landing.files(feed.name).where(is_first_extract(F.col(SOURCE_FILE), feed))
     for table in (warehouse.raw(feed), warehouse.loaded_files(feed)):
         table.replace(empty_frame(warehouse.spark, table.columns))
-    extract = landing.files(feed.name).where(is_first_extract(F.col(SOURCE_FILE), feed))
     return _load(landing, warehouse, feed, extract, loaded_at)
 
 

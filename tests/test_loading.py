@@ -87,6 +87,14 @@ def test_bootstrap_starts_afresh_with_the_first_extracts(landing, warehouse):
     assert rows_of(warehouse.raw(HOSTS).read(), "host_id") == [(1,), (2,)]
 
 
+def test_bootstrap_from_a_mistyped_folder_empties_nothing(landing, warehouse):
+    land(landing, "hosts/hosts.csv", "1")
+    load_new_files(landing, warehouse, HOSTS, at("03-01"))
+    with pytest.raises(FileNotFoundError):
+        bootstrap(replace(landing, root=f"{landing.root}/mistyped"), warehouse, at("03-02"))
+    assert warehouse.raw(HOSTS).count() == 1
+
+
 @pytest.mark.parametrize("split_above", [2**20, 15], ids=["ordinary", "some_large"])
 def test_a_pipe_skips_bad_files_whole_and_loads_the_others_once(landing, warehouse, split_above):
     landing = replace(landing, dialect=CsvDialect(split_above=split_above))

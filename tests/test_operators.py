@@ -82,6 +82,16 @@ def test_a_search_finds_every_match_whatever_the_broadcast_limit(spark, limit, m
     assert rows_of(search(rows, batch.union(batch), "key")) == rows_of(batch.dropna())
 
 
+@pytest.mark.parametrize(("row_type", "table_type"), [("int", "bigint"), ("bigint", "int")])
+def test_keys_of_different_widths_match_although_their_hashes_differ(spark, row_type, table_type):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "700")
+    rows = session.range(300).selectExpr(f"{row_type}(if(id < 100, id, 7)) AS key", "id")
+    table = session.range(100).selectExpr(f"{table_type}(id) AS key")
+    assert lookup(rows, table, "key", "inner").count() == 300
+    assert probable_matches(rows, table, "key").count() == 300
+
+
 def test_evenly_spread_keys_are_not_salted(spark_at_scale):
     assert Salting.measure(spark_at_scale.range(10_000), ["id"]).pieces == {}
     assert Salting.measure(spark_at_scale.range(0), ["id"]).pieces == {}
