@@ -36,8 +36,13 @@ def deduplicate(rows: DataFrame, key: str, order: Sequence[str] = ()) -> DataFra
 
 
 def upsert(target: DataFrame, delta: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Apply a delta that holds each key once at most: a match is replaced whole, a new or null key is inserted."""
-    return target.join(delta, list(keys), "left_anti").unionByName(delta).select(*target.columns)
+    """Apply a delta that holds each key once at most: a match is replaced whole, a new or null key is inserted.
+
+    Target rows without a key bypass the join, in which they would all meet in one task.
+    """
+    is_keyless = F.expr(" OR ".join(f"{name} IS NULL" for name in keys))
+    kept = target.where(~is_keyless).join(delta, list(keys), "left_anti")
+    return union_all([target.where(is_keyless), kept, delta])
 
 
 def without_replaced(rows: DataFrame, later: DataFrame, keys: Sequence[str], turn: str) -> DataFrame:

@@ -88,11 +88,11 @@ class Salting:
 def colocated(rows: DataFrame, key: str) -> DataFrame:
     """The rows that have a key, prepared for several aggregates or windows in a row that all go by that key.
 
-    If no key is hot, one shuffle here serves them all. Otherwise the rows stay where they are, so that each
-    aggregate shrinks the hot key before it shuffles.
+    If a measurement shows that no key is hot, one shuffle here serves them all. Otherwise the rows stay where
+    they are, so that each step shrinks a hot key before it shuffles. Small inputs are not worth measuring.
     """
     keyed = rows.dropna(subset=[key])
-    return keyed if Salting.measure(keyed, [key]).pieces else keyed.repartition(key)
+    return keyed if is_small(keyed) or Salting.measure(keyed, [key]).pieces else keyed.repartition(key)
 
 
 def is_hot(spark: SparkSession, key_rows: int, all_rows: int) -> bool:
