@@ -16,7 +16,7 @@ from staylake.plans import gates, models, steps
 from staylake.plans.load import Load, LoadStatus, load_all_feeds
 from staylake.plans.mart import patch_mart, replace_mart
 from staylake.plans.warehouse import Warehouse
-from staylake.session import concurrently, tuned
+from staylake.session import concurrently, local_frame, tuned
 from staylake.sources.landing import LandingArea
 from staylake.sources.tables import Table
 
@@ -24,8 +24,6 @@ logger = logging.getLogger(__name__)
 
 Sources = Mapping[Feed, Table | DataFrame]
 
-REPORT_COLUMNS = {"stage": "string", "name": "string", "rows_written": "bigint", "failures": "bigint"}
-
 
 class Outcome(StrEnum):
     """A stopped run has changed no model. One whose checks failed has updated them all."""
@@ -76,7 +74,7 @@ class RunReport:
         return Outcome.CHECKS_FAILED if self.failed_stage is Stage.FACT_CHECKS else Outcome.STOPPED
 
     def lines(self) -> list[tuple[str, str, int, int]]:
-        """One row of `REPORT_COLUMNS` per load, written table and failed check."""
+        """The stage, name, rows written and failures of each load, updated table and failed check."""
         return [
             *((Stage.LOAD.value, load.feed, load.rows_added, len(load.bad_files)) for load in self.loads),
             *((Stage.TABLES.value, name, rows, 0) for name, rows in self.rows_written.items()),
@@ -85,13 +83,12 @@ class RunReport:
 
 
 def load_and_refresh(landing: LandingArea, root: str, run_time: datetime, options: RunOptions = DEFAULTS) -> RunReport:
-    """Load the new files into the warehouse at `root` and `refresh` it, unless a load fails."""
+    """Load the new files into the warehouse at `root`, `refresh` it unless a load fails, and log the run."""
     warehouse = Warehouse(landing.spark, root)
     loads = load_all_feeds(landing, warehouse, run_time)
     has_failed = any(load.status is LoadStatus.FAILED for load in loads)
     report = replace(RunReport(Stage.LOAD) if has_failed else refresh(warehouse, options=options), loads=loads)
-    level = logging.WARNING if report.failed_stage else logging.INFO
-    logger.log(level, "Run of %s: %s, failed stage: %s", run_time, report.outcome, report.failed_stage)
+    _log_run(warehouse, run_time, report)
     return report
 
 
@@ -187,6 +184,15 @@ def rebuild(warehouse: Warehouse, raw: Mapping[Feed, DataFrame] | None = None) -
     replace_mart(warehouse)
 
 
+def _log_run(warehouse: Warehouse, run_time: datetime, report: RunReport) -> None:
+    """Add the report to the run log, unless it merely repeats the last run and ended like it."""
+    outcome, failed_stage = report.outcome.value, report.failed_stage and report.failed_stage.value
+    level = logging.WARNING if failed_stage else logging.INFO
+    logger.log(level, "Run of %s: %s, failed stage: %s", run_time, outcome, failed_stage)
+    log, rows = warehouse.run_log(), [(run_time, outcome, failed_stage, *line) for line in report.lines()]
+    log.append(local_frame(warehouse.spark, rows, log.columns).coalesce(1), f"{run_time.isoformat()}-{failed_stage}")
+
+
 def _write_together(warehouse: Warehouse, jobs: Mapping[Table, Callable[[], int]]) -> dict[str, int]:
     with tuned(warehouse.spark), scratch_space(warehouse.spark):
         written = concurrently(warehouse.spark, jobs.values())

@@ -17,6 +17,15 @@ DEFAULT_LAYER = "staging"
 MART_PARTITION = "booking_month"
 
 FILE_LIST_COLUMNS = {SOURCE_FILE: "string", STAMP: "timestamp_ntz"}
+RUN_LOG_COLUMNS = {
+    "run_time": "timestamp_ntz",
+    "outcome": "string",
+    "failed_stage": "string",
+    "stage": "string",
+    "name": "string",
+    "rows_written": "bigint",
+    "failures": "bigint",
+}
 
 
 def loaded_columns(feed: Feed) -> Columns:
@@ -55,6 +64,10 @@ class Warehouse:
         """The deliveries without an id that were taken out of the raw table."""
         return Table(self.spark, self.path(f"keyless_{feed.raw_name}"), loaded_columns(feed))
 
+    def run_log(self) -> Table:
+        """How each run of the scheduled job ended, with a row per load, updated table and failed check."""
+        return Table(self.spark, self.path("run_log"), RUN_LOG_COLUMNS, stamp="run_time")
+
     def bronze(self, feed: Feed) -> Table:
         """The deliveries that a refresh has taken in, unchanged."""
         return Table(self.spark, self.path(f"bronze_{feed.name}", "bronze"), loaded_columns(feed))
@@ -112,7 +125,7 @@ class Warehouse:
     def tables(self) -> list[Table]:
         """The staging tables and the refreshed ones."""
         staging = (self.raw, self.loaded_files, self.skipped_files, self.keyless)
-        return [table(feed) for table in staging for feed in FEEDS] + self.refreshed_tables()
+        return [*(table(feed) for table in staging for feed in FEEDS), self.run_log(), *self.refreshed_tables()]
 
     def read_mart(self, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
         """The mart, or its bookings in a range of days, for which only those months' folders are read."""

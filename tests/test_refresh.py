@@ -23,6 +23,7 @@ from staylake.plans.warehouse import Warehouse
 from staylake.queries.loading import LOAD_HISTORY_SQL
 from staylake.queries.quality import history_checks
 from staylake.queries.refreshes import refresh_stage_report
+from staylake.queries.replay import RUNS
 from tests.helpers import (
     at,
     booking,
@@ -161,7 +162,7 @@ def test_failed_fact_checks_are_reported_and_undo_nothing(spark, warehouse):
     assert warehouse.mart().count() == 4
 
 
-def test_within_one_load_the_later_file_wins(landing, warehouse):
+def test_the_later_file_wins_a_repeat_does_nothing_and_a_bad_file_stops_the_run(landing, warehouse):
     # Made-up names: the greater one is in the earlier file.
     land(landing, "hosts/hosts_1.csv", "1,Zoe")
     land(landing, "hosts/hosts_2.csv", "1,Ann")
@@ -170,6 +171,10 @@ def test_within_one_load_the_later_file_wins(landing, warehouse):
     assert load_and_refresh(landing, warehouse.root, at("03-01")).outcome is Outcome.SUCCEEDED
     assert rows_of(warehouse.read_mart(), "host_name") == [("Ann",)]
 
+    versions = [table.version() for table in warehouse.tables()]
+    load_and_refresh(landing, warehouse.root, at("03-01"))
+    assert [table.version() for table in warehouse.tables()] == versions
+
     land(landing, "hosts/hosts_3.csv", "1,Eve")
     land(landing, "listings/listings_2.csv", "not a number")
     assert load_and_refresh(landing, warehouse.root, at("03-02")).failed_stage is Stage.LOAD
@@ -220,11 +225,16 @@ def test_snapshots_of_dirty_tables_pass_the_history_checks(spark_at_scale, dirty
     assert rows_of(history_checks(spark_at_scale, dirty_dir), "failures", "passed") == [(0, True)] * 6
 
 
-def test_the_stage_report_accounts_for_every_loaded_row(spark, dirty_dir):
-    report = refresh_stage_report(spark, dirty_dir)
-    loads = run_sql(dirty_dir, f"SELECT load_no, feed, rows_added, bad_files FROM ({LOAD_HISTORY_SQL})").fetchall()
-    assert rows_of(report.where("stage = 'load'"), "run_no", "name", "rows_written", "failures") == in_order(loads)
-    appended = rows_of(report.where(F.col("name").startswith("bronze_")), "run_no", "name", "rows_written")
-    assert appended == in_order((run_no, f"bronze_{feed}", added) for run_no, feed, added, _ in loads if run_no < 3)
-    outcomes = set(rows_of(report, "run_no", "outcome"))
-    assert outcomes == {(1, "checks_failed"), (2, "checks_failed"), (3, "stopped")}
+def test_the_run_log_accounts_for_every_loaded_row(spark, dirty_dir):
+    log, (first, second, third) = refresh_stage_report(spark, dirty_dir), (run.time for run in RUNS)
+    history = run_sql(dirty_dir, f"SELECT load_no, feed, rows_added, bad_files FROM ({LOAD_HISTORY_SQL})").fetchall()
+    loads = in_order((RUNS[load_no - 1].time, *rest) for load_no, *rest in history)
+
+    assert rows_of(log.where("stage = 'load'"), "run_time", "name", "rows_written", "failures") == loads
+    appended = rows_of(log.where(F.col("name").startswith("bronze_")), "run_time", "name", "rows_written")
+    assert appended == [(time, f"bronze_{feed}", added) for time, feed, added, _ in loads if time < third]
+    assert set(rows_of(log, "run_time", "outcome", "failed_stage")) == {
+        (first, "checks_failed", "fact_checks"),
+        (second, "checks_failed", "fact_checks"),
+        (third, "stopped", "load"),
+    }
