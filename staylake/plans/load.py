@@ -16,6 +16,7 @@ from staylake.plans.warehouse import Warehouse
 from staylake.session import concurrently, empty_frame, local_frame, tuned
 from staylake.sources.csv import BAD_VALUE
 from staylake.sources.landing import LandingArea, is_first_extract
+from staylake.sources.tables import Table
 
 logger = logging.getLogger(__name__)
 
@@ -63,9 +64,16 @@ def files_with_bad_values() -> Column:
 def load_new_files(landing: LandingArea, warehouse: Warehouse, feed: Feed, loaded_at: datetime) -> Load:
     """Append the feed's files that no earlier load took.
 
-    One bad value fails the load: nothing is added, and the next load takes the same files again.
+    One bad value fails the load: nothing is added, and the next load takes the same files again. Repeating a
+    load that took effect, as after a crash later in its run, takes nothing and leaves newer files to the next.
     """
-    new_files = landing.scheduled_files(feed).join(_loaded_files(warehouse, feed), SOURCE_FILE, "left_anti")
+    ledger = _completed_ledger(warehouse, feed)
+    last_load = ledger.high_water() or datetime.min
+    if loaded_at == last_load:
+        return Load(feed.name)
+    new_files = landing.scheduled_files(feed).join(ledger.read(), SOURCE_FILE, "left_anti")
+    if loaded_at < last_load and not new_files.isEmpty():
+        raise ValueError(f"{feed.raw_name} was loaded at {last_load}, so no refresh would pick these up.")
     return _load(landing, warehouse, feed, new_files, loaded_at)
 
 
@@ -97,8 +105,6 @@ def _load(landing: LandingArea, warehouse: Warehouse, feed: Feed, files: DataFra
         return Load(feed.name)
     files = local_frame(warehouse.spark, names, dict(files.dtypes))
     raw, ledger = warehouse.raw(feed), warehouse.loaded_files(feed)
-    if at <= (raw.high_water() or datetime.min):
-        raise ValueError(f"{raw.name} has rows from {at} or later, so no refresh would pick these up.")
 
     found = Observation()
     with scratch_space(warehouse.spark):
@@ -112,9 +118,9 @@ def _load(landing: LandingArea, warehouse: Warehouse, feed: Feed, files: DataFra
     return load
 
 
-def _loaded_files(warehouse: Warehouse, feed: Feed) -> DataFrame:
+def _completed_ledger(warehouse: Warehouse, feed: Feed) -> Table:
     """The ledger of loaded files, completed from the raw rows if a load died between writing the two."""
     raw, ledger = warehouse.raw(feed), warehouse.loaded_files(feed)
     if raw.is_ahead_of(ledger):
         ledger.append(ledger.pending(raw).select(*ledger.columns).distinct())
-    return ledger.read()
+    return ledger

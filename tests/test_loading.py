@@ -58,7 +58,20 @@ def test_a_load_that_no_refresh_would_see_is_refused(landing, warehouse):
     load_new_files(landing, warehouse, HOSTS, at("03-02"))
     land(landing, "hosts/hosts_2.csv", "2")
     with pytest.raises(ValueError, match="no refresh would pick these up"):
-        load_new_files(landing, warehouse, HOSTS, at("03-02"))
+        load_new_files(landing, warehouse, HOSTS, at("03-01 23:59:59.999999"))
+
+
+def test_a_load_that_died_can_be_repeated_under_its_own_time(landing, warehouse):
+    land(landing, "hosts/hosts_1.csv", "1")
+    land(landing, "hosts/hosts_without_records.csv")
+    with crash_before_publishing("loaded_hosts_files"):
+        load_new_files(landing, warehouse, HOSTS, at("03-01"))
+    land(landing, "hosts/hosts_meanwhile.csv", "2")
+
+    assert load_new_files(landing, warehouse, HOSTS, at("03-01")).status is LoadStatus.NO_FILES
+    load_new_files(landing, warehouse, HOSTS, at("03-02"))
+    assert rows_of(warehouse.raw(HOSTS).read(), "host_id", STAMP) == [(1, at("03-01")), (2, at("03-02"))]
+    assert warehouse.loaded_files(HOSTS).count() == 3
 
 
 def test_evicted_rows_are_kept_once_and_their_files_stay_loaded(landing, warehouse):
