@@ -8,16 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylake.operators.joins import lookup
-from staylake.operators.sizing import materialize
+from staylake.operators.sizing import materialize_compactly
 
 
 def component_roots(edges: DataFrame, left: str, right: str) -> DataFrame:
     """Each linked `node` with the least node of its component as `root`. The roots themselves are left out."""
     links = edges.select(F.greatest(left, right).alias("high"), F.least(left, right).alias("low"))
-    links = materialize(links.where(F.col("high") != F.col("low")).distinct())
+    links = materialize_compactly(links.where(F.col("high") != F.col("low")).distinct())
     while True:
         stepped = _small_star(_large_star(links), keys_like=links)
-        stored = materialize(stepped.groupBy("high", "low").agg(F.max("moved").alias("moved")))
+        stored = materialize_compactly(stepped.groupBy("high", "low").agg(F.max("moved").alias("moved")))
         links = stored.drop("moved")
         if stored.where("moved").isEmpty():
             return links.toDF("node", "root")

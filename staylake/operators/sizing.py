@@ -10,6 +10,7 @@ from staylake.folders import Folder
 from staylake.session import working_folder
 
 UNKNOWN_SIZE = 2**63 - 1
+BYTES_PER_TASK = 32 * 2**20
 
 # The folders that `materialize` has made inside the innermost `scratch_space`.
 _made_folders: ContextVar[list[str]] = ContextVar("made_folders")
@@ -17,9 +18,14 @@ _made_folders: ContextVar[list[str]] = ContextVar("made_folders")
 
 def input_bytes(rows: DataFrame) -> int:
     """The size of all that the plan reads, or `UNKNOWN_SIZE`. It comes from file listings; no job runs."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (int(leaves.apply(i).computeStats().sizeInBytes()) for i in range(leaves.size()))
-    return min(sum(sizes), UNKNOWN_SIZE)
+    execution = rows._jdf.queryExecution()
+    # The size of a partitioned catalog table shows only once the optimizer has picked its partitions.
+    for plan in (execution.analyzed, execution.optimizedPlan):
+        leaves = plan().collectLeaves()
+        size = sum(int(leaves.apply(i).computeStats().sizeInBytes()) for i in range(leaves.size()))
+        if size < UNKNOWN_SIZE:
+            return size
+    return UNKNOWN_SIZE
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -35,17 +41,29 @@ def is_small(rows: DataFrame) -> bool:
     return input_bytes(rows) <= broadcast_limit(rows.sparkSession)
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A new path in the shared working folder, which the enclosing `scratch_space`, if any, will remove."""
+    folder = working_folder(spark, "rows")
+    _made_folders.get([]).append(folder)
+    return folder
+
+
 def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Write the rows to a new folder in the shared working folder and read them back.
 
     This cuts the lineage in a way that survives lost executors, and makes the true size known.
     """
-    folder = working_folder(rows.sparkSession, "rows")
-    _made_folders.get([]).append(folder)
+    folder = scratch_folder(rows.sparkSession)
     rows.write.partitionBy(*partition_by).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_compactly(rows: DataFrame) -> DataFrame:
+    """As `materialize`, in no more files than the size of the input calls for. This suits the steps of a loop."""
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, input_bytes(rows) // BYTES_PER_TASK)
+    return materialize(rows.coalesce(min(tasks, 2**31 - 1)))
+
+
 def reusable(rows: DataFrame) -> DataFrame:
     """Prepare rows for being read several times. Small ones are cheaper to compute again than to store."""
     return rows if is_small(rows) else materialize(rows)
