@@ -26,7 +26,8 @@ from staylake.llm.order_minhash import OrderMinHash
 from staylake.llm.text import chunk_slices, text_function
 from staylake.operators.components import component_roots
 from staylake.operators.joins import lookup
-from staylake.operators.sizing import materialize
+from staylake.operators.sizing import materialize, materialize_compactly
+from staylake.operators.skew import Salting
 
 PIVOT_GROWTH = 32
 SEVERAL_GROUPS = 0
@@ -57,55 +58,57 @@ def _node() -> Column:
 
 def _grouped(docs: DataFrame, method: OrderMinHash) -> tuple[DataFrame, DataFrame]:
     """Each document's `group`, and each group's `keeper` and `class_size`."""
-    sketch = text_function(method.sketch, "length long, signatures array<long>", max_bytes=2**18)
-    sketches = materialize(docs.select("doc_id", _node(), sketch("text")["signatures"].alias("signatures")))
+    signatures = text_function(method.sketch, "array<long>", max_bytes=2**18)("text")
+    sketches = materialize(docs.select("doc_id", _node(), signatures.alias("signatures")))
     entries = sketches.select("node", "signatures").distinct().select("node", F.explode("signatures").alias("bucket"))
-    shared = entries.groupBy("bucket").count().where("count > 1").select("bucket")
-    buckets = materialize(entries.join(materialize(shared), "bucket", "left_semi").hint("rebalance"))
+    shared = materialize_compactly(entries.groupBy("bucket").count().where("count > 1").select("bucket"))
+    buckets = materialize_compactly(entries.join(shared, "bucket", "left_semi"))
     distinct_texts = docs.select(_node(), F.coalesce("text", F.lit("")).alias("text")).dropDuplicates(["node"])
-    texts = materialize(distinct_texts.join(buckets.select("node").distinct(), "node"))
+    texts = materialize_compactly(distinct_texts.join(buckets.select("node").distinct(), "node"))
 
     roots = _linked(buckets, texts, method)
-    members = materialize(_regrouped(sketches.select("doc_id", "node"), roots))
-    keeper = F.min(F.struct(F.isnull("doc_id"), "doc_id", "node"))
-    return members, materialize(members.groupBy("group").agg(keeper.alias("keeper"), F.count("*").alias("class_size")))
+    members = materialize_compactly(_with_group(lookup(sketches.select("doc_id", "node"), roots, "node")))
+    keeper = F.min(F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", "node")).alias("keeper")
+    return members, materialize_compactly(members.groupBy("group").agg(keeper, F.count("*").alias("class_size")))
 
 
-def _regrouped(rows: DataFrame, roots: DataFrame) -> DataFrame:
-    return lookup(rows, roots, "node").withColumn("group", F.coalesce("root", "node")).drop("root")
+def _with_group(rooted: DataFrame) -> DataFrame:
+    return rooted.withColumn("group", F.coalesce("root", "node")).drop("root")
 
 
 def _linked(buckets: DataFrame, texts: DataFrame, method: OrderMinHash) -> DataFrame:
     """The `root` of every `node` that is linked to a lesser one."""
-    least = materialize(buckets.groupBy("bucket").agg(F.min("node").alias("pivot")))
-    rest = lookup(buckets, least, "bucket", "inner").where(F.col("node") != F.col("pivot"))
+    least = buckets.groupBy("bucket").agg(F.min("node").alias("pivot"))
+    rest = materialize_compactly(lookup(buckets, least, "bucket").where(F.col("node") != F.col("pivot")))
     roots = component_roots(_aligned(rest, texts, method), "node", "pivot")
 
-    unsettled = _open_buckets(materialize(rest.select("bucket", "node")), roots)
+    unsettled = _open_buckets(_regrouped(rest, roots))
     if not unsettled.isEmpty():
-        unsettled = _open_buckets(_within_reach(unsettled, texts, method), roots)
+        unsettled = _open_buckets(_within_reach(unsettled, texts, method))
     pivots = 1
-    while not unsettled.isEmpty():
+    while most_outsiders := unsettled.agg(F.max("outsiders")).first()[0]:
         pivots *= PIVOT_GROWTH
         # The same lot serves in all buckets, so that they choose the same pivots and many pairs coincide.
         lot = F.pmod(F.xxhash64("node", F.lit(pivots)), F.lit(2**40)) / 2**40
         is_pivot = F.col("outsider") & (lot * F.col("outsiders") < pivots)
-        chosen = unsettled.where(is_pivot).groupBy("bucket").agg(F.collect_list(F.struct("node", "group")).alias("all"))
-        pairs = (
-            lookup(unsettled, chosen, "bucket", "inner")
-            .select("node", "group", F.inline("all").alias("pivot", "pivot_group"))
-            .where(F.col("group") != F.col("pivot_group"))
-        )
-        links = materialize(_aligned(pairs, texts, method))
+        chosen = unsettled.where(is_pivot).select("bucket", F.col("node").alias("pivot"), F.col("group").alias("other"))
+        pairs = Salting.measure(unsettled, ["bucket"]).join(unsettled, chosen, "inner").where("group != other")
+        links = materialize_compactly(_aligned(pairs, texts, method))
         if not links.isEmpty():
             roots = component_roots(links.union(roots), "node", "pivot")
-        unsettled = _open_buckets(unsettled.where(~is_pivot).select("bucket", "node"), roots)
+        if most_outsiders <= pivots:
+            break
+        unsettled = _open_buckets(_regrouped(unsettled.where(~is_pivot), roots))
     return roots
 
 
-def _open_buckets(buckets: DataFrame, roots: DataFrame) -> DataFrame:
+def _regrouped(entries: DataFrame, roots: DataFrame) -> DataFrame:
+    return _with_group(entries.select("bucket", "node").join(roots, "node", "left"))
+
+
+def _open_buckets(entries: DataFrame) -> DataFrame:
     """The entries of the buckets that hold several groups. An `outsider` is not in its bucket's largest group."""
-    entries = materialize(_regrouped(buckets, roots))
+    entries = materialize_compactly(entries.select("bucket", "node", "group"))
     mixed = (
         entries.groupBy("bucket", "group")
         .count()
@@ -114,7 +117,7 @@ def _open_buckets(buckets: DataFrame, roots: DataFrame) -> DataFrame:
         .where("outsiders > 0")
     )
     outsider = (F.col("group") != F.col("largest.group")).alias("outsider")
-    return materialize(lookup(entries, mixed, "bucket", "inner").select(*entries.columns, "outsiders", outsider))
+    return materialize_compactly(lookup(entries, mixed, "bucket", "inner").select("*", outsider).drop("largest"))
 
 
 def _aligned(pairs: DataFrame, texts: DataFrame, method: OrderMinHash) -> DataFrame:
@@ -127,9 +130,8 @@ def _aligned(pairs: DataFrame, texts: DataFrame, method: OrderMinHash) -> DataFr
                 verdicts = method.similar(batch["text"][rows], batch["pivot_text"][rows])
                 yield batch[rows].select(["node", "pivot"]).filter(verdicts)
 
-    distinct = materialize(pairs.select("node", "pivot").distinct())
-    one_side = distinct.join(texts, "node")
-    both_sides = lookup(one_side, texts.toDF("pivot", "pivot_text"), "pivot", "inner", keys_like=distinct)
+    distinct = materialize_compactly(pairs.select("node", "pivot").distinct())
+    both_sides = lookup(distinct.join(texts, "node"), texts.toDF("pivot", "pivot_text"), "pivot", "inner", distinct)
     return both_sides.mapInArrow(similar, "node binary, pivot binary")
 
 
@@ -137,8 +139,8 @@ def _within_reach(entries: DataFrame, texts: DataFrame, method: OrderMinHash) ->
     """The entries whose text has enough k-mers in common with other groups to be similar to a text of one."""
     # An odd label cannot be taken for SEVERAL_GROUPS.
     members = entries.select("node", F.xxhash64("group").bitwiseOR(1).alias("label")).distinct()
-    judged = look_up(materialize(members.join(texts, "node")), _CommonKmers(method))
-    return materialize(entries.select("bucket", "node").join(judged.where("within_reach"), "node", "left_semi"))
+    judged = look_up(materialize_compactly(members.join(texts, "node")), _CommonKmers(method))
+    return entries.join(judged.where("within_reach"), "node", "left_semi")
 
 
 @dataclass(frozen=True)

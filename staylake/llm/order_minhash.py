@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 
 from staylake.llm.alignment import banded_distance
-from staylake.llm.arrays import as_lists, as_structs, bounds_of, differs, owners_of, ranges, scramble
+from staylake.llm.arrays import as_lists, bounds_of, differs, owners_of, ranges, scramble
 from staylake.llm.text import Words, lowered
 
 LOW_HALF = np.uint64(2**32 - 1)
@@ -21,7 +21,8 @@ class OrderMinHash:
     The similarity of two texts is 1 less the edit distance between their sequences over the longer one's length.
     A signature is the `sampled` k-mers that are least under one hash function, in text order. Repeats of a k-mer
     are labelled by occurrence, and so count separately. Texts with a common signature out of `signatures` are
-    candidates. With the defaults, a pair right at the threshold is missed 2 times in 10,000, and one at 0.9 hardly ever.
+    candidates. With the defaults, a pair right at the threshold is missed 2 times in 10,000, and one at 0.9 less
+    than once in 100 million.
     """
 
     k: int = 5
@@ -41,8 +42,8 @@ class OrderMinHash:
             hashes += factor * padded[shift : shift + len(hashes)]
         return scramble(hashes[ranges(padded_bounds[:-1], counts)]), bounds_of(counts)
 
-    def sketch(self, texts: pa.Array) -> pa.StructArray:
-        """Per text, its number of k-mers as `length` and its `signatures`."""
+    def sketch(self, texts: pa.Array) -> pa.ListArray:
+        """Each text's signatures."""
         kmers, bounds = self.kmers(texts)
         labelled, lengths = _labelled(kmers, bounds), np.diff(bounds)
         positions = ranges(np.zeros_like(lengths), lengths).astype(np.uint64)
@@ -58,8 +59,7 @@ class OrderMinHash:
                 values[picks[-1]] = TAKEN
             for in_text_order in np.sort(picks, axis=0):
                 signature[:] = scramble(signature ^ labelled[in_text_order])
-        by_text = signatures.T.ravel().view(np.int64)
-        return as_structs(length=lengths, signatures=as_lists(by_text, self.signatures * np.arange(len(texts) + 1)))
+        return as_lists(signatures.T.ravel().view(np.int64), self.signatures * np.arange(len(texts) + 1))
 
     def similar(self, lefts: pa.Array, rights: pa.Array) -> np.ndarray:
         """Whether each pair of texts reaches the threshold, by an alignment within the band that it allows."""
