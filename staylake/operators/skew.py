@@ -13,7 +13,6 @@ from staylake.operators.sizing import UNKNOWN_SIZE, input_bytes, is_small
 SALT = "_salt"
 
 SAMPLE_BYTES = 16 * 2**20
-MAX_HOT_KEYS = 1000
 # A key is hot once it fills half of an average shuffle partition. It is cut into pieces well below that
 # size, because the pieces land in partitions at random.
 HOT_LOAD = 0.5
@@ -35,19 +34,29 @@ class Salting:
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str]) -> Self:
-        """Count a sample of the key columns. A key left out holds less than 1/`MAX_HOT_KEYS` of the rows."""
-        typed_keys = dict(rows.select(*keys).dtypes)
-        if is_small(rows):
-            return cls(typed_keys, {})
-        size = input_bytes(rows)
-        fraction = SAMPLE_BYTES / size if SAMPLE_BYTES < size < UNKNOWN_SIZE else 1.0
-        sample = rows.select(F.xxhash64(*keys).alias("key")).sample(fraction, seed=0)
-        counts = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
-        # The rollup's grand total is the row with a null in place of the hash.
-        per_partition = _rows_per_partition(rows.sparkSession, counts.pop(None, 0))
-        loads = {key: count / per_partition for key, count in counts.items()}
-        pieces = {key: math.ceil(load * PIECES_PER_PARTITION) for key, load in loads.items() if load > HOT_LOAD}
-        return cls(typed_keys, pieces)
+        """Find the hot keys by counting a sample of the key columns."""
+        return cls.measure_each(rows, [keys])[0]
+
+    @classmethod
+    def measure_each(cls, rows: DataFrame, key_lists: Sequence[Sequence[str]]) -> list[Self]:
+        """`measure` several keys of the same rows in one pass."""
+        pieces: list[dict[int, int]] = [{} for _ in key_lists]
+        if key_lists and not is_small(rows):
+            size, partitions = input_bytes(rows), _partitions(rows.sparkSession)
+            fraction = SAMPLE_BYTES / size if SAMPLE_BYTES < size < UNKNOWN_SIZE else 1.0
+            hashes = F.posexplode(F.array(*(F.xxhash64(*keys) for keys in key_lists))).alias("which", "key")
+            counts = rows.sample(fraction, seed=0).select(hashes).groupingSets([["which", "key"], []], "which", "key")
+            # No more keys than these can be hot at once. The grand total comes first.
+            most_hot = len(key_lists) * math.ceil(partitions / HOT_LOAD)
+            ranked = counts.count().orderBy(F.desc("count"), "which").take(most_hot + 1)
+            for which, key, count in ranked[1:]:
+                if (load := count * partitions * len(key_lists) / ranked[0]["count"]) > HOT_LOAD:
+                    pieces[which][key] = math.ceil(load * PIECES_PER_PARTITION)
+        return [cls(dict(rows.select(*keys).dtypes), own) for keys, own in zip(key_lists, pieces, strict=True)]
+
+    def join(self, rows: DataFrame, table: DataFrame, how: str) -> DataFrame:
+        """Join the `split` rows to a table that has at most one row per key."""
+        return self.split(rows).join(self.replicate(table), self.salted_keys, how).drop(SALT)
 
     @property
     def salted_keys(self) -> list[str]:
@@ -97,9 +106,9 @@ def colocated(rows: DataFrame, key: str) -> DataFrame:
 
 def is_hot(spark: SparkSession, key_rows: int, all_rows: int) -> bool:
     """Whether a key whose number of rows is known would overload its task in a shuffle of them all."""
-    return key_rows > HOT_LOAD * _rows_per_partition(spark, all_rows)
+    return key_rows > HOT_LOAD * all_rows / _partitions(spark)
 
 
-def _rows_per_partition(spark: SparkSession, rows: int) -> float:
+def _partitions(spark: SparkSession) -> int:
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return rows / int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
