@@ -39,13 +39,18 @@ class Lookup(ABC):
         """The shard that answers for each key. This default suits keys that are hashes."""
         return keys % blocks
 
-    @abstractmethod
     def answer(self, requests: DataFrame, blocks: int) -> DataFrame:
-        """A row of `ANSWERS` for each row of `REQUESTS`."""
+        """A row of `ANSWERS` for each row of `REQUESTS`. By default a key's value is the sum of its notes."""
+
+        def totals(asked: pa.Table) -> pa.Table:
+            places, _ = pd.factorize(unpacked(asked["keys"]))
+            return reply(asked, np.bincount(places, unpacked(asked["notes"]))[places])
+
+        return requests.groupBy("shard").applyInArrow(totals, ANSWERS)
 
     @abstractmethod
-    def finish(self, chunk: pa.RecordBatch, value_of: Callable[[np.ndarray], np.ndarray]) -> dict[str, np.ndarray]:
-        """The `columns` for some of the block's rows."""
+    def finish(self, chunk: pa.RecordBatch, value_of: Callable[[np.ndarray], np.ndarray]) -> dict:
+        """The `columns` for some of the block's rows, as NumPy or Arrow arrays."""
 
 
 def look_up(docs: DataFrame, *lookups: Lookup) -> DataFrame:
@@ -87,7 +92,7 @@ def look_up(docs: DataFrame, *lookups: Lookup) -> DataFrame:
                 lookup.finish(chunk, lambda wanted: values[keys.get_indexer(wanted)])
                 for chunk in chunks(block.to_batches())
             ]
-            columns |= {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
+            columns |= {name: pa.chunked_array([part[name] for part in parts]) for name in parts[0]}
         return pa.table(columns)
 
     answers = reduce(DataFrame.union, (answers_of(*numbered) for numbered in enumerate(lookups)))

@@ -1,36 +1,35 @@
 """Grouping exact and near copies: Order MinHash buckets, banded alignment, connected components.
 
 Equal texts are reduced to one first. The texts that share a signature form a bucket, whose pairs are never all
-formed. Each pass aligns a bucket's texts with a few pivots only, unless they are already in the pivot's group.
-The pivots then leave, and a bucket is closed once its texts are all in one group. So a group of near copies costs
-about one alignment per text, and the groups are still those that aligning every pair of every bucket would give.
+formed: each text is aligned with the bucket's most central one only. That settles a bucket of near copies with
+one alignment per text.
 
-Texts that merely share a passage fill buckets that would never close that way. They are taken out after the
-first pass by an exact bound: a text can join another group only if enough of its k-mers occur in other groups.
+A bucket that still holds several groups is not cut short. Its texts, which often just share a passage, are dealt
+again by their rarest k-mers, of which similar texts must have one in common (prefix filtering; Xiao et al., 2008).
+Those buckets are worked off with more and more pivots, until each holds one group. So no two similar texts with
+a common signature end up in different groups.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from staylake.llm.arrays import Counts, run_sums
-from staylake.llm.blocks import ANSWERS, Lookup, look_up, reply, unpacked
+from staylake.llm.arrays import Counts, as_lists, as_structs, bounds_of, merged, owners_of, ranges, run_sums
+from staylake.llm.blocks import Lookup, look_up
 from staylake.llm.frames import keyed
-from staylake.llm.order_minhash import OrderMinHash
+from staylake.llm.order_minhash import OrderMinHash, labelled
 from staylake.llm.text import chunk_slices, text_function
 from staylake.operators.components import component_roots
 from staylake.operators.joins import lookup
 from staylake.operators.sizing import materialize, materialize_compactly
 from staylake.operators.skew import Salting
 
-PIVOT_GROWTH = 32
-SEVERAL_GROUPS = 0
+PIVOT_GROWTH = 64
 
 
 def copy_groups(docs: DataFrame, method: OrderMinHash = OrderMinHash()) -> DataFrame:
@@ -61,8 +60,10 @@ def _grouped(docs: DataFrame, method: OrderMinHash) -> tuple[DataFrame, DataFram
     signatures = text_function(method.sketch, "array<long>", max_bytes=2**18)("text")
     sketches = materialize(docs.select("doc_id", _node(), signatures.alias("signatures")))
     entries = sketches.select("node", "signatures").distinct().select("node", F.explode("signatures").alias("bucket"))
-    shared = materialize_compactly(entries.groupBy("bucket").count().where("count > 1").select("bucket"))
-    buckets = materialize_compactly(entries.join(shared, "bucket", "left_semi"))
+    shared = materialize_compactly(entries.groupBy("bucket").count().where("count > 1"))
+    # The text that the others were copied from has the most company, over all its buckets.
+    company = F.sum("count").over(Window.partitionBy("node")).alias("company")
+    buckets = materialize_compactly(entries.join(shared, "bucket").select("bucket", "node", company))
     distinct_texts = docs.select(_node(), F.coalesce("text", F.lit("")).alias("text")).dropDuplicates(["node"])
     texts = materialize_compactly(distinct_texts.join(buckets.select("node").distinct(), "node"))
 
@@ -78,37 +79,47 @@ def _with_group(rooted: DataFrame) -> DataFrame:
 
 def _linked(buckets: DataFrame, texts: DataFrame, method: OrderMinHash) -> DataFrame:
     """The `root` of every `node` that is linked to a lesser one."""
-    least = buckets.groupBy("bucket").agg(F.min("node").alias("pivot"))
-    rest = materialize_compactly(lookup(buckets, least, "bucket").where(F.col("node") != F.col("pivot")))
+    centres = buckets.groupBy("bucket").agg(F.max(F.struct("company", "node"))["node"].alias("pivot"))
+    rest = materialize_compactly(lookup(buckets, centres, "bucket").where("node != pivot"))
     roots = component_roots(_aligned(rest, texts, method), "node", "pivot")
 
-    unsettled = _open_buckets(_regrouped(rest, roots))
+    unsettled = _open_buckets(_regrouped(rest.select("bucket", "node"), roots))
     if not unsettled.isEmpty():
-        unsettled = _open_buckets(_within_reach(unsettled, texts, method))
+        unsettled = _open_buckets(_by_rare_kmers(unsettled, texts, method))
     pivots = 1
     while most_outsiders := unsettled.agg(F.max("outsiders")).first()[0]:
         pivots *= PIVOT_GROWTH
         # The same lot serves in all buckets, so that they choose the same pivots and many pairs coincide.
         lot = F.pmod(F.xxhash64("node", F.lit(pivots)), F.lit(2**40)) / 2**40
         is_pivot = F.col("outsider") & (lot * F.col("outsiders") < pivots)
-        chosen = unsettled.where(is_pivot).select("bucket", F.col("node").alias("pivot"), F.col("group").alias("other"))
-        pairs = Salting.measure(unsettled, ["bucket"]).join(unsettled, chosen, "inner").where("group != other")
-        links = materialize_compactly(_aligned(pairs, texts, method))
+        links = materialize_compactly(_aligned(_with_pivots(unsettled, is_pivot, method), texts, method))
         if not links.isEmpty():
             roots = component_roots(links.union(roots), "node", "pivot")
         if most_outsiders <= pivots:
             break
-        unsettled = _open_buckets(_regrouped(unsettled.where(~is_pivot), roots))
+        unsettled = _open_buckets(_regrouped(unsettled.where(~is_pivot).drop("outsider", "outsiders"), roots))
     return roots
 
 
+def _with_pivots(entries: DataFrame, is_pivot: Column, method: OrderMinHash) -> DataFrame:
+    """Each `node` with its bucket's pivots from other groups, if enough k-mers remain in both to reach the threshold."""
+    pivots = entries.where(is_pivot).select("bucket", F.struct("node", "group", "length", "remaining").alias("other"))
+    needed = method.threshold * F.greatest("length", "other.length")
+    return (
+        Salting.measure(entries, ["bucket"])
+        .join(entries, pivots, "inner")
+        .where((F.col("group") != F.col("other.group")) & (F.least("remaining", "other.remaining") > needed - 1e-6))
+        .select("node", F.col("other.node").alias("pivot"))
+    )
+
+
 def _regrouped(entries: DataFrame, roots: DataFrame) -> DataFrame:
-    return _with_group(entries.select("bucket", "node").join(roots, "node", "left"))
+    return _with_group(entries.join(roots, "node", "left"))
 
 
 def _open_buckets(entries: DataFrame) -> DataFrame:
     """The entries of the buckets that hold several groups. An `outsider` is not in its bucket's largest group."""
-    entries = materialize_compactly(entries.select("bucket", "node", "group"))
+    entries = materialize_compactly(entries)
     mixed = (
         entries.groupBy("bucket", "group")
         .count()
@@ -135,44 +146,31 @@ def _aligned(pairs: DataFrame, texts: DataFrame, method: OrderMinHash) -> DataFr
     return both_sides.mapInArrow(similar, "node binary, pivot binary")
 
 
-def _within_reach(entries: DataFrame, texts: DataFrame, method: OrderMinHash) -> DataFrame:
-    """The entries whose text has enough k-mers in common with other groups to be similar to a text of one."""
-    # An odd label cannot be taken for SEVERAL_GROUPS.
-    members = entries.select("node", F.xxhash64("group").bitwiseOR(1).alias("label")).distinct()
-    judged = look_up(materialize_compactly(members.join(texts, "node")), _CommonKmers(method))
-    return entries.join(judged.where("within_reach"), "node", "left_semi")
+def _by_rare_kmers(entries: DataFrame, texts: DataFrame, method: OrderMinHash) -> DataFrame:
+    """The entries' texts in new buckets, one for each of their rarest k-mers that another text has too."""
+    members = materialize_compactly(entries.select("node", "group").distinct().join(texts, "node"))
+    return look_up(members, _RareKmers(method)).select("node", "group", "length", F.inline("rare"))
 
 
 @dataclass(frozen=True)
-class _CommonKmers(Lookup):
-    """Each block notes which group has a k-mer, and is told whether several do."""
+class _RareKmers(Lookup):
+    """Orders each text's labelled k-mers by the number of texts that have them, and keeps one more than its band."""
 
     method: OrderMinHash
 
-    columns = "within_reach boolean"
+    columns = "length long, rare array<struct<bucket: long, remaining: long>>"
 
     def ask(self, block: Iterator[pa.RecordBatch]) -> Counts:
-        sketched = [(*self.method.kmers(chunk["text"]), chunk["label"].to_numpy()) for chunk in block]
-        keys, places = np.unique(np.concatenate([part[0] for part in sketched]).view(np.int64), return_inverse=True)
-        labels = np.concatenate([np.repeat(labels, np.diff(bounds)) for _, bounds, labels in sketched])
-        return keys, _sole_labels(places, labels)
+        return merged(np.unique(self._keys(chunk)[0], return_counts=True) for chunk in block)
 
-    def answer(self, requests: DataFrame, blocks: int) -> DataFrame:
-        def in_several(asked: pa.Table) -> pa.Table:
-            places, _ = pd.factorize(unpacked(asked["keys"]))
-            return reply(asked, _sole_labels(places, unpacked(asked["notes"]))[places] == SEVERAL_GROUPS)
+    def finish(self, chunk: pa.RecordBatch, value_of: Callable[[np.ndarray], np.ndarray]) -> dict:
+        keys, bounds = self._keys(chunk)
+        counts, lengths, text_of = value_of(keys), np.diff(bounds), owners_of(bounds)
+        order, ranks = np.lexsort([keys, counts, text_of]), ranges(np.zeros_like(lengths), lengths)
+        kept = (ranks <= self.method.band(lengths)[text_of]) & (counts[order] > 1)
+        rare = as_structs(bucket=keys[order][kept], remaining=(lengths[text_of] - ranks)[kept])
+        return {"length": lengths, "rare": as_lists(rare, bounds_of(run_sums(kept, bounds)))}
 
-        return requests.groupBy("shard").applyInArrow(in_several, ANSWERS)
-
-    def finish(self, chunk: pa.RecordBatch, value_of: Callable[[np.ndarray], np.ndarray]) -> dict[str, np.ndarray]:
+    def _keys(self, chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         kmers, bounds = self.method.kmers(chunk["text"])
-        common = run_sums(value_of(kmers.view(np.int64)), bounds)
-        return {"within_reach": common >= np.floor(self.method.threshold * np.diff(bounds))}
-
-
-def _sole_labels(places: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """For each place, the one label that it has, or SEVERAL_GROUPS."""
-    sole = np.empty(places.max() + 1, np.int64)
-    sole[places] = labels
-    sole[places[sole[places] != labels]] = SEVERAL_GROUPS
-    return sole
+        return labelled(kmers, bounds).view(np.int64), bounds

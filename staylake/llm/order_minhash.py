@@ -1,6 +1,5 @@
 """Order MinHash sketches (Marçais et al., 2019), and the edit similarity that they are sensitive to."""
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -45,20 +44,20 @@ class OrderMinHash:
     def sketch(self, texts: pa.Array) -> pa.ListArray:
         """Each text's signatures."""
         kmers, bounds = self.kmers(texts)
-        labelled, lengths = _labelled(kmers, bounds), np.diff(bounds)
+        labels, lengths = labelled(kmers, bounds), np.diff(bounds)
         positions = ranges(np.zeros_like(lengths), lengths).astype(np.uint64)
         seeds = scramble(np.arange(self.signatures) + self.k) | 1
         signatures = np.tile(seeds[:, None], len(texts))
         for signature, seed in zip(signatures, seeds):
             # With the position in its low half, the least value also tells where it stands.
-            values = (labelled * seed) & ~LOW_HALF | positions
+            values = (labels * seed) & ~LOW_HALF | positions
             picks = []
             for _ in range(self.sampled):
                 least = (np.minimum.reduceat(values, bounds[:-1]) & LOW_HALF).astype(np.int64)
                 picks.append(bounds[:-1] + np.minimum(least, lengths - 1))
                 values[picks[-1]] = TAKEN
             for in_text_order in np.sort(picks, axis=0):
-                signature[:] = scramble(signature ^ labelled[in_text_order])
+                signature[:] = scramble(signature ^ labels[in_text_order])
         return as_lists(signatures.T.ravel().view(np.int64), self.signatures * np.arange(len(texts) + 1))
 
     def similar(self, lefts: pa.Array, rights: pa.Array) -> np.ndarray:
@@ -66,21 +65,24 @@ class OrderMinHash:
         sides = []
         for texts in (lefts, rights):
             kmers, bounds = self.kmers(texts)
-            sides += [np.split(kmers, bounds[1:-1]), np.split(_labelled(kmers, bounds), bounds[1:-1])]
+            sides += [np.split(kmers, bounds[1:-1]), np.split(labelled(kmers, bounds), bounds[1:-1])]
         return np.array([self._aligns(*pair) for pair in zip(*sides)])
 
-    def band(self, length: int) -> int:
+    def band(self, length: np.ndarray | int) -> np.ndarray:
         """The most edits between similar texts, of which the longer has this many k-mers."""
-        return math.floor((1 - self.threshold) * length + 1e-9)
+        return np.floor((1 - self.threshold) * length + 1e-9).astype(np.int64)
 
     def _aligns(self, left: np.ndarray, left_labels: np.ndarray, right: np.ndarray, right_labels: np.ndarray) -> bool:
-        longer = max(len(left), len(right))
-        # Each k-mer that the other text lacks costs an edit, which settles most pairs without aligning them.
+        shorter, longer = sorted([len(left), len(right)])
+        band = int(self.band(longer))
+        # Two bounds settle many pairs: the band's main diagonal alone, and an edit for each k-mer that one text lacks.
+        if longer - np.count_nonzero(left[:shorter] == right[:shorter]) <= band:
+            return True
         lacking = longer - len(np.intersect1d(left_labels, right_labels, assume_unique=True))
-        return lacking <= self.band(longer) and banded_distance(left, right, self.band(longer)) is not None
+        return lacking <= band and banded_distance(left, right, band) is not None
 
 
-def _labelled(kmers: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+def labelled(kmers: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Hashes of each k-mer together with the number of times that it occurred before in its text."""
     in_text = kmers + owners_of(bounds).astype(np.uint64)
     order, places = np.argsort(in_text, kind="stable"), np.arange(len(kmers))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylake.llm.arrays import Counts, merged, run_sums
-from staylake.llm.blocks import ANSWERS, Lookup, look_up, reply, unpacked
+from staylake.llm.blocks import Lookup, look_up
 from staylake.llm.text import Words, lowered
 from staylake.operators.sizing import materialize
 
@@ -58,13 +58,6 @@ class _WordCounts(Lookup):
 
         return merged(map(counted, block))
 
-    def answer(self, requests: DataFrame, blocks: int) -> DataFrame:
-        def totals(asked: pa.Table) -> pa.Table:
-            places, _ = pd.factorize(unpacked(asked["keys"]))
-            return reply(asked, np.bincount(places, unpacked(asked["notes"]))[places])
-
-        return requests.groupBy("shard").applyInArrow(totals, ANSWERS)
-
     def finish(self, chunk: pa.RecordBatch, value_of: Callable[[np.ndarray], np.ndarray]) -> dict[str, np.ndarray]:
         words = Words.of(lowered(chunk["text"]))
         counts = value_of(words.hashes().view(np.int64))
