@@ -171,10 +171,10 @@ def _quoted(words: Words, at: np.ndarray, text_bounds: np.ndarray, text_of: np.n
 
 
 def _word_statistics(labelled: DataFrame) -> DataFrame:
-    """Per `word`: its `uses`, those in `toxic` documents, and how many `independent` ones the latter are worth.
+    """Per `word`: its `uses`, and those in `toxic` documents.
 
-    Uses between the same two neighbours are taken for copies of one passage. Otherwise every word of a toxic
-    document with many copies would become a term.
+    Toxic uses between the same two neighbours count once. Otherwise every word of a toxic document with many
+    copies would become a term.
     """
 
     def partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,17 +183,15 @@ def _word_statistics(labelled: DataFrame) -> DataFrame:
             toxic, hashes = np.repeat(chunk["toxic"].to_numpy(), words.counts), words.hashes()
             before, after = np.roll(hashes, 1), np.roll(hashes, -1)
             before[words.bounds[:-1][words.counts > 0]] = after[words.bounds[1:][words.counts > 0] - 1] = 0
-            setting = ((scramble(before) + after) % (2**15 - 1) + 1).astype(np.int16) * toxic.astype(np.int16)
+            setting = ((scramble(before) + after) % (2**31 - 1) + 1).astype(np.int32) * toxic
             uses = pa.table({"word": words.strings(), "setting": setting})
             yield from uses.group_by(["word", "setting"], use_threads=False).aggregate([([], "count_all")]).to_batches()
 
-    partial = labelled.select("text", "toxic").mapInArrow(partial_counts, "word string, setting short, count_all long")
-    by_setting = partial.groupBy("word", "setting").agg(F.sum("count_all").cast("double").alias("uses"))
-    toxic = F.when(F.col("setting") > 0, F.col("uses")).otherwise(0)
+    partial = labelled.select("text", "toxic").mapInArrow(partial_counts, "word string, setting int, count_all long")
+    by_setting = partial.groupBy("word", "setting").agg(F.sum("count_all").alias("uses"))
+    is_toxic = F.col("setting") != 0
     return by_setting.groupBy("word").agg(
-        F.sum("uses").alias("uses"),
-        F.sum(toxic).alias("toxic"),
-        F.try_divide(F.pow(F.sum(toxic), 2), F.sum(toxic * toxic)).alias("independent"),
+        F.sum(F.when(is_toxic, 1).otherwise(F.col("uses"))).alias("uses"), F.count_if(is_toxic).alias("toxic")
     )
 
 
@@ -202,7 +200,7 @@ def _learned_terms(words: DataFrame, chance: float, options: Options) -> list[st
     share = F.col("toxic") / F.col("uses")
     divergence = share * F.log(share / chance) + F.zeroifnull((1 - share) * F.log((1 - share) / (1 - chance)))
     candidates = words.where((share >= max(options.min_precision, chance)) & (F.length("word") <= MAX_TERM_CHARACTERS))
-    proven = candidates.select("word", (F.col("independent") * divergence).alias("evidence"))
+    proven = candidates.select("word", (F.col("toxic") * divergence).alias("evidence"))
     best = proven.where(F.col("evidence") >= options.min_evidence).orderBy(F.desc("evidence"), "word")
     return [row.word for row in best.take(options.max_terms)]
 
