@@ -1,44 +1,38 @@
-"""Audits of landed files, given as rows of `file_path`, `landed_at` and `csv_text`. Nothing is loaded."""
+"""Audits of landed files, in their folder or in its archive. Nothing is loaded."""
 
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staylake.feeds import FEEDS, Feed
-from staylake.functions.csv_text import split_fields, split_pieces, split_records
+from staylake.feeds import FEEDS, SOURCE_FILE, Feed
 from staylake.functions.parsing import CONVERTED_TYPES, parse
 from staylake.operators.joins import lookup
-from staylake.operators.sizing import reusable
-from staylake.sources.csv import NULL_TOKENS
-from staylake.sources.landing import is_piped, is_scheduled
+from staylake.sources.archive import Archive
+from staylake.sources.landing import LandingArea, is_piped, is_scheduled
 
-RECORDS_PER_PIECE = 1000
+Landed = LandingArea | Archive
 
 
-def manifest(files: DataFrame) -> DataFrame:
+def manifest(landed: Landed) -> DataFrame:
     """Each file's size and MD5, and as `copy_of` the first file to land with the same, non-empty content."""
-    content = F.col("csv_text").cast("binary")
-    listed = reusable(
-        files.select(
-            "file_path",
-            "landed_at",
-            F.length(content).cast("bigint").alias("size_bytes"),
-            F.md5(content).alias("md5"),
-            # Equal MD5 sums can be constructed, so equality goes by a stronger digest.
-            F.sha2(content, 256).alias("digest"),
-        )
-    )
+    listed = landed.digests().withColumnRenamed(SOURCE_FILE, "file_path")
     first = F.min(F.struct("landed_at", "file_path"))["file_path"].alias("original")
-    originals = listed.where(F.col("size_bytes") > 0).groupBy("digest").agg(first)
-    return lookup(listed, originals, "digest").select(
+    # Equal MD5 sums can be constructed, so equality goes by the stronger digest.
+    originals = listed.where(F.col("size_bytes") > 0).groupBy("sha256").agg(first)
+    return lookup(listed, originals, "sha256").select(
         "file_path", "landed_at", "size_bytes", "md5", F.nullif("original", "file_path").alias("copy_of")
     )
 
 
-def routing(files: DataFrame) -> DataFrame:
+def listing(landing: LandingArea) -> DataFrame:
+    """Each file's landing time and size. Unlike the `manifest`, this opens no file."""
+    return landing.files().select(F.col(SOURCE_FILE).alias("file_path"), "landed_at", "size_bytes")
+
+
+def routing(landed: Landed) -> DataFrame:
     """Which scheduled load and which pipes take each file. `route` is `both`, `pipe_only` or `none`."""
-    path = F.col("file_path")
+    files, path = landed.files().withColumnRenamed(SOURCE_FILE, "file_path"), F.col("file_path")
     scheduled = F.coalesce(*(F.when(is_scheduled(path, feed), feed.name) for feed in FEEDS))
     piped = F.nullif(F.array_join(F.array_sort(_pipe_feeds(path)), ","), F.lit(""))
     route = (
@@ -47,9 +41,9 @@ def routing(files: DataFrame) -> DataFrame:
     return files.select(path, scheduled.alias("scheduled_feed"), piped.alias("pipe_feeds")).withColumn("route", route)
 
 
-def bad_values(files: DataFrame) -> DataFrame:
+def bad_values(landed: Landed) -> DataFrame:
     """Every value that would fail a load, with its file, feed, record number and column."""
-    records = _records(files).where(F.col("record_no") > 0)
+    records = _records(landed).where(F.col("record_no") > 0)
     # With a plain explode, Spark would test for empty arrays before the shuffle and so parse the fields there.
     fields = records.select("*", F.posexplode_outer("fields").alias("position", "raw_value"))
 
@@ -57,16 +51,18 @@ def bad_values(files: DataFrame) -> DataFrame:
     kind = F.get(_per_feed(lambda feed: feed.fields.values()), "position")
     value = F.col("raw_value")
     is_bad = F.coalesce(*(F.when(kind == each, parse(value, each).isNull()) for each in CONVERTED_TYPES))
-    return fields.where(~value.isin(*NULL_TOKENS) & is_bad).select("file_path", "feed", "record_no", name, value)
+    is_null = value.isin("", *landed.dialect.null_tokens)
+    return fields.where(~is_null & is_bad).select("file_path", "feed", "record_no", name, value)
 
 
-def shapes(files: DataFrame) -> DataFrame:
+def shapes(landed: Landed) -> DataFrame:
     """What the lenient format hides, per file and feed: odd headers, ragged records and null tokens."""
     header = _per_feed(lambda feed: feed.columns)
     fields, expected = F.col("fields"), F.size(header)
     is_header, is_record = F.col("record_no") == 0, F.col("record_no") > 0
-    null_tokens = F.size(F.filter(F.slice(fields, 1, expected - 1), lambda field: field.isin(*NULL_TOKENS)))
-    return _records(files).groupBy("file_path", "feed").agg(
+    tokens = ("", *landed.dialect.null_tokens)
+    null_tokens = F.size(F.filter(F.slice(fields, 1, expected - 1), lambda field: field.isin(*tokens)))
+    return _records(landed).groupBy("file_path", "feed").agg(
         (F.count_if(is_header & (fields == header)) > 0).alias("header_ok"),
         F.count_if(is_record).alias("record_count"),
         F.count_if(is_record & (F.size(fields) < expected)).alias("short_records"),
@@ -85,17 +81,14 @@ def _per_feed(texts: Callable[[Feed], Iterable[str]]) -> Column:
     return F.map_from_arrays(F.lit([feed.name for feed in FEEDS]), arrays)[F.col("feed")]
 
 
-def _records(files: DataFrame) -> DataFrame:
+def _records(landed: Landed) -> DataFrame:
     """One row of `fields` per record and feed whose pipe takes the file. The header is record 0.
 
-    A file without records gives one row of nulls, so that it is not lost from view. The task that holds a
-    file only cuts it into pieces, which are then dealt out to be parsed.
+    Each file also gives one row of nulls, so that one without records is not lost from view.
     """
-    routed = files.withColumn("feed", F.explode(_pipe_feeds(F.col("file_path"))))
-    pieces = F.posexplode_outer(split_pieces(F.col("csv_text"), RECORDS_PER_PIECE)).alias("piece_no", "piece")
-    dealt = routed.select("file_path", "feed", pieces).repartition("file_path", "piece_no")
-    records = dealt.select("*", F.posexplode_outer(split_records(F.col("piece"))).alias("offset", "record"))
-    record_no = F.col("piece_no").cast("bigint") * RECORDS_PER_PIECE + F.col("offset")
-    return records.select(
-        "file_path", "feed", record_no.alias("record_no"), split_fields(F.col("record")).alias("fields")
-    )
+    path = F.col(SOURCE_FILE)
+    files = landed.files().where(F.size(_pipe_feeds(path)) > 0)
+    records = landed.records(files).unionByName(files.select(SOURCE_FILE), allowMissingColumns=True)
+    fields = landed.dialect.split_fields(F.col("record")).alias("fields")
+    # With a plain explode, Spark would work out each record's feeds once more to test that there are any.
+    return records.select(path.alias("file_path"), F.explode_outer(_pipe_feeds(path)).alias("feed"), "record_no", fields)

@@ -16,6 +16,7 @@ from staylake.plans.fact_upkeep import drift_report
 from staylake.plans.warehouse import Warehouse
 
 FILE_AUDITS = {
+    "listing": files.listing,
     "stage_manifest": files.manifest,
     "file_routing": files.routing,
     "load_error_report": files.bad_values,

@@ -1,59 +1,90 @@
-"""Expressions over CSV text, for what Spark's reader does not tell.
+"""The CSV grammar, as expressions. Loads of files of any size and the file audits all parse with these.
 
-It gives neither a record's number nor the difference between an empty field and a missing one, and the file
-audits need both.
+Spark's own reader cannot serve them all: it does not split a file whose quoted fields hold line breaks, trims
+control characters, and gives neither a record's number nor the difference between an empty and a missing field.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-BYTE_ORDER_MARK = "\ufeff"
-
-# A quote opens a quoted field only at the field's start. Possessive quantifiers keep matching linear.
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:[ \t]*+"{_QUOTED_TEXT}")?+[^,\n]*+'
-_PADDING = " \t\r"
-_LINE_WITHOUT_QUOTES = r'(?>[^"\n]*)(?!")'
-_UP_TO_FILLED_LINE = rf"(?:[{_PADDING}]*+\n)*+(?![{_PADDING}]*+\z)"
-_NEXT_RECORD = f"{_UP_TO_FILLED_LINE}({_LINE_WITHOUT_QUOTES}|{_FIELD}(?:,{_FIELD})*+)"
-
-
-def is_blank(line: Column) -> Column:
-    """Whether the line holds nothing but white space."""
-    return ~line.rlike(r"\S")
-
-
-def ends_inside_quotes(line: Column) -> Column:
-    """Whether a record that starts with this line goes on in the next."""
-    open_field = rf'[ \t]*+"{_QUOTED_TEXT}\z'
-    return line.contains('"') & line.rlike(rf"\A(?:(?!{open_field}){_FIELD},)*+{open_field}")
-
-
-def split_pieces(file_text: Column, records: int) -> Column:
-    """A file's text, without its byte order mark, as an array of pieces with this many records each."""
-    text = F.when(file_text.startswith(BYTE_ORDER_MARK), F.substr(file_text, F.lit(2))).otherwise(file_text)
-    return F.regexp_extract_all(text, F.lit(rf"\G(?:{_NEXT_RECORD}){{1,{records}}}+"), 0)
-
-
-def split_records(text: Column) -> Column:
-    """The array of the records in the text. Blank lines are none."""
-    return F.regexp_extract_all(text, F.lit(rf"\G{_NEXT_RECORD}"), 1)
-
-
-def split_fields(record: Column) -> Column:
-    """The array of a record's fields, without their padding and quotes."""
-    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return (
-        F.when(record.contains('"'), F.transform(F.transform(quoted, _unpadded), _unquoted))
-        .when(record.rlike(f"[{_PADDING}]"), F.transform(F.split(record, ","), _unpadded))
-        .otherwise(F.split(record, ","))
-    )
-
-
-def _unpadded(field: Column) -> Column:
-    return F.btrim(field, F.lit(_PADDING))
-
-
-def _unquoted(field: Column) -> Column:
-    inside = F.replace(F.regexp_extract(field, f'"({_QUOTED_TEXT})', 1), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inside).otherwise(field)
+BYTE_ORDER_MARK = "﻿"
+
+# In these patterns <d> is the delimiter, <q> the quote and <p> any padding. A quote opens a quoted field only at
+# the field's start, and only if a closing one follows. Possessive quantifiers keep matching linear.
+_QUOTED_TEXT = "(?:[^<q>]++|<q><q>)*+"
+_FIELD = rf"(?:<p><q>{_QUOTED_TEXT}<q>)?+[^<d>\n]*+"
+_OPEN_FIELD = rf"<p><q>{_QUOTED_TEXT}\z"
+_LINE_WITHOUT_QUOTES = r"(?>[^<q>\n]*)(?!<q>)"
+_UP_TO_FILLED_LINE = r"(?:<p>\r?\n)*+(?!<p>\r?\z)"
+_NEXT_RECORD = f"{_UP_TO_FILLED_LINE}({_LINE_WITHOUT_QUOTES}|{_FIELD}(?:<d>{_FIELD})*+)"
+
+
+@dataclass(frozen=True)
+class CsvGrammar:
+    """Records end with LF or CRLF. Fields may be quoted, and lose the spaces and tabs outside their quotes."""
+
+    delimiter: str = ","
+    quote: str = '"'
+
+    def __post_init__(self) -> None:
+        symbols = self.delimiter + self.quote
+        if len(self.quote) != 1 or len(symbols) != 2 or len(set(symbols + "\r\n")) != 4 or self.quote.isspace():
+            raise ValueError("The delimiter and the quote must be two different characters, and no line ends.")
+
+    def is_blank(self, line: Column) -> Column:
+        """Whether the line holds nothing but padding."""
+        return line.rlike(self._pattern(r"\A<p>\r?\z"))
+
+    def ends_inside_quotes(self, line: Column, starts_inside: bool = False) -> Column:
+        """Whether a quoted field is open at the line's end, given whether one was at its start."""
+        resumed = F.concat(F.lit(self.quote), line) if starts_inside else line
+        is_open = resumed.rlike(self._pattern(rf"\A(?:(?!{_OPEN_FIELD}){_FIELD}<d>)*+{_OPEN_FIELD}"))
+        return F.when(line.contains(self.quote), is_open).otherwise(starts_inside)
+
+    def closes_quotes(self, line: Column) -> Column:
+        """Whether a quoted field that is open at the line's start would end in it."""
+        return line.contains(self.quote) & line.rlike(self._pattern(rf"\A{_QUOTED_TEXT}<q>"))
+
+    def split_pieces(self, text: Column, records: int) -> Column:
+        """The text as an array of pieces with this many records each."""
+        return F.regexp_extract_all(text, F.lit(self._pattern(rf"\G(?:{_NEXT_RECORD}){{1,{records}}}+")), 0)
+
+    def split_records(self, text: Column) -> Column:
+        """The array of the records in the text. Blank lines are none."""
+        return F.regexp_extract_all(text, F.lit(self._pattern(rf"\G{_NEXT_RECORD}")), 1)
+
+    def split_fields(self, record: Column) -> Column:
+        """The array of a record's fields, without their padding and quotes."""
+        record = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
+        delimiter = F.lit(self.delimiter)
+        quoted = F.regexp_extract_all(F.concat(record, delimiter), F.lit(self._pattern(f"({_FIELD})<d>")), 1)
+        # Java splits by one escaped symbol without running a pattern.
+        plain = F.split(self._unpadded(record), self.delimiter if self.delimiter.isalnum() else f"\\{self.delimiter}")
+        fields = F.when(record.contains(self.quote), F.transform(F.transform(quoted, self._unpadded), self._unquoted))
+        for space in self._padding:
+            is_padded = record.contains(space + self.delimiter) | record.contains(self.delimiter + space)
+            fields = fields.when(is_padded, F.transform(plain, self._unpadded))
+        return fields.otherwise(plain)
+
+    @property
+    def _padding(self) -> str:
+        return " \t".replace(self.delimiter, "")
+
+    def _pattern(self, template: str) -> str:
+        delimiter, quote = (rf"\x{{{ord(symbol):x}}}" for symbol in (self.delimiter, self.quote))
+        return template.replace("<d>", delimiter).replace("<q>", quote).replace("<p>", f"[{self._padding}]*+")
+
+    def _unpadded(self, field: Column) -> Column:
+        return F.btrim(field, F.lit(self._padding))
+
+    def _unquoted(self, field: Column) -> Column:
+        inside = F.regexp_extract(field, self._pattern(f"<q>({_QUOTED_TEXT})"), 1)
+        unescaped = F.replace(inside, F.lit(2 * self.quote), F.lit(self.quote))
+        return F.when(field.startswith(self.quote), unescaped).otherwise(field)
+
+
+def without_byte_order_mark(file_text: Column) -> Column:
+    """A file's text as the grammar takes it."""
+    return F.when(file_text.startswith(BYTE_ORDER_MARK), F.substr(file_text, F.lit(2))).otherwise(file_text)

@@ -9,14 +9,19 @@ from staylake.operators.merge import stack
 from staylake.plans.load import stamped
 from staylake.queries.replay import RUNS, archived_files, land_all
 from staylake.queries.sql_views import FILE_VIEWS, per_feed
+from staylake.sources.archive import Archive
 from staylake.sources.csv import NULL_TOKENS, without_null_tokens
 from staylake.sources.exports import Exports
 from staylake.sources.landing import is_piped
 
 
+def _archive(spark: SparkSession, data_dir: str) -> Archive:
+    return Archive(Exports(spark, data_dir).landing_files())
+
+
 def stage_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed file with its size, its checksum and the earlier file that it is a copy of."""
-    return files.manifest(Exports(spark, data_dir).landing_files())
+    return files.manifest(_archive(spark, data_dir))
 
 
 STAGE_MANIFEST_SQL = """
@@ -27,7 +32,7 @@ STAGE_MANIFEST_SQL = """
 
 def file_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which files the scheduled load takes, which the pipes take, and which nothing would ever load."""
-    return files.routing(Exports(spark, data_dir).landing_files())
+    return files.routing(_archive(spark, data_dir))
 
 
 FILE_ROUTING_SQL = f"""WITH {FILE_VIEWS}
@@ -40,7 +45,7 @@ FILE_ROUTING_SQL = f"""WITH {FILE_VIEWS}
 
 def load_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every value that would fail a load, by file, record and column."""
-    return files.bad_values(Exports(spark, data_dir).landing_files())
+    return files.bad_values(_archive(spark, data_dir))
 
 
 LOAD_ERROR_REPORT_SQL = f"WITH {FILE_VIEWS} " + per_feed("""
@@ -50,7 +55,7 @@ LOAD_ERROR_REPORT_SQL = f"WITH {FILE_VIEWS} " + per_feed("""
 
 def csv_shape_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file and feed: whether the header is as expected, short and long records, and null tokens."""
-    return files.shapes(Exports(spark, data_dir).landing_files())
+    return files.shapes(_archive(spark, data_dir))
 
 
 CSV_SHAPE_AUDIT_SQL = f"WITH {FILE_VIEWS} " + " UNION ALL ".join(

@@ -1,47 +1,55 @@
-"""Restoring a landing area from its archive, a table with each file's `file_path` and `csv_text`."""
+"""The archive of a landing area: a table with each file's `file_path`, `landed_at` and `csv_text`."""
 
-import re
-from collections.abc import Iterator
+from dataclasses import dataclass
 
-import pyarrow as pa
-from pyarrow import fs
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from staylake.feeds import SOURCE_FILE
 from staylake.folders import Folder
+from staylake.functions.csv_text import without_byte_order_mark
+from staylake.operators.sizing import reusable
+from staylake.sources.csv import CsvDialect
+from staylake.sources.files import write_escaped
 from staylake.sources.landing import LandingArea
 
-# What cannot stand in a stored name: unusual characters, and whatever would make a path segment hidden,
-# empty or a way out of the folder.
-_UNSAFE = re.compile(r"[^A-Za-z0-9 ()._/-]|(?<![^/])[._/]")
+RECORDS_PER_PIECE = 1000
 
 
-def restore(files: DataFrame, root: str) -> LandingArea:
-    """Write the archived files under `root` and return that landing area. Files already there stay as they are.
+@dataclass(frozen=True)
+class Archive:
+    """Offers the file audits what a `LandingArea` does, without writing the files out."""
+
+    table: DataFrame
+    dialect: CsvDialect = CsvDialect()
+
+    def files(self) -> DataFrame:
+        """One row per file, known as `source_file`."""
+        return self.table.withColumnRenamed("file_path", SOURCE_FILE)
+
+    def digests(self) -> DataFrame:
+        """As `LandingArea.digests`."""
+        content = F.col("csv_text").cast("binary")
+        size = F.length(content).cast("bigint").alias("size_bytes")
+        sums = F.md5(content).alias("md5"), F.sha2(content, 256).alias("sha256")
+        return reusable(self.files().select(SOURCE_FILE, "landed_at", size, *sums))
 
-    Executors write the files. Each is written under a hidden name and then renamed, so neither a running pipe
-    nor a task that is run again ever finds half of one.
-    """
+    def records(self, files: DataFrame) -> DataFrame:
+        """As `LandingArea.records`. The task that holds a file only cuts it into pieces, which are then dealt out."""
+        pieces = self.dialect.split_pieces(without_byte_order_mark(F.col("csv_text")), RECORDS_PER_PIECE)
+        dealt = files.select(SOURCE_FILE, F.posexplode(pieces).alias("piece_no", "piece"))
+        records = F.posexplode(self.dialect.split_records(F.col("piece"))).alias("offset", "record")
+        earlier = F.col("piece_no").cast("bigint") * RECORDS_PER_PIECE + F.col("offset")
+        return (
+            dealt.repartition(SOURCE_FILE, "piece_no")
+            .select("*", records)
+            .select(SOURCE_FILE, (earlier + 1 - self.dialect.header_records).alias("record_no"), "record")
+        )
+
+
+def restore(files: DataFrame, root: str) -> LandingArea:
+    """Write the archived files under `root` and return that landing area. Files already there stay as they are."""
     folder = Folder(files.sparkSession, root)
     folder.create()
-    uri, unsafe = re.sub(r"\As3a:", "s3:", folder.uri), _UNSAFE
-
-    # Nested, and so shipped by value: executors need not have this package installed.
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, base = fs.FileSystem.from_uri(uri)
-        partial = f"{base}/.partial-{TaskContext.get().taskAttemptId()}"
-        for batch in batches:
-            for path, content in zip(batch["file_path"], batch["content"], strict=True):
-                name = unsafe.sub(lambda found: "%" + found[0].encode().hex("%").upper(), path.as_py())
-                target = f"{base}/{name}"
-                if store.get_file_info(target).is_file:
-                    continue
-                store.create_dir(target.rpartition("/")[0])
-                with store.open_output_stream(partial, compression=None) as sink:
-                    sink.write(content.as_buffer())
-                store.move(partial, target)
-            yield batch.select(["file_path"])
-
-    contents = files.selectExpr("file_path", "CAST(csv_text AS binary) AS content")
-    contents.mapInArrow(write, "file_path string").write.format("noop").mode("append").save()
+    write_escaped(files.selectExpr("file_path AS name", "CAST(csv_text AS binary) AS content"), folder.uri)
     return LandingArea(files.sparkSession, root, escaped_names=True)

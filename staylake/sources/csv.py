@@ -1,27 +1,22 @@
 """The feeds' CSV format: lenient about a record's shape, strict about its values.
 
-Records end with LF or CRLF, blank lines are ignored, and the first record is skipped whatever it says.
-Fields may be double-quoted and lose the white space outside their quotes. They bind by position: missing
-ones are null and further ones are dropped.
+Blank lines are ignored, and the header is skipped whatever it says. Fields bind by position: missing ones are
+null and further ones are dropped.
 
-A quoted field may hold a line break, and Spark reads such CSV with one task per file. That is fine for the
-hourly files, which `read_whole` takes. A first extract may hold a third of a feed, so large files go to
-`read_split`.
+An hourly file is cut into records by one task, in `read_whole`. A first extract may hold a third of a feed, so
+large files go to `read_split`. Both give the same records, numbered from 1 after the header.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
-from staylake.feeds import STAMP, Columns, ddl
-from staylake.functions.csv_text import ends_inside_quotes, is_blank, split_records
+from staylake.feeds import Columns
+from staylake.functions.csv_text import CsvGrammar, without_byte_order_mark
 from staylake.functions.parsing import nullify, parse
-from staylake.operators.merge import union_all
-from staylake.operators.running import total, with_running
+from staylake.operators.joins import lookup
 from staylake.operators.sizing import materialize
 
 BAD_VALUE = "has_bad_value"
@@ -30,81 +25,82 @@ FILE_URI = "file_uri"
 # The field values that stand for null, quoted or not.
 NULL_TOKENS = ("NULL", "null", "NA", "")
 
-FIELD_OPTIONS = {
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "true",
-    "ignoreTrailingWhiteSpace": "true",
-    "mode": "PERMISSIVE",
-}
-# Left to itself the reader expects every line to end like the first. A CR goes with the white space.
-FILE_OPTIONS = {**FIELD_OPTIONS, "header": "true", "lineSep": "\n"}
-
-# Senders end a record with their own time, which is never used. Declaring it keeps the usual record from
-# counting as ragged, which costs the reader an exception, and the usual header from causing a warning.
-_SENDER_TIME = STAMP
+_BLOCK = [FILE_URI, "block"]
 _GLOB_ESCAPES = str.maketrans({symbol: "\\" + symbol for symbol in "\\*?[]{}"})
 
 
 @dataclass(frozen=True)
-class CsvDialect:
-    """How a sender spells null, and the size in bytes above which a file is split over several tasks."""
+class CsvDialect(CsvGrammar):
+    """How a sender writes its files, and the size in bytes above which one is split over several tasks.
 
+    With `strict_field_count`, a record with more or fewer fields than its feed has counts as having a bad value.
+    """
+
+    header_records: int = 1
     null_tokens: Sequence[str] = NULL_TOKENS
+    strict_field_count: bool = False
     split_above: int = 8 * 2**20
 
-    def is_large(self) -> Column:
-        """Whether a scanned file is to be split. Spark decides this from the listing, without opening it."""
-        return F.col("_metadata.file_size") > self.split_above
-
 
 def file_uri() -> Column:
     """The percent-encoded address of the file that a scanned row comes from."""
     return F.col("_metadata.file_path").alias(FILE_URI)
 
 
-def as_paths(uris: Iterable[str]) -> list[str]:
-    """The addresses in the form that Spark's readers take, which is that of a glob."""
-    return [unquote(uri).translate(_GLOB_ESCAPES) for uri in uris]
+def literal_path(path: str) -> str:
+    """The path in the form that Spark's readers take, which is that of a glob."""
+    return path.translate(_GLOB_ESCAPES)
 
 
-def read_whole(
-    reader: DataFrameReader | DataStreamReader, paths: str | list[str], fields: Sequence[str], takes: Column
-) -> DataFrame:
-    """Read files, in batch or as a stream, into one text column per field and the `FILE_URI`.
+def read_whole(spark: SparkSession, paths: Sequence[str], dialect: CsvDialect) -> DataFrame:
+    """The `FILE_URI`, `record_no` and text of every `record` in the files. Headers have the numbers up to 0."""
+    files = spark.read.text([*map(literal_path, paths)], wholetext=True, recursiveFileLookup=True)
+    records = F.posexplode(dialect.split_records(without_byte_order_mark(F.col("value")))).alias("offset", "record")
+    record_no = F.col("offset").cast("bigint") + 1 - dialect.header_records
+    return files.select(file_uri(), records).select(FILE_URI, record_no.alias("record_no"), "record")
 
-    `takes` picks among the files by their `_metadata`.
+
+def read_split(spark: SparkSession, paths: Sequence[str], dialect: CsvDialect) -> DataFrame:
+    """As `read_whole`, with each file spread over as many tasks as its size calls for.
+
+    Whether a line starts inside quotes depends on all lines before it. But each line can only keep that state,
+    flip it or reset it, and so can each block of lines that a task reads. These effects are composed first
+    across a file's blocks and then within each. No task gathers more than one record.
     """
-    records = (
-        reader.schema(_text_schema(*fields, _SENDER_TIME, "_ragged_line"))
-        .options(**FILE_OPTIONS, multiLine=True, columnNameOfCorruptRecord="_ragged_line", inputBufferSize=2**16)
-        .csv(paths)
+    lines = _stored_lines(spark, paths, dialect)
+    blocks = materialize(_blocks(lines))
+    placed = lookup(lines, blocks, _BLOCK, "inner")
+    in_block = Window.partitionBy(*_BLOCK).orderBy("line")
+    irregular = (
+        _with_state(placed.where("NOT is_plain"), in_block, F.col("starts_inside"))
+        # A quote that no later one closes is an ordinary character.
+        .withColumn("continues", F.expr("inside = 1 AND (struct(block, line) <= last_close) IS TRUE"))
+        .where("continues OR is_filled")
+        .withColumn("ordinal", F.count_if(~F.col("continues")).over(in_block))
+        .select(*_BLOCK, "line", "text", "ordinal", F.expr("continues OR opens AS is_wrapped"))
     )
-    # The reader takes white space after the last line break for a record.
-    is_padding = F.isnull(fields[0]) & F.isnotnull("_ragged_line") & is_blank(F.col("_ragged_line"))
-    return records.where(takes & ~is_padding).select(*fields, file_uri())
+    plain = placed.where("is_plain").selectExpr(*_BLOCK, "line", "text", "line - first_line + 1", "false")
 
+    counts = irregular.groupBy(*_BLOCK).agg(F.max("ordinal").alias("size"))
+    counts = counts.union(blocks.where("is_plain").select(*_BLOCK, "size"))
+    earlier = F.sum("size").over(Window.partitionBy(FILE_URI).orderBy("block")) - F.col("size")
+    offsets = materialize(counts.select(*_BLOCK, (earlier - dialect.header_records).alias("offset")))
+    numbered = lookup(irregular.union(plain), offsets, _BLOCK).withColumn("record_no", F.expr("offset + ordinal"))
 
-def read_split(spark: SparkSession, uris: Sequence[str], fields: Sequence[str]) -> DataFrame:
-    """As `read_whole`, with each file spread over as many tasks as its size calls for.
+    rejoined = F.array_join(F.sort_array(F.collect_list(F.struct("block", "line", "text")))["text"], "\n")
+    wrapped = numbered.where("is_wrapped").groupBy(FILE_URI, "record_no").agg(rejoined.alias("record"))
+    return wrapped.union(numbered.where("NOT is_wrapped").select(FILE_URI, "record_no", "text"))
 
-    One pass over the lines finds the files that do have a line break inside quotes. In the others a line is
-    a record, and Spark's reader can split them.
-    """
-    unfinished = _lines(spark, uris).where(ends_inside_quotes(F.col("text")))
-    wrapped = {uri for (uri,) in unfinished.select(FILE_URI).distinct().collect()}
-    parts = []
-    if plain := [uri for uri in uris if uri not in wrapped]:
-        reader = spark.read.schema(_text_schema(*fields, _SENDER_TIME)).options(**FILE_OPTIONS)
-        parts.append(reader.csv(as_paths(plain)).select(*fields, file_uri()))
-    if wrapped:
-        parsed = F.from_csv("record", _text_schema(*fields, _SENDER_TIME), FIELD_OPTIONS)
-        records = _rejoined(_lines(spark, wrapped)).withColumn("parsed", parsed)
-        parts.append(records.select(*(f"parsed.{name}" for name in fields), FILE_URI))
-    return union_all(parts)
+
+def bound(records: DataFrame, fields: Sequence[str], dialect: CsvDialect) -> DataFrame:
+    """The records after the header, with a text column per field, null if empty, and their `field_count`."""
+    split = records.where("record_no > 0").withColumn("record", dialect.split_fields(F.col("record")))
+    texts = (f"nullif(get(record, {position}), '') AS {name}" for position, name in enumerate(fields))
+    return split.selectExpr(*texts, "size(record) AS field_count", "* EXCEPT (record, record_no)")
 
 
 def without_null_tokens(texts: DataFrame, fields: Sequence[str], tokens: Sequence[str]) -> DataFrame:
-    """Turn the tokens into nulls. The reader's own `nullValue` option holds only one."""
+    """Turn the tokens into nulls."""
     return texts.withColumns({name: nullify(F.col(name), tokens) for name in fields})
 
 
@@ -118,45 +114,50 @@ def typed(texts: DataFrame, fields: Columns) -> DataFrame:
     return values.withColumn(BAD_VALUE, F.expr(lost or "false")).drop("_text")
 
 
-def _text_schema(*names: str) -> str:
-    return ddl(dict.fromkeys(names, "string"))
-
-
-def _lines(spark: SparkSession, uris: Iterable[str]) -> DataFrame:
-    """The `text` of every line, with the offset of the `block` of its file that one task reads."""
-    lines = spark.read.text(as_paths(uris), lineSep="\n")
-    return lines.select(file_uri(), F.col("_metadata.file_block_start").alias("block"), F.col("value").alias("text"))
-
-
-def _rejoined(lines: DataFrame) -> DataFrame:
-    """Each `record` after the header, with the lines that quotes hold together joined again.
-
-    A line with an odd number of quotes toggles between outside and inside. So the toggles before a line tell
-    whether it stands alone, and if not, to which of the file's wrapped records it belongs.
-    """
-    text, toggles, toggled = F.col("text"), F.col("toggles"), F.col("toggled")
-    # Stored, because another scan might cut the files into other blocks.
-    numbered = materialize(
-        lines.withColumns(
-            {
-                "line": F.monotonically_increasing_id(),
-                "toggles": F.regexp_count(text, F.lit('"')) % 2,
-                "filled": (~is_blank(text)).cast("int"),
-            }
-        )
+def _stored_lines(spark: SparkSession, paths: Sequence[str], dialect: CsvDialect) -> DataFrame:
+    """Every line with its effect on the state. Stored, because another scan might cut the files into other blocks."""
+    text = F.col("value")
+    lines = spark.read.text([*map(literal_path, paths)], lineSep="\n", recursiveFileLookup=True).select(
+        file_uri(),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line"),
+        text.alias("text"),
+        (~dialect.is_blank(text)).alias("is_filled"),
+        dialect.ends_inside_quotes(text).alias("opens"),
+        dialect.ends_inside_quotes(text, starts_inside=True).alias("stays_open"),
+        dialect.closes_quotes(text).alias("closes"),
+    )
+    effect = ("if(opens = stays_open, int(opens), NULL) AS reset", "int(opens AND NOT stays_open) AS flips")
+    return materialize(lines).selectExpr("*", *effect)
+
+
+def _blocks(lines: DataFrame) -> DataFrame:
+    """Per block: whether it `starts_inside` quotes, whether it `is_plain`, a record per line, and its lines."""
+    summaries = lines.groupBy(*_BLOCK).agg(
+        F.expr("min(line) AS first_line"),
+        F.expr("count(*) AS size"),
+        F.expr("bool_and(is_filled AND NOT opens) AS has_plain_lines"),
+        F.expr("max(struct(block, line)) FILTER (WHERE closes) AS last_close"),
+        F.expr("max(struct(line, reset)) FILTER (WHERE reset IS NOT NULL) AS last_reset"),
+        F.expr("collect_list(line) FILTER (WHERE flips = 1) AS flipping"),
     )
-    placed = with_running(
-        numbered, [FILE_URI], "line", F.col("block"), toggled=total(toggles), filled_before=total("filled")
+    effects = summaries.selectExpr(
+        "*", "last_reset.reset", "size(filter(flipping, line -> line > coalesce(last_reset.line, -1))) AS flips"
     )
-    stands_alone = (toggled % 2 == 0) & (toggles == 0)
-    in_order = F.sort_array(F.collect_list(F.struct("block", "line", "text")))
-    wrapped = (
-        placed.where(~stands_alone)
-        .groupBy(FILE_URI, F.floor(toggled / 2))
-        .agg(F.array_join(in_order["text"], "\n").alias("text"), F.min("filled_before").alias("filled_before"))
-        # Stray quotes may have joined several records, and none of them must be lost.
-        .select("*", F.posexplode(split_records(text)).alias("position", "record"))
-        .where(F.col("filled_before") + F.col("position") > 0)
+    in_file = Window.partitionBy(FILE_URI)
+    return _with_state(effects, in_file.orderBy("block"), F.lit(0)).select(
+        *_BLOCK,
+        "first_line",
+        "size",
+        F.expr("inside AS starts_inside"),
+        F.expr("has_plain_lines AND inside = 0 AS is_plain"),
+        F.max("last_close").over(in_file).alias("last_close"),
     )
-    single = placed.where(stands_alone & (F.col("filled") > 0) & (F.col("filled_before") > 0))
-    return single.select(FILE_URI, text.alias("record")).unionByName(wrapped.select(FILE_URI, "record"))
+
+
+def _with_state(rows: DataFrame, order: WindowSpec, initial: Column) -> DataFrame:
+    """Add `inside`, 1 or 0, before each row. A row first sets it to its `reset`, if any, and then `flips` it."""
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    counted = rows.withColumn("flipped", F.zeroifnull(F.sum("flips").over(before)))
+    anchor = F.last(F.col("reset") - F.col("flipped"), ignorenulls=True).over(before)
+    return counted.withColumn("inside", F.pmod(F.coalesce(anchor, initial) + F.col("flipped"), F.lit(2)))

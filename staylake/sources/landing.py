@@ -1,22 +1,21 @@
 """The landing area: the folder in which senders drop CSV files. Files appear whole, stay and never change."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from staylake.feeds import SOURCE_FILE, Feed
-from staylake.folders import Folder, scanned_files
-from staylake.functions.clock import in_utc
+from staylake.folders import Folder
 from staylake.functions.parsing import matches
-from staylake.operators.sizing import input_bytes
-from staylake.session import local_frame, tuned
+from staylake.operators.merge import union_all
+from staylake.operators.sizing import materialize, scratch_folder
+from staylake.session import empty_frame, local_frame, tuned
 from staylake.sources import csv
-from staylake.sources.csv import FILE_URI, CsvDialect
+from staylake.sources.csv import BAD_VALUE, FILE_URI, CsvDialect
+from staylake.sources.files import STORED_NAME, copy_escaped, escaped, listing, with_digests
 
 # The paths, relative to the landing root, that each way of loading takes for a feed.
 FIRST_EXTRACT_PATH = "{feed}/{feed}.csv"
@@ -27,7 +26,7 @@ PIPE_PATTERN = r".*{feed}.*\.csv"
 STREAM_OPTIONS = {"maxFileAge": "36500d", "maxFilesPerTrigger": "20000"}
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_LARGE_FILE = "large_file"
+_RECORD_COLUMNS = {SOURCE_FILE: "string", "record_no": "bigint", "record": "string"}
 
 
 def is_first_extract(path: Column, feed: Feed) -> Column:
@@ -49,8 +48,8 @@ def is_piped(path: Column, feed: Feed) -> Column:
 class LandingArea:
     """A landing folder. Files are known by their path relative to `root`, as `source_file`.
 
-    As everywhere in Spark, names that start with `_` or `.` are uploads in progress and are not seen. With
-    `escaped_names`, the stored names are percent-encoded forms of the real ones.
+    Names that start with a dot are uploads in progress and are not seen. With `escaped_names`, the stored names
+    are percent-encoded forms of the real ones.
     """
 
     spark: SparkSession
@@ -59,84 +58,82 @@ class LandingArea:
     escaped_names: bool = False
 
     def files(self, subfolder: str = "") -> DataFrame:
-        """The `file_uri` and `source_file` of every file, empty ones included. No file is opened."""
-        if not Folder(self.spark, self.root).exists():
+        """The `source_file`, `size_bytes` and `landed_at` of every file, empty ones included. No file is opened."""
+        if not self._folder.exists():
             raise FileNotFoundError(f"There is no landing area at {self.root}.")
-        folder = f"{self.root}/{subfolder}"
-        uris = scanned_files(self._binary_files(folder)) if Folder(self.spark, folder).exists() else []
-        listed = local_frame(self.spark, [(uri,) for uri in uris], {FILE_URI: "string"})
-        return listed.withColumn(SOURCE_FILE, self._relative(F.col(FILE_URI)))
+        return self._named(listing(self.spark, self._folder.uri, subfolder))
 
     def scheduled_files(self, feed: Feed) -> DataFrame:
         """The `files` that the scheduled load takes for the feed."""
         return self.files(feed.name).where(is_scheduled(F.col(SOURCE_FILE), feed))
 
-    def contents(self) -> DataFrame:
-        """`file_path`, `landed_at` (the modification time in UTC) and `csv_text` of each non-empty file."""
-        return self._binary_files(self.root).select(
-            self._relative(csv.file_uri()).alias("file_path"),
-            in_utc("modificationTime").alias("landed_at"),
-            F.col("content").cast("string").alias("csv_text"),
-        )
-
-    def read_text(self, feed: Feed, files: DataFrame) -> DataFrame:
-        """The records of some of the `files` as text, with their `source_file` and null tokens in place."""
+    def stream(self, feed: Feed) -> DataFrame:
+        """The `files` of the feed's pipe as they arrive, but for the `unstreamed_files`."""
+        reader = self.spark.readStream.options(**STREAM_OPTIONS, recursiveFileLookup=True, pathGlobFilter="*.csv")
+        arrived = reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA).load(self.root)
+        files = self._named(arrived.select(self._stored_name(csv.file_uri()), F.col("length").alias("size_bytes")))
+        return files.where(is_piped(F.col(SOURCE_FILE), feed) & ~_has_underscored_step())
+
+    def unstreamed_files(self, feed: Feed) -> DataFrame:
+        """The files of the feed's pipe that Spark's streams pass over, as a step of their path starts with `_`."""
+        return self.files().where(is_piped(F.col(SOURCE_FILE), feed) & _has_underscored_step())
+
+    def digests(self) -> DataFrame:
+        """The `files` with their `md5` and `sha256`."""
+        return materialize(with_digests(self.files(), self._folder.uri))
+
+    def records(self, files: DataFrame) -> DataFrame:
+        """The `source_file`, `record_no` and text of each `record` in some of the `files`, headers included."""
         # Only names are collected, which Spark needs in one place anyway to plan the scan.
-        paths = csv.as_paths(uri for (uri,) in files.select(FILE_URI).collect())
+        sizes = dict(files.where("size_bytes > 0").select(STORED_NAME, "size_bytes").collect())
         with tuned(self.spark):
-            texts = csv.read_whole(self.spark.read, paths, list(feed.fields), ~self.dialect.is_large())
-            if not paths or input_bytes(texts) <= self.dialect.split_above:
-                return self._named(texts)
-            large = self._binary_files(paths).where(self.dialect.is_large()).select(csv.file_uri())
-            return self._with_large_files(texts, feed, large)
+            return union_all([empty_frame(self.spark, _RECORD_COLUMNS), *self._scans(sizes)])
+
+    def read_text(self, feed: Feed, files: DataFrame) -> DataFrame:
+        """The fields in some of the `files` as text, with their `source_file` and null tokens in place."""
+        return csv.bound(self.records(files), list(feed.fields), self.dialect).drop("field_count")
 
     def read(self, feed: Feed, files: DataFrame) -> DataFrame:
         """The typed records of some of the `files`, with their `source_file` and the bad value flag."""
-        return self._typed(self.read_text(feed, files), feed)
-
-    def stream(self, feed: Feed) -> DataFrame:
-        """The files of the feed's pipe as they arrive. Hand each micro-batch to `read_batch`.
-
-        An ordinary file gives its records as text. A large one gives a single row with its address.
-        """
-        taken, is_large = is_piped(self._relative(csv.file_uri()), feed), self.dialect.is_large()
-        texts = csv.read_whole(self._stream_reader(), self.root, list(feed.fields), taken & ~is_large)
-        listed = self._stream_reader().format("binaryFile").schema(_BINARY_FILE_SCHEMA).load(self.root)
-        large = listed.where(taken & is_large).select(csv.file_uri().alias(_LARGE_FILE))
-        return texts.unionByName(large, allowMissingColumns=True)
-
-    def read_batch(self, feed: Feed, batch: DataFrame) -> DataFrame:
-        """As `read`, for the files of one micro-batch of the `stream`."""
-        texts = batch.where(F.isnull(_LARGE_FILE)).drop(_LARGE_FILE)
-        return self._typed(self._with_large_files(texts, feed, batch.select(_LARGE_FILE).dropna()), feed)
-
-    def _binary_files(self, paths: str | Sequence[str]) -> DataFrame:
-        return self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
-
-    def _stream_reader(self) -> DataStreamReader:
-        return self.spark.readStream.options(**STREAM_OPTIONS, recursiveFileLookup=True, pathGlobFilter="*.csv")
-
-    def _with_large_files(self, texts: DataFrame, feed: Feed, large: DataFrame) -> DataFrame:
-        if uris := [uri for (uri,) in large.collect()]:
-            texts = texts.unionByName(csv.read_split(self.spark, uris, list(feed.fields)))
-        return self._named(texts)
-
-    def _named(self, texts: DataFrame) -> DataFrame:
-        return texts.withColumn(SOURCE_FILE, self._relative(F.col(FILE_URI))).drop(FILE_URI)
-
-    def _typed(self, texts: DataFrame, feed: Feed) -> DataFrame:
-        texts = csv.without_null_tokens(texts, list(feed.fields), self.dialect.null_tokens)
-        return csv.typed(texts, feed.fields)
+        texts = csv.bound(self.records(files), list(feed.fields), self.dialect)
+        rows = csv.typed(csv.without_null_tokens(texts, list(feed.fields), self.dialect.null_tokens), feed.fields)
+        if self.dialect.strict_field_count:
+            rows = rows.withColumn(BAD_VALUE, F.col(BAD_VALUE) | (F.col("field_count") != len(feed.columns)))
+        return rows.drop("field_count")
 
     @cached_property
-    def _root_prefix(self) -> str:
-        """The root's address without the scheme, which Spark spells in more than one way."""
-        address = urlsplit(Folder(self.spark, self.root).uri)
-        return f"{address.netloc}{address.path.rstrip('/')}/"
-
-    def _relative(self, uri: Column) -> Column:
-        path = _percent_decoded(F.substr(uri, F.instr(uri, self._root_prefix) + len(self._root_prefix)))
-        return _percent_decoded(path) if self.escaped_names else path
+    def _folder(self) -> Folder:
+        return Folder(self.spark, self.root)
+
+    def _scans(self, sizes: dict[str, int]) -> list[DataFrame]:
+        scans, paths = [], {csv.read_whole: [], csv.read_split: []}
+        # Spark opens no file whose own name starts with an underscore, so those are read from copies.
+        if refused := {name for name in sizes if name.rpartition("/")[2].startswith("_")}:
+            copies = replace(self, root=scratch_folder(self.spark), escaped_names=True)
+            names = local_frame(self.spark, zip(refused), {STORED_NAME: "string"})
+            copy_escaped(names, self._folder.uri, copies._folder.uri)
+            scans += copies._scans({escaped(name): sizes[name] for name in refused})
+        root = self._folder.location
+        for name in sorted(sizes.keys() - refused):
+            paths[csv.read_split if sizes[name] > self.dialect.split_above else csv.read_whole].append(f"{root}/{name}")
+        for read in filter(paths.get, paths):
+            records = read(self.spark, paths[read], self.dialect).select("*", self._stored_name(F.col(FILE_URI)))
+            scans.append(self._named(records).select(*_RECORD_COLUMNS))
+        return scans
+
+    def _stored_name(self, uri: Column) -> Column:
+        # Spark spells the scheme in more than one way, so the root is looked for without it.
+        address = urlsplit(self._folder.uri)
+        prefix = f"{address.netloc}{address.path.rstrip('/')}/"
+        return _percent_decoded(F.substr(uri, F.instr(uri, prefix) + len(prefix))).alias(STORED_NAME)
+
+    def _named(self, rows: DataFrame) -> DataFrame:
+        name = F.col(STORED_NAME)
+        return rows.withColumn(SOURCE_FILE, _percent_decoded(name) if self.escaped_names else name)
+
+
+def _has_underscored_step() -> Column:
+    return F.col(STORED_NAME).rlike("(^|/)_")
 
 
 def _percent_decoded(text: Column) -> Column:

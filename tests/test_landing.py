@@ -1,9 +1,11 @@
 """Finding and reading landed CSV files. All names and damaged text are made up for the tests."""
 
+import hashlib
 import os
 from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
+from random import Random
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -12,7 +14,8 @@ from pyspark.sql import functions as F
 
 from staylake.audits import files as file_audits
 from staylake.feeds import HOSTS, SOURCE_FILE, Feed
-from staylake.sources.archive import restore
+from staylake.sources import csv
+from staylake.sources.archive import Archive, restore
 from staylake.sources.csv import BAD_VALUE, CsvDialect
 from staylake.sources.exports import ARCHIVE_COLUMNS, Exports
 from staylake.sources.landing import LandingArea
@@ -21,10 +24,18 @@ from tests.helpers import frame, in_order, land, land_text, rows_of
 NOTES = Feed("notes", dict.fromkeys(("first", "second", "third"), "string"))
 
 
-@pytest.fixture(scope="module")
-def spark_with_tiny_splits(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "150")
+@pytest.fixture
+def spark_with_tiny_splits(spark, monkeypatch):
+    """A session that cuts large CSV files, and no other files, into blocks of 150 bytes."""
+    session, stored_lines = spark.newSession(), csv._stored_lines
+
+    def in_tiny_blocks(reader, *arguments):
+        session.conf.set("spark.sql.files.maxPartitionBytes", "150")
+        lines = stored_lines(reader, *arguments)
+        session.conf.unset("spark.sql.files.maxPartitionBytes")
+        return lines
+
+    monkeypatch.setattr(csv, "_stored_lines", in_tiny_blocks)
     return session
 
 
@@ -68,6 +79,43 @@ def test_stray_quotes_lose_no_record(either_landing):
     assert [first for first, *_ in read_notes(either_landing)] == list("1234567")
 
 
+def test_a_stray_quote_does_not_break_the_wrapped_records_after_it(either_landing):
+    land(either_landing, "notes.csv", *['1,5" Ann,x', '2,"two\nlines",y'] * 20, '3,"never closed', "4,z")
+    expected = [("1", '5" Ann', "x")] * 20 + [("2", "two\nlines", "y")] * 20
+    assert read_notes(either_landing) == [*expected, ("3", "never closed", None), ("4", "z", None)]
+
+
+@pytest.mark.parametrize("dialect", [CsvDialect(), CsvDialect("\t", "'", header_records=2)], ids=["commas", "tabs"])
+def test_both_readers_and_the_audits_find_the_same_records_in_any_text(spark_with_tiny_splits, tmp_path, dialect):
+    random, delimiter, quote = Random(1), dialect.delimiter, dialect.quote
+    pieces = [quote, quote * 2, delimiter + quote, delimiter, "\n", "\r\n", "\r", " ", "\x0c", "\x00", "é", "plain\n"]
+    texts = [random.choices(pieces, [random.random() ** 3 for _ in pieces], k=random.randrange(400)) for _ in range(20)]
+    files = [{"file_path": f"{n}.csv", "csv_text": "\ufeff" * (n % 2) + "".join(text)} for n, text in enumerate(texts)]
+    archive = Archive(frame(spark_with_tiny_splits, ARCHIVE_COLUMNS, *files), dialect)
+    expected = rows_of(archive.records(archive.files()))
+    for split_above in (2**20, 0):
+        landing = replace(restore(archive.table, str(tmp_path)), dialect=replace(dialect, split_above=split_above))
+        assert rows_of(landing.records(landing.files())) == expected
+
+
+def test_control_characters_are_data_to_the_loader_and_to_its_validator(either_landing):
+    land(either_landing, "hosts.csv", "1,\x0cAnn\x0b,,,90", "2,Bob,,,\x0c90")
+    loaded = either_landing.read(HOSTS, either_landing.files())
+    assert rows_of(loaded, "host_name", BAD_VALUE) == [("\x0cAnn\x0b", False), ("Bob", True)]
+    assert rows_of(file_audits.bad_values(either_landing), "record_no", "raw_value") == [(2, "\x0c90")]
+
+
+def test_a_dialect_with_semicolons_no_header_and_a_strict_field_count(either_landing):
+    changes = {"delimiter": ";", "quote": "'", "header_records": 0, "null_tokens": ["-"], "strict_field_count": True}
+    landing = replace(either_landing, dialect=replace(either_landing.dialect, **changes))
+    land_text(landing, "hosts.csv", "1; 'O''Neil;\nAnn' ;-;yes;90;now\n2;\"NA\",x;;;;\n3;short\n")
+    assert rows_of(landing.read(HOSTS, landing.files()), "host_id", "host_name", BAD_VALUE) == [
+        (1, "O'Neil;\nAnn", False),
+        (2, '"NA",x', False),
+        (3, "short", True),
+    ]
+
+
 fields = st.text(alphabet='ab ,"\n\r\t\\é#', min_size=1, max_size=12)
 
 
@@ -108,7 +156,8 @@ def test_null_tokens_and_bad_values(landing):
 
 
 def test_files_keep_their_names_however_odd(either_landing):
-    names = ["hosts/2026/hosts_a b+c.csv", "hosts/hosts_%20[1]{x,y}*.csv", "hosts/hosts_1.csv"]
+    names = ["hosts/2026/hosts_a b+c.csv", "hosts/_late%41_hosts.csv", "hosts/_resent/hosts_9.csv"]
+    names += ["hosts/day=1/hosts.csv", "hosts/hosts_%20[1]{x,y}*.csv", "hosts/hosts_1.csv"]
     for name in names:
         land(either_landing, name, "1")
     land_text(either_landing, "hosts/hosts_empty.csv", "")
@@ -126,16 +175,25 @@ def test_a_feed_may_lack_its_folder_but_the_root_must_exist(landing):
         replace(landing, root=f"{landing.root}/mistyped").scheduled_files(HOSTS)
 
 
-def test_contents_give_the_audits_their_input(landing):
+def test_a_folder_is_audited_with_its_empty_and_its_large_files(landing):
+    landing = replace(landing, dialect=CsvDialect(split_above=1000))
     land(landing, "hosts/hosts.csv", *(f"{number},Ann" for number in range(2500)), "x,Ann")
-    os.utime(Path(landing.root, "hosts/hosts.csv"), (0, 86_400))
-    assert rows_of(landing.contents(), "file_path", "landed_at") == [("hosts/hosts.csv", datetime(1970, 1, 2))]
-    assert rows_of(file_audits.bad_values(landing.contents())) == [("hosts/hosts.csv", "hosts", 2501, "host_id", "x")]
+    land_text(landing, "hosts/hosts_empty.csv", "")
+    paths = sorted(Path(landing.root, "hosts").iterdir())
+    for path in paths:
+        os.utime(path, (0, 86_400))
+
+    listed = [(f"hosts/{path.name}", datetime(1970, 1, 2), path.stat().st_size) for path in paths]
+    assert rows_of(file_audits.listing(landing)) == listed
+    sums = [hashlib.md5(path.read_bytes()).hexdigest() for path in paths]
+    assert rows_of(file_audits.manifest(landing)) == [(*row, md5, None) for row, md5 in zip(listed, sums)]
+    assert rows_of(file_audits.shapes(landing), "record_count") == [(0,), (2501,)]
+    assert rows_of(file_audits.bad_values(landing)) == [("hosts/hosts.csv", "hosts", 2501, "host_id", "x")]
 
 
 def test_restoring_an_archive_stays_inside_its_folder(spark, tmp_path):
     paths = ["../outside.csv", "/absolute.csv", "_hidden/.a:b é.csv", "a//b%41.csv"]
     archive = frame(spark, ARCHIVE_COLUMNS, *({"file_path": path, "csv_text": f"é\r\n{path}"} for path in paths))
     restored = restore(archive, str(tmp_path / "landing"))
-    assert rows_of(restored.contents(), "file_path", "csv_text") == rows_of(archive, "file_path", "csv_text")
+    assert rows_of(restored.digests(), SOURCE_FILE, "md5") == rows_of(Archive(archive).digests(), SOURCE_FILE, "md5")
     assert os.listdir(tmp_path) == ["landing"]

@@ -11,7 +11,7 @@ from staylake.plans.refresh import Outcome, refresh
 from staylake.queries.refreshes import refresh_during_ingest
 from staylake.sources.csv import CsvDialect
 from staylake.streaming.pipes import Pipe, running_pipes
-from tests.helpers import at, crash_before_publishing, land, land_text, rows_of
+from tests.helpers import at, crash_before_publishing, land, land_text, physical_plan, rows_of
 
 
 def test_each_file_is_loaded_once_under_the_time_of_its_load(landing, warehouse):
@@ -124,6 +124,41 @@ def test_a_pipe_skips_bad_files_whole_and_loads_the_others_once(landing, warehou
     assert rows_of(warehouse.skipped_files(HOSTS).read(), SOURCE_FILE) == [("hosts/damaged.csv",)]
 
 
+def test_a_pipe_takes_the_paths_with_underscores_once_even_across_a_crash(landing, warehouse):
+    land(landing, "hosts/_resent/hosts_9.csv", "1")
+    land(landing, "_damaged_hosts.csv", "two")
+    land(landing, "hosts/damaged.csv", "three")
+    Pipe(landing, warehouse, HOSTS).drain()
+    land(landing, "hosts/_late_hosts.csv", "4")
+    with crash_before_publishing("raw_hosts"):
+        Pipe(landing, warehouse, HOSTS).drain()
+    Pipe(landing, warehouse, HOSTS).drain()
+    loaded = [(1, "hosts/_resent/hosts_9.csv"), (4, "hosts/_late_hosts.csv")]
+    assert rows_of(warehouse.raw(HOSTS).read(), "host_id", SOURCE_FILE) == loaded
+    skipped = rows_of(warehouse.skipped_files(HOSTS).read(), SOURCE_FILE)
+    assert skipped == [("_damaged_hosts.csv",), ("hosts/damaged.csv",)]
+
+
+def test_only_the_names_of_new_files_leave_the_executors(landing, warehouse, monkeypatch):
+    for number in range(40):
+        land(landing, f"hosts/hosts_{number}.csv", "1")
+    load_new_files(landing, warehouse, HOSTS, at("03-01"))
+    land(landing, "hosts/_late_hosts.csv", "2")
+
+    frame_type, sizes = type(landing.files()), []
+    collect = frame_type.collect
+
+    def counted(rows):
+        collected = collect(rows)
+        sizes.append(len(collected))
+        return collected
+
+    monkeypatch.setattr(frame_type, "collect", counted)
+    assert load_new_files(landing, warehouse, HOSTS, at("03-02")) == Load("hosts", files_taken=1, records_read=1)
+    assert max(sizes) == 1
+    assert "LocalTableScan" not in physical_plan(landing.files())
+
+
 def test_a_pipe_that_dies_between_its_writes_repeats_neither(landing, warehouse):
     land(landing, "hosts/good.csv", "1")
     land(landing, "hosts/damaged.csv", "two")
