@@ -11,6 +11,8 @@ from staylake.cli.reports import FILE_AUDITS, REPORTS
 from staylake.plans.late_merge import PIPE, SCHEDULED
 from staylake.plans.warehouse import Warehouse
 from staylake.session import build_session, tuned
+from staylake.sources.csv import CsvDialect
+from staylake.sources.landing import LandingArea
 
 EXIT_CODES = "Exit status: 0 done, 1 stopped or crashed, 2 wrong usage, 3 done but a data check failed."
 
@@ -20,8 +22,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = vars(build_parser().parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("staylake").setLevel(logging.INFO)
-    command, warehouse = options.pop("command"), Warehouse(build_session(), options.pop("warehouse"))
-    with tuned(warehouse.spark):
+    command, spark = options.pop("command"), build_session()
+    warehouse = Warehouse(spark, options.pop("warehouse"), options.pop("catalog_prefix"))
+    if "landing" in options:
+        dialect = CsvDialect(**{name: options.pop(name) for name in vars(CsvDialect()) if name in options})
+        options["landing"] = LandingArea(spark, options["landing"], dialect)
+    with tuned(spark):
         return command(warehouse, **options)
 
 
@@ -31,6 +37,7 @@ def build_parser() -> argparse.ArgumentParser:
         prog="staylake", description="Load rental feeds and keep a warehouse of them.", epilog=EXIT_CODES
     )
     parser.add_argument("--warehouse", required=True, metavar="FOLDER", help="the folder that holds the tables")
+    parser.add_argument("--catalog-prefix", default="", metavar="TEXT", help="starts the names of its databases")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(command: Callable[..., int], *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
@@ -39,7 +46,7 @@ def build_parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser
 
-    landing = _option("--landing", required=True, metavar="FOLDER", help="the folder in which CSV files land")
+    landing = _landing_options()
     at = _option("--at", type=_moment, metavar="TIME", help="the stamp of the load; by default now, in UTC")
     strict = _option("--strict", action="store_true", help="stop if an id is among the new rows twice")
     patch = _option("--patch-mart", action="store_true", help="write only the changed rows of the mart")
@@ -86,6 +93,18 @@ def _option(*flags: str, **settings) -> argparse.ArgumentParser:
     return holder
 
 
+def _landing_options() -> argparse.ArgumentParser:
+    """The landing folder, and whatever in its files' dialect differs from the default."""
+    holder = argparse.ArgumentParser(add_help=False, argument_default=argparse.SUPPRESS)
+    holder.add_argument("--landing", required=True, metavar="FOLDER", help="the folder in which CSV files land")
+    holder.add_argument("--delimiter", metavar="CHARACTER", help="what ends a field; by default a comma")
+    holder.add_argument("--quote", metavar="CHARACTER", help="what may enclose a field; by default a double quote")
+    holder.add_argument("--header-records", type=int, metavar="COUNT", help="the records to skip; by default 1")
+    holder.add_argument("--null-token", dest="null_tokens", action="append", metavar="TEXT", help="a spelling of null")
+    holder.add_argument("--strict-field-count", action="store_true", help="take short and long records for bad")
+    return holder
+
+
 def _moment(text: str) -> datetime:
     moment = datetime.fromisoformat(text)
     if moment.tzinfo:

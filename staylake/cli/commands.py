@@ -24,6 +24,7 @@ from staylake.plans.change_feed import BookingChangeFeed
 from staylake.plans.date_dimension import update_date_dimension
 from staylake.plans.late_merge import MergedBookings
 from staylake.plans.mart import patch_mart, replace_mart
+from staylake.plans.names import publish_names
 from staylake.plans.refresh import Outcome, RunOptions, RunReport
 from staylake.plans.warehouse import Warehouse
 from staylake.sources.landing import LandingArea
@@ -37,25 +38,24 @@ EXIT_STATUS = {Outcome.SUCCEEDED: DONE, Outcome.STOPPED: STOPPED, Outcome.CHECKS
 SHOWN_ROWS = 50
 
 
-def bootstrap(warehouse: Warehouse, landing: str, at: datetime | None) -> int:
+def bootstrap(warehouse: Warehouse, landing: LandingArea, at: datetime | None) -> int:
     """Start the raw tables afresh and load each feed's first extract."""
-    return _report_loads(loads.bootstrap(LandingArea(warehouse.spark, landing), warehouse, at or now()))
+    return _report_loads(loads.bootstrap(landing, warehouse, at or now()))
 
 
-def run(warehouse: Warehouse, landing: str, at: datetime | None, **options: bool) -> int:
+def run(warehouse: Warehouse, landing: LandingArea, at: datetime | None, **options: bool) -> int:
     """The hourly job: load the new files, check them and update every table."""
-    area = LandingArea(warehouse.spark, landing)
-    return _report_run(refreshes.load_and_refresh(area, warehouse.root, at or now(), RunOptions(**options)))
+    return _report_run(refreshes.load_and_refresh(landing, warehouse, at or now(), RunOptions(**options)))
 
 
-def load(warehouse: Warehouse, landing: str, at: datetime | None) -> int:
+def load(warehouse: Warehouse, landing: LandingArea, at: datetime | None) -> int:
     """Load the new files into the raw tables, and nothing more."""
-    return _report_loads(loads.load_all_feeds(LandingArea(warehouse.spark, landing), warehouse, at or now()))
+    return _report_loads(loads.load_all_feeds(landing, warehouse, at or now()))
 
 
-def pipes(warehouse: Warehouse, landing: str, every: str | None) -> int:
+def pipes(warehouse: Warehouse, landing: LandingArea, every: str | None) -> int:
     """Load files as they land, skipping bad ones. Use this with `refresh`, instead of `run`."""
-    with running_pipes(LandingArea(warehouse.spark, landing), warehouse, every) as queries:
+    with running_pipes(landing, warehouse, every) as queries:
         await_all(queries)
     return DONE
 
@@ -83,6 +83,7 @@ def recover_fact(warehouse: Warehouse) -> int:
     with scratch_space(warehouse.spark):
         fact_upkeep.recover_fact(warehouse, raw[BOOKINGS], raw[LISTINGS], raw[HOSTS])
     replace_mart(warehouse)
+    publish_names(warehouse)
     return _print({"fact_rows": warehouse.fact().count()})
 
 
@@ -91,6 +92,7 @@ def repair_orphans(warehouse: Warehouse) -> int:
     with scratch_space(warehouse.spark):
         repaired = fact_upkeep.repair_orphans(warehouse).count()
     patch_mart(warehouse)
+    publish_names(warehouse)
     return _print({"repaired_rows": repaired})
 
 
@@ -132,6 +134,7 @@ def compact(warehouse: Warehouse) -> int:
     tables = all_tables(warehouse)
     for table in tables:
         table.compact()
+    publish_names(warehouse)
     return _print({"unused": [path for table in tables for path in table.unused()]})
 
 
@@ -187,10 +190,10 @@ def score_cancellations(warehouse: Warehouse, model: str, cutoff: datetime, outp
     return _deliver(cancellations.score(later, model), output)
 
 
-def audit_files(warehouse: Warehouse, name: str, landing: str, output: str | None) -> int:
+def audit_files(warehouse: Warehouse, name: str, landing: LandingArea, output: str | None) -> int:
     """Examine the landed files without loading them."""
     with scratch_space(warehouse.spark):
-        return _deliver(FILE_AUDITS[name](LandingArea(warehouse.spark, landing).contents()), output)
+        return _deliver(FILE_AUDITS[name](landing), output)
 
 
 def mart_as_of(warehouse: Warehouse, moment: datetime, output: str | None) -> int:
@@ -199,7 +202,8 @@ def mart_as_of(warehouse: Warehouse, moment: datetime, output: str | None) -> in
 
 
 def sql(warehouse: Warehouse, statement: str, output: str | None) -> int:
-    """Run Spark SQL over the tables, which go by their names, such as `obt` or `silver_hosts`."""
+    """Run Spark SQL over the tables, which go by their names, such as `marts.obt` or just `obt`."""
+    publish_names(warehouse)
     for table in all_tables(warehouse):
         table.read().createOrReplaceTempView(table.name)
     return _deliver(warehouse.spark.sql(statement), output)

@@ -1,15 +1,12 @@
 """The few file system calls that Spark's readers and writers do not offer, on any Hadoop file system."""
 
 import re
+import uuid
+from contextlib import closing
 
 from py4j.java_collections import JavaArray
-from py4j.java_gateway import JavaClass
-from pyspark.sql import DataFrame, SparkSession
-
-
-def scanned_files(rows: DataFrame) -> list[str]:
-    """The percent-encoded addresses of the files behind a scan. `inputFiles` gives the same, but slowly."""
-    return _addresses(rows.sparkSession, rows._jdf.inputFiles())
+from py4j.java_gateway import JavaClass, JavaObject
+from pyspark.sql import SparkSession
 
 
 class Folder:
@@ -27,6 +24,11 @@ class Folder:
         """The absolute, percent-encoded address."""
         return self._location.toUri().toString()
 
+    @property
+    def location(self) -> str:
+        """The absolute address, not encoded."""
+        return self._location.toString()
+
     def exists(self) -> bool:
         """Whether anything is at the path."""
         return self._fs.exists(self._location)
@@ -42,13 +44,54 @@ class Folder:
         paths = _java(self._spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._fs.listStatus(self._location))
         return [address.rpartition("/")[2] for address in _addresses(self._spark, paths)]
 
-    def touch(self, name: str) -> None:
-        """Create an empty file. Having no content, it appears atomically on every file system."""
-        self._fs.create(self._new_path(self._location, name), False).close()
-
     def remove_child(self, name: str) -> None:
         """Remove a subfolder that the caller has just made."""
-        self._fs.delete(self._new_path(self._location, name), True)
+        self._fs.delete(self._child(name), True)
+
+    def _child(self, name: str) -> JavaObject:
+        return self._new_path(self._location, name)
+
+
+class NumberedNotes(Folder):
+    """A folder of short texts numbered 1, 2, 3, of which the latest counts. Each number can be claimed once."""
+
+    _last_seen = 0
+
+    def latest(self) -> str | None:
+        """The text with the highest number. The folder is listed only if that is not the one seen last."""
+        number = self._last_seen
+        if not number or self._has(number + 1) or not self._has(number):
+            number = self._last_seen = max((int(name) for name in self.names() if name[0] != "_"), default=0)
+        return self._text(number) if number else None
+
+    def claim(self, number: int, text: str) -> bool:
+        """Store the text under the number, unless another text has it already.
+
+        A folder with the text is renamed to the number. That is atomic on HDFS and on local disks alike, which
+        creating a file is not. A rival's folder ends up inside the winner's, where it does not count.
+        """
+        draft = f"_draft-{uuid.uuid4().hex}"
+        with closing(self._fs.create(self._child(f"{draft}/note"))) as stream:
+            stream.write(text.encode())
+        self._fs.rename(self._child(draft), self._child(str(number)))
+        self._last_seen = number
+        if self._text(number) == text:
+            return True
+        self.remove_child(f"{number}/{draft}")
+        return False
+
+    def outdated(self) -> list[str]:
+        """The names of all entries but the latest."""
+        names = self.names()
+        self.latest()
+        return [name for name in names if name != str(self._last_seen)]
+
+    def _has(self, number: int) -> bool:
+        return self._fs.exists(self._child(f"{number}/note"))
+
+    def _text(self, number: int) -> str:
+        with closing(self._fs.open(self._child(f"{number}/note"))) as stream:
+            return stream.readAllBytes().decode()
 
 
 def _java(spark: SparkSession, class_name: str) -> JavaClass:

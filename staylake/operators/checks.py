@@ -4,7 +4,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylake.operators.joins import orphans
@@ -93,3 +93,37 @@ def relationships(rows: DataFrame, parents: Mapping[str, DataFrame]) -> CheckSui
     )
     finders = {f"{name}_relationship": partial(orphans, rows, name, parents[name], name) for name in columns}
     return CheckSuite([tally], finders)
+
+
+def keyed_table(rows: DataFrame, key: str, filled: Sequence[str], parents: Mapping[str, DataFrame]) -> CheckSuite:
+    """The checks `<key>_unique`, `<column>_not_null` and the `relationships`, all counted in one pass.
+
+    A table that is bucketed by its key is not shuffled; only the counts per foreign key are.
+    """
+    required = {f"{column}_not_null": column for column in filled}
+    # The second row of a key marks it as repeated. Rows without a key stay spread over the tasks.
+    same_key = Window.partitionBy(key, F.when(F.isnull(key), F.hash(*rows.columns))).orderBy(key)
+    flaws = {
+        f"{key}_unique": F.isnotnull(key) & (F.row_number().over(same_key) == 2),
+        **{name: F.isnull(column) for name, column in required.items()},
+    }
+    used = (
+        rows.withColumns(flaws)
+        .unpivot(list(flaws), list(parents), "source", "value")
+        .groupBy("source", "value")
+        .agg(F.count("value").alias("uses"), *(F.count_if(name).alias(name) for name in flaws))
+    )
+    known = stack("source", {name: parent.select(name).distinct().toDF("value") for name, parent in parents.items()})
+    tally = used.join(known.withColumn("known", F.lit(True)), ["source", "value"], "left").selectExpr(
+        *(f"zeroifnull(sum({name})) div {len(parents)} AS {name}" for name in flaws),
+        *(
+            f"zeroifnull(sum(uses) FILTER (WHERE source = '{name}' AND known IS NULL)) AS {name}_relationship"
+            for name in parents
+        ),
+    )
+    finders = {
+        f"{key}_unique": partial(duplicates, rows, key),
+        **{name: partial(nulls, rows, column) for name, column in required.items()},
+        **{f"{name}_relationship": partial(orphans, rows, name, parent, name) for name, parent in parents.items()},
+    }
+    return CheckSuite([tally], finders)

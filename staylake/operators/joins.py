@@ -5,11 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylake.operators.sizing import broadcast_limit, is_small
-from staylake.operators.skew import SALT, Salting
-
-# A row of a Bloom filter is a 64-bit word and its number.
-BYTES_PER_WORD = 16
+from staylake.operators.sizing import is_small
+from staylake.operators.skew import Salting
 
 
 def lookup(
@@ -30,31 +27,7 @@ def lookup(
     keys = [on] if isinstance(on, str) else list(on)
     if is_small(table):
         return rows.join(F.broadcast(table), keys, how)
-    salting = Salting.measure(rows if keys_like is None else keys_like, keys)
-    return salting.split(rows).join(salting.replicate(table), salting.salted_keys, how).drop(SALT)
-
-
-def search(rows: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The rows whose key occurs in a much smaller batch. Few of the other rows are ever shuffled."""
-    candidates = rows if is_small(batch) else probable_matches(rows, batch, key)
-    return lookup(candidates, batch.select(key).distinct(), key, "left_semi", keys_like=rows)
-
-
-def probable_matches(rows: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """All rows whose key occurs in the batch, and some others, by a Bloom filter. `rows` is not shuffled.
-
-    Each key sets three bits in one word. There are only as many words as fit the `broadcast_limit`, so a larger
-    batch lets more rows through but never makes a larger broadcast. At two bytes per key about 4% slip by.
-    """
-    words = broadcast_limit(rows.sparkSession) // BYTES_PER_WORD
-    if words < 1:
-        return rows
-    word = F.pmod(F.xxhash64(key), words)
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(xxhash64({key}), {at}) & 63))" for at in (40, 46, 52)))
-    keys = batch.select(F.col(key).try_cast(rows.schema[key].dataType).alias(key))
-    bloom = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    has_bits = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
-    return rows.join(F.broadcast(bloom), has_bits, "left_semi")
+    return Salting.measure(rows if keys_like is None else keys_like, keys).join(rows, table, how)
 
 
 def enrich(
@@ -76,10 +49,15 @@ def enrich(
 def denormalize(
     fact: DataFrame, dimensions: Sequence[tuple[DataFrame, str]], keys_like: DataFrame | None = None
 ) -> DataFrame:
-    """Left-join each dimension on a key of the fact. The fact keeps its rows and its own keys."""
+    """Left-join each dimension on a key of the fact, as `lookup` does, but with one pass for all hot keys.
+
+    The fact keeps its rows and its own keys.
+    """
+    large = [key for dimension, key in dimensions if not is_small(dimension)]
+    saltings = dict(zip(large, Salting.measure_each(fact if keys_like is None else keys_like, [[k] for k in large])))
     wide = fact
     for dimension, key in dimensions:
-        wide = lookup(wide, dimension, key, keys_like=fact if keys_like is None else keys_like)
+        wide = saltings[key].join(wide, dimension, "left") if key in large else lookup(wide, dimension, key)
     return wide
 
 

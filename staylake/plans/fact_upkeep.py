@@ -102,6 +102,6 @@ def repair_orphans(warehouse: Warehouse) -> DataFrame:
         is_repaired |= found
         for name in (key, measure):
             repaired = repaired.withField(name, F.when(found, F.col(name)).otherwise(F.col(f"stored.{name}")))
-    version = fact.version()
+    position = fact.position()
     fact.upsert(both.where(is_repaired).select(repaired.alias("row")).select("row.*"))
-    return fact.written_since(version)
+    return fact.written_since(position)

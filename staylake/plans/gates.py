@@ -35,8 +35,9 @@ def new_ids_are_unique(new_rows: Mapping[Feed, DataFrame]) -> CheckSuite:
 
 
 def fact_checks(fact: DataFrame, dim_listings: DataFrame, dim_hosts: DataFrame) -> CheckSuite:
-    """The seven checks after a refresh."""
-    return checks.all_of(fact_is_unique(fact), fact_is_filled(fact), fact_is_linked(fact, dim_listings, dim_hosts))
+    """The seven checks after a refresh, counted in one pass over the fact."""
+    parents = {"listing_id": dim_listings, "host_id": dim_hosts}
+    return checks.keyed_table(fact, "booking_id", REQUIRED_FACT_COLUMNS, parents)
 
 
 def fact_is_unique(fact: DataFrame) -> CheckSuite:

@@ -102,11 +102,11 @@ def mart(
 ) -> DataFrame:
     """One wide row per fact row: its frozen measures beside the current attributes of its dimensions.
 
-    Bookings go first, because stored tables that had to be shuffled to be read are then partitioned by their
-    id already. The widest dimension goes last. `keys_like` is as in `lookup`.
+    Bookings go first: they match one to one, and as stored tables bucket by bucket. The widest dimension goes
+    last. `keys_like` is as in `lookup`.
     """
-    dimensions = [(bookings, "booking_id"), (hosts, "host_id"), (listings, "listing_id")]
-    return denormalize(facts, dimensions, keys_like).selectExpr(*MART_COLUMNS)
+    dated, dimensions = facts.join(bookings, "booking_id", "left"), [(hosts, "host_id"), (listings, "listing_id")]
+    return denormalize(dated, dimensions, facts if keys_like is None else keys_like).selectExpr(*MART_COLUMNS)
 
 
 def mart_from_silver(

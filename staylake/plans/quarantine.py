@@ -20,7 +20,8 @@ def evict_keyless(warehouse: Warehouse, feed: Feed) -> int:
     """
     raw, keyless, lacks_id = warehouse.raw(feed), warehouse.keyless(feed), F.isnull(feed.key)
     moved = keyless.append(raw.read().where(lacks_id).exceptAll(keyless.read()))
-    raw.drop_rows(lacks_id)
+    if not raw.read().where(lacks_id).isEmpty():
+        raw.replace(raw.read().where(~lacks_id))
     return moved
 
 

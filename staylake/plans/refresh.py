@@ -15,10 +15,11 @@ from staylake.operators.sizing import scratch_space
 from staylake.plans import gates, models, steps
 from staylake.plans.load import Load, LoadStatus, load_all_feeds
 from staylake.plans.mart import patch_mart, replace_mart
+from staylake.plans.names import publish_names
 from staylake.plans.warehouse import Warehouse
 from staylake.session import concurrently, local_frame, tuned
 from staylake.sources.landing import LandingArea
-from staylake.sources.tables import Table
+from staylake.sources.tables import Table, joint_position
 
 logger = logging.getLogger(__name__)
 
@@ -82,13 +83,15 @@ class RunReport:
         ]
 
 
-def load_and_refresh(landing: LandingArea, root: str, run_time: datetime, options: RunOptions = DEFAULTS) -> RunReport:
-    """Load the new files into the warehouse at `root`, `refresh` it unless a load fails, and log the run."""
-    warehouse = Warehouse(landing.spark, root)
+def load_and_refresh(
+    landing: LandingArea, warehouse: Warehouse, run_time: datetime, options: RunOptions = DEFAULTS
+) -> RunReport:
+    """Load the new files into the warehouse, `refresh` it unless a load fails, and log the run."""
     loads = load_all_feeds(landing, warehouse, run_time)
     has_failed = any(load.status is LoadStatus.FAILED for load in loads)
-    report = replace(RunReport(Stage.LOAD) if has_failed else refresh(warehouse, options=options), loads=loads)
+    report = replace(RunReport(Stage.LOAD) if has_failed else _refresh(warehouse, None, options), loads=loads)
     _log_run(warehouse, run_time, report)
+    publish_names(warehouse)
     return report
 
 
@@ -99,6 +102,12 @@ def refresh(
 
     A failed source check stops the run before any write. Failed fact checks are reported and undo nothing.
     """
+    report = _refresh(warehouse, raw, options)
+    publish_names(warehouse)
+    return report
+
+
+def _refresh(warehouse: Warehouse, raw: Mapping[Feed, DataFrame] | None, options: RunOptions) -> RunReport:
     sources = raw or {feed: warehouse.raw(feed) for feed in FEEDS}
     # The new rows are fixed first, so rows that a pipe adds meanwhile cannot slip past the checks.
     new_rows = {
@@ -112,7 +121,7 @@ def refresh(
     if failures := gate.failures():
         return RunReport(Stage.SOURCE_CHECKS, failures)
     rows_written = {table.name: 0 for table in warehouse.refreshed_tables()} | update_all(warehouse, new_rows, options)
-    failures = stored_fact_checks(warehouse).failures()
+    failures = _fact_failures(warehouse)
     return RunReport(Stage.FACT_CHECKS if failures else None, failures, rows_written)
 
 
@@ -182,6 +191,16 @@ def rebuild(warehouse: Warehouse, raw: Mapping[Feed, DataFrame] | None = None) -
     dimensions = {warehouse.dimension(feed): partial(rebuild_dimension, feed) for feed in FEEDS}
     _write_together(warehouse, {warehouse.fact(): rebuild_fact, **dimensions})
     replace_mart(warehouse)
+    publish_names(warehouse)
+
+
+def _fact_failures(warehouse: Warehouse) -> dict[str, int]:
+    """The failing fact checks. They are run only if one of their tables has changed since they last were."""
+    results = warehouse.fact_check_results()
+    checked = joint_position([warehouse.fact(), warehouse.dimension(LISTINGS), warehouse.dimension(HOSTS)])
+    if results.last_label() != checked:
+        results.replace(stored_fact_checks(warehouse).report(), checked)
+    return {row.check_name: row.failures for row in results.read().collect() if not row.passed}
 
 
 def _log_run(warehouse: Warehouse, run_time: datetime, report: RunReport) -> None:

@@ -56,11 +56,11 @@ def update_fact(warehouse: Warehouse) -> int:
 def update_snapshot(warehouse: Warehouse, feed: Feed) -> int:
     """Close and open versions for the silver rows written since the history last changed.
 
-    Going by silver's version rather than by stamps, this also sees late rows that a rebuild brought in.
+    Going by silver's position rather than by stamps, this also sees late rows that a rebuild brought in.
     """
     silver, history = warehouse.silver(feed), warehouse.snapshot(feed)
-    seen, version = int(history.last_label() or 0), silver.version()
-    if seen == version:
+    seen, position = history.last_label(), silver.position()
+    if seen == position:
         return 0
     written = silver.written_since(seen)
-    return history.upsert(history_changes(history.read_for(written), written, feed.key, STAMP), str(version))
+    return history.upsert(history_changes(history.read_for(written), written, feed.key, STAMP), position)

@@ -1,7 +1,8 @@
-"""Where each table of the warehouse lives. All state is in storage; this object holds none."""
+"""Where each table of the warehouse lives. All state is in storage."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,12 +12,15 @@ from staylake.functions.clock import day_of
 from staylake.operators.history import HISTORY_COLUMNS
 from staylake.plans import models
 from staylake.session import concurrently
-from staylake.sources.tables import KeyedTable, Table
+from staylake.sources.tables import Contents, KeyedTable, Table
+
+T = TypeVar("T", bound=Table)
 
 DEFAULT_LAYER = "staging"
 MART_PARTITION = "booking_month"
 
 FILE_LIST_COLUMNS = {SOURCE_FILE: "string", STAMP: "timestamp_ntz"}
+CHECK_COLUMNS = {"check_name": "string", "failures": "bigint", "passed": "boolean"}
 RUN_LOG_COLUMNS = {
     "run_time": "timestamp_ntz",
     "outcome": "string",
@@ -33,12 +37,29 @@ def loaded_columns(feed: Feed) -> Columns:
     return {**feed.columns, SOURCE_FILE: "string"}
 
 
+class MartTable(KeyedTable):
+    """A keyed table in which each write brings all the rows without an id, since none can be replaced singly."""
+
+    def _read(self, contents: Contents) -> DataFrame:
+        rows = super()._read(contents)
+        if not any(part.keyless for part in contents.parts[:-1]):
+            return rows
+        newest = super()._read(contents._replace(parts=contents.parts[-1:]))
+        return rows.where(~self._is_keyless()).unionByName(newest.where(self._is_keyless()))
+
+
 @dataclass(frozen=True)
 class Warehouse:
-    """The tables under `root`, one folder per layer: staging, bronze, silver, gold, marts and snapshots."""
+    """The tables under `root`, one folder per layer: staging, bronze, silver, gold, marts and snapshots.
+
+    A refresh also names them in Spark's catalog, in a database per layer whose name starts with `catalog_prefix`.
+    Give each warehouse that shares a catalog its own prefix, or None for no names.
+    """
 
     spark: SparkSession
     root: str
+    catalog_prefix: str | None = ""
+    _opened: dict[str, Table] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def path(self, name: str, layer: str | None = None) -> str:
         """The folder of a table in the given layer, or else in the default one."""
@@ -46,7 +67,7 @@ class Warehouse:
 
     def raw(self, feed: Feed) -> Table:
         """Every loaded delivery, with its load stamp and source file."""
-        return Table(self.spark, self.path(feed.raw_name), loaded_columns(feed))
+        return self._open(Table, self.path(feed.raw_name), loaded_columns(feed))
 
     def raw_tables(self) -> dict[Feed, DataFrame]:
         """Every delivery that is loaded by now, per feed."""
@@ -54,46 +75,50 @@ class Warehouse:
 
     def loaded_files(self, feed: Feed) -> Table:
         """The files that the scheduled load has taken, and when."""
-        return Table(self.spark, self.path(f"loaded_{feed.name}_files"), FILE_LIST_COLUMNS)
+        return self._open(Table, self.path(f"loaded_{feed.name}_files"), FILE_LIST_COLUMNS)
 
     def skipped_files(self, feed: Feed) -> Table:
         """The files that the pipe has passed over for their bad values, and when."""
-        return Table(self.spark, self.path(f"skipped_{feed.name}_files"), FILE_LIST_COLUMNS)
+        return self._open(Table, self.path(f"skipped_{feed.name}_files"), FILE_LIST_COLUMNS)
 
     def keyless(self, feed: Feed) -> Table:
         """The deliveries without an id that were taken out of the raw table."""
-        return Table(self.spark, self.path(f"keyless_{feed.raw_name}"), loaded_columns(feed))
+        return self._open(Table, self.path(f"keyless_{feed.raw_name}"), loaded_columns(feed))
 
     def run_log(self) -> Table:
         """How each run of the scheduled job ended, with a row per load, updated table and failed check."""
-        return Table(self.spark, self.path("run_log"), RUN_LOG_COLUMNS, stamp="run_time")
+        return self._open(Table, self.path("run_log"), RUN_LOG_COLUMNS, stamp="run_time")
 
     def bronze(self, feed: Feed) -> Table:
         """The deliveries that a refresh has taken in, unchanged."""
-        return Table(self.spark, self.path(f"bronze_{feed.name}", "bronze"), loaded_columns(feed))
+        return self._open(Table, self.path(f"bronze_{feed.name}", "bronze"), loaded_columns(feed))
 
     def silver(self, feed: Feed) -> KeyedTable:
         """The current row of each id, with its derived column."""
         path = self.path(f"silver_{feed.name}", "silver")
-        return KeyedTable(self.spark, path, models.SILVER_COLUMNS[feed], [feed.key])
+        return self._open(KeyedTable, path, models.SILVER_COLUMNS[feed], [feed.key])
 
     def dimension(self, feed: Feed) -> KeyedTable:
         """The descriptive columns of each id, for the star schema."""
         path, stamp = self.path(f"dim_{feed.name}", "gold"), models.DIMENSION_STAMP[feed]
-        return KeyedTable(self.spark, path, models.DIMENSION_COLUMNS[feed], [feed.key], stamp=stamp)
+        return self._open(KeyedTable, path, models.DIMENSION_COLUMNS[feed], [feed.key], stamp=stamp)
 
     def fact(self) -> KeyedTable:
         """The measures of each booking, as they stood when it was last merged."""
-        return KeyedTable(self.spark, self.path("fact", "gold"), models.FACT_COLUMNS, ["booking_id"])
+        return self._open(KeyedTable, self.path("fact", "gold"), models.FACT_COLUMNS, ["booking_id"])
+
+    def fact_check_results(self) -> Table:
+        """What the checks found in the fact and dimensions as they were last checked."""
+        return self._open(Table, self.path("fact_check_results", "gold"), CHECK_COLUMNS, stamp=None)
 
-    def mart(self) -> KeyedTable:
+    def mart(self) -> MartTable:
         """The "one big table": the fact joined to its dimensions.
 
         Parquet statistics are not used for timestamps without a zone, so it takes a folder per month to let a
         range of booking dates skip the rest.
         """
-        return KeyedTable(
-            self.spark,
+        return self._open(
+            MartTable,
             self.path("obt", "marts"),
             {**models.MART_COLUMNS, MART_PARTITION: "date"},
             ["booking_id"],
@@ -106,7 +131,7 @@ class Warehouse:
         """The type 2 history of silver."""
         path = self.path(f"{feed.name}_snapshot", "snapshots")
         columns = {**models.SILVER_COLUMNS[feed], **HISTORY_COLUMNS}
-        return KeyedTable(self.spark, path, columns, [feed.key, "valid_from"])
+        return self._open(KeyedTable, path, columns, [feed.key, "valid_from"])
 
     def feed_tables(self, feed: Feed) -> list[Table]:
         """The four tables that a refresh derives from this feed alone."""
@@ -123,9 +148,10 @@ class Warehouse:
         return {table.name: count for table, count in zip(tables, counts, strict=True)}
 
     def tables(self) -> list[Table]:
-        """The staging tables and the refreshed ones."""
+        """The staging tables, the logs and the refreshed ones."""
         staging = (self.raw, self.loaded_files, self.skipped_files, self.keyless)
-        return [*(table(feed) for table in staging for feed in FEEDS), self.run_log(), *self.refreshed_tables()]
+        logs = [self.run_log(), self.fact_check_results()]
+        return [*(table(feed) for table in staging for feed in FEEDS), *logs, *self.refreshed_tables()]
 
     def read_mart(self, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
         """The mart, or its bookings in a range of days, for which only those months' folders are read."""
@@ -135,3 +161,7 @@ class Warehouse:
         if last_day:
             rows = rows.where((month <= last_day) & (day <= last_day))
         return rows.drop(MART_PARTITION)
+
+    def _open(self, kind: type[T], path: str, *arguments, **options) -> T:
+        """One object per table, which then lists the table's folder once and not at every step."""
+        return self._opened.setdefault(path, kind(self.spark, path, *arguments, **options))

@@ -26,9 +26,9 @@ def _bronze(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     warehouse, raw = new_warehouse(spark), Exports(spark, data_dir).raw(feed)
     bronze, pieces = warehouse.bronze(feed), []
     for run in RUNS:
-        version = bronze.version()
+        position = bronze.position()
         steps.update_bronze(warehouse, feed, run.seen(raw))
-        pieces.append(bronze.written_since(version).select(*feed.columns, F.lit(run.number).alias("run_no")))
+        pieces.append(bronze.written_since(position).select(*feed.columns, F.lit(run.number).alias("run_no")))
     return union_all(pieces)
 
 
@@ -189,13 +189,12 @@ def booking_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def patched_booking_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The wide table of the bookings that have an id, kept by writing only the rows that each run changes."""
-    raw = Exports(spark, data_dir).raw_tables()
-    return _mart(spark, {**raw, BOOKINGS: raw[BOOKINGS].dropna(subset=["booking_id"])}, patch_mart)
+    """The same wide table, kept by writing only the rows that each run changes."""
+    return _mart(spark, Exports(spark, data_dir).raw_tables(), patch_mart)
 
 
 BOOKING_MART_SQL = f"WITH {MODEL_VIEWS} {mart_of('stored_fact')}"
-PATCHED_BOOKING_MART_SQL = f"{BOOKING_MART_SQL} WHERE f.booking_id IS NOT NULL"
+PATCHED_BOOKING_MART_SQL = BOOKING_MART_SQL
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,8 +56,8 @@ RUNS = (
 
 
 def new_warehouse(spark: SparkSession) -> Warehouse:
-    """An empty warehouse in the shared working folder."""
-    return Warehouse(spark, working_folder(spark, "warehouse"))
+    """An empty warehouse in the shared working folder, which leaves the catalog's table names alone."""
+    return Warehouse(spark, working_folder(spark, "warehouse"), catalog_prefix=None)
 
 
 def exported_market(spark: SparkSession, data_dir: str) -> Market:

@@ -1,73 +1,53 @@
-"""Parquet tables whose writes are all-or-nothing.
+"""Partitioned Parquet tables whose writes are all-or-nothing.
 
-Plain Parquet has no atomic overwrite and no MERGE. So every write goes to a new subfolder, a *part*, and
-counts only once an empty marker file names it. A write that dies half-way leaves a folder that nobody
-reads. The marker's name also carries the part's row count and newest stamp, so an incremental run finds
-its high-water mark and its new rows without opening old data.
-
-A table has one writer at a time. Published parts are never deleted; `Table.unused` lists what may be.
+Plain Parquet has no atomic overwrite and no MERGE. So every write makes a new partition, a *part*, and counts
+only once the list of the table's parts is published anew. A write that dies half-way leaves a folder that nobody
+reads. Published parts are never deleted; `Table.unused` lists what may be.
 """
 
+import json
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import KW_ONLY, dataclass
-from datetime import datetime, timedelta
+from datetime import datetime
 from functools import cached_property
-from itertools import dropwhile
-from typing import Self
-from urllib.parse import quote, unquote
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from staylake.feeds import STAMP, Columns, ddl
-from staylake.folders import Folder
+from staylake.folders import Folder, NumberedNotes
 from staylake.functions.clock import timestamp_literal
 from staylake.operators.high_water import FLOOR
-from staylake.operators.joins import search
-from staylake.operators.merge import greatest_per_key, union_all, without_replaced
+from staylake.operators.merge import greatest_per_key, without_replaced
 from staylake.operators.sizing import input_bytes, is_small, materialize
 from staylake.operators.skew import is_hot
 from staylake.session import empty_frame
+from staylake.sources.layout import PART, Layout, wanted_buckets
 
-MARKERS = "_published"
-MICROSECOND = timedelta(microseconds=1)
-
-# The stored column that tells which write of a keyed table brought a row.
-WRITTEN_IN = "_version"
+PUBLISHED = "_published"
 # A table that is this many times the size of a batch is searched for the batch's ids rather than joined whole.
 SEARCH_RATIO = 10
 
 
-@dataclass(frozen=True)
-class Part:
-    """A written folder of `rows`, of which `keyless` have no id.
-
-    It stands for the `span` writes up to the one numbered `version`. So an append has a span of 1, and a part
-    that holds the whole table has its version as its span.
-    """
+class Part(NamedTuple):
+    """A partition of `rows`, of which `keyless` have no id. Names are unique, and sort in the order of writing."""
 
-    version: int
-    span: int
+    name: str
     rows: int
     keyless: int
     high_water: datetime | None
-    folder: str
-    label: str
 
-    @property
-    def marker(self) -> str:
-        """The name of the file that publishes the part. Such names sort by version and then by span."""
-        micros = "" if self.high_water is None else (self.high_water - datetime.min) // MICROSECOND
-        counts = f"{self.version:09d}_{self.span:09d}_{self.rows}_{self.keyless}"
-        return f"{counts}_{micros}_{self.folder}_{quote(self.label, safe='')}"
 
-    @classmethod
-    def from_marker(cls, marker: str) -> Self:
-        """The part that a `marker` stands for."""
-        *counts, micros, folder, label = marker.split("_", 6)
-        high_water = datetime.min + int(micros) * MICROSECOND if micros else None
-        return cls(*map(int, counts), high_water, folder, unquote(label))
+class Contents(NamedTuple):
+    """What a table consists of after `version` writes. The `number` also counts compactions."""
+
+    number: int = 0
+    version: int = 0
+    label: str = ""
+    buckets: int = 0
+    parts: Sequence[Part] = ()
 
 
 @dataclass(frozen=True, eq=False)
@@ -76,7 +56,8 @@ class Table:
 
     `stamp` is the column that the high-water mark follows. With `partition_by`, each part has a folder per
     value of those columns, whose files are ordered by `sort_by`. A write may carry a `label`, such as the id
-    of a micro-batch; it is skipped if the last write had the same one, which makes a retry harmless.
+    of a micro-batch; it is skipped if that is the `last_label`, which makes a retry harmless. Once `max_parts`
+    have piled up, the next write compacts them.
     """
 
     spark: SparkSession
@@ -86,6 +67,7 @@ class Table:
     stamp: str | None = STAMP
     partition_by: Sequence[str] = ()
     sort_by: Sequence[str] = ()
+    max_parts: int = 24
 
     @property
     def name(self) -> str:
@@ -97,52 +79,47 @@ class Table:
         """The name of the folder that the table is in."""
         return self.path.split("/")[-2]
 
-    def parts(self) -> list[Part]:
-        """The published parts that make up the table now, oldest first."""
-        parts = []
-        for part in map(Part.from_marker, sorted(self._markers.names(), reverse=True)):
-            if not parts or part.version <= parts[-1].version - parts[-1].span:
-                parts.append(part)
-        return parts[::-1]
+    def contents(self) -> Contents:
+        """What is published now."""
+        *fields, parts = json.loads(self._published.latest() or json.dumps(Contents()))
+        return Contents(*fields, [Part(*counts, stamp and datetime.fromisoformat(stamp)) for *counts, stamp in parts])
+
+    def parts(self) -> Sequence[Part]:
+        """The published parts, oldest first."""
+        return self.contents().parts
 
     def version(self) -> int:
         """The number of writes published so far."""
-        parts = self.parts()
-        return parts[-1].version if parts else 0
+        return self.contents().version
 
     def last_label(self) -> str:
-        """The label of the last published write; empty if it had none."""
-        parts = self.parts()
-        return parts[-1].label if parts else ""
+        """The label of the last published write that had one."""
+        return self.contents().label
+
+    def position(self) -> str:
+        """Identifies the present content. Unlike a version, it never recurs in a table that is lost and made anew."""
+        return " ".join(part.name for part in self.parts())
 
     def high_water(self) -> datetime | None:
         """The newest stamp stored, None if there is none."""
         return max((part.high_water for part in self.parts() if part.high_water), default=None)
 
     def count(self) -> int:
-        """The number of rows, from the markers."""
+        """The number of rows, without a scan."""
         return sum(part.rows for part in self.parts())
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the returned frame."""
-        return self._read(self.parts())
+        return self._read(self.contents())
 
     def read_after(self, mark: datetime) -> DataFrame:
         """The rows stamped strictly after `mark`. Parts before the first that has any are not opened."""
-        parts = self.parts()
-        newer = (i for i, part in enumerate(parts) if part.high_water and part.high_water > mark)
-        return self._read(parts[next(newer, len(parts)) :]).where(F.col(self.stamp) > timestamp_literal(mark))
+        rows = self._read_from(lambda part: bool(part.high_water and part.high_water > mark))
+        return rows.where(F.col(self.stamp) > timestamp_literal(mark))
 
-    def written_since(self, version: int) -> DataFrame:
-        """The rows written after the table had this version, and any that were compacted with them."""
-        if self.is_rewritten_since(version):
-            return self.read()
-        return self._read([part for part in self.parts() if part.version > version])
-
-    def is_rewritten_since(self, version: int) -> bool:
-        """Whether none of the parts of that version is left. A table that was lost and made anew counts again."""
-        parts = self.parts()
-        return not (parts and parts[0].version <= version <= parts[-1].version)
+    def written_since(self, position: str) -> DataFrame:
+        """The rows written after the table had this `position`, and any that were compacted with them."""
+        return self._read_from(lambda part: part.name not in position)
 
     def pending(self, source: "Table | DataFrame") -> DataFrame:
         """The source rows that an incremental run takes: all at first, then those above this table's mark."""
@@ -157,7 +134,7 @@ class Table:
         return (self.high_water() or datetime.min) > (other.high_water() or datetime.min)
 
     def has_caught_up(self, source: "Table | DataFrame") -> bool:
-        """Whether the markers alone show that nothing is `pending`, which saves an idle run its Spark jobs."""
+        """Whether the marks alone show that nothing is `pending`, which saves an idle run its Spark jobs."""
         return isinstance(source, Table) and self.version() > 0 and not source.is_ahead_of(self)
 
     def append(self, rows: DataFrame, label: str = "") -> int:
@@ -169,181 +146,155 @@ class Table:
 
         This lets a caller validate rows in the pass that writes them, by observing them.
         """
-        part = self.stage(rows)
-        if accept():
-            self.publish(part)
-        else:
-            self._discard(part)
-        return part.rows
+        return self._write(rows, accept=accept)
 
     def replace(self, rows: DataFrame, label: str = "") -> int:
         """Make the rows the table's only content, and return their number. They may be read from it."""
         return self._write(rows, label, whole=True)
 
-    def drop_rows(self, condition: Column) -> None:
-        """Leave out the rows that meet the condition. Parts before the first that has one are not rewritten."""
-        parts = self.parts()
-        hits = self._scan(parts, self.columns).where(condition).select(F.input_file_name()).distinct()
-        folders = {step for (uri,) in hits.collect() for step in uri.split("/")}
-        if affected := list(dropwhile(lambda part: part.folder not in folders, parts)):
-            kept = self._read(affected).where(~condition.eqNullSafe(True))
-            span, last = sum(part.span for part in affected), affected[-1]
-            self.publish(self._store(kept, last.version + 1, span + 1, last.label))
-
-    def stage(self, rows: DataFrame, label: str = "", whole: bool = False) -> Part:
-        """Write the next part, which adds to the table or is the `whole` of it. No reader sees it yet."""
-        version = self.version() + 1
-        return self._store(rows, version, version if whole else 1, label)
-
-    def publish(self, part: Part) -> None:
-        """Make a staged part visible."""
-        if part.version != self.version() + 1:
+    def stage(self, rows: DataFrame, label: str = "", after: Contents | None = None) -> Contents:
+        """Write the part that comes `after` these contents, by default the present ones. No reader sees it yet."""
+        after, rows = after or self.contents(), rows.selectExpr(*self.columns)
+        if dict(rows.dtypes) != dict(self.columns):
+            raise TypeError(f"{self.name} takes ({ddl(self.columns)}), not ({ddl(dict(rows.dtypes))}).")
+        name, written = f"{after.number + 1:09d}-{uuid.uuid4().hex}", Observation()
+        layout = self.layout(after.buckets if after.parts else self._buckets_for(rows))
+        rows = layout.arranged(rows).observe(
+            written,
+            F.count("*").alias("rows"),
+            F.count_if(self._is_keyless()).alias("keyless"),
+            F.max(self.stamp or timestamp_literal(None)).alias("high_water"),
+        )
+        layout.write(rows, name)
+        parts = [*after.parts, Part(name, **written.get)]
+        return Contents(after.number + 1, after.version + 1, label or after.label, layout.buckets, parts)
+
+    def publish(self, staged: Contents) -> None:
+        """Make staged contents visible. Of two jobs that build on the same contents, only one succeeds."""
+        if not self._published.claim(staged.number, json.dumps(staged, default=str)):
             raise RuntimeError(f"Another job wrote to {self.name} during this write, which is not published.")
-        self._markers.touch(part.marker)
 
     def compact(self) -> None:
-        """Rewrite the recent parts as one. The table's rows and version stay the same.
-
-        A part that outweighs all later ones together is left alone, so old data is seldom written again. Of
-        three parts or more, though, at least the last two are taken.
-        """
-        parts = recent = self.parts()
-        while len(recent) > 1 and recent[0].rows > sum(part.rows for part in recent[1:]):
-            recent = recent[1:]
-        if len(recent) == 1 and len(parts) > 2:
-            recent = parts[-2:]
-        if len(recent) > 1:
-            span, last = sum(part.span for part in recent), recent[-1]
-            self._markers.touch(self._store(self._read(recent), last.version, span, last.label).marker)
+        """Rewrite the recent parts as one. A part that outweighs all later ones together is left alone."""
+        now, first = self.contents(), 0
+        while first < len(now.parts) - 2 and now.parts[first].rows > sum(p.rows for p in now.parts[first + 1 :]):
+            first += 1
+        if len(now.parts) > 2:
+            self._rewrite_from(first, now)
 
     def unused(self) -> list[str]:
-        """Replaced and never published parts and their markers: safe to delete while no job is running."""
-        parts = self.parts()
-        entries = Folder(self.spark, self.path).names() + [f"{MARKERS}/{name}" for name in self._markers.names()]
-        needed = {MARKERS, *(part.folder for part in parts), *(f"{MARKERS}/{part.marker}" for part in parts)}
-        return sorted(f"{self.path}/{entry}" for entry in entries if entry not in needed)
+        """Replaced and never published parts, and outdated lists of parts: safe to delete while no job is running."""
+        needed = {PUBLISHED, *(f"{PART}={part.name}" for part in self.parts())}
+        entries = [name for name in Folder(self.spark, self.path).names() if name not in needed]
+        entries += [f"{PUBLISHED}/{name}" for name in self._published.outdated()]
+        return sorted(f"{self.path}/{entry}" for entry in entries)
+
+    def layout(self, buckets: int) -> Layout:
+        """How Spark stores the parts."""
+        return Layout(self.spark, self.path, self.columns, self.partition_by, self.sort_by)
 
     @cached_property
-    def _markers(self) -> Folder:
-        return Folder(self.spark, f"{self.path}/{MARKERS}")
+    def _published(self) -> NumberedNotes:
+        return NumberedNotes(self.spark, f"{self.path}/{PUBLISHED}")
 
-    def _write(self, rows: DataFrame, label: str, whole: bool = False) -> int:
+    def _write(
+        self, rows: DataFrame, label: str = "", whole: bool = False, accept: Callable[[], bool] = lambda: True
+    ) -> int:
         if label and label == self.last_label():
             return 0
-        part = self.stage(rows, label, whole)
+        if not whole and len(self.parts()) >= self.max_parts:
+            self.compact()
+        staged = self.stage(rows, label, self.contents()._replace(parts=()) if whole else None)
+        part = staged.parts[-1]
         # Adding no rows to an existing table leaves it, and its version, as it is.
-        if part.rows or part.span == part.version:
-            self.publish(part)
+        if accept() and (part.rows or len(staged.parts) == 1):
+            self.publish(staged)
         else:
-            self._discard(part)
+            Folder(self.spark, self.path).remove_child(f"{PART}={part.name}")
         return part.rows
 
-    def _store(self, rows: DataFrame, version: int, span: int, label: str) -> Part:
-        rows = rows.selectExpr(*self.columns)
-        if dict(rows.dtypes) != dict(self.columns):
-            raise TypeError(f"{self.name} takes ({ddl(self.columns)}), not ({ddl(dict(rows.dtypes))}).")
-        if self.partition_by:
-            # A rebalance splits a large partition over many tasks and, unlike a range shuffle, takes no sample.
-            rows = rows.hint("rebalance", *self.partition_by).sortWithinPartitions(*self.partition_by, *self.sort_by)
-        folder, written = uuid.uuid4().hex, Observation()
-        rows = rows.observe(
-            written,
-            F.count("*").alias("rows"),
-            F.count_if(self._is_keyless()).alias("keyless"),
-            F.max(self.stamp or timestamp_literal(None)).alias("high_water"),
-        )
-        self._as_stored(rows, version).write.partitionBy(*self.partition_by).parquet(f"{self.path}/{folder}")
-        return Part(version, span, folder=folder, label=label, **written.get)
+    def _rewrite_from(self, first: int, now: Contents) -> None:
+        rows = self._read(now._replace(parts=now.parts[first:]))
+        self.publish(self.stage(rows, after=now._replace(parts=now.parts[:first]))._replace(version=now.version))
 
-    def _discard(self, part: Part) -> None:
-        """Remove a part that this job has just staged and will not publish."""
-        Folder(self.spark, self.path).remove_child(part.folder)
+    def _buckets_for(self, rows: DataFrame) -> int:
+        return 0
 
     def _is_keyless(self) -> Column:
         return F.lit(False)
 
-    def _as_stored(self, rows: DataFrame, version: int) -> DataFrame:
-        return rows
+    def _read_from(self, is_first: Callable[[Part], bool]) -> DataFrame:
+        now = self.contents()
+        first = next((number for number, part in enumerate(now.parts) if is_first(part)), len(now.parts))
+        return self._read(now._replace(parts=now.parts[first:]))
 
-    def _read(self, parts: Sequence[Part]) -> DataFrame:
-        return self._scan(parts, self.columns)
+    def _read(self, contents: Contents) -> DataFrame:
+        return self._scan(contents.parts, contents.buckets).selectExpr(*self.columns)
 
-    def _scan(self, parts: Sequence[Part], columns: Columns) -> DataFrame:
-        folders = [f"{self.path}/{part.folder}" for part in parts if part.rows]
-        if not folders:
-            return empty_frame(self.spark, columns)
-        reader = self.spark.read.schema(ddl(columns))
-        # Spark discovers partition folders under one root at a time.
-        return union_all(map(reader.parquet, folders)) if self.partition_by else reader.parquet(*folders)
+    def _scan(self, parts: Sequence[Part], buckets: int) -> DataFrame:
+        names = [part.name for part in parts if part.rows]
+        return self.layout(buckets).scan(names) if names else empty_frame(self.spark, {**self.columns, PART: "string"})
 
 
 @dataclass(frozen=True, eq=False)
 class KeyedTable(Table):
     """A table with one row per key, kept by upserts. The first key column is called the id.
 
-    An upsert writes only its own rows, and readers drop the rows that it replaced. Once `max_parts` have
-    piled up, the next upsert compacts them. So no run rewrites the whole table for an hour's changes.
+    An upsert writes only its own rows, and readers drop the rows that it replaced. Unless it is small enough to
+    broadcast, the table is bucketed by its key, so neither that nor a join or aggregate on the key shuffles it.
     """
 
     keys: Sequence[str]
-    _: KW_ONLY
-    max_parts: int = 24
 
     def count(self) -> int:
         """The number of rows. Only a scan can tell how many of them later parts have replaced."""
         return self.read().count() if len(self.parts()) > 1 else super().count()
 
-    def has_keyless_rows(self) -> bool:
-        """Whether any row lacks an id. No upsert can replace such a row."""
-        return any(part.keyless for part in self.parts())
-
     def append(self, rows: DataFrame, label: str = "") -> int:
         """Refuse, because an append could store a key twice."""
         raise TypeError(f"{self.name} is kept by upserts.")
 
     def upsert(self, rows: DataFrame, label: str = "") -> int:
         """Replace or insert the rows, which hold each non-null key once at most; return their number."""
-        if len(self.parts()) >= self.max_parts:
-            self.compact()
-        return self._write(rows, label)
+        written, now = self._write(rows, label), self.contents()
+        if written and len(now.parts) > 1 and not now.buckets and self._buckets_for(self.read_unmerged()):
+            self._rewrite_from(0, now)
+        return written
 
     def read_unmerged(self) -> DataFrame:
         """All stored rows, replaced ones too. This needs no join, and serves wherever too many rows do no harm."""
-        return self._scan_versioned(self.parts())
+        now = self.contents()
+        return self._scan(now.parts, now.buckets)
 
     def read_for(self, batch: DataFrame) -> DataFrame:
-        """At least the rows whose id occurs in the batch, for joining the two.
-
-        A large table is first searched for the ids of a small batch, so that only the matches are merged
-        and joined.
-        """
-        stored = self.read_unmerged()
+        """At least the rows whose id occurs in the batch, for joining the two. A small batch gets just those."""
+        stored = self.read()
         if is_small(stored) or input_bytes(stored) <= SEARCH_RATIO * input_bytes(batch):
-            return self.read()
-        found = materialize(search(stored, batch, self.keys[0]))
-        return self._merged(found, found)
+            return stored
+        return materialize(stored.join(batch.select(self.keys[0]).distinct(), self.keys[0], "left_semi"))
+
+    def layout(self, buckets: int) -> Layout:
+        return Layout(self.spark, self.path, self.columns, self.partition_by, self.sort_by, self.keys, buckets)
+
+    def _buckets_for(self, rows: DataFrame) -> int:
+        return 0 if self.partition_by or is_small(rows) else wanted_buckets(self.spark)
 
     def _is_keyless(self) -> Column:
         return F.isnull(self.keys[0])
 
-    def _as_stored(self, rows: DataFrame, version: int) -> DataFrame:
-        return rows.selectExpr("*", f"{version} AS {WRITTEN_IN}")
-
-    def _read(self, parts: Sequence[Part]) -> DataFrame:
+    def _read(self, contents: Contents) -> DataFrame:
+        parts = contents.parts
         if len(parts) < 2:
-            return self._scan(parts, self.columns)
-        rows, later = self._scan_versioned(parts), self._scan_versioned(parts[1:])
+            return super()._read(contents)
+        rows, later = self._scan(parts, contents.buckets), self._scan(parts[1:], contents.buckets)
         if not is_hot(self.spark, sum(part.keyless for part in parts), sum(part.rows for part in parts)):
             return self._merged(rows, later)
         # Nothing replaces a row without an id, and in the join all of them would meet in one task.
-        keyless = rows.where(self._is_keyless()).select(*self.columns)
+        keyless = self._scan(parts, buckets=0).where(self._is_keyless()).select(*self.columns)
         return self._merged(rows.where(~self._is_keyless()), later).unionByName(keyless)
 
-    def _scan_versioned(self, parts: Sequence[Part]) -> DataFrame:
-        return self._scan(parts, {**self.columns, WRITTEN_IN: "int"})
-
     def _merged(self, rows: DataFrame, later: DataFrame) -> DataFrame:
-        return without_replaced(rows, later, self.keys, WRITTEN_IN).selectExpr(*self.columns)
+        return without_replaced(rows, later, self.keys, PART).selectExpr(*self.columns)
 
 
 class LatestTable(KeyedTable):
@@ -359,3 +310,8 @@ class LatestTable(KeyedTable):
 
     def _merged(self, rows: DataFrame, later: DataFrame) -> DataFrame:
         return greatest_per_key(rows.selectExpr(*self.columns), self.keys, [self.stamp])
+
+
+def joint_position(tables: Sequence[Table]) -> str:
+    """Identifies the present content of several tables, as a label for what is made from them."""
+    return ",".join(table.position() for table in tables)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from staylake.feeds import FEEDS, Columns, Feed
 from staylake.session import local_frame
 from staylake.sources.landing import LandingArea
-from staylake.sources.tables import Part, Table
+from staylake.sources.tables import Contents, Table
 
 TABLES = ("raw_hosts", "raw_listings", "raw_bookings", "piped_bookings", "landing_files")
 SPARK_TYPES = {"VARCHAR": "string", "TIMESTAMP": "timestamp_ntz", "INTEGER": "int"}
@@ -84,10 +84,10 @@ def crash_before_publishing(table_name: str) -> Iterator[None]:
     """Expect the block to die just before a write to this table takes effect."""
     publish = Table.publish
 
-    def publish_or_die(table: Table, part: Part) -> None:
+    def publish_or_die(table: Table, staged: Contents) -> None:
         if table.name == table_name:
             raise Crash(f"died writing {table_name}")
-        publish(table, part)
+        publish(table, staged)
 
     with (
         mock.patch.object(Table, "publish", publish_or_die),

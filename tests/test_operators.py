@@ -13,7 +13,7 @@ from staylake.operators import checks, history
 from staylake.operators.components import component_roots
 from staylake.operators.high_water import newer_than
 from staylake.operators.history import OPEN_END
-from staylake.operators.joins import enrich, lookup, probable_matches, search
+from staylake.operators.joins import enrich, lookup
 from staylake.operators.merge import deduplicate, upsert
 from staylake.operators.running import highest, total, with_running
 from staylake.operators.skew import Salting
@@ -73,15 +73,6 @@ def test_lookup_spreads_a_key_that_holds_a_third_of_the_rows(spark, hot_key):
     assert max(per_task) < 2 * 60_000 / 20
 
 
-@pytest.mark.parametrize(("limit", "most_candidates"), [("10000", 11_000), ("16", 100_000), ("-1", 100_000)])
-def test_a_search_finds_every_match_whatever_the_broadcast_limit(spark, limit, most_candidates):
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
-    rows, batch = (session.range(0, 100_000, step).selectExpr("string(nullif(id, 0)) AS key") for step in (1, 20))
-    assert probable_matches(rows, batch, "key").count() <= most_candidates
-    assert rows_of(search(rows, batch.union(batch), "key")) == rows_of(batch.dropna())
-
-
 @pytest.mark.parametrize(("row_type", "table_type"), [("int", "bigint"), ("bigint", "int")])
 def test_keys_of_different_widths_match_although_their_hashes_differ(spark, row_type, table_type):
     session = spark.newSession()
@@ -89,7 +80,6 @@ def test_keys_of_different_widths_match_although_their_hashes_differ(spark, row_
     rows = session.range(300).selectExpr(f"{row_type}(if(id < 100, id, 7)) AS key", "id")
     table = session.range(100).selectExpr(f"{table_type}(id) AS key")
     assert lookup(rows, table, "key", "inner").count() == 300
-    assert probable_matches(rows, table, "key").count() == 300
 
 
 def test_evenly_spread_keys_are_not_salted(spark_at_scale):
@@ -97,6 +87,13 @@ def test_evenly_spread_keys_are_not_salted(spark_at_scale):
     assert Salting.measure(spark_at_scale.range(0), ["id"]).pieces == {}
 
 
+def test_several_keys_are_measured_in_one_pass_as_they_are_alone(spark_at_scale):
+    rows = spark_at_scale.range(9000).selectExpr("if(id % 3 = 0, 0, id) AS a", "id AS b", "id % 2 AS c")
+    together = Salting.measure_each(rows, [["a"], ["b"], ["c"]])
+    assert together == [Salting.measure(rows, [key]) for key in "abc"]
+    assert [len(salting.pieces) for salting in together] == [1, 0, 2]
+
+
 def test_a_missing_link_nulls_the_rest_of_a_chain(either_spark):
     def table(columns: str, *rows: tuple):
         return local_frame(either_spark, rows, dict.fromkeys(columns.split(), "int"))

@@ -1,14 +1,18 @@
 """The refresh: its gates, what it keeps frozen, and how it gets over being cut short."""
 
+import re
 import shutil
 from datetime import date
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from staylake.feeds import BOOKINGS, HOSTS, LISTINGS
+from staylake.folders import Folder
 from staylake.plans import snapshots, steps
 from staylake.plans.mart import patch_mart
+from staylake.plans.names import publish_names
 from staylake.plans.refresh import (
     Outcome,
     RunOptions,
@@ -24,6 +28,7 @@ from staylake.queries.loading import LOAD_HISTORY_SQL
 from staylake.queries.quality import history_checks
 from staylake.queries.refreshes import refresh_stage_report
 from staylake.queries.replay import RUNS
+from staylake.sources.layout import Layout
 from tests.helpers import (
     at,
     booking,
@@ -76,6 +81,43 @@ def test_a_repeated_run_writes_nothing(spark, refreshed):
     assert [table.version() for table in refreshed.refreshed_tables()] == versions
 
 
+def test_an_idle_run_lists_each_table_once_and_does_not_scan_the_fact(spark, refreshed):
+    reopened = Warehouse(spark, refreshed.root, catalog_prefix=None)
+    with (
+        mock.patch.object(Folder, "names", autospec=True, side_effect=Folder.names) as listings,
+        mock.patch.object(Layout, "scan", autospec=True, side_effect=Layout.scan) as scans,
+    ):
+        assert refresh(reopened, raw_tables(spark, *FIRST_LOAD, *SECOND_LOAD)).outcome is Outcome.SUCCEEDED
+    assert listings.call_count == len(reopened.refreshed_tables()) + 1
+    assert [call.args[0].path for call in scans.call_args_list] == [reopened.fact_check_results().path]
+
+
+def test_large_tables_are_merged_joined_and_checked_within_their_buckets(spark_at_scale, tmp_path):
+    warehouse = Warehouse(spark_at_scale, str(tmp_path), catalog_prefix="large_")
+    for rows in (FIRST_LOAD, FIRST_LOAD + SECOND_LOAD):
+        refresh(warehouse, raw_tables(spark_at_scale, *rows))
+
+    joined = warehouse.fact().read().join(warehouse.dimension(BOOKINGS).read(), "booking_id", "left")
+    by_name = spark_at_scale.sql("SELECT * FROM large_gold.fact LEFT JOIN large_gold.dim_bookings USING (booking_id)")
+    assert "Exchange" not in physical_plan(joined) + physical_plan(by_name)
+    assert rows_of(joined) == rows_of(by_name)
+    assert rows_of(joined, "booking_id", "total_booking_amount") == [("amended", 330), ("kept", 230)]
+
+    checks = physical_plan(stored_fact_checks(warehouse).report())
+    assert len(re.findall(r"^\(\d+\) Scan .*staylake_fact_", checks, re.MULTILINE)) == 2
+    assert "hashpartitioning(booking_id" not in checks
+
+
+def test_any_session_reads_the_published_tables_by_name(spark, warehouse):
+    other = spark.newSession()
+    for rows in (FIRST_LOAD, FIRST_LOAD + SECOND_LOAD):
+        refresh(warehouse, raw_tables(spark, *rows))
+        warehouse.mart().stage(warehouse.mart().read())
+        assert rows_of(other.table("marts.obt")) == rows_of(warehouse.mart().read())
+    named = {table.name: rows_of(other.table(f"{table.layer}.{table.name}")) for table in warehouse.refreshed_tables()}
+    assert named == contents(warehouse)
+
+
 def test_a_range_of_days_reads_only_its_months_of_the_mart(refreshed):
     july = refreshed.read_mart(date(2026, 6, 15), date(2026, 7, 1))
     assert rows_of(july, "booking_id") == [("amended",)]
@@ -105,11 +147,13 @@ def test_a_patch_writes_just_the_bookings_that_a_load_touches(spark, warehouse):
     assert (len(warehouse.mart().parts()), rows_of(warehouse.read_mart()), patch_mart(warehouse)) == (1, patched, 0)
 
 
-def test_the_mart_is_replaced_where_a_patch_would_be_wrong(spark, warehouse):
+def test_a_patch_renews_the_rows_without_an_id_and_gives_way_where_it_would_be_wrong(spark, warehouse):
     keyless = (*FIRST_LOAD, booking(None, "03-01"))
     for rows in (keyless, (*keyless, listing(1, "03-02", city="Port Ash"))):
         update_all(warehouse, raw_tables(spark, *rows), RunOptions(patch_mart=True))
-    assert rows_of(warehouse.read_mart(), "city") == [("Port Ash",)] * 3
+    publish_names(warehouse)
+    assert rows_of(warehouse.read_mart(), "city") == rows_of(spark.table("marts.obt"), "city") == [("Port Ash",)] * 3
+    assert len(warehouse.mart().parts()) == 2
 
     warehouse.fact().replace(warehouse.fact().read().where("booking_id = 'kept'"))
     patch_mart(warehouse)
@@ -168,16 +212,16 @@ def test_the_later_file_wins_a_repeat_does_nothing_and_a_bad_file_stops_the_run(
     land(landing, "hosts/hosts_2.csv", "1,Ann")
     land(landing, "listings/listings.csv", "1,1")
     land(landing, "bookings/bookings.csv", "a,1,2026-05-10,2,100,20,10")
-    assert load_and_refresh(landing, warehouse.root, at("03-01")).outcome is Outcome.SUCCEEDED
+    assert load_and_refresh(landing, warehouse, at("03-01")).outcome is Outcome.SUCCEEDED
     assert rows_of(warehouse.read_mart(), "host_name") == [("Ann",)]
 
     versions = [table.version() for table in warehouse.tables()]
-    load_and_refresh(landing, warehouse.root, at("03-01"))
+    load_and_refresh(landing, warehouse, at("03-01"))
     assert [table.version() for table in warehouse.tables()] == versions
 
     land(landing, "hosts/hosts_3.csv", "1,Eve")
     land(landing, "listings/listings_2.csv", "not a number")
-    assert load_and_refresh(landing, warehouse.root, at("03-02")).failed_stage is Stage.LOAD
+    assert load_and_refresh(landing, warehouse, at("03-02")).failed_stage is Stage.LOAD
     assert (warehouse.raw(HOSTS).count(), warehouse.bronze(HOSTS).count()) == (3, 2)
 
 
@@ -213,6 +257,14 @@ def test_history_goes_on_from_a_silver_table_that_was_made_anew(spark, warehouse
     assert rows_of(versions, "valid_from") == [(at("03-01"),), (at("05-01"),)]
 
 
+def test_history_sees_a_new_silver_table_that_has_had_as_many_writes_as_the_lost_one(spark, warehouse, tmp_path):
+    update_all(warehouse, raw_tables(spark, *FIRST_LOAD))
+    damaged = Warehouse(spark, str(tmp_path / "damaged"))
+    shutil.copytree(warehouse.root, damaged.root, ignore=shutil.ignore_patterns("silver_listings"))
+    update_all(damaged, raw_tables(spark, *FIRST_LOAD, *SECOND_LOAD))
+    assert rows_of(damaged.snapshot(LISTINGS).read(), "price_per_night") == [(90,), (250,)]
+
+
 def test_a_fact_that_was_first_built_empty_still_fills(spark, warehouse):
     for rows in (FIRST_LOAD[:2], FIRST_LOAD):
         for feed in (LISTINGS, BOOKINGS):

@@ -1,8 +1,10 @@
 """Stored tables: atomic writes, high-water marks, upserts and compaction."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from pathlib import Path
 from random import Random
+from threading import Barrier
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -30,8 +32,14 @@ def table(spark, tmp_path) -> Table:
 
 
 @pytest.fixture
-def keyed(spark, tmp_path) -> KeyedTable:
-    return KeyedTable(spark, str(tmp_path / "state"), COLUMNS, ["id"], max_parts=3)
+def keyed(either_spark, tmp_path) -> KeyedTable:
+    """Once small and once bucketed, in a folder whose name needs quoting."""
+    return KeyedTable(either_spark, str(tmp_path / "Ann's 100% é" / "state"), COLUMNS, ["id"], max_parts=3)
+
+
+@pytest.fixture
+def delta(keyed):
+    return lambda *values: local_frame(keyed.spark, values, COLUMNS)
 
 
 def test_a_table_is_empty_until_written(table):
@@ -71,19 +79,9 @@ def test_a_table_can_be_replaced_from_itself_while_it_is_being_read(table, rows)
     assert (before.count(), table.count(), table.high_water()) == (2, 1, MARCH)
 
 
-def test_dropping_rows_rewrites_only_from_the_first_part_that_has_one(table, rows):
-    table.drop_rows(F.col("value") == "bad")
-    for batch in ([(1, "good", MARCH)], [(2, "bad", MAY), (3, None, APRIL)], [(4, "good", APRIL)]):
-        table.append(rows(*batch), label=f"batch {batch[0][0]}")
-    first = table.parts()[0]
-    for _ in range(2):
-        table.drop_rows(F.col("value") == "bad")
-    assert rows_of(table.read(), "id") == [(1,), (3,), (4,)]
-    assert (table.parts()[0], table.version(), table.high_water(), table.last_label()) == (first, 4, APRIL, "batch 4")
-
-
 def test_a_labelled_write_happens_once(table, rows):
-    assert [table.append(rows((1, "a", MARCH)), label) for label in ("batch_1/x", "batch_1/x", "batch_2")] == [1, 0, 1]
+    labels = ("batch_1/x", "batch_1/x", "", "batch_1/x", "batch_2")
+    assert [table.append(rows((1, "a", MARCH)), label) for label in labels] == [1, 0, 1, 0, 1]
 
 
 def test_writes_without_effect_leave_nothing_behind(table, rows):
@@ -99,7 +97,30 @@ def test_a_second_writer_is_noticed(table, rows):
     with pytest.raises(RuntimeError, match="Another job"):
         table.publish(slower)
     assert rows_of(table.read(), "value") == [("faster",)]
-    assert table.unused() == [f"{table.path}/{slower.folder}"]
+    assert table.unused() == [f"{table.path}/part={slower.parts[-1].name}"]
+
+
+def test_of_writers_that_publish_at_the_same_moment_exactly_one_succeeds(table, rows):
+    barrier, staged = Barrier(4), table.stage(rows((1, "a", MARCH)))
+
+    def publish(number: int, writer: str) -> str | None:
+        barrier.wait()
+        try:
+            Table(table.spark, table.path, COLUMNS).publish(staged._replace(number=number, label=writer))
+        except RuntimeError:
+            return None
+        return writer
+
+    with ThreadPoolExecutor(4) as pool:
+        for number in range(1, 16):
+            assert list(filter(None, pool.map(publish, [number] * 4, "abcd"))) == [table.last_label()]
+
+
+def test_appended_parts_do_not_pile_up(spark, tmp_path, rows):
+    table = Table(spark, str(tmp_path), COLUMNS, max_parts=3)
+    for key in range(5):
+        table.append(rows((key, "a", MARCH + timedelta(hours=key))))
+    assert (len(table.parts()) <= 3, table.count(), table.read_after(MARCH).count()) == (True, 5, 4)
 
 
 def test_rows_of_other_types_are_refused(table, rows):
@@ -107,33 +128,44 @@ def test_rows_of_other_types_are_refused(table, rows):
         table.append(rows((1, "a", MARCH)).withColumn("id", F.col("id").cast("int")))
 
 
-def test_upserts_and_compactions_behave_like_a_dictionary(keyed, rows):
+def test_upserts_and_compactions_behave_like_a_dictionary(keyed, delta):
     random, by_id, keyless = Random(1), {}, []
     for turn, size in enumerate([30, 2, 3, 1, 25, 2, 2, 4]):
         stamp = MARCH + timedelta(hours=turn)
-        delta = [(key, random.choice([None, "a", "b"]), stamp) for key in random.sample(range(40), size)]
-        keyed.upsert(rows(*delta, (None, "keyless", stamp)))
-        by_id |= {row[0]: row for row in delta}
+        changes = [(key, random.choice([None, "a", "b"]), stamp) for key in random.sample(range(40), size)]
+        keyed.upsert(delta(*changes, (None, "keyless", stamp)))
+        by_id |= {row[0]: row for row in changes}
         keyless.append((None, "keyless", stamp))
 
         assert rows_of(keyed.read()) == in_order([*by_id.values(), *keyless])
-        assert rows_of(keyed.read_after(stamp - timedelta(hours=1))) == in_order([*delta, keyless[-1]])
+        assert rows_of(keyed.read_after(stamp - timedelta(hours=1))) == in_order([*changes, keyless[-1]])
         assert keyed.version() == turn + 1
         assert len(keyed.parts()) <= keyed.max_parts
     assert keyed.count() == len(by_id) + len(keyless)
 
 
-def test_compaction_spares_the_bulk_and_lists_only_what_is_no_longer_read(keyed, rows):
-    keyed.upsert(rows(*((key, "bulk", MARCH) for key in range(100))))
+def test_compaction_spares_the_bulk_and_lists_only_what_is_no_longer_read(keyed, delta):
+    keyed.upsert(delta(*((key, "bulk", MARCH) for key in range(100))))
     bulk = keyed.parts()[0]
     for value in "abc":
-        keyed.upsert(rows((1, value, APRIL)))
+        keyed.upsert(delta((1, value, APRIL)))
     assert keyed.parts()[0] == bulk
     read_folders = {Path(uri).parent.name for uri in keyed.read().inputFiles()}
     assert keyed.unused()
     assert read_folders.isdisjoint(Path(path).name for path in keyed.unused())
 
 
+def test_a_table_is_bucketed_once_it_outgrows_a_broadcast(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "5000")
+    session.conf.set("spark.staylake.buckets", "3")
+    keyed = KeyedTable(session, str(tmp_path), {"id": "bigint"}, ["id"], stamp=None)
+    for size, buckets in ((10, 0), (20, 0), (5000, 3), (10, 3)):
+        keyed.upsert(session.range(size, numPartitions=1))
+        assert keyed.contents().buckets == buckets
+    assert (keyed.count(), keyed.version()) == (5000, 4)
+
+
 def test_rows_without_an_id_do_not_pile_up_in_one_task(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
