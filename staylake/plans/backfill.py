@@ -3,11 +3,12 @@
 from collections.abc import Iterator, Mapping
 from datetime import date, datetime, time
 from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylake.feeds import STAMP, Feed
+from staylake.feeds import BOOKINGS, STAMP, Feed
 from staylake.functions.clock import month_of, timestamp_literal
 from staylake.functions.rentals import sum_or_zero
 from staylake.operators.merge import union_all
@@ -16,7 +17,7 @@ from staylake.plans import steps
 from staylake.plans.refresh import update_silver_layer
 from staylake.plans.warehouse import Warehouse
 from staylake.session import concurrently
-from staylake.sources.tables import Table
+from staylake.sources.tables import KeyedTable
 
 PROGRESS_COLUMNS = {
     "month": "date",
@@ -30,9 +31,10 @@ PROGRESS_COLUMNS = {
 }
 
 
-def progress(warehouse: Warehouse) -> Table:
+def progress(warehouse: Warehouse) -> KeyedTable:
     """One row per finished month, describing the fact as that month left it."""
-    return Table(warehouse.spark, warehouse.path("backfill_progress", "gold"), PROGRESS_COLUMNS, stamp=None)
+    path = warehouse.path("backfill_progress", "gold")
+    return KeyedTable(warehouse.spark, path, PROGRESS_COLUMNS, ["month"], stamp=None)
 
 
 def backfill(warehouse: Warehouse, raw: Mapping[Feed, DataFrame]) -> DataFrame:
@@ -45,23 +47,41 @@ def backfill(warehouse: Warehouse, raw: Mapping[Feed, DataFrame]) -> DataFrame:
 def backfill_months(warehouse: Warehouse, raw: Mapping[Feed, DataFrame]) -> Iterator[date]:
     """Merge each unfinished month's keyed rows into silver and the fact, yielding the month when it is done.
 
-    A month is finished once its progress row is stored. Doing an unfinished one again is harmless, because
-    the marks skip what is merged already and the progress row is worked out from the fact alone.
+    A month is finished once its progress row is stored, but the newest of them is taken up again if more rows have
+    come for it or an earlier one. Doing a month again is harmless, because the marks skip what is merged already and
+    the progress row is worked out from the fact alone.
     """
     backlog = dict(zip(raw, concurrently(warehouse.spark, [partial(_by_month, r) for r in raw.values()])))
-    months = union_all(rows.select("month") for rows in backlog.values())
     finished = progress(warehouse)
-    for (month,) in sorted(months.subtract(finished.read().select("month")).collect()):
-        deliveries = {
-            feed: rows.where((F.col("month") == month) & F.isnotnull(feed.key)).drop("month")
-            for feed, rows in backlog.items()
-        }
-        update_silver_layer(warehouse, deliveries)
+    newest = finished.read().agg(F.max("month")).first()[0]
+
+    def deliveries(after: date | None, month: date) -> dict[Feed, DataFrame]:
+        is_due = (F.col("month") <= month) & (F.col("month") > after if after else F.lit(True))
+        return {feed: rows.where(is_due & F.isnotnull(feed.key)).drop("month") for feed, rows in backlog.items()}
+
+    found = union_all(rows.select("month") for rows in backlog.values()).dropna().distinct().collect()
+    months = sorted(month for (month,) in found if not newest or month > newest)
+    if newest and _has_grown(warehouse, newest, deliveries(None, newest)):
+        months.insert(0, newest)
+    for previous, month in pairwise([None, *months]):
+        update_silver_layer(warehouse, deliveries(previous, month))
         steps.update_fact(warehouse)
-        finished.append(_progress_row(warehouse.fact().read(), finished.read(), month))
+        finished.upsert(_progress_row(warehouse.fact().read(), finished.read(), month), _label(warehouse, month))
         yield month
 
 
+def _has_grown(warehouse: Warehouse, month: date, deliveries: Mapping[Feed, DataFrame]) -> bool:
+    """Whether a finished month has rows above silver's marks, or had them when a backfill died before recording it."""
+    mark = warehouse.silver(BOOKINGS).high_water()
+    if mark and mark.date().replace(day=1) <= month and progress(warehouse).last_label() != _label(warehouse, month):
+        return True
+    return not all(warehouse.silver(feed).pending(rows).isEmpty() for feed, rows in deliveries.items())
+
+
+def _label(warehouse: Warehouse, month: date) -> str:
+    return f"{month} up to {warehouse.silver(BOOKINGS).high_water()}"
+
+
 def _by_month(deliveries: DataFrame) -> DataFrame:
     """A large backlog is sorted into month folders once, so that no month has to scan all of it."""
     rows = deliveries.withColumn("month", month_of(STAMP))
@@ -69,7 +89,7 @@ def _by_month(deliveries: DataFrame) -> DataFrame:
 
 
 def _progress_row(fact: DataFrame, finished: DataFrame, month: date) -> DataFrame:
-    earlier_rows = finished.agg(F.zeroifnull(F.max("fact_rows"))).scalar()
+    earlier_rows = finished.where(F.col("month") < month).agg(F.zeroifnull(F.max("fact_rows"))).scalar()
     totals = fact.agg(
         F.lit(month).alias("month"),
         F.count("*").alias("fact_rows"),

@@ -34,6 +34,18 @@ def test_a_backfill_resumes_after_a_stop_and_after_a_crash(spark, warehouse):
     assert list(backfill_months(warehouse, raw)) == []
 
 
+@pytest.mark.parametrize("dying_write", ["fact", "backfill_progress"])
+def test_a_backfill_takes_the_rows_that_came_after_their_month_was_finished(spark, warehouse, dying_write):
+    rows = [booking("a", "03-05")]
+    backfill(warehouse, raw_tables(spark, *rows))
+    rows += [booking("b", "03-20"), listing(1, "02-01"), booking("c", "04-02")]
+    with crash_before_publishing(dying_write):
+        backfill(warehouse, raw_tables(spark, *rows))
+    months = rows_of(backfill(warehouse, raw_tables(spark, *rows)), "month", "inserted", "updated", "fact_rows")
+    assert months == [(date(2026, 3, 1), 2, 0, 2), (date(2026, 4, 1), 1, 0, 3)]
+    assert rows_of(warehouse.fact().read(), "booking_id", "listing_id") == [("a", None), ("b", 1), ("c", 1)]
+
+
 def test_every_delivery_is_passed_or_quarantined_once_though_the_listings_change(spark, warehouse):
     def screen(known_listing: int, *bookings: dict) -> None:
         raw = raw_tables(spark, host(1, "03-01"), listing(known_listing, "03-01"), *bookings)
