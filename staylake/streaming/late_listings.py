@@ -7,6 +7,7 @@ from staylake.feeds import STAMP
 from staylake.functions.clock import hours, timestamp_literal
 from staylake.operators.joins import lookup
 from staylake.operators.merge import with_stored
+from staylake.operators.sizing import reusable
 from staylake.plans.warehouse import Warehouse
 from staylake.sources.tables import KeyedTable
 from staylake.streaming.job import StreamJob
@@ -45,8 +46,11 @@ class LateListingMatch(StreamJob):
         return bookings.select(*HOLD_KEYS).dropna().unionByName(arrivals, allowMissingColumns=True)
 
     def process(self, batch: DataFrame, label: str) -> None:
-        self.arrivals.upsert(self._earlier_arrivals(batch.where(F.isnull("booking_id"))), label)
-        self.holds.upsert(self._changed_holds(batch.where(F.isnotnull("booking_id"))), label)
+        firsts = batch.where(F.isnull("booking_id")).groupBy("listing_id").agg(F.min(STAMP).alias("arrived_at"))
+        self.arrivals.upsert(self._earlier_arrivals(firsts), label)
+        bookings = batch.where(F.isnotnull("booking_id"))
+        open_cases = self._revisable_holds(firsts).unionByName(bookings, allowMissingColumns=True)
+        self.holds.upsert(self._changed_holds(reusable(open_cases)), label)
 
     def finish(self) -> None:
         """Give up on all bookings that still wait. Call this when the streams have ended."""
@@ -56,15 +60,19 @@ class LateListingMatch(StreamJob):
     def read(self) -> DataFrame:
         return self.holds.read().where(F.col("outcome") != CLEARED)
 
-    def _earlier_arrivals(self, listings: DataFrame) -> DataFrame:
-        firsts = listings.groupBy("listing_id").agg(F.min(STAMP).alias("arrived_at"))
+    def _earlier_arrivals(self, firsts: DataFrame) -> DataFrame:
         both = with_stored(firsts, self.arrivals.read_for(firsts), ["listing_id"])
         return both.where(F.isnull("stored") | (F.col("arrived_at") < F.col("stored.arrived_at")))
 
-    def _changed_holds(self, bookings: DataFrame) -> DataFrame:
+    def _revisable_holds(self, firsts: DataFrame) -> DataFrame:
+        """The holds that still wait, and the settled ones of the listings whose first stamp this batch has set."""
+        moved = firsts.join(self.arrivals.read_for(firsts), list(ARRIVAL_COLUMNS), "left_semi").select("listing_id")
+        held = self.read().select(*HOLD_KEYS, F.struct("outcome", "released_at").alias("stored"))
+        is_waiting = F.col("stored.outcome") == WAITING
+        return held.where(is_waiting).unionByName(lookup(held.where(~is_waiting), moved, "listing_id", "left_semi"))
+
+    def _changed_holds(self, open_cases: DataFrame) -> DataFrame:
         verdict, arrived_at = F.struct("outcome", "released_at"), F.col("arrived_at")
-        held = self.read().select(*HOLD_KEYS, verdict.alias("stored"))
-        open_cases = held.unionByName(bookings, allowMissingColumns=True)
         dated = lookup(open_cases, self.arrivals.read_for(open_cases), "listing_id")
         # A listing's first stamp only ever moves back, so a new booking that need not wait never will.
         of_interest = dated.where(F.isnotnull("stored") | F.isnull(arrived_at) | (arrived_at > F.col(STAMP)))

@@ -102,3 +102,22 @@ def test_a_held_booking_is_judged_by_stamps_as_listings_come(spark, warehouse):
     assert outcomes_after("overdue", [], [listing(2, "03-08 00:00:01")]) == [("expired", None)]
     assert outcomes_after("just in time", [], [listing(1, "03-08")]) == [("released", at("03-08"))]
     assert outcomes_after("there all along", [], [listing(1, "03-01")]) == []
+
+
+def test_settled_holds_of_untouched_listings_are_not_judged_again(spark, warehouse):
+    judged = []
+
+    class Watched(LateListingMatch):
+        def _changed_holds(self, open_cases):
+            judged.append({booking_id for (booking_id,) in rows_of(open_cases, "booking_id")})
+            return super()._changed_holds(open_cases)
+
+    job, held = Watched(warehouse), {"released": 1, "expired": 2, "revised": 3}
+    bookings = [booking(name, "03-01", listing_id=key) for name, key in held.items()]
+    batches = [
+        ([*bookings, booking("waiting", "04-01", listing_id=4)], [listing(1, "03-02"), listing(3, "04-01")]),
+        ([booking("new", "04-02")], [listing(1, "04-02"), listing(3, "03-03")]),
+    ]
+    for label, (arrived, listings) in zip("12", batches, strict=True):
+        job.process(job.combine(deliveries(spark, BOOKINGS, *arrived), deliveries(spark, LISTINGS, *listings)), label)
+    assert judged[1] == {"new", "revised", "waiting"}
