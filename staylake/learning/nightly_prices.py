@@ -1,16 +1,17 @@
-"""A listing's nightly price from its kind, place and size, by ridge regression on the price's logarithm."""
+"""A listing's nightly price from its kind, place and size, by robust regression on the price's logarithm."""
 
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylake.learning.features import clipped, log_scale, model_inputs, vectorized
+from staylake.learning.features import log_scale, model_inputs, vectorized
 from staylake.operators.sizing import materialize
 
 FEATURE_SLOTS = 2**15
 HOLD_OUT_EVERY = 5
-# Placeholder prices such as 99999 lie more than this many interquartile ranges out and are not learnt from.
-FENCE = 3.0
+# Huber's loss is linear beyond this error in the logarithm, so a placeholder price such as 99999 pulls little.
+# It is fitted by reweighting: first by the distance from the median price, then by that from the first fit.
+HUBER_WIDTHS = (1.0, 0.3)
 
 
 def estimate_prices(listings: DataFrame) -> DataFrame:
@@ -34,11 +35,15 @@ def estimate_prices(listings: DataFrame) -> DataFrame:
     examples = vectorized(rows, FEATURE_SLOTS).withColumn("label", F.ln(price))
 
     training = examples.where(F.col("role") == "train")
-    size, quartiles = training.agg(F.count("*"), F.percentile_approx("label", [0.25, 0.75])).first()
+    size, median = training.agg(F.count("*"), F.percentile_approx("label", 0.5)).first()
     if not size:
         return rows.select(*shown, F.lit(None).cast("double").alias("predicted_price"))
-    reach = FENCE * (quartiles[1] - quartiles[0])
-    low, high = quartiles[0] - reach, quartiles[1] + reach
-    ridge = LinearRegression(regParam=1 / size, standardization=False, solver="l-bfgs", maxIter=50, tol=1e-4)
-    predicted = ridge.fit(training.where(F.col("label").between(low, high))).transform(examples)
-    return predicted.select(*shown, F.exp(clipped("prediction", low, high)).alias("predicted_price"))
+    ridge = LinearRegression(
+        regParam=1 / size, standardization=False, solver="l-bfgs", maxIter=50, tol=1e-4, weightCol="weight"
+    )
+    fitted = training.withColumn("prediction", F.lit(median))
+    for width in HUBER_WIDTHS:
+        weight = width / F.greatest(F.abs(F.col("label") - F.col("prediction")), F.lit(width))
+        model = ridge.fit(fitted.select("features", "label", weight.alias("weight")))
+        fitted = model.transform(training)
+    return model.transform(examples).select(*shown, F.exp("prediction").alias("predicted_price"))

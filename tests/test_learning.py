@@ -94,6 +94,13 @@ def test_prices_are_learnt_from_training_listings_alone(spark):
     assert [row.predicted_price for row in estimates.collect()] == pytest.approx([150] * 3)
 
 
+def test_a_minority_keeps_its_price_though_the_quartiles_are_equal_and_placeholders_abound(spark):
+    kinds = [("Flat", 100)] * 164 + [("Villa", 400)] * 30 + [("Flat", 99999)] * 6
+    rows = [listing(key, "03-01", property_type=kind, price_per_night=price) for key, (kind, price) in enumerate(kinds)]
+    estimates = dict(rows_of(estimate_prices(deliveries(spark, LISTINGS, *rows)), "listing_id", "predicted_price"))
+    assert (estimates[0], estimates[170]) == pytest.approx((100, 400), rel=0.15)
+
+
 @pytest.mark.parametrize("tables", ["exported_dir", "dirty_dir"])
 def test_segments_are_tight_and_distances_are_from_their_means(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
