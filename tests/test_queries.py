@@ -4,6 +4,7 @@ import importlib
 import pkgutil
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import suppress
 
 import pytest
 
@@ -23,13 +24,11 @@ SQL = dict(queries_with_sql())
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, spark_at_scale, data_root, dirty_dir, empty_dir) -> Iterator[dict[tuple, Future]]:
+def comparisons(request, spark, spark_at_scale, dirty_dir, empty_dir) -> Iterator[dict[tuple, Future]]:
     """The selected comparisons, run a few at a time, since jobs this small leave most cores idle."""
-    setups = {
-        "exported": (spark, str(data_root / "sf0.001")),
-        "dirty_at_scale": (spark_at_scale, dirty_dir),
-        "empty": (spark, empty_dir),
-    }
+    setups = {"dirty_at_scale": (spark_at_scale, dirty_dir), "empty": (spark, empty_dir)}
+    with suppress(pytest.fail.Exception):
+        setups["exported"] = (spark, str(request.getfixturevalue("data_root") / "sf0.001"))
 
     def compare(query: Callable, tables: str) -> None:
         session, folder = setups[tables]
@@ -43,5 +42,7 @@ def comparisons(request, spark, spark_at_scale, data_root, dirty_dir, empty_dir)
 
 @pytest.mark.parametrize("tables", ["exported", "dirty_at_scale", "empty"])
 @pytest.mark.parametrize("query", SQL)
-def test_query_matches_its_sql(comparisons, query, tables):
+def test_query_matches_its_sql(request, comparisons, query, tables):
+    if tables == "exported":
+        request.getfixturevalue("data_root")
     comparisons[query, tables].result()
