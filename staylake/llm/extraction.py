@@ -28,7 +28,7 @@ from staylake.operators.sizing import materialize
 
 HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#]*@)?(?:www\.)?([^/?#:]*)"
 # The fields of a `Block` after its text.
-NOTES = np.dtype([("slot", "<u4"), ("zone", "u1"), ("links", "<f2"), ("is_title", "?")])
+NOTES = np.dtype([("slot", "<u4"), ("zone", "u1"), ("links", "<f2"), ("is_title", "?"), ("kinship", "<i4")])
 
 
 @dataclass(frozen=True)
@@ -75,7 +75,7 @@ def main_text(pages: DataFrame, rule: Boilerplate = Boilerplate()) -> DataFrame:
 
 
 def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Only the blocks' text and eight bytes of `NOTES` on each are shuffled."""
+    """Only the blocks' text and the `NOTES` on each are shuffled."""
     for chunk in chunks(batches):
         pages = [text_blocks(page) for page in filled(chunk["text"]).to_pylist()]
         lines = pa.array(["".join([block.text + "\n" for block in page]) for page in pages])
@@ -182,7 +182,8 @@ def _in_article(notes: np.ndarray, pages: np.ndarray, sizes: np.ndarray) -> np.n
     """Whether the markup lets each block be part of its page's article.
 
     If a page marks an article or else a main part, nothing outside counts, provided that it holds the title or a
-    quarter of the words and so is no teaser. Outside marked articles, a block of links is a menu.
+    quarter of the words and so is no teaser. Without a marked article, it is looked for around the title, and a
+    block of links is a menu.
     """
     page_of, zones = owners_of(pages), notes["zone"]
     is_menu = (notes["links"] > 0.6) & (zones != Zone.ARTICLE) & ~notes["is_title"]
@@ -192,4 +193,19 @@ def _in_article(notes: np.ndarray, pages: np.ndarray, sizes: np.ndarray) -> np.n
         has_title = run_sums(inside & notes["is_title"], pages) > 0
         trusted = has_title | (4 * run_sums(sizes * inside, pages) > run_sums(sizes * allowed, pages))
         allowed &= inside | ~trusted[page_of]
+    for page in np.flatnonzero(~trusted):
+        blocks = slice(pages[page], pages[page + 1])
+        allowed[blocks] &= _around_title(notes[blocks], sizes[blocks] * allowed[blocks])
     return allowed
+
+
+def _around_title(notes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The blocks of the smallest element with a page's title and most of its other words, and blocks in like slots."""
+    titles, body = np.flatnonzero(notes["is_title"] & (sizes > 0)), sizes * ~notes["is_title"]
+    if not len(titles) or not body.any():
+        return np.ones(len(notes), bool)
+    before, after = np.split(notes["kinship"][1:], titles[:1])
+    with_title = np.concatenate([np.minimum.accumulate(before[::-1])[::-1], [np.inf], np.minimum.accumulate(after)])
+    nearest_first = np.argsort(-with_title)
+    last_needed = nearest_first[np.searchsorted(np.cumsum(body[nearest_first]), body.sum() / 2, "right")]
+    return np.isin(notes["slot"], notes["slot"][with_title >= with_title[last_needed]])

@@ -22,7 +22,8 @@ FURNITURE_ELEMENTS = frozenset("aside button dialog footer menu nav".split())
 FURNITURE_NAMES = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies foot footer gdpr masthead menu modal nav navbar navigation newsletter notice pager "
-    "pagination popup promo related replies reply share sharing sidebar social sponsor sponsored subscribe widget".split()
+    "pagination popup promo related replies reply share sharing sidebar social sponsor sponsored subscribe "
+    "widget".split()
 )
 # A name such as "has-sidebar" or "tag-cookies" describes the page, not the element.
 DESCRIBING = re.compile(r"(?<!\S)(?:\S*[-_])?(?:category|has|no|tag|with|without)[-_]\S*")
@@ -50,13 +51,17 @@ class Zone(IntEnum):
 
 
 class Block(NamedTuple):
-    """`slot` is a hash of the names and classes of the elements around the text. `links` is its linked share."""
+    """`slot` is a hash of the names and classes of the elements around the text. `links` is its linked share.
+
+    `kinship` is the number of elements that enclose both this block and the one before it.
+    """
 
     text: str
     slot: int
     zone: int
     links: float
     is_title: bool
+    kinship: int
 
 
 class _Element(NamedTuple):
@@ -96,6 +101,7 @@ class _Reader:
         self._stack = [_Element("", 0, Zone.UNMARKED, True, False, False)]
         self._open: Counter[str] = Counter()
         self._pieces: list[tuple[str, _Element]] = []
+        self._kinship = 0
 
     def add_text(self, text: str) -> None:
         if "&" in text:
@@ -119,6 +125,7 @@ class _Reader:
         while self._open[name]:
             closed = self._stack.pop().name
             self._open[closed] -= 1
+            self._kinship = min(self._kinship, len(self._stack))
             if closed == name:
                 break
 
@@ -131,7 +138,9 @@ class _Reader:
         if text := " ".join("".join([piece for piece, _ in pieces]).split()):
             first = pieces[0][1]
             linked = sum([len(piece) for piece, element in pieces if element.in_link])
-            self.blocks.append(Block(text, first.slot, first.zone, min(linked / len(text), 1.0), first.in_title))
+            links = min(linked / len(text), 1.0)
+            self.blocks.append(Block(text, first.slot, first.zone, links, first.in_title, self._kinship))
+            self._kinship = len(self._stack)
 
 
 def _child(parent: _Element, name: str, attribute_text: str) -> _Element:

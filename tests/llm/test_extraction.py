@@ -83,6 +83,14 @@ def test_markup_removes_what_does_not_repeat(spark):
     assert extracted(spark, pages, hosts=3) == ["Title\nBody", "one two three four five\nteaser", "Body"]
 
 
+def test_an_unmarked_article_is_found_around_its_title(spark):
+    page = (
+        "<div class=q><p>Weather today</p></div><div class=r><section><h1>Title</h1><p>one two three four five six"
+        "</section><section><p>seven</section></div><div class=s><div><p>Nice post</p></div></div>"
+    )
+    assert extracted(spark, [page]) == ["Title\none two three four five six\nseven"]
+
+
 def test_copies_of_an_article_do_not_erase_each_other(spark):
     body = sentence(Random(2), 40)
     pages = [f"<h1>Title</h1><p>{body}</p><footer>visit {number}</footer>" for number in range(3)]
@@ -108,4 +116,5 @@ def test_exported_pages_give_their_articles(spark, data_root):
 
     folder = str(data_root / "sf0.01")
     pages = rows_of(read_table(spark, folder, "pages"), "page_id", "html")
-    assert rows_of(queries.page_texts(spark, folder), "page_id", "text") == [(key, article(page)) for key, page in pages]
+    expected = [(page_id, article(page)) for page_id, page in pages]
+    assert rows_of(queries.page_texts(spark, folder), "page_id", "text") == expected
