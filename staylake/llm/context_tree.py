@@ -65,7 +65,7 @@ class ContextTree(Lookup):
     shards: int
     shared_levels: Sequence[Level]
 
-    columns = "n_bytes long, score double, bits_per_byte double"
+    columns = "score double, n_bytes long, bits_per_byte double"
 
     def __getstate__(self) -> dict:
         """Tasks get their part of the counts through a shuffle."""
@@ -88,13 +88,13 @@ class ContextTree(Lookup):
         model = self.counts.withColumn("shard", _shard(self.depth, self.shards)).withColumn(
             "copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1).cast("long")))
         )
-        asked = requests.withColumn("copy", F.col("block") % copies)
-        return asked.groupBy("shard", "copy").cogroup(model.groupBy("shard", "copy")).applyInArrow(code_lengths, ANSWERS)
+        asked = requests.withColumn("copy", F.col("block") % copies).groupBy("shard", "copy")
+        return asked.cogroup(model.groupBy("shard", "copy")).applyInArrow(code_lengths, ANSWERS)
 
     def finish(self, chunk: pa.RecordBatch, value_of: Callable[[np.ndarray], np.ndarray]) -> dict[str, np.ndarray]:
         grams, bounds = _grams(chunk["text"], self.depth)
         bits, n_bytes = run_sums(value_of(grams), bounds), np.diff(bounds)
-        return {"n_bytes": n_bytes, "score": -math.log10(2) * bits, "bits_per_byte": bits / n_bytes}
+        return {"score": -math.log10(2) * bits, "n_bytes": n_bytes, "bits_per_byte": bits / n_bytes}
 
 
 def fit(docs: DataFrame, depth: int = 4) -> ContextTree:
@@ -124,7 +124,7 @@ def fit(docs: DataFrame, depth: int = 4) -> ContextTree:
 
 
 def score(docs: DataFrame, model: ContextTree) -> DataFrame:
-    """One row per row of `docs`: `doc_id`, `n_bytes`, the log10 probability `score`, and `bits_per_byte`.
+    """One row per row of `docs`: `doc_id`, the log10 probability `score`, `n_bytes` and `bits_per_byte`.
 
     The end mark counts as a byte, and is all that a null or blank text has. A model that was fitted on no rows
     spends eight bits on every byte.

@@ -102,7 +102,7 @@ def _linked(buckets: DataFrame, texts: DataFrame, method: OrderMinHash) -> DataF
 
 
 def _with_pivots(entries: DataFrame, is_pivot: Column, method: OrderMinHash) -> DataFrame:
-    """Each `node` with its bucket's pivots from other groups, if enough k-mers remain in both to reach the threshold."""
+    """Each `node` with its bucket's pivots from other groups, if enough k-mers remain for the two to be similar."""
     pivots = entries.where(is_pivot).select("bucket", F.struct("node", "group", "length", "remaining").alias("other"))
     needed = method.threshold * F.greatest("length", "other.length")
     return (

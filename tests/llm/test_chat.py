@@ -54,7 +54,7 @@ def test_turns_and_masks_survive_a_round_trip_through_the_tokens(spark):
 
 def test_odd_rows_and_a_conversation_in_several_parts(spark):
     long = "word " * 30_000
-    rows = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a"), (1, 1, None, None)]
+    rows = [(1, None, "user", "last"), (1, 0, "user", "b"), *[(1, 0, "user", "a")] * 2, (1, 1, None, None)]
     rows += [(None, 0, "assistant", long), (None, 1, "user", "and?"), (None, 2, "assistant", "more")]
     turns = with_clashing_columns(local_frame(spark, rows, TURN_COLUMNS))
     result = {(row.conv_id, row.part): row for row in format_conversations(turns, max_chars=1000).collect()}

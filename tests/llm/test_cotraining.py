@@ -47,7 +47,8 @@ def test_an_empty_table(spark):
 
 def test_held_out_accuracy_and_calibration(spark, data_root):
     folder = str(data_root / "sf0.1")
-    held_out = queries.quality_scores(spark, folder).where("held_out").join(read_table(spark, folder, "labels"), "doc_id")
+    labels = read_table(spark, folder, "labels")
+    held_out = queries.quality_scores(spark, folder).where("held_out").join(labels, "doc_id")
     accuracy, bias = held_out.selectExpr("avg(int(int(kept) = quality))", "avg(score - quality)").first()
     assert accuracy > 0.98
     assert abs(bias) < 0.02

@@ -40,7 +40,8 @@ def test_hits_are_those_of_a_plain_search(spark, block_bytes):
         return doc_id, len(own), len(hit), bool(hit) and 2 * len(hit) >= len(own), sorted(ids)
 
     found = contamination(documents(spark, rows), local_frame(spark, items, ITEM_COLUMNS), Rule(5, 50), block_bytes)
-    assert_same_rows(((*row[:4], sorted(row.item_ids)) for row in found.collect()), (expected(*row[:2]) for row in rows))
+    actual = [(*row[:4], sorted(row.item_ids)) for row in found.collect()]
+    assert_same_rows(actual, (expected(*row[:2]) for row in rows))
 
 
 def test_longest_matches_are_longest_and_lie_where_they_say(spark):

@@ -32,7 +32,8 @@ def test_each_stage_drops_just_what_was_planted_for_it(spark, tmp_path):
     for name, stage in corpus_pipeline.STAGES[:-1]:
         before, docs = docs, materialize(stage(spark, docs, folder))
         assert docs.dtypes == before.dtypes
-        dropped[name] = Counter(doc_id for (doc_id,) in before.select("doc_id").exceptAll(docs.select("doc_id")).collect())
+        gone = before.select("doc_id").exceptAll(docs.select("doc_id"))
+        dropped[name] = Counter(row.doc_id for row in gone.collect())
     assert dropped == {
         "language_id": Counter([-1, 1000, 1001, 1002, None]),
         "quality_rules": Counter([-2]),

@@ -45,8 +45,8 @@ def test_each_group_has_its_own_thresholds_and_small_ones_borrow(either_spark):
     rows += [(-1, text(True), "north", None), (-2, text(True), "north", "tiny"), (-3, text(False).upper(), None, None)]
     rows += [(-4, "too short", "north", None), (-1, text(False), "north", "tiny"), (None, text(False), None, None)]
     docs = corpora.with_clashing_columns(documents(either_spark, rows + rows[-1:]))
-    rejected = quality_rules.assess(docs).where("NOT kept")
-    assert rows_of(rejected, "doc_id", "broken_rules") == [(-4, []), (-3, ["capitals"]), (-2, ["symbols"]), (-1, ["symbols"])]
+    rejected = rows_of(quality_rules.assess(docs).where("NOT kept"), "doc_id", "broken_rules")
+    assert rejected == [(-4, []), (-3, ["capitals"]), (-2, ["symbols"]), (-1, ["symbols"])]
     passing = quality_rules.keep_passing(docs)
     assert_same_rows(passing.select("doc_id", "text", "lang", "source").collect(), rows[:240] + rows[-2:] + rows[-1:])
     corpora.assert_clashing_columns_are_intact(passing, docs)

@@ -67,7 +67,8 @@ def test_empty_tables(spark):
 
 def test_held_out_precision_and_recall(spark, data_root):
     folder = str(data_root / "sf0.1")
-    scores = queries.toxicity_scores(spark, folder).where("held_out").join(read_table(spark, folder, "labels"), "doc_id")
+    labels = read_table(spark, folder, "labels")
+    scores = queries.toxicity_scores(spark, folder).where("held_out").join(labels, "doc_id")
     caught, flagged, toxic = scores.selectExpr("sum(predicted * toxic)", "sum(predicted)", "sum(toxic)").first()
     assert caught / flagged > 0.95
     assert caught / toxic > 0.9
