@@ -1,3 +1,3 @@
 """Incremental ELT and analytics for short-term-rental feeds, on PySpark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

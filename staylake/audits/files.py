@@ -91,4 +91,5 @@ def _records(landed: Landed) -> DataFrame:
     records = landed.records(files).unionByName(files.select(SOURCE_FILE), allowMissingColumns=True)
     fields = landed.dialect.split_fields(F.col("record")).alias("fields")
     # With a plain explode, Spark would work out each record's feeds once more to test that there are any.
-    return records.select(path.alias("file_path"), F.explode_outer(_pipe_feeds(path)).alias("feed"), "record_no", fields)
+    feed = F.explode_outer(_pipe_feeds(path)).alias("feed")
+    return records.select(path.alias("file_path"), feed, "record_no", fields)

@@ -11,6 +11,8 @@ from staylake.session import working_folder
 
 UNKNOWN_SIZE = 2**63 - 1
 BYTES_PER_TASK = 32 * 2**20
+# Writer options for a folder that is read only once its write has returned, and so needs no `_SUCCESS` file.
+UNMARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 # The folders that `materialize` has made inside the innermost `scratch_space`.
 _made_folders: ContextVar[list[str]] = ContextVar("made_folders")
@@ -54,7 +56,7 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     This cuts the lineage in a way that survives lost executors, and makes the true size known.
     """
     folder = scratch_folder(rows.sparkSession)
-    rows.write.partitionBy(*partition_by).parquet(folder)
+    rows.write.options(**UNMARKED).partitionBy(*partition_by).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

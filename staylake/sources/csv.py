@@ -54,10 +54,12 @@ def literal_path(path: str) -> str:
 
 def read_whole(spark: SparkSession, paths: Sequence[str], dialect: CsvDialect) -> DataFrame:
     """The `FILE_URI`, `record_no` and text of every `record` in the files. Headers have the numbers up to 0."""
-    files = spark.read.text([*map(literal_path, paths)], wholetext=True, recursiveFileLookup=True)
-    records = F.posexplode(dialect.split_records(without_byte_order_mark(F.col("value")))).alias("offset", "record")
+    files = spark.read.load([*map(literal_path, paths)], "binaryFile", recursiveFileLookup=True)
+    text = without_byte_order_mark(F.col("content").cast("string"))
+    records = F.posexplode_outer(dialect.split_records(text)).alias("offset", "record")
     record_no = F.col("offset").cast("bigint") + 1 - dialect.header_records
-    return files.select(file_uri(), records).select(FILE_URI, record_no.alias("record_no"), "record")
+    # With a plain explode, Spark would first split each file just to see whether it has any record.
+    return files.select(file_uri(), records).dropna().select(FILE_URI, record_no.alias("record_no"), "record")
 
 
 def read_split(spark: SparkSession, paths: Sequence[str], dialect: CsvDialect) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from staylake.feeds import Columns, ddl
 from staylake.folders import Folder
+from staylake.operators.sizing import UNMARKED
 
 PART = "part"
 BUCKETS_SETTING = "spark.staylake.buckets"
@@ -38,7 +39,8 @@ class Layout:
         A rebalance splits a large bucket or partition over many tasks and, unlike a range shuffle, takes no sample.
         """
         if self.buckets:
-            return rows.withColumn("_bucket", F.pmod(F.hash(*self.bucket_by), self.buckets)).hint("rebalance", "_bucket")
+            bucket = F.pmod(F.hash(*self.bucket_by), self.buckets)
+            return rows.withColumn("_bucket", bucket).hint("rebalance", "_bucket")
         if self.partition_by:
             return rows.hint("rebalance", *self.partition_by).sortWithinPartitions(*self.partition_by, *self.sort_by)
         return rows
@@ -49,7 +51,7 @@ class Layout:
             table = self.registered([])
             rows.withColumn(PART, F.lit(part)).select(self.spark.table(table).columns).write.insertInto(table)
         else:
-            rows.write.partitionBy(*self.partition_by).parquet(f"{self.path}/{PART}={part}")
+            rows.write.options(**UNMARKED).partitionBy(*self.partition_by).parquet(f"{self.path}/{PART}={part}")
 
     def scan(self, parts: Sequence[str]) -> DataFrame:
         """The rows of these parts, with their `PART`. Spark knows of buckets only through its catalog."""

@@ -110,7 +110,7 @@ def test_daily_listing_supply(check):
 
 
 def test_host_scorecard(check):
-    rows = [*(host(key, "03-01") for key in (1, 2, 3, 4)), *(listing(key, "03-01", host_id=key) for key in (1, 2, 3, 9))]
+    rows = [host(key, "03-01") for key in (1, 2, 3, 4)] + [listing(key, "03-01", host_id=key) for key in (1, 2, 3, 9)]
     rows += [worth(f"{key}", total, listing_id=key) for key, total in {1: 40, 2: 40, 3: 20, 9: 500}.items()]
     rows += [worth("off", 70, booking_status="CANCELLED ")]
     expected = [(1, 1, 2, 1, 40, 1, 0.8), (2, 1, 1, 0, 40, 1, 0.8), (3, 1, 1, 0, 20, 3, 1.0), (4, 0, 0, 0, 0, 4, 1.0)]
@@ -124,10 +124,11 @@ def test_rolling_revenue(check):
 
 
 def test_overlapping_stays(check):
-    rows = [stay("long", "05-01 23:00", 5), stay("first", "05-01", 1), stay("last", "05-05", 1), stay("next", "05-06", 2)]
-    rows += [stay("elsewhere", "05-01", 1, listing_id=2), stay("too long", "05-01", 366)]
+    rows = [stay("long", "05-01 23:00", 5), stay("first", "05-01", 1), stay("last", "05-05", 1)]
+    rows += [stay("next", "05-06", 2), stay("elsewhere", "05-01", 1, listing_id=2), stay("too long", "05-01", 366)]
     fifth = date(2026, 5, 5)
-    check(reports.overlapping_stays, rows, [("long", 1, MAY, fifth, 2), ("first", 1, MAY, MAY, 1), ("last", 1, fifth, fifth, 1)])
+    expected = [("long", 1, MAY, fifth, 2), ("first", 1, MAY, MAY, 1), ("last", 1, fifth, fifth, 1)]
+    check(reports.overlapping_stays, rows, expected)
 
 
 def test_listing_occupancy(check):
@@ -137,15 +138,17 @@ def test_listing_occupancy(check):
 
 def test_city_price_percentiles(check):
     prices = [-26, 10, 20, 30, 40, 75, None]
-    rows = [*(listing(key, "03-01", price_per_night=p) for key, p in enumerate(prices)), listing(9, "03-01", city="Ash")]
+    rows = [listing(key, "03-01", price_per_night=price) for key, price in enumerate(prices)]
+    rows += [listing(9, "03-01", city="Ash")]
     expected = [(None, None, None, 6, 12.5, 25.0, 37.5, 1), (None, "Ash", None, 1, 150.0, 150.0, 150.0, 0)]
     check(reports.city_price_percentiles, rows, expected)
 
 
 def test_top_listings_per_city(check):
     totals = {1: 10, 2: 10, 3: 10, 4: 10, 5: 10, 6: 50}
-    rows = [row for key, total in totals.items() for row in (listing(key, "03-01"), worth(f"{key}", total, listing_id=key))]
-    expected = [(None, None, place, key, 1, totals[key], totals[key] / 100) for place, key in enumerate([6, 1, 2, 3, 4], 1)]
+    rows = [listing(key, "03-01") for key in totals] + [worth(f"{key}", totals[key], listing_id=key) for key in totals]
+    places = enumerate([6, 1, 2, 3, 4], 1)
+    expected = [(None, None, place, key, 1, totals[key], totals[key] / 100) for place, key in places]
     check(reports.top_listings_per_city, rows, expected)
 
 
@@ -166,7 +169,8 @@ def test_cancellation_cube(check):
 
 def test_host_cohort_retention(check):
     rows = [row for key in (1, 2) for row in (host(key, "03-01"), listing(key, "03-01", host_id=key))]
-    rows += [stay("a", END_OF_MARCH, 1), stay("b", "05-01", 1), stay("c", "05-02", 1), stay("d", "03-01", 1, listing_id=2)]
+    rows += [stay("a", END_OF_MARCH, 1), stay("b", "05-01", 1), stay("c", "05-02", 1)]
+    rows += [stay("d", "03-01", 1, listing_id=2)]
     check(reports.host_cohort_retention, rows, [(MARCH, 0, 2, 2, 1.0), (MARCH, 2, 1, 2, 0.5)])
 
 
@@ -228,7 +232,8 @@ def test_high_water_missed_rows(check):
 
 def test_snapshot_missed_versions(check):
     rows = [host(1, stamp) for stamp in ("03-01", "04-01", "04-01", "06-30", "07-01")]
-    expected = [("raw_hosts", "1", at(stamp), at(later), at("06-30")) for stamp, later in (("03-01", "04-01"), ("04-01", "06-30"))]
+    overwritten = {"03-01": "04-01", "04-01": "06-30"}
+    expected = [("raw_hosts", "1", at(stamp), at(later), at("06-30")) for stamp, later in overwritten.items()]
     check(quality.snapshot_missed_versions, rows, expected)
 
 
