@@ -36,9 +36,10 @@ def test_whole_texts_decide_whatever_their_case(spark, filters):
 
 def test_false_positives_of_a_crowded_filter_are_corrected(training):
     crowded = language.fit(training, slot_bits=11)
-    shares = crowded.shares(pa.array([prose(Random(3), 2000, "east")]))[0]
+    # Only false positives can hit these n-grams, of which hardly two are the same.
+    foreign = "".join(map(chr, Random(3).choices(range(0x4E00, 0x9FFF), k=20_000)))
     assert crowded.false_positive_rates.max() > 0.3
-    assert shares == pytest.approx([float(lang == "east") for lang in crowded.languages], abs=0.15)
+    assert crowded.shares(pa.array([foreign])).max() < 0.05
 
 
 def test_more_languages_than_a_byte_has_bits(spark):
