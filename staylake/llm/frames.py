@@ -15,7 +15,17 @@ def row_key(*columns: Column | str) -> Column:
 
 def keyed(docs: DataFrame, key: Column) -> DataFrame:
     """The `key` beside the whole `row` as a struct, where no name can clash. `select("row.*")` undoes it."""
-    return docs.select(key.alias("key"), F.struct("*").alias("row"))
+    # Parquet makes all fields nullable. A key of another type would be cast, and the texts shuffled anew, in a join.
+    ((_, stored_type),) = docs.select(key).dtypes
+    return docs.select(key.cast(stored_type).alias("key"), F.struct("*").alias("row"))
+
+
+def narrow(rows: DataFrame) -> DataFrame:
+    """Marks the side of a join with texts that has only keys. It grows with the corpus, so it is never broadcast.
+
+    It is hashed partition by partition instead, which spares sorting the texts.
+    """
+    return rows.hint("shuffle_hash")
 
 
 def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:

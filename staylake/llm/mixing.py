@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylake.llm.arrays import ranges, scramble
-from staylake.llm.frames import collect_at_most, keyed, row_key, shuffle_partitions
+from staylake.llm.frames import collect_at_most, keyed, narrow, row_key, shuffle_partitions
 from staylake.llm.text import WORD
 from staylake.operators.running import total, with_running
 from staylake.operators.sizing import materialize
@@ -89,7 +89,7 @@ class Corpus:
         draws = self._draws(self._laid_out(recipe), recipe).select("key", "copy", "epoch", "shard")
         local_order = [F.xxhash64("key", "copy", "epoch", F.lit(recipe.seed)), "key", "copy", "epoch"]
         position = F.row_number().over(Window.partitionBy("shard").orderBy(*local_order)) - 1
-        placed = self._rows.dropDuplicates(["key"]).join(draws, "key").withColumn("position", position)
+        placed = self._rows.dropDuplicates(["key"]).join(narrow(draws), "key").withColumn("position", position)
         row = F.col("row")
         for name in ("shard", "position", "epoch"):
             row = row.withField(name, F.col(name))

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from staylake.llm.frames import keyed, row_key
+from staylake.llm.frames import keyed, narrow, row_key
 from staylake.llm.text import WORD
 from staylake.operators.joins import lookup
 from staylake.operators.sizing import materialize
@@ -74,7 +74,7 @@ def assess(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
 def keep_passing(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """The rows, unchanged and repeats included, that `assess` keeps."""
     rejected = _assessed(docs, rules).where(~F.col("kept")).select("key").distinct()
-    return keyed(docs, _key()).join(materialize(rejected), "key", "left_anti").select("row.*")
+    return keyed(docs, _key()).join(narrow(rejected), "key", "left_anti").select("row.*")
 
 
 def measure(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:

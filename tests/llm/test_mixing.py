@@ -1,5 +1,6 @@
 """Mixing sources to target weights."""
 
+import re
 from collections import Counter, defaultdict
 from random import Random
 
@@ -9,7 +10,7 @@ import pytest
 
 from staylake.llm import queries
 from staylake.llm.mixing import Corpus, Recipe, SplittingTree
-from tests.helpers import rows_of
+from tests.helpers import physical_plan, rows_of
 from tests.llm import corpora
 from tests.llm.corpora import documents, numbered, odd_rows, prose, words_of
 
@@ -55,6 +56,7 @@ def test_a_mix_meets_its_targets_and_does_not_depend_on_partitioning(spark, spar
     assert rows_of(corpus.usage(recipe).selectExpr("doc_id", "explode(shards)")) == rows_of(mix, "doc_id", "shard")
 
     again = Corpus(documents(spark_at_scale, rows[::-1]).repartition(7)).mix(recipe)
+    assert len(re.findall(r"Exchange\nInput .*(row|first)#", physical_plan(again))) == 2
     assert rows_of(again, *columns) == rows_of(mix, *columns)
 
 
