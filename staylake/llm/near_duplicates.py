@@ -21,12 +21,12 @@ from pyspark.sql import functions as F
 
 from staylake.llm.arrays import Counts, as_lists, as_structs, bounds_of, merged, owners_of, ranges, run_sums
 from staylake.llm.blocks import Lookup, look_up
-from staylake.llm.frames import keyed
+from staylake.llm.frames import keyed, narrow
 from staylake.llm.order_minhash import OrderMinHash, labelled
 from staylake.llm.text import chunk_slices, text_function
 from staylake.operators.components import component_roots
 from staylake.operators.joins import lookup
-from staylake.operators.sizing import materialize, materialize_compactly
+from staylake.operators.sizing import materialize, materialize_compactly, scratch_folder, scratch_space
 from staylake.operators.skew import Salting
 
 PIVOT_GROWTH = 64
@@ -47,7 +47,8 @@ def copy_groups(docs: DataFrame, method: OrderMinHash = OrderMinHash()) -> DataF
 def deduplicate(docs: DataFrame, method: OrderMinHash = OrderMinHash()) -> DataFrame:
     """Exactly one row, unchanged, of each group of `copy_groups`: one with the least `doc_id`, nulls last."""
     keepers = _grouped(docs, method)[1].select(F.struct("keeper.doc_id", "keeper.node").alias("key"))
-    return keyed(docs, F.struct("doc_id", _node())).dropDuplicates(["key"]).join(keepers, "key").select("row.*")
+    distinct_rows = keyed(docs, F.struct("doc_id", _node())).dropDuplicates(["key"])
+    return distinct_rows.join(narrow(keepers), "key").select("row.*")
 
 
 def _node() -> Column:
@@ -57,6 +58,15 @@ def _node() -> Column:
 
 def _grouped(docs: DataFrame, method: OrderMinHash) -> tuple[DataFrame, DataFrame]:
     """Each document's `group`, and each group's `keeper` and `class_size`."""
+    spark, folder = docs.sparkSession, scratch_folder(docs.sparkSession)
+    with scratch_space(spark):
+        _members(docs, method).write.parquet(folder)
+    members = spark.read.parquet(folder)
+    keeper = F.min(F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", "node")).alias("keeper")
+    return members, materialize_compactly(members.groupBy("group").agg(keeper, F.count("*").alias("class_size")))
+
+
+def _members(docs: DataFrame, method: OrderMinHash) -> DataFrame:
     signatures = text_function(method.sketch, "array<long>", max_bytes=2**18)("text")
     sketches = materialize(docs.select("doc_id", _node(), signatures.alias("signatures")))
     entries = sketches.select("node", "signatures").distinct().select("node", F.explode("signatures").alias("bucket"))
@@ -65,12 +75,9 @@ def _grouped(docs: DataFrame, method: OrderMinHash) -> tuple[DataFrame, DataFram
     company = F.sum("count").over(Window.partitionBy("node")).alias("company")
     buckets = materialize_compactly(entries.join(shared, "bucket").select("bucket", "node", company))
     distinct_texts = docs.select(_node(), F.coalesce("text", F.lit("")).alias("text")).dropDuplicates(["node"])
-    texts = materialize_compactly(distinct_texts.join(buckets.select("node").distinct(), "node"))
-
+    texts = materialize(distinct_texts.join(narrow(buckets.select("node").distinct()), "node"))
     roots = _linked(buckets, texts, method)
-    members = materialize_compactly(_with_group(lookup(sketches.select("doc_id", "node"), roots, "node")))
-    keeper = F.min(F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", "node")).alias("keeper")
-    return members, materialize_compactly(members.groupBy("group").agg(keeper, F.count("*").alias("class_size")))
+    return _with_group(lookup(sketches.select("doc_id", "node"), roots, "node"))
 
 
 def _with_group(rooted: DataFrame) -> DataFrame:
@@ -85,7 +92,9 @@ def _linked(buckets: DataFrame, texts: DataFrame, method: OrderMinHash) -> DataF
 
     unsettled = _open_buckets(_regrouped(rest.select("bucket", "node"), roots))
     if not unsettled.isEmpty():
-        unsettled = _open_buckets(_by_rare_kmers(unsettled, texts, method))
+        texts = materialize_compactly(texts.join(narrow(unsettled.select("node", "group").distinct()), "node"))
+        rare = look_up(texts, _RareKmers(method)).select("node", "group", "length", F.inline("rare"))
+        unsettled, texts = _open_buckets(rare), texts.drop("group")
     pivots = 1
     while most_outsiders := unsettled.agg(F.max("outsiders")).first()[0]:
         pivots *= PIVOT_GROWTH
@@ -142,19 +151,14 @@ def _aligned(pairs: DataFrame, texts: DataFrame, method: OrderMinHash) -> DataFr
                 yield batch[rows].select(["node", "pivot"]).filter(verdicts)
 
     distinct = materialize_compactly(pairs.select("node", "pivot").distinct())
-    both_sides = lookup(distinct.join(texts, "node"), texts.toDF("pivot", "pivot_text"), "pivot", "inner", distinct)
+    one_side = texts.join(narrow(distinct), "node")
+    both_sides = lookup(one_side, texts.toDF("pivot", "pivot_text"), "pivot", "inner", keys_like=distinct)
     return both_sides.mapInArrow(similar, "node binary, pivot binary")
 
 
-def _by_rare_kmers(entries: DataFrame, texts: DataFrame, method: OrderMinHash) -> DataFrame:
-    """The entries' texts in new buckets, one for each of their rarest k-mers that another text has too."""
-    members = materialize_compactly(entries.select("node", "group").distinct().join(texts, "node"))
-    return look_up(members, _RareKmers(method)).select("node", "group", "length", F.inline("rare"))
-
-
 @dataclass(frozen=True)
 class _RareKmers(Lookup):
-    """Orders each text's labelled k-mers by the number of texts that have them, and keeps one more than its band."""
+    """Gives a text a bucket for each of its rarest k-mers, one more than its band, that another text has too."""
 
     method: OrderMinHash
 
