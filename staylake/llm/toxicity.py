@@ -16,15 +16,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylake.llm.arrays import as_lists, as_structs, owners_of, scramble
+from staylake.llm.frames import narrow
 from staylake.llm.lexicon import NO_TERM, LexiconTrie
 from staylake.llm.logistic import Linear, matrix, probability
 from staylake.llm.text import Words, byte_class, chunks, filled, folded, text_function, utf8
-from staylake.operators.joins import lookup
 from staylake.operators.sizing import materialize
 
 # Large, because a word is matched once per chunk however often it occurs.
 CHUNK_BYTES = 6 * 2**20
 MAX_TERM_CHARACTERS = 40
+# So many labels make a hash table of about 100 MB.
+MAX_BROADCAST_LABELS = 2_000_000
 # A symbol between two letters, as in "id!ot", masks a letter. It is read as "_", which no term has there.
 MASKED_LETTER = r"([a-z])[!#$*@]([a-z])"
 WORD_BYTES = byte_class(rb"[0-9_a-z\x80-\xff]")
@@ -103,8 +105,7 @@ def fit(docs: DataFrame, labels: DataFrame, terms: Sequence[str] = (), options:
 
     Null labels are ignored, and of conflicting ones the higher counts. Without any, this is `from_lexicon`.
     """
-    known = labels.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic")).dropna()
-    labelled = lookup(docs.select("doc_id", "text"), known, "doc_id", "inner")
+    labelled = _labelled(docs.select("doc_id", "text"), labels)
     words = materialize(_word_statistics(labelled))
     toxic_uses, all_uses = words.agg(F.sum("toxic"), F.sum("uses")).first()
     chance = ((toxic_uses or 0) + 1) / ((all_uses or 0) + 2)
@@ -130,6 +131,14 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return scored.select("doc_id", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), hits.alias("hits"))
 
 
+def _labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents that have a label, to be read twice. Only if the labels are many are the texts shuffled, once."""
+    known = materialize(labels.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic")).dropna())
+    if known.count() <= MAX_BROADCAST_LABELS:
+        return docs.join(F.broadcast(known), "doc_id")
+    return materialize(docs.join(narrow(known), "doc_id"))
+
+
 def _normalized(texts: pa.Array) -> pa.StringArray:
     plain_quotes = pc.replace_substring_regex(filled(texts), QUOTATION_MARKS, '"')
     return pc.replace_substring_regex(folded(plain_quotes), MASKED_LETTER, r"\1_\2")

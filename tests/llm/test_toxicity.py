@@ -2,6 +2,8 @@
 
 from random import Random
 
+import pytest
+
 from staylake.llm import queries, toxicity
 from staylake.llm.tables import read_table
 from staylake.session import local_frame
@@ -37,7 +39,9 @@ def test_misspellings_are_caught_and_quotations_spared(spark):
     assert hit.asDict() == {"word": 1, "term": "nincompoop", "edits": 1, "abuse": 1.0}
 
 
-def test_learning_is_fooled_neither_by_copies_nor_by_harmless_neighbours(spark):
+@pytest.mark.parametrize("broadcast_labels", [10**6, 0])
+def test_learning_is_fooled_neither_by_copies_nor_by_harmless_neighbours(spark, monkeypatch, broadcast_labels):
+    monkeypatch.setattr(toxicity, "MAX_BROADCAST_LABELS", broadcast_labels)
     random = Random(1)
 
     def around(word: str) -> str:
