@@ -92,7 +92,7 @@ def _linked(buckets: DataFrame, texts: DataFrame, method: OrderMinHash) -> DataF
 
     unsettled = _open_buckets(_regrouped(rest.select("bucket", "node"), roots))
     if not unsettled.isEmpty():
-        texts = materialize_compactly(texts.join(narrow(unsettled.select("node", "group").distinct()), "node"))
+        texts = materialize(texts.join(narrow(unsettled.select("node", "group").distinct()), "node"))
         rare = look_up(texts, _RareKmers(method)).select("node", "group", "length", F.inline("rare"))
         unsettled, texts = _open_buckets(rare), texts.drop("group")
     pivots = 1
@@ -101,7 +101,7 @@ def _linked(buckets: DataFrame, texts: DataFrame, method: OrderMinHash) -> DataF
         # The same lot serves in all buckets, so that they choose the same pivots and many pairs coincide.
         lot = F.pmod(F.xxhash64("node", F.lit(pivots)), F.lit(2**40)) / 2**40
         is_pivot = F.col("outsider") & (lot * F.col("outsiders") < pivots)
-        links = materialize_compactly(_aligned(_with_pivots(unsettled, is_pivot, method), texts, method))
+        links = materialize(_aligned(_with_pivots(unsettled, is_pivot, method), texts, method))
         if not links.isEmpty():
             roots = component_roots(links.union(roots), "node", "pivot")
         if most_outsiders <= pivots:
