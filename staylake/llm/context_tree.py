@@ -7,7 +7,7 @@ which makes a text's score independent of the other texts scored.
 
 The model is the count of every run of `depth + 1` bytes, and stays on the cluster. All nodes of depth 3 and more
 under one three-byte context lie in one shard, where they are weighted. Only the nodes up to depth 2, whose number
-the alphabet bounds, pass through the driver.
+the alphabet bounds, are collected and sent to every task.
 
 A text is modelled as its words, A to Z in lower case, with single spaces between them and then an end mark.
 """

@@ -5,7 +5,7 @@ other sees only facts about the page: source, language, length and the layout of
 score every unlabelled document, and each one's most confident verdicts become training rows of the other. Both
 are then calibrated on labels that neither has seen, and combined.
 
-The corpus is read once, into a narrow table of features. Only bounded samples of that table reach the driver.
+The corpus is read once, into a narrow table of features. Only bounded samples of that table are collected.
 """
 
 import string
