@@ -61,7 +61,11 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
 
 
 def materialize_compactly(rows: DataFrame) -> DataFrame:
-    """As `materialize`, in no more files than the size of the input calls for. This suits the steps of a loop."""
+    """As `materialize`, in no more files than the size of the input calls for. This suits the steps of a loop.
+
+    A task then works off many partitions. So the last step must be no shuffled hash join, whose tables Spark frees
+    only when the task ends.
+    """
     tasks = max(rows.sparkSession.sparkContext.defaultParallelism, input_bytes(rows) // BYTES_PER_TASK)
     return materialize(rows.coalesce(min(tasks, 2**31 - 1)))
 

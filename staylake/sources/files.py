@@ -1,6 +1,6 @@
 """File work that tasks do, where Spark's readers and writers offer none: listing, hashing, copying and writing.
 
-Spark's own listing ends up on the driver, and leaves out empty files and names that start with an underscore.
+Spark's own listing is collected whole, and leaves out empty files and names that start with an underscore.
 These functions reach a folder through Arrow: on a shared disk, HDFS, S3, GCS or Azure. Files are known by their
 `stored_name`, the path relative to the folder.
 """

@@ -4,6 +4,7 @@ import hashlib
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,9 @@ from staylake.operators.sizing import UNMARKED
 PART = "part"
 BUCKETS_SETTING = "spark.staylake.buckets"
 
+# Steps run side by side, and `IF NOT EXISTS` does not keep two of them from creating the same table.
+_CREATING = Lock()
+
 
 def wanted_buckets(spark: SparkSession) -> int:
     """The buckets of a table that is written whole now: the `BUCKETS_SETTING`, or else the shuffle partitions."""
@@ -71,7 +75,8 @@ class Layout:
         )
         folder = re.sub(r"\W", "_", self.path.split("/")[-1], flags=re.ASCII)
         table = f"default.staylake_{folder}_{hashlib.sha256(definition.encode()).hexdigest()[:16]}"
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {table} {definition}")
+        with _CREATING:
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {table} {definition}")
         if parts and self.partition_by:
             self.spark.catalog.recoverPartitions(table)
         elif parts:

@@ -200,11 +200,13 @@ class Table:
     def _write(
         self, rows: DataFrame, label: str = "", whole: bool = False, accept: Callable[[], bool] = lambda: True
     ) -> int:
-        if label and label == self.last_label():
+        now = self.contents()
+        if label and label == now.label:
             return 0
-        if not whole and len(self.parts()) >= self.max_parts:
+        if not whole and len(now.parts) >= self.max_parts:
             self.compact()
-        staged = self.stage(rows, label, self.contents()._replace(parts=()) if whole else None)
+            now = self.contents()
+        staged = self.stage(rows, label, now._replace(parts=()) if whole else now)
         part = staged.parts[-1]
         # Adding no rows to an existing table leaves it, and its version, as it is.
         if accept() and (part.rows or len(staged.parts) == 1):
