@@ -9,11 +9,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from staylake.feeds import BOOKINGS
-from staylake.functions import clock, csv_text, rentals
+from staylake.functions import clock, rentals
+from staylake.functions.csv_text import CsvGrammar, without_byte_order_mark
 from staylake.functions.parsing import parse
 from staylake.session import local_frame
 from tests.helpers import at, booking, deliveries
 
+GRAMMAR = CsvGrammar()
+
 
 @pytest.fixture
 def assert_maps(spark) -> Callable:
@@ -107,19 +110,19 @@ def test_only_a_leading_quote_opens_a_field(assert_maps):
     open_lines = ['1,"two', '1, \t"', '"a",b,"say ""hi""', '5" nail,"two']
     closed_lines = ["1,two", '1,"a,b",c', '1,5" nail', '1,""', '"a,""b"']
     expected = dict.fromkeys(open_lines, True) | dict.fromkeys(closed_lines, False)
-    assert_maps(csv_text.ends_inside_quotes, "string", expected)
+    assert_maps(GRAMMAR.ends_inside_quotes, "string", expected)
 
 
 def test_text_is_split_into_records_and_fields(assert_maps):
     records = {"": [], " \r\n\n": [], "a\n\n,\r\nb": ["a", ",\r", "b"], '1,"x\n\ny"\n2\n ': ['1,"x\n\ny"', "2"]}
-    assert_maps(csv_text.split_records, "string", records)
+    assert_maps(GRAMMAR.split_records, "string", records)
     fields = {"a,,b,": ["a", "", "b", ""], " a b\t,c\r": ["a b", "c"], ' " a,""b""" ,""': [' a,"b"', ""]}
-    assert_maps(csv_text.split_fields, "string", fields)
+    assert_maps(GRAMMAR.split_fields, "string", fields)
 
 
 def test_pieces_hold_a_fixed_number_of_whole_records(assert_maps):
     def records_by_piece(text: Column) -> Column:
-        return F.transform(csv_text.split_pieces(text, 2), csv_text.split_records)
+        return F.transform(GRAMMAR.split_pieces(without_byte_order_mark(text), 2), GRAMMAR.split_records)
 
     expected = {'\ufeff\nh\n"1\n"\n\n2\n3\n4\n': [["h", '"1\n"'], ["2", "3"], ["4"]], "\ufeff": []}
     assert_maps(records_by_piece, "string", expected)
