@@ -19,11 +19,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from tokenizers import AddedToken, Tokenizer, processors
 
 from staylake.llm.arrays import as_lists, bounds_of, covered
+from staylake.llm.encoders import Encoder, load_encoder
 
-DEFAULT_TOKENIZER = "byte_bpe_50k.json"
+DEFAULT_TOKENIZER = "byte_bpe_50k.tiktoken"
 BATCH_CHARS = 2**18
 
 
@@ -49,7 +49,7 @@ class Template:
     @property
     def controls(self) -> list[str]:
         """The strings that are encoded as one special token each."""
-        return [self.begin, self.role_start, self.role_end, self.turn_end, *self.reserved]
+        return [*self.reserved, self.begin, self.role_start, self.role_end, self.turn_end]
 
     def escape(self, text: str) -> str:
         """The text without any control string."""
@@ -84,15 +84,16 @@ def format_conversations(
     memory stays bounded. Its parts follow one another in one partition.
 
     Turns are ordered by `turn`, nulls last, then by role and text; repeated rows stay. A null role or text is empty,
-    and the rows without a `conv_id` are one conversation. `tokenizer_file` is a file of the `tokenizers` library on
+    and the rows without a `conv_id` are one conversation. `tokenizer_file` is a file for `load_encoder` on
     the submitting machine, by default a byte-level one in the folder that TOKENIZER_DIR names.
     """
-    tokenizer = _tokenizer(tokenizer_file or str(Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)), template)
+    path = tokenizer_file or str(Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
+    encode = load_encoder(path, template.controls)
 
     def formatted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
         for renderings in _batched(_rendered(rows, template, max_chars)):
-            yield _encoded(renderings, tokenizer, id_type)
+            yield _encoded(renderings, encode, id_type)
 
     rows = turns.select("conv_id", "turn", *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")))
     id_type = to_arrow_type(rows.schema["conv_id"].dataType)
@@ -110,19 +111,6 @@ def masked_texts(formatted: str, token_starts: np.ndarray, token_ends: np.ndarra
     return [formatted[start:end] for start, end in zip(token_starts[first], token_ends[after - 1])]
 
 
-def _tokenizer(path: str, template: Template) -> Tokenizer:
-    tokenizer = Tokenizer.from_file(path)
-    own = {token.content for token in tokenizer.get_added_tokens_decoder().values() if token.special}
-    if unescaped := own - set(template.controls):
-        raise ValueError(f"The template must reserve the tokenizer's special tokens {sorted(unescaped)}.")
-    # As special tokens, the markers never merge with the text beside them.
-    tokenizer.add_special_tokens([AddedToken(control, normalized=False) for control in template.controls])
-    tokenizer.post_processor = processors.ByteLevel(trim_offsets=False)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
-
-
 def _rendered(rows: Iterable[tuple], template: Template, max_chars: int) -> Iterator[_Rendering]:
     for conv_id, turns in groupby(rows, itemgetter(0)):
         part, pieces, size, spans = 0, [template.begin], len(template.begin), []
@@ -151,14 +139,13 @@ def _batched(renderings: Iterable[_Rendering]) -> Iterator[list[_Rendering]]:
         yield batch
 
 
-def _encoded(renderings: list[_Rendering], tokenizer: Tokenizer, id_type: pa.DataType) -> pa.RecordBatch:
+def _encoded(renderings: list[_Rendering], encode: Encoder, id_type: pa.DataType) -> pa.RecordBatch:
     tokens = []
     for rendering in renderings:
-        encoding = tokenizer.encode(rendering.text, add_special_tokens=False)
-        starts, ends = np.array(encoding.offsets, np.int32).T
+        ids, starts, ends = encode(rendering.text)
         span_starts, span_ends = np.array(rendering.learned_spans, np.int64).reshape(-1, 2).T
         mask = covered(np.searchsorted(ends, span_starts, "right"), np.searchsorted(starts, span_ends), len(starts))
-        tokens.append((np.array(encoding.ids, np.int32), starts, ends, mask))
+        tokens.append((ids, starts, ends, mask))
     conv_ids, parts, texts, _ = zip(*renderings)
     bounds = bounds_of(np.array([len(ids) for ids, *_ in tokens]))
     return pa.record_batch(

@@ -11,14 +11,21 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from staylake.llm.chat import DEFAULT_TOKENIZER, Template, format_conversations, masked_texts
+from staylake.llm.encoders import load_encoder
 from staylake.session import local_frame
 from tests.llm.corpora import with_clashing_columns
 
 TURN_COLUMNS = {"conv_id": "long", "turn": "long", "role": "string", "text": "string"}
 TEMPLATE = Template()
+# The default vocabulary, as a file of the `tokenizers` library.
+DEFINITION = "byte_bpe_50k.json"
 PIECES = [*TEMPLATE.controls, "\\", "<", "[", "/s>", "INST]", " ", "  ", "\n", "word", "é", "😀", "é"]
 
 
+def vocabulary(name: str) -> str:
+    return str(Path(os.environ["TOKENIZER_DIR"], name))
+
+
 def learned(row) -> list[str]:
     columns = (np.array(row[name]) for name in ("token_starts", "token_ends", "loss_mask"))
     return [TEMPLATE.unescape(text) for text in masked_texts(row.formatted, *columns)]
@@ -32,7 +39,22 @@ def test_escaping_is_complete_and_reversible(text):
     assert TEMPLATE.unescape(escaped) == text
 
 
-def test_turns_and_masks_survive_a_round_trip_through_the_tokens(spark):
+def test_both_kinds_of_vocabulary_file_give_the_same_tokens_and_offsets():
+    ranked, defined = (load_encoder(vocabulary(name), TEMPLATE.controls) for name in (DEFAULT_TOKENIZER, DEFINITION))
+    random = Random(1)
+    for _ in range(1000):
+        text = "".join(random.choices([*PIECES, "'s", "12", "\t", "語"], k=random.randint(0, 30)))
+        np.testing.assert_array_equal(ranked(text), defined(text), err_msg=repr(text))
+
+
+def test_a_vast_run_of_white_space_is_encoded_whole():
+    text = " " * 1_100_000 + "word"
+    tokens = load_encoder(vocabulary(DEFAULT_TOKENIZER), TEMPLATE.controls)(text)
+    np.testing.assert_array_equal(np.append(tokens.starts, len(text)), np.append(0, tokens.ends))
+
+
+@pytest.mark.parametrize("name", [DEFAULT_TOKENIZER, DEFINITION])
+def test_turns_and_masks_survive_a_round_trip_through_the_tokens(spark, name):
     random = Random(1)
     roles = ["user", "assistant", "assistant", "system", "[/INST]"]
     said = [
@@ -41,9 +63,9 @@ def test_turns_and_masks_survive_a_round_trip_through_the_tokens(spark):
     ]
     rows = [(number, turn, *content) for number, turns in enumerate(said) for turn, content in enumerate(turns)]
     random.shuffle(rows)
-    tokenizer = Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)))
+    tokenizer = Tokenizer.from_file(vocabulary(DEFINITION))
 
-    result = format_conversations(local_frame(spark, rows, TURN_COLUMNS)).collect()
+    result = format_conversations(local_frame(spark, rows, TURN_COLUMNS), vocabulary(name)).collect()
     assert len(result) == len(said)
     for row in result:
         answers = [text for role, text in said[row.conv_id] if role == "assistant" and text]
@@ -65,4 +87,4 @@ def test_odd_rows_and_a_conversation_in_several_parts(spark):
 
 def test_a_special_token_that_texts_could_forge_is_refused(spark):
     with pytest.raises(ValueError, match="endoftext"):
-        format_conversations(local_frame(spark, [], TURN_COLUMNS), template=Template(reserved=()))
+        format_conversations(local_frame(spark, [], TURN_COLUMNS), vocabulary(DEFINITION), Template(reserved=()))
