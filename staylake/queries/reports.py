@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staylake.analytics import hosts, prices, revenue, stays
 from staylake.analytics.activity import DailyActivity
+from staylake.audits.amounts import overstated_totals
 from staylake.feeds import BOOKINGS, HOSTS, LISTINGS
 from staylake.queries.replay import exported_market, new_warehouse
 from staylake.queries.sql_views import MODEL_VIEWS
@@ -36,6 +37,25 @@ REVENUE_ROLLUP_SQL = f"""WITH {_SOLD}
     GROUP BY ROLLUP (country, city, month)"""
 
 
+def booking_amount_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By how much each month's totals are too high, because amounts for a whole stay are multiplied by its nights."""
+    return overstated_totals(exported_market(spark, data_dir))
+
+
+BOOKING_AMOUNT_AUDIT_SQL = f"""WITH {MODEL_VIEWS},
+    judged AS (
+        SELECT date_trunc('month', booking_date)::DATE AS month, total_booking_amount AS total,
+               CASE WHEN (nights_booked > 1 AND booking_amount > 0 AND price_per_night > 0) IS NOT TRUE THEN 'undecided'
+                    WHEN abs(booking_amount - nights_booked::HUGEINT * price_per_night)
+                         < abs(booking_amount - price_per_night) THEN 'per_stay'
+                    ELSE 'per_night' END AS basis,
+               if(basis = 'per_stay' AND total IS NOT NULL, (nights_booked - 1) * booking_amount, 0) AS surplus
+        FROM current_bookings LEFT JOIN current_listings USING (listing_id))
+    SELECT month, basis, count(*) AS bookings, coalesce(sum(total), 0)::BIGINT AS reported_amount,
+           sum(surplus)::BIGINT AS overstated_amount, reported_amount - overstated_amount AS corrected_amount
+    FROM judged GROUP BY month, basis"""
+
+
 def cancellation_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cancellations for every combination of price band, response band and superhost status."""
     return revenue.cancellation_cube(exported_market(spark, data_dir))

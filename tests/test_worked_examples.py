@@ -50,6 +50,27 @@ def test_revenue_restatement(check):
     check(histories.revenue_restatement, rows, expected)
 
 
+def test_booking_amount_audit(check):
+    # Two nights at 150: an amount of 225 lies half-way between the price of a night and that of the stay.
+    rows = [
+        listing(1, "02-01", price_per_night=1),
+        listing(1, "03-01"),
+        booking("half-way", "03-01", booking_amount=225),
+        booking("beyond", "03-01", booking_amount=1),
+        booking("beyond", "03-02", booking_amount=226, booking_status="cancelled"),
+        booking("no total", "03-01", booking_amount=2**62, service_fee=None),
+        booking("one night", "03-01", nights_booked=1),
+        booking("no listing", "03-01", listing_id=9, booking_date=None),
+    ]
+    expected = [
+        (MAY, "per_night", 1, 480, 0, 480),
+        (MAY, "per_stay", 2, 482, 226, 256),
+        (MAY, "undecided", 1, 130, 0, 130),
+        (None, "undecided", 1, 230, 0, 230),
+    ]
+    check(reports.booking_amount_audit, rows, expected)
+
+
 def test_listing_host_timeline(check):
     hosts = [host(1, "02-01"), host(1, "03-01", response_rate=80), host(1, "03-05", response_rate=70), host(1, "05-01")]
     expected = [
