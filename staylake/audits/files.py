@@ -1,11 +1,13 @@
 """Audits of landed files, in their folder or in its archive. Nothing is loaded."""
 
 from collections.abc import Callable, Iterable
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staylake.feeds import FEEDS, SOURCE_FILE, Feed
+from staylake.feeds import FEEDS, SOURCE_FILE, STAMP, Feed
+from staylake.functions.clock import second_of, seconds_between, timestamp_literal
 from staylake.functions.parsing import CONVERTED_TYPES, parse
 from staylake.operators.joins import lookup
 from staylake.sources.archive import Archive
@@ -30,10 +32,32 @@ def listing(landing: LandingArea) -> DataFrame:
     return landing.files().select(F.col(SOURCE_FILE).alias("file_path"), "landed_at", "size_bytes")
 
 
+def backlog(landing: LandingArea, loaded: DataFrame, as_of: datetime) -> DataFrame:
+    """Each file's `state`: `loaded`, `waiting` for its feed's scheduled load, or `unscheduled`. No file is opened.
+
+    `loaded` is as from `plans.load.loaded_files`. Times are cut to seconds, as many file systems keep no more. A
+    file that is newer than `as_of` has waited 0 seconds.
+    """
+    files = landing.files().withColumns(
+        {"feed": _scheduled_feed(F.col(SOURCE_FILE)), "modified_at": second_of("landed_at")}
+    )
+    state = F.when(F.isnull("feed"), "unscheduled").when(F.isnull(STAMP), "waiting").otherwise("loaded")
+    waited = F.greatest(seconds_between("modified_at", timestamp_literal(as_of)).cast("bigint"), F.lit(0))
+    return files.join(loaded, ["feed", SOURCE_FILE], "left").select(
+        F.col(SOURCE_FILE).alias("file_path"),
+        "size_bytes",
+        "modified_at",
+        "feed",
+        state.alias("state"),
+        F.col(STAMP).alias("loaded_at"),
+        F.when(state == "waiting", waited).alias("waiting_seconds"),
+    )
+
+
 def routing(landed: Landed) -> DataFrame:
     """Which scheduled load and which pipes take each file. `route` is `both`, `pipe_only` or `none`."""
     files, path = landed.files().withColumnRenamed(SOURCE_FILE, "file_path"), F.col("file_path")
-    scheduled = F.coalesce(*(F.when(is_scheduled(path, feed), feed.name) for feed in FEEDS))
+    scheduled = _scheduled_feed(path)
     piped = F.nullif(F.array_join(F.array_sort(_pipe_feeds(path)), ","), F.lit(""))
     route = (
         F.when(F.isnotnull("scheduled_feed"), "both").when(F.isnotnull("pipe_feeds"), "pipe_only").otherwise("none")
@@ -71,6 +95,10 @@ def shapes(landed: Landed) -> DataFrame:
     )
 
 
+def _scheduled_feed(path: Column) -> Column:
+    return F.coalesce(*(F.when(is_scheduled(path, feed), feed.name) for feed in FEEDS))
+
+
 def _pipe_feeds(path: Column) -> Column:
     return F.array_compact(F.array(*(F.when(is_piped(path, feed), feed.name) for feed in FEEDS)))
 

@@ -55,6 +55,11 @@ def minute_of(moment: Column | str) -> Column:
     return hour_of(moment) + F.make_dt_interval(mins=F.minute(moment))
 
 
+def second_of(moment: Column | str) -> Column:
+    """The last full second at or before the moment."""
+    return minute_of(moment) + F.make_dt_interval(secs=F.second(moment))
+
+
 def hour_after(moment: Column | str) -> Column:
     """The first full hour strictly after the moment."""
     return hour_of(moment) + hours(1)

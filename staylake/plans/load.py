@@ -1,6 +1,7 @@
 """Batch loads from the landing area into the raw tables: each file once, and each load whole or not at all."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 from enum import StrEnum, auto
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from staylake.feeds import FEEDS, SOURCE_FILE, STAMP, Feed
 from staylake.functions.clock import timestamp_literal
+from staylake.operators.merge import stack
 from staylake.operators.sizing import scratch_space
 from staylake.plans.warehouse import Warehouse
 from staylake.session import concurrently, empty_frame, local_frame, tuned
@@ -67,14 +69,25 @@ def load_new_files(landing: LandingArea, warehouse: Warehouse, feed: Feed, loade
     One bad value fails the load: nothing is added, and the next load takes the same files again. Repeating a
     load that took effect, as after a crash later in its run, takes nothing and leaves newer files to the next.
     """
-    ledger = _completed_ledger(warehouse, feed)
-    last_load = ledger.high_water() or datetime.min
-    if loaded_at == last_load:
-        return Load(feed.name)
-    new_files = landing.scheduled_files(feed).join(ledger.read(), SOURCE_FILE, "left_anti")
-    if loaded_at < last_load and not new_files.isEmpty():
-        raise ValueError(f"{feed.raw_name} was loaded at {last_load}, so no refresh would pick these up.")
-    return _load(landing, warehouse, feed, new_files, loaded_at)
+    return _load_once(landing, warehouse, feed, partial(landing.scheduled_files, feed), loaded_at)
+
+
+def load_extract(extract: LandingArea, warehouse: Warehouse, feed: Feed, loaded_at: datetime) -> Load:
+    """As `load_new_files`, for a folder whose files all belong to the feed, whatever they are called.
+
+    This takes in another system's export as it comes, in the dialect that `extract` is given.
+    """
+    return _load_once(extract, warehouse, feed, extract.files, loaded_at)
+
+
+def loaded_files(warehouse: Warehouse) -> DataFrame:
+    """The `feed`, `source_file` and stamp of every file that was loaded. Nothing is written."""
+
+    def of_feed(feed: Feed) -> DataFrame:
+        raw, ledger = warehouse.raw(feed), warehouse.loaded_files(feed)
+        return ledger.read().union(_unrecorded(raw, ledger)) if raw.is_ahead_of(ledger) else ledger.read()
+
+    return stack("feed", {feed.name: of_feed(feed) for feed in FEEDS})
 
 
 def load_all_feeds(landing: LandingArea, warehouse: Warehouse, loaded_at: datetime) -> list[Load]:
@@ -99,6 +112,19 @@ def bootstrap(landing: LandingArea, warehouse: Warehouse, loaded_at: datetime) -
     return concurrently(warehouse.spark, loads)
 
 
+def _load_once(
+    landing: LandingArea, warehouse: Warehouse, feed: Feed, list_files: Callable[[], DataFrame], loaded_at: datetime
+) -> Load:
+    ledger = _completed_ledger(warehouse, feed)
+    last_load = ledger.high_water() or datetime.min
+    if loaded_at == last_load:
+        return Load(feed.name)
+    new_files = list_files().join(ledger.read(), SOURCE_FILE, "left_anti")
+    if loaded_at < last_load and not new_files.isEmpty():
+        raise ValueError(f"{feed.raw_name} was loaded at {last_load}, so no refresh would pick these up.")
+    return _load(landing, warehouse, feed, new_files, loaded_at)
+
+
 def _load(landing: LandingArea, warehouse: Warehouse, feed: Feed, files: DataFrame, at: datetime) -> Load:
     names = files.collect()
     if not names:
@@ -122,5 +148,9 @@ def _completed_ledger(warehouse: Warehouse, feed: Feed) -> Table:
     """The ledger of loaded files, completed from the raw rows if a load died between writing the two."""
     raw, ledger = warehouse.raw(feed), warehouse.loaded_files(feed)
     if raw.is_ahead_of(ledger):
-        ledger.append(ledger.pending(raw).select(*ledger.columns).distinct())
+        ledger.append(_unrecorded(raw, ledger))
     return ledger
+
+
+def _unrecorded(raw: Table, ledger: Table) -> DataFrame:
+    return ledger.pending(raw).select(*ledger.columns).distinct()

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staylake.audits.files import backlog
 from staylake.feeds import BOOKINGS, FEEDS, HOSTS, LISTINGS, SOURCE_FILE, Feed
 from staylake.operators.merge import stack
 from staylake.operators.sizing import reusable
@@ -51,6 +52,27 @@ LOAD_LISTINGS_SQL = f"WITH {FILE_VIEWS} FROM loaded_listings"
 LOAD_BOOKINGS_SQL = f"WITH {FILE_VIEWS} FROM loaded_bookings"
 
 
+def landing_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every file in the landing area after three scheduled loads: loaded, still waiting, or never to be taken."""
+    warehouse = new_warehouse(spark)
+    for run, landing in land_by_run(Exports(spark, data_dir).landing_files(), keep_times=True):
+        load.load_all_feeds(landing, warehouse, run.time)
+    return backlog(landing, load.loaded_files(warehouse), run.time)
+
+
+_SCHEDULED_FILES = per_feed("""
+    SELECT file_path, '<feed>' AS feed, if(run_no < (FROM first_failure_<feed>), run_time, NULL) AS loaded_at
+    FROM files_<feed> JOIN runs USING (run_no) WHERE is_scheduled""")
+
+LANDING_BACKLOG_SQL = f"""WITH {FILE_VIEWS}
+    SELECT file_path, strlen(csv_text) AS size_bytes, date_trunc('second', landed_at) AS modified_at, feed,
+           CASE WHEN feed IS NULL THEN 'unscheduled' WHEN loaded_at IS NULL THEN 'waiting' ELSE 'loaded' END AS state,
+           loaded_at,
+           if(state = 'waiting', greatest(date_diff('second', modified_at, TIMESTAMP '2026-09-08'), 0), NULL)
+               AS waiting_seconds
+    FROM landing_files LEFT JOIN ({_SCHEDULED_FILES}) USING (file_path)"""
+
+
 def _described(warehouse: Warehouse, loads: list[load.Load]) -> list[tuple]:
     """The three feeds' loads as rows of `LOAD_COLUMNS`."""
     sizes = [warehouse.raw(feed).count() for feed in FEEDS]

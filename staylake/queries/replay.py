@@ -78,11 +78,11 @@ def land_all(files: DataFrame) -> LandingArea:
     return restore(files, working_folder(files.sparkSession, "landing"))
 
 
-def land_by_run(files: DataFrame) -> Iterator[tuple[Run, LandingArea]]:
+def land_by_run(files: DataFrame, keep_times: bool = False) -> Iterator[tuple[Run, LandingArea]]:
     """Fill a new landing area run by run with the archived files that had landed by then."""
     root = working_folder(files.sparkSession, "landing")
     for run in RUNS:
-        yield run, restore(run.newly_seen(files, "landed_at"), root)
+        yield run, restore(run.newly_seen(files, "landed_at"), root, keep_times)
 
 
 def stream_by_run(job: Job, *tables: DataFrame, arrived: str = STAMP) -> Job:

@@ -47,9 +47,16 @@ class Archive:
         )
 
 
-def restore(files: DataFrame, root: str) -> LandingArea:
-    """Write the archived files under `root` and return that landing area. Files already there stay as they are."""
+def restore(files: DataFrame, root: str, keep_times: bool = False) -> LandingArea:
+    """Write the archived files under `root` and return that landing area. Files already there stay as they are.
+
+    With `keep_times`, which needs a shared disk, each file was last modified at its `landed_at`.
+    """
     folder = Folder(files.sparkSession, root)
     folder.create()
-    write_escaped(files.selectExpr("file_path AS name", "CAST(csv_text AS binary) AS content"), folder.uri)
+    columns = ["file_path AS name", "CAST(csv_text AS binary) AS content"]
+    if keep_times:
+        elapsed = "CAST(landed_at - TIMESTAMP_NTZ '1970-01-01' AS decimal(19,6))"
+        columns.append(f"bigint({elapsed} * 1000000) AS modified_micros")
+    write_escaped(files.selectExpr(*columns), folder.uri)
     return LandingArea(files.sparkSession, root, escaped_names=True)

@@ -6,6 +6,7 @@ These functions reach a folder through Arrow: on a shared disk, HDFS, S3, GCS or
 """
 
 import hashlib
+import os
 import re
 import sys
 from collections.abc import Callable, Iterator
@@ -48,7 +49,7 @@ def listing(spark: SparkSession, uri: str, subfolder: str = "") -> DataFrame:
             if rows := [(e.path[len(base) + 1 :], e.size, e.mtime_ns // 1000) for e in entries if e.is_file]:
                 yield pa.record_batch(list(zip(*rows)), schema=LISTING)
 
-    return spark.range(1, numPartitions=1).mapInArrow(walk, from_arrow_schema(LISTING))
+    return spark.range(1, numPartitions=1).mapInArrow(walk, from_arrow_schema(LISTING, prefer_timestamp_ntz=True))
 
 
 def with_digests(files: DataFrame, uri: str) -> DataFrame:
@@ -83,7 +84,12 @@ def copy_escaped(files: DataFrame, uri: str, target_uri: str) -> None:
 
 
 def write_escaped(files: DataFrame, uri: str) -> None:
-    """Write each row's binary `content` under its `escaped` `name`."""
+    """Write each row's binary `content` under its `escaped` `name`.
+
+    A column `modified_micros`, counted from 1970 in UTC, sets the files' times. Only a shared disk allows that.
+    """
+    if "modified_micros" in files.columns and not uri.startswith("file:"):
+        raise ValueError(f"Modification times cannot be set under {uri}.")
     _create(files, uri, lambda row, sink: sink.write(row["content"]))
 
 
@@ -104,6 +110,8 @@ def _create(rows: DataFrame, uri: str, fill: Callable[[dict, pa.NativeFile], obj
                     store.create_dir(target.rpartition("/")[0])
                     with store.open_output_stream(partial, compression=None) as sink:
                         fill(row, sink)
+                    if "modified_micros" in row:
+                        os.utime(partial, ns=(1000 * row["modified_micros"],) * 2)
                     store.move(partial, target)
             yield batch.select(["name"])
 
