@@ -58,6 +58,8 @@ def build_parser() -> argparse.ArgumentParser:
     add(commands.bootstrap, landing, at)
     add(commands.run, landing, at, strict, patch)
     add(commands.load, landing, at)
+    add(commands.load_extract, landing, at).add_argument("feed", choices=commands.FEED_BY_NAME)
+    add(commands.backlog, landing, at, output)
     add(commands.pipes, landing, every)
     add(commands.refresh, strict, patch)
     add(commands.rebuild)

@@ -8,6 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from staylake.analytics.activity import DailyActivity
+from staylake.audits import files as file_audits
 from staylake.cli.catalog import STREAM_JOBS, all_tables
 from staylake.cli.reports import FILE_AUDITS, REPORTS
 from staylake.feeds import BOOKINGS, FEEDS, HOSTS, LISTINGS, ddl
@@ -36,6 +37,7 @@ DONE, STOPPED, CHECKS_FAILED = 0, 1, 3
 EXIT_STATUS = {Outcome.SUCCEEDED: DONE, Outcome.STOPPED: STOPPED, Outcome.CHECKS_FAILED: CHECKS_FAILED}
 
 SHOWN_ROWS = 50
+FEED_BY_NAME = {feed.name: feed for feed in FEEDS}
 
 
 def bootstrap(warehouse: Warehouse, landing: LandingArea, at: datetime | None) -> int:
@@ -53,6 +55,16 @@ def load(warehouse: Warehouse, landing: LandingArea, at: datetime | None) -> int
     return _report_loads(loads.load_all_feeds(landing, warehouse, at or now()))
 
 
+def load_extract(warehouse: Warehouse, feed: str, landing: LandingArea, at: datetime | None) -> int:
+    """Load all new files of a folder into one feed's raw table, whatever they are called."""
+    return _report_loads([loads.load_extract(landing, warehouse, FEED_BY_NAME[feed], at or now())])
+
+
+def backlog(warehouse: Warehouse, landing: LandingArea, at: datetime | None, output: str | None) -> int:
+    """List the landed files as loaded, waiting or unscheduled, without opening any."""
+    return _deliver(file_audits.backlog(landing, loads.loaded_files(warehouse), at or now()), output)
+
+
 def pipes(warehouse: Warehouse, landing: LandingArea, every: str | None) -> int:
     """Load files as they land, skipping bad ones. Use this with `refresh`, instead of `run`."""
     with running_pipes(landing, warehouse, every) as queries:

@@ -5,7 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from staylake.analytics import histories, hosts, prices, revenue, stays, trends
-from staylake.audits import files, increments, keys, volume
+from staylake.audits import amounts, files, increments, keys, volume
+from staylake.audits.dictionary import data_dictionary, documented_tables
 from staylake.feeds import BOOKINGS, HOSTS, LISTINGS
 from staylake.functions.clock import now
 from staylake.learning.demand import forecast_demand
@@ -13,6 +14,7 @@ from staylake.learning.nightly_prices import estimate_prices
 from staylake.learning.segments import segment_listings
 from staylake.market import Market
 from staylake.plans.fact_upkeep import drift_report
+from staylake.plans.names import publish_names
 from staylake.plans.warehouse import Warehouse
 
 FILE_AUDITS = {
@@ -32,6 +34,7 @@ MARKET_REPORTS: dict[str, Callable[[Market], DataFrame]] = {
     "feed_freshness_gaps": volume.outages,
     "load_volume_anomalies": volume.daily_volume,
     "layer_reconciliation": increments.reconcile_bookings,
+    "booking_amount_audit": amounts.overstated_totals,
     "bookings_point_in_time": histories.bookings_as_booked,
     "listing_host_timeline": histories.listing_host_timeline,
     "host_change_history": histories.host_standing_periods,
@@ -63,7 +66,13 @@ def _over_raw_tables(report: Callable[[Market], DataFrame]) -> Callable[[Warehou
     return lambda warehouse: report(Market(warehouse.raw_tables()))
 
 
+def _dictionary(warehouse: Warehouse) -> DataFrame:
+    publish_names(warehouse)
+    return data_dictionary(warehouse.spark, documented_tables(warehouse), warehouse.catalog_prefix)
+
+
 REPORTS = {
     "fact_drift_report": drift_report,
+    "warehouse_catalog": _dictionary,
     **{name: _over_raw_tables(report) for name, report in MARKET_REPORTS.items()},
 }
