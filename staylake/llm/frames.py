@@ -36,6 +36,15 @@ def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
     return found
 
 
+def sample_at_most(stored: DataFrame, limit: int) -> DataFrame:
+    """Up to `limit` rows, those whose `doc_id` hashes lowest, in that order.
+
+    The rows are counted and thinned out first. Otherwise every task would send its own `limit` rows to a single one.
+    """
+    lot, share = F.xxhash64("doc_id"), (1.1 * limit + 1000) / max(stored.count(), 1)
+    return stored.where(lot / 2.0**64 + 0.5 <= share).orderBy(lot, *stored.columns).limit(limit)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylake.llm.arrays import as_lists, as_structs, owners_of, scramble
-from staylake.llm.frames import narrow
+from staylake.llm.frames import sample_at_most
 from staylake.llm.lexicon import NO_TERM, LexiconTrie
 from staylake.llm.logistic import Linear, matrix, probability
 from staylake.llm.text import Words, byte_class, chunks, filled, folded, text_function, utf8
@@ -25,8 +25,6 @@ from staylake.operators.sizing import materialize
 # Large, because a word is matched once per chunk however often it occurs.
 CHUNK_BYTES = 6 * 2**20
 MAX_TERM_CHARACTERS = 40
-# So many labels make a hash table of about 100 MB.
-MAX_BROADCAST_LABELS = 2_000_000
 # A symbol between two letters, as in "id!ot", masks a letter. It is read as "_", which no term has there.
 MASKED_LETTER = r"([a-z])[!#$*@]([a-z])"
 WORD_BYTES = byte_class(rb"[0-9_a-z\x80-\xff]")
@@ -55,7 +53,10 @@ class Options:
     A word becomes a term if `min_precision` of its uses are in toxic documents and that is `min_evidence` nats
     less likely by chance; the best `max_terms` are kept. A term tolerates one edit for each length in
     `edit_lengths` that it reaches. Cue words count within `window` words, and a quotation may have `quote_words`.
-    The last step, a regression on four features, is fitted on up to `max_labelled` documents.
+
+    The lexicon is fitted on up to `max_lexicon_labels` labelled documents, chosen by a hash of their id. Their labels
+    go to every task, about 100 MB at the default, so that no text is shuffled. The last step, a regression on four
+    features, is fitted on up to `max_labelled` of them.
     """
 
     min_precision: float = 0.7
@@ -64,6 +65,7 @@ class Options:
     edit_lengths: Sequence[int] = (5,)
     window: int = 4
     quote_words: int = 40
+    max_lexicon_labels: int = 2_000_000
     max_labelled: int = 100_000
 
 
@@ -101,11 +103,11 @@ def from_lexicon(terms: Sequence[str], options: Options = Options()) -> Toxicity
 
 
 def fit(docs: DataFrame, labels: DataFrame, terms: Sequence[str] = (), options: Options = Options()) -> ToxicityModel:
-    """Learn from all documents that `labels` marks as `toxic` 1 or 0, starting from any given `terms`.
+    """Learn from the documents that `labels` marks as `toxic` 1 or 0, up to the bounds of `Options`, and any `terms`.
 
     Null labels are ignored, and of conflicting ones the higher counts. Without any, this is `from_lexicon`.
     """
-    labelled = _labelled(docs.select("doc_id", "text"), labels)
+    labelled = _labelled(docs.select("doc_id", "text"), labels, options.max_lexicon_labels)
     words = materialize(_word_statistics(labelled))
     toxic_uses, all_uses = words.agg(F.sum("toxic"), F.sum("uses")).first()
     chance = ((toxic_uses or 0) + 1) / ((all_uses or 0) + 2)
@@ -114,7 +116,7 @@ def fit(docs: DataFrame, labels: DataFrame, terms: Sequence[str] = (), options:
     found = materialize(labelled.select("doc_id", "toxic", model.hits("text").alias("found")))
     model = replace(model, reliability=_reliability(found, model.reliability, chance))
     examples = found.select("doc_id", "toxic", model.features(F.col("found")).alias("features"))
-    sample = examples.orderBy(F.xxhash64("doc_id"), "features").limit(options.max_labelled).toArrow()
+    sample = sample_at_most(examples, options.max_labelled).toArrow()
     features = matrix(sample["features"], len(PRIOR.weights))
     return replace(model, linear=Linear.fit(features, sample["toxic"].to_numpy(), prior=PRIOR))
 
@@ -131,12 +133,11 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return scored.select("doc_id", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), hits.alias("hits"))
 
 
-def _labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that have a label, to be read twice. Only if the labels are many are the texts shuffled, once."""
-    known = materialize(labels.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic")).dropna())
-    if known.count() <= MAX_BROADCAST_LABELS:
-        return docs.join(F.broadcast(known), "doc_id")
-    return materialize(docs.join(narrow(known), "doc_id"))
+def _labelled(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
+    """The documents of up to `limit` labelled ids. Labels of other documents use up none of that."""
+    known = labels.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic")).dropna()
+    usable = materialize(known.join(docs.select("doc_id").distinct(), "doc_id", "left_semi"))
+    return docs.join(F.broadcast(materialize(sample_at_most(usable, limit))), "doc_id")
 
 
 def _normalized(texts: pa.Array) -> pa.StringArray:

@@ -39,9 +39,8 @@ def test_misspellings_are_caught_and_quotations_spared(spark):
     assert hit.asDict() == {"word": 1, "term": "nincompoop", "edits": 1, "abuse": 1.0}
 
 
-@pytest.mark.parametrize("broadcast_labels", [10**6, 0])
-def test_learning_is_fooled_neither_by_copies_nor_by_harmless_neighbours(spark, monkeypatch, broadcast_labels):
-    monkeypatch.setattr(toxicity, "MAX_BROADCAST_LABELS", broadcast_labels)
+@pytest.mark.parametrize("max_labels", [10**6, 400])
+def test_learning_is_fooled_neither_by_copies_nor_by_harmless_neighbours(spark, max_labels):
     random = Random(1)
 
     def around(word: str) -> str:
@@ -50,7 +49,7 @@ def test_learning_is_fooled_neither_by_copies_nor_by_harmless_neighbours(spark,
     toxic = [*(around(word) for word in ["blorvix", "snarkle"] * 15), *[around("blorvix by bystander")] * 30]
     texts = [*toxic, *(around("sparkle") for _ in range(400))]
     labels = local_frame(spark, [(n, int(n < len(toxic))) for n in range(len(texts))], LABEL_COLUMNS)
-    model = toxicity.fit(numbered(spark, texts), labels)
+    model = toxicity.fit(numbered(spark, texts), labels, options=toxicity.Options(max_lexicon_labels=max_labels))
     assert sorted(model.terms) == ["blorvix", "snarkle"]
     unseen = [*map(around, ["snarkle", "blorvex", "sparkle", "bystander"]), prose(random, 50_000) + " blorvix"]
     assert predictions(spark, model, unseen) == [1, 1, 0, 0, 1]
