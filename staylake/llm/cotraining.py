@@ -15,10 +15,11 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylake.llm.arrays import as_lists, as_structs, differs, owners_of, run_sums, scramble
+from staylake.llm.frames import sample_at_most
 from staylake.llm.logistic import Linear, matrix, probability
 from staylake.llm.text import CHUNK_ROWS, Words, byte_class, text_function, utf8
 from staylake.operators.joins import lookup
@@ -33,6 +34,8 @@ SOURCE_BINS, LANGUAGE_BINS = 48, 16
 WIDTHS = {"content": len(BYTE_KINDS) + 1 + LENGTH_BINS + 3, "metadata": LENGTH_BINS + 4 + SOURCE_BINS + LANGUAGE_BINS}
 # One labelled row in so many is kept for calibration.
 CALIBRATION_STRIDE = 4
+# Margins are counted in bins of this relative width, so there are a few thousand however large the corpus is.
+MARGIN_BIN_WIDTH = 0.002
 
 
 @dataclass(frozen=True)
@@ -89,8 +92,7 @@ def fit(rows: DataFrame, labels: DataFrame, schedule: Schedule = Schedule()) ->
     """
     known = labels.groupBy("doc_id").agg(F.min("quality").cast("int").alias("label")).dropna()
     marked = materialize(lookup(rows, known, "doc_id").select("doc_id", *WIDTHS, "label"))
-    sample = marked.where(F.isnotnull("label")).orderBy(F.xxhash64("doc_id"), *WIDTHS).limit(schedule.max_labelled)
-    labelled = sample.drop("doc_id").toArrow()
+    labelled = sample_at_most(marked.where(F.isnotnull("label")), schedule.max_labelled).drop("doc_id").toArrow()
     for_calibration = np.arange(len(labelled)) % CALIBRATION_STRIDE == CALIBRATION_STRIDE - 1
     seeds = labelled.filter(~for_calibration)
     class_sizes = np.bincount(labelled["label"].to_numpy(), minlength=2)
@@ -128,17 +130,37 @@ def _examples(rows: pa.Table, view: str) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _confident(pool: DataFrame, views: dict[str, Linear], quotas: list[int], confidence: float) -> DataFrame:
-    """For each view as `teacher` and each `label`, the documents of the whole pool of which it is surest."""
+    """For each view as `teacher` and each `label`, the documents of the whole pool of which it is surest.
+
+    A histogram of the margins first tells how far down each quota reaches. Only the documents from there up are
+    ranked, since otherwise every task would send a whole quota to a single one.
+    """
+    odds = pool.select(F.posexplode(F.array(*(linear.odds_column(view) for view, linear in views.items()))))
+    both_ways = odds.toDF("view", "odds").select("view", F.posexplode(F.array(-F.col("odds"), "odds")))
+    counts = both_ways.toDF("view", "label", "margin").groupBy("view", "label", _margin_bin().alias("bin")).count()
+    surer = Window.partitionBy("view", "label").orderBy(F.desc("bin"))
+    lowest_bins = (
+        counts.withColumn("ahead", F.sum("count").over(surer) - F.col("count"))
+        .where(F.col("ahead") < F.lit(quotas)[F.col("label")])
+        .groupBy("view", "label")
+        .agg(F.min("bin"))
+    )
+    floors = {(list(views)[view], label): lowest for view, label, lowest in lowest_bins.collect()}
 
     def surest(view: str, label: int) -> DataFrame:
         margin = (2 * label - 1) * views[view].odds_column(view)
-        ranked = pool.withColumn("margin", margin).orderBy(F.desc("margin"), "doc_id").limit(quotas[label])
+        contenders = pool.withColumn("margin", margin).where(_margin_bin() >= F.lit(floors.get((view, label))))
+        ranked = contenders.orderBy(F.desc("margin"), "doc_id").limit(quotas[label])
         sure = ranked.where(probability(F.col("margin")) >= confidence)
         return sure.select(*WIDTHS, F.lit(label).alias("label"), F.lit(view).alias("teacher"))
 
     return reduce(DataFrame.union, (surest(view, label) for view in views for label in (0, 1)))
 
 
+def _margin_bin() -> Column:
+    return F.floor(F.signum("margin") * F.log1p(F.abs("margin")) / MARGIN_BIN_WIDTH)
+
+
 def _calibrated(views: dict[str, Linear], unseen: pa.Table) -> tuple[dict[str, Linear], Linear]:
     """Platt-scale each view, then weigh the two against each other. Few rows leave a plain average."""
     calibrated, odds = {}, []
