@@ -71,16 +71,16 @@ def longest_matches(docs: DataFrame, benchmark: DataFrame, block_bytes: int = BL
     """
     types = dict(benchmark.dtypes)["item_id"], dict(docs.dtypes)["doc_id"]
     schema = "item_id {}, item_word long, length long, doc_id {}, doc_word long".format(*types)
+
+    def best_of(matches: DataFrame) -> DataFrame:
+        best = F.max(F.struct("length", "doc_id", "doc_word")).alias("best")
+        return matches.groupBy("item_id", "item_word").agg(best).select("item_id", "item_word", "best.*")
+
     per_block = (
-        materialize(
-            docs.select("doc_id", "text")
-            .mapInArrow(_Items(block.toArrow()).longest_in, schema)
-            .groupBy("item_id", "item_word")
-            .agg(F.max(F.struct("length", "doc_id", "doc_word")).alias("best"))
-        )
+        materialize(best_of(docs.select("doc_id", "text").mapInArrow(_Items(block.toArrow()).longest_in, schema)))
         for block in _blocks(benchmark, block_bytes)
     )
-    return reduce(DataFrame.union, per_block).select("item_id", "item_word", "best.*")
+    return best_of(reduce(DataFrame.union, per_block))
 
 
 class _Items:
@@ -168,11 +168,11 @@ def _composed(texts: np.ndarray, items: np.ndarray) -> np.ndarray:
 
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
-    """The items, dealt by id into as many blocks as their measured size takes."""
+    """The items in as many blocks as their measured size takes. Texts count in the deal, as any id may be common."""
     items = benchmark.select("item_id", "text").where(F.col("text") != "").distinct()
     size = items.agg(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 1
     count = math.ceil(size / block_bytes)
-    return [items.where(F.pmod(F.xxhash64("item_id"), F.lit(count)) == number) for number in range(count)]
+    return [items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == number) for number in range(count)]
 
 
 def _scan(docs: DataFrame, benchmark: DataFrame, rule: Rule, block_bytes: int) -> DataFrame:
