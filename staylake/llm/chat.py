@@ -22,9 +22,15 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from staylake.llm.arrays import as_lists, bounds_of, covered
 from staylake.llm.encoders import Encoder, load_encoder
+from staylake.operators.joins import lookup
+from staylake.operators.running import total, with_running
+from staylake.operators.sizing import materialize
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.tiktoken"
 BATCH_CHARS = 2**18
+# In cutting a conversation into sections, a task adds up so many turn numbers, and so much text tells ties apart.
+TURNS_PER_BLOCK = 4096
+OPENING_CHARS = 16
 
 
 @dataclass(frozen=True)
@@ -68,20 +74,28 @@ class Template:
 
 class _Rendering(NamedTuple):
     conv_id: object
+    section: int | None
     part: int
     text: str
     learned_spans: list[tuple[int, int]]
 
 
 def format_conversations(
-    turns: DataFrame, tokenizer_file: str | None = None, template: Template = Template(), max_chars: int = 2**20
+    turns: DataFrame,
+    tokenizer_file: str | None = None,
+    template: Template = Template(),
+    max_chars: int = 2**20,
+    section_bytes: int = 2**24,
 ) -> DataFrame:
     """One row per conversation of `turns`, which have `conv_id`, `turn`, `role` and `text`.
 
-    Gives `conv_id`, `part`, the `formatted` text, its `token_ids`, each token's span of characters in `token_starts`
-    and `token_ends`, and the `loss_mask`, which is set on the texts of the learned roles and on nothing else.
+    Gives `conv_id`, `section`, `part`, the `formatted` text, its `token_ids`, each token's span of characters in
+    `token_starts` and `token_ends`, and the `loss_mask`, which is set on the texts of the learned roles only.
+
     A conversation beyond `max_chars` goes on in further rows, cut between turns and numbered by `part`, so that
-    memory stays bounded. Its parts follow one another in one partition.
+    memory stays bounded. One beyond `section_bytes` is also spread over tasks, in sections of about that size; for all
+    others `section` is null. A section's parts follow one another in one partition. Every cut lies between two special
+    tokens, so the rows in the order of `section` and `part` hold exactly the tokens of the whole.
 
     Turns are ordered by `turn`, nulls last, then by role and text; repeated rows stay. A null role or text is empty,
     and the rows without a `conv_id` are one conversation. `tokenizer_file` is a file for `load_encoder` on
@@ -97,10 +111,11 @@ def format_conversations(
 
     rows = turns.select("conv_id", "turn", *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")))
     id_type = to_arrow_type(rows.schema["conv_id"].dataType)
-    ordered = rows.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("turn"), "role", "text")
-    return ordered.drop("turn").mapInArrow(
+    dealt = _with_sections(rows, template, section_bytes).repartition("conv_id", "section")
+    ordered = dealt.sortWithinPartitions("conv_id", "section", F.asc_nulls_last("turn"), "role", "text")
+    return ordered.select("conv_id", "section", "role", "text").mapInArrow(
         formatted,
-        f"conv_id {dict(rows.dtypes)['conv_id']}, part int, formatted string, token_ids array<int>, "
+        f"conv_id {dict(rows.dtypes)['conv_id']}, section long, part int, formatted string, token_ids array<int>, "
         "token_starts array<int>, token_ends array<int>, loss_mask array<boolean>",
     )
 
@@ -111,20 +126,42 @@ def masked_texts(formatted: str, token_starts: np.ndarray, token_ends: np.ndarra
     return [formatted[start:end] for start, end in zip(token_starts[first], token_ends[after - 1])]
 
 
+def _with_sections(rows: DataFrame, template: Template, section_bytes: int) -> DataFrame:
+    """Add each turn's `section`, from the size of all earlier turns. Only sizes are shuffled to work that out."""
+    markers = len(template.role_start + template.role_end + template.turn_end)
+    size = F.sum(F.octet_length("role") + F.octet_length("text") + markers).alias("size")
+    # Unlike a null, a struct that holds one matches itself in a join.
+    keyed = rows.withColumn("key", F.struct("conv_id"))
+    vast = materialize(keyed.groupBy("key").agg(size).where(F.col("size") > section_bytes).select("key"))
+    no_section = F.lit(None).cast("long").alias("section")
+    if vast.isEmpty():
+        return rows.select("*", no_section)
+
+    place = F.struct(F.isnull("turn").alias("last"), "turn", "role", F.left("text", F.lit(OPENING_CHARS)).alias("text"))
+    placed = lookup(keyed, vast, "key", "left_semi").withColumn("place", place)
+    block = F.struct("place.last", F.floor(F.col("place.turn") / TURNS_PER_BLOCK))
+    sizes = materialize(placed.groupBy("key", "place").agg(size))
+    summed = with_running(sizes, ["key"], "place", block, before=total("size"))
+    sections = materialize(summed.select("key", "place", F.floor(F.col("before") / section_bytes).alias("section")))
+    cut = lookup(placed, sections, ["key", "place"], "inner").select(*rows.columns, "section")
+    return lookup(keyed, vast, "key", "left_anti").select(*rows.columns, no_section).union(cut)
+
+
 def _rendered(rows: Iterable[tuple], template: Template, max_chars: int) -> Iterator[_Rendering]:
-    for conv_id, turns in groupby(rows, itemgetter(0)):
-        part, pieces, size, spans = 0, [template.begin], len(template.begin), []
-        for number, (_, role, text) in enumerate(turns):
+    for (conv_id, section), turns in groupby(rows, itemgetter(0, 1)):
+        begin = "" if section else template.begin
+        part, pieces, size, spans = 0, [begin], len(begin), []
+        for number, (_, _, role, text) in enumerate(turns):
             head, body = template.role_start + template.escape(role) + template.role_end, template.escape(text)
             turn = head + body + template.turn_end
             if number and size + len(turn) > max_chars:
-                yield _Rendering(conv_id, part, "".join(pieces), spans)
+                yield _Rendering(conv_id, section, part, "".join(pieces), spans)
                 part, pieces, size, spans = part + 1, [], 0, []
             if role in template.learned_roles:
                 spans.append((size + len(head), size + len(head) + len(body)))
             pieces.append(turn)
             size += len(turn)
-        yield _Rendering(conv_id, part, "".join(pieces), spans)
+        yield _Rendering(conv_id, section, part, "".join(pieces), spans)
 
 
 def _batched(renderings: Iterable[_Rendering]) -> Iterator[list[_Rendering]]:
@@ -146,14 +183,15 @@ def _encoded(renderings: list[_Rendering], encode: Encoder, id_type: pa.DataType
         span_starts, span_ends = np.array(rendering.learned_spans, np.int64).reshape(-1, 2).T
         mask = covered(np.searchsorted(ends, span_starts, "right"), np.searchsorted(starts, span_ends), len(starts))
         tokens.append((ids, starts, ends, mask))
-    conv_ids, parts, texts, _ = zip(*renderings)
+    conv_ids, sections, parts, texts, _ = zip(*renderings)
     bounds = bounds_of(np.array([len(ids) for ids, *_ in tokens]))
     return pa.record_batch(
         [
             pa.array(conv_ids, id_type),
+            pa.array(sections, pa.int64()),
             pa.array(parts, pa.int32()),
             pa.array(texts),
             *(as_lists(np.concatenate(column), bounds) for column in zip(*tokens)),
         ],
-        ["conv_id", "part", "formatted", "token_ids", "token_starts", "token_ends", "loss_mask"],
+        ["conv_id", "section", "part", "formatted", "token_ids", "token_starts", "token_ends", "loss_mask"],
     )

@@ -85,6 +85,25 @@ def test_odd_rows_and_a_conversation_in_several_parts(spark):
     assert format_conversations(turns.limit(0)).collect() == []
 
 
+@pytest.mark.parametrize("conv_id", [7, None])
+def test_the_sections_of_a_vast_conversation_add_up_to_the_whole(either_spark, conv_id):
+    random = Random(2)
+    numbers = [None, -5000, 0, 0, *range(0, 30_000, 500)]
+    rows = [
+        (conv_id, random.choice(numbers), random.choice(["user", "assistant"]), "".join(random.choices(PIECES, k=9)))
+        for _ in range(300)
+    ]
+    turns = local_frame(either_spark, [*rows, *rows[:9], (1, 0, "user", "short")], TURN_COLUMNS)
+    (whole,) = [row for row in format_conversations(turns).collect() if row.conv_id == conv_id]
+    result = format_conversations(turns, max_chars=700, section_bytes=2000).collect()
+    pieces = sorted((row for row in result if row.conv_id == conv_id), key=lambda row: (row.section, row.part))
+
+    assert len({row.section for row in pieces}) > 5
+    assert [row.section for row in result if row.conv_id == 1] == [None]
+    for name in ("formatted", "token_ids", "loss_mask"):
+        assert [element for row in pieces for element in row[name]] == list(whole[name])
+
+
 def test_a_special_token_that_texts_could_forge_is_refused(spark):
     with pytest.raises(ValueError, match="endoftext"):
         format_conversations(local_frame(spark, [], TURN_COLUMNS), vocabulary(DEFINITION), Template(reserved=()))
