@@ -72,6 +72,20 @@ def test_a_day_in_the_life_of_a_warehouse(staylake, landing, spark, tmp_path):
     assert rows_of(spark.read.parquet(str(tmp_path / "answer"))) == [("Port Ash", False), ("Port Ash", True)]
 
 
+def test_a_foreign_extract_and_the_backlog(staylake, landing, spark, tmp_path):
+    extract = LandingArea(spark, str(tmp_path / "extract"))
+    land(extract, "export.txt", "1;'O''Neil; Ann';2020-01-01;true;90")
+    command = ["load-extract", "hosts", "--landing", extract.root, "--delimiter", ";", "--quote", "'"]
+    assert staylake(*command, "--strict-field-count")[0] == 1
+    assert staylake(*command)[0] == 0
+    staylake("sql", "SELECT host_name FROM raw_hosts", "--output", str(tmp_path / "names"))
+    assert rows_of(spark.read.parquet(str(tmp_path / "names"))) == [("O'Neil; Ann",)]
+
+    land(landing, "hosts/hosts.csv", "2")
+    staylake("backlog", "--landing", landing.root, "--output", str(tmp_path / "backlog"))
+    assert rows_of(spark.read.parquet(str(tmp_path / "backlog")), "state") == [("waiting",)]
+
+
 def test_piped_rows_can_be_backfilled_rebuilt_and_recovered(staylake, landing, warehouse):
     land_first_files(landing)
     assert staylake("pipes", "--landing", landing.root)[0] == 0
