@@ -69,6 +69,16 @@ def test_a_document_goes_from_a_twentieth_on_and_matches_never_span_documents(sp
     assert re.findall(r"\) (ArrowEvalPython|Exchange)", physical_plan(clean)) == ["ArrowEvalPython"]
 
 
+def test_items_that_share_an_id_give_the_same_in_one_block_as_in_several(spark):
+    random = Random(4)
+    texts = [prose(random, 15 + number) for number in range(8)]
+    docs, items = numbered(spark, texts), local_frame(spark, [(1, text) for text in texts], ITEM_COLUMNS)
+    half = sum(map(len, texts)) // 2
+    compared = {contamination: ["doc_id", "n_hit", "item_ids"], longest_matches: ["item_word", "length"]}
+    for search, columns in compared.items():
+        assert rows_of(search(docs, items, block_bytes=half), *columns) == rows_of(search(docs, items), *columns)
+
+
 def test_empty_tables(spark):
     no_items, item = local_frame(spark, [], ITEM_COLUMNS), local_frame(spark, [(0, "a")], ITEM_COLUMNS)
     assert rows_of(contamination(numbered(spark, ["a b"]), no_items)) == [(0, 2, 0, False, [], [])]
