@@ -5,18 +5,22 @@ suffixes sorted, and every long run of tokens is given the number of distinct pa
 boilerplate if nearly all pages hold it, or if several do and it stands in a slot of the template whose text is
 mostly repeated, like a rotating advert. A passage that a few articles share is neither, and stays.
 
+A host too large for one task gets a suffix array per part. The parts' counts are summed over the host before
+anything is decided, so the text does not depend on how the host was cut.
+
 What repetition cannot reveal, such as reader comments or the menu of a host with one page, is then removed by
 what the markup says about it.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from staylake.llm.arrays import as_lists, bounds_of, covered, differs, owners_of, run_sums, scramble
@@ -29,6 +33,14 @@ from staylake.operators.sizing import materialize
 HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#]*@)?(?:www\.)?([^/?#:]*)"
 # The fields of a `Block` after its text.
 NOTES = np.dtype([("slot", "<u4"), ("zone", "u1"), ("links", "<f2"), ("is_title", "?"), ("kinship", "<i4")])
+# Identifies a part of a host. All copies of an article are in one family. Only a family that consists of a single
+# article has several pieces, so distinct pages add up over families, and count once within one.
+PART = ["host", "family", "piece"]
+PART_COLUMNS = "host string, family long, piece long"
+RUN_COLUMNS = "runs array<long>, holders array<int>"
+SLOT_COLUMNS = "slot long, pages long, words long, repeated long"
+# Stands among the slots for the page as a whole.
+ANY_SLOT = -1
 
 
 @dataclass(frozen=True)
@@ -39,8 +51,8 @@ class Boilerplate:
     if `site_share` of the host's pages hold it. A slot belongs to the template if `slot_share` of its words are in
     repeated runs. Within a marked article both take `site_share`, and `article_pages` pages as evidence.
 
-    A host is compared in random parts of about `shard_pages` pages or `shard_bytes` of HTML, whichever is less.
-    Each part shows the whole template, and no host overloads a task.
+    A task takes about `shard_pages` pages or `shard_bytes` of a host's HTML at a time, whichever is less. Neither
+    changes the result.
     """
 
     run_words: int = 8
@@ -61,44 +73,234 @@ def main_text(pages: DataFrame, rule: Boilerplate = Boilerplate()) -> DataFrame:
     """
     host = F.coalesce(F.regexp_extract(F.lower("url"), HOST, 1), F.lit(""))
     located = pages.select("page_id", "url", host.alias("host"), F.col("html").alias("text"))
-    parts = F.ceil(F.greatest(F.count("*") / rule.shard_pages, F.sum(F.octet_length("text")) / rule.shard_bytes))
-    large_hosts = materialize(located.groupBy("host").agg(parts.alias("parts")).where("parts > 1"))
-    part = F.pmod(F.xxhash64("page_id", "url", "text"), F.coalesce("parts", F.lit(1)))
-    dealt = lookup(located, large_hosts, "host").select("page_id", "url", "host", part.alias("part"), "text")
+    sizes = located.groupBy("host").agg(_parts(F.octet_length("text"), rule).alias("parts"), F.count("*").alias("rows"))
+    large_hosts = materialize(sizes.where("parts > 1"))
+    sized = lookup(located, large_hosts, "host")
+    is_split = F.col("parts").isNotNull() & (F.col("host") != "")
 
     identity = pages.select("page_id", "url").schema.toDDL()
-    parsed = dealt.mapInArrow(_parsed, f"{identity}, host string, part long, lines string, notes binary")
-    return parsed.groupBy("host", "part").applyInArrow(
-        lambda shard: _extracted(shard, rule),
-        f"{identity}, text string, n_chars long, repeated_words long, marked_words long",
+    columns = f"{identity}, text string, n_chars long, repeated_words long, marked_words long"
+    part = F.pmod(F.xxhash64("page_id", "url", "text"), F.coalesce("parts", F.lit(1)))
+    whole = _parsed(sized.where(~is_split).select(*located.columns, part.alias("part")))
+    texts = whole.groupBy("host", "part").applyInArrow(lambda shard: _host_texts(shard, rule), columns)
+    if large_hosts.where(is_split).isEmpty():
+        return texts
+    return texts.unionByName(_split_host_texts(_dealt(_parsed(sized.where(is_split)), rule), columns, rule))
+
+
+def _parts(size: Column, rule: Boilerplate) -> Column:
+    """Into how many parts a group of pages is cut."""
+    return F.least(F.count("*"), F.ceil(F.greatest(F.count("*") / rule.shard_pages, F.sum(size) / rule.shard_bytes)))
+
+
+def _parsed(pages: DataFrame) -> DataFrame:
+    """In place of the HTML, the blocks' text as `lines`, the `NOTES` on each, and the page's `_fingerprints`."""
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches):
+            blocks = [text_blocks(page) for page in filled(chunk["text"]).to_pylist()]
+            lines = pa.array(["".join([block.text + "\n" for block in page]) for page in blocks])
+            notes = pa.array([np.array([block[1:] for block in page], NOTES).tobytes() for page in blocks])
+            parsed = chunk.drop_columns("text").append_column("lines", lines).append_column("notes", notes)
+            for name, hashes in _fingerprints(_Blocks.of(parsed)).items():
+                parsed = parsed.append_column(name, pa.array(hashes))
+            yield parsed
+
+    added = "lines string, notes binary, title long, by_title long, by_blocks long"
+    return pages.mapInArrow(parse, f"{pages.drop('text').schema.toDDL()}, {added}")
+
+
+def _dealt(parsed: DataFrame, rule: Boilerplate) -> DataFrame:
+    """The pages of large hosts with their `PART`, and their `article` as `_articles` defines it."""
+    # Parsing twice spares storing the text beside its shuffle.
+    size = F.octet_length("lines") + F.octet_length("notes")
+    prints = materialize(parsed.select("host", "rows", "title", "by_title", "by_blocks", size.alias("size")))
+    titles = prints.groupBy("host", "rows", F.col("title").alias("site_title")).agg(F.count("*").alias("uses"))
+    site_titles = materialize(titles.where("2 * uses > rows AND rows > 3").select("host", "site_title"))
+    untitled = (F.col("title") == 0) | (F.col("title") == F.col("site_title"))
+    article = F.when(untitled, F.col("by_blocks")).otherwise(F.col("by_title"))
+
+    articles = lookup(prints, site_titles, "host").withColumn("article", article)
+    copies = articles.groupBy("host", "article").agg(_parts(F.col("size"), rule).alias("pieces"))
+    pages = lookup(parsed, site_titles, "host", keys_like=prints).withColumn("article", article)
+    pages = lookup(pages, materialize(copies.where("pieces > 1")), ["host", "article"], keys_like=articles)
+    # An article with too many copies for one part is a family of its own, under a negative number.
+    family = F.when(F.isnull("pieces"), F.pmod("article", "parts")).otherwise(F.col("article").bitwiseOR(-(2**63)))
+    piece = F.pmod(F.xxhash64("page_id", "url", "lines"), F.coalesce("pieces", F.lit(1)))
+    dealt = pages.withColumns({"family": family, "piece": piece})
+    return dealt.select(*PART, "parts", "article", "page_id", "url", "lines", "notes")
+
+
+def _split_host_texts(dealt: DataFrame, columns: str, rule: Boilerplate) -> DataFrame:
+    """Sum the pages per run over each host, then the repeated words per slot, and decide by both totals.
+
+    The three passes are one query, so that they share one shuffle of the text.
+    """
+    counts = _by_part(dealt).applyInArrow(
+        lambda shard: _run_counts(shard, rule), f"{PART_COLUMNS}, bucket long, {RUN_COLUMNS}"
+    )
+    runs = counts.groupBy("host", "bucket").applyInArrow(_run_totals, f"{PART_COLUMNS}, {RUN_COLUMNS}")
+    with_runs = _by_part(dealt).cogroup(_by_part(runs))
+    slots = with_runs.applyInArrow(
+        lambda shard, totals: _part_slots(shard, totals, rule), f"{PART_COLUMNS}, {SLOT_COLUMNS}"
     )
+    totals = runs.unionByName(_slot_totals(slots), allowMissingColumns=True)
+    with_totals = _by_part(dealt).cogroup(_by_part(totals))
+    return with_totals.applyInArrow(lambda shard, totals: _part_texts(shard, totals, rule), columns)
+
+
+def _by_part(rows: DataFrame) -> GroupedData:
+    # Naming the columns anew lets Spark tell apart two sides of a cogroup that have one origin.
+    return rows.toDF(*rows.columns).groupBy(*PART)
+
+
+def _slot_totals(slots: DataFrame) -> DataFrame:
+    """Each part's slots with the counts of the whole host. A window has one row per part at most."""
+    one_slot = Window.partitionBy("host", "slot")
+    opens_family = ~F.lag("family").over(one_slot.orderBy("family")).eqNullSafe(F.col("family"))
+    counted_once = slots.withColumn("pages", F.when(opens_family, F.col("pages")))
+    return counted_once.withColumns({name: F.sum(name).over(one_slot) for name in ("pages", "words", "repeated")})
+
 
+@dataclass(frozen=True)
+class _Blocks:
+    """The `words` and `notes` of each block of some parsed pages. Page i has the blocks `pages[i]:pages[i + 1]`."""
+
+    words: Words
+    notes: np.ndarray
+    pages: np.ndarray
 
-def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Only the blocks' text and the `NOTES` on each are shuffled."""
-    for chunk in chunks(batches):
-        pages = [text_blocks(page) for page in filled(chunk["text"]).to_pylist()]
-        lines = pa.array(["".join([block.text + "\n" for block in page]) for page in pages])
-        notes = pa.array([np.array([block[1:] for block in page], NOTES).tobytes() for page in pages])
-        yield chunk.drop_columns("text").append_column("lines", lines).append_column("notes", notes)
+    @classmethod
+    def of(cls, shard: pa.Table | pa.RecordBatch) -> Self:
+        lines = pc.list_flatten(pc.split_pattern(filled(shard["lines"]), "\n"))
+        words = Words.of(lines.filter(pc.not_equal(lines, "")))
+        notes = np.frombuffer(b"".join(shard["notes"].to_pylist()), NOTES)
+        return cls(words, notes, bounds_of(pc.binary_length(shard["notes"]).to_numpy() // NOTES.itemsize))
 
+    def page_numbers(self, articles: np.ndarray) -> np.ndarray:
+        """For each block, a small number that the pages of one article share."""
+        return pd.factorize(articles[owners_of(self.pages)])[0]
 
-def _extracted(shard: pa.Table, rule: Boilerplate) -> pa.Table:
-    lines = pc.list_flatten(pc.split_pattern(filled(shard["lines"]), "\n"))
-    words = Words.of(lines.filter(pc.not_equal(lines, "")))
-    notes = np.frombuffer(b"".join(shard["notes"].to_pylist()), NOTES)
-    pages = bounds_of(pc.binary_length(shard["notes"]).to_numpy() // NOTES.itemsize)
 
-    unique = np.ones(len(words.starts), bool)
-    if shard["host"][0].as_py() and len(shard) > 1 and len(notes):
-        unique = ~_boilerplate(words, notes, pages, rule)
+@dataclass(frozen=True)
+class _Runs:
+    """The long runs of some blocks. Each covers the words from `starts` to `ends`, and `depth` tokens from `places`."""
+
+    tokens: np.ndarray
+    depth: int
+    places: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    blocks: np.ndarray
+    n_words: int
+
+    @classmethod
+    def of(cls, words: Words, run_words: int) -> Self:
+        depth = 1 << (run_words - 1).bit_length()
+        block_of, counts = owners_of(words.bounds), words.counts
+        # Short blocks are padded to the length of a run, so that they match only as a whole.
+        padded_bounds = bounds_of(np.maximum(counts, depth))
+        offsets = np.arange(len(block_of)) - words.bounds[block_of]
+        places = padded_bounds[block_of] + offsets
+        tokens = np.zeros(padded_bounds[-1], np.uint64)
+        tokens[places] = words.hashes()
+        starts = np.flatnonzero(offsets <= np.maximum(counts - depth, 0)[block_of])
+        ends = starts + np.minimum(counts, depth)[block_of[starts]]
+        return cls(tokens, depth, places[starts], starts, ends, block_of[starts], len(block_of))
+
+    def holders(self, page_of: np.ndarray) -> np.ndarray:
+        """How many distinct pages among these hold each run."""
+        # The suffixes that begin with one run are neighbours in the suffix array, and have one rank.
+        return _distinct_counts(SuffixArray.of(self.tokens, self.depth).ranks[self.places], page_of[self.blocks])
+
+    def holders_in(self, totals: pa.Table) -> np.ndarray:
+        """How many distinct pages of the host hold each run, by the `_run_totals` of its part."""
+        repeated, holders = (pc.list_flatten(totals[name]).to_numpy() for name in ("runs", "holders"))
+        return pd.Series(holders, repeated).reindex(self.hashes(), fill_value=1).to_numpy()
+
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each run, which unlike its rank is the same in every part."""
+        hashes, known = self.tokens, 1
+        while known < self.depth:
+            hashes, known = scramble(scramble(hashes[:-known]) + hashes[known:]), 2 * known
+        return hashes[self.places].view(np.int64)
+
+    def covering(self, chosen: np.ndarray) -> np.ndarray:
+        """Whether each word is in one of the chosen runs."""
+        return covered(self.starts[chosen], self.ends[chosen], self.n_words)
+
+
+def _host_texts(shard: pa.Table, rule: Boilerplate) -> pa.Table:
+    """The texts of a whole host, or of pages without one."""
+    blocks = _Blocks.of(shard)
+    removed = np.zeros(len(blocks.words.starts), bool)
+    if shard["host"][0].as_py() and len(shard) > 1 and len(blocks.notes):
+        runs, page_of = _Runs.of(blocks.words, rule.run_words), blocks.page_numbers(_articles(shard))
+        holders = runs.holders(page_of)
+        slots = _slot_counts(blocks, page_of, runs.covering(holders > 1))
+        removed = _boilerplate(blocks, runs, holders, slots, rule)
+    return _extracted(shard, blocks, ~removed, rule)
+
+
+def _run_counts(shard: pa.Table, rule: Boilerplate) -> pa.Table:
+    """A part's distinct `runs` with their `holders` in it, as a row per `bucket`. A host has a bucket per part."""
+    blocks = _Blocks.of(shard)
+    runs = _Runs.of(blocks.words, rule.run_words)
+    hashes, firsts = np.unique(runs.hashes(), return_index=True)
+    holders = runs.holders(blocks.page_numbers(shard["article"].to_numpy()))[firsts]
+    bucket_of = hashes % shard["parts"][0].as_py()
+    order = np.argsort(bucket_of)
+    buckets, sizes = np.unique(bucket_of, return_counts=True)
+    return _of_part(shard, {"bucket": buckets, **_run_lists(hashes[order], holders[order], sizes)})
+
+
+def _run_totals(counts: pa.Table) -> pa.Table:
+    """From one bucket of `_run_counts`, each part's runs that several pages of the host hold, and how many do."""
+    hashes, holders = (pc.list_flatten(counts[name]).to_numpy() for name in ("runs", "holders"))
+    bounds = bounds_of(pc.list_value_length(counts["runs"]).to_numpy())
+    run_of, family_of = pd.factorize(hashes)[0], pd.factorize(counts["family"].to_numpy())[0][owners_of(bounds)]
+    opens_family = ~pd.Index(run_of << 32 | family_of).duplicated()
+    totals = np.bincount(run_of, holders * opens_family)[run_of]
+    repeated = totals > 1
+    sizes = run_sums(repeated, bounds)
+    lists = _run_lists(hashes[repeated], totals[repeated], sizes)
+    return pa.table({name: counts[name] for name in PART} | lists).filter(sizes > 0)
+
+
+def _part_slots(shard: pa.Table, totals: pa.Table, rule: Boilerplate) -> pa.Table:
+    """A part's `_slot_counts`, in which a run is repeated if any other page of the host has it."""
+    blocks = _Blocks.of(shard)
+    runs, page_of = _Runs.of(blocks.words, rule.run_words), blocks.page_numbers(shard["article"].to_numpy())
+    return _of_part(shard, _slot_counts(blocks, page_of, runs.covering(runs.holders_in(totals) > 1)))
+
+
+def _part_texts(shard: pa.Table, totals: pa.Table, rule: Boilerplate) -> pa.Table:
+    """The texts of a part, by the host's `totals` for the part's runs and slots."""
+    blocks, slot_rows = _Blocks.of(shard), totals.drop_columns([*PART, "runs", "holders"]).drop_null()
+    runs = _Runs.of(blocks.words, rule.run_words)
+    slots = {name: slot_rows[name].to_numpy() for name in slot_rows.column_names}
+    return _extracted(shard, blocks, ~_boilerplate(blocks, runs, runs.holders_in(totals), slots, rule), rule)
+
+
+def _run_lists(hashes: np.ndarray, holders: np.ndarray, sizes: np.ndarray) -> dict[str, pa.ListArray]:
+    return {"runs": as_lists(hashes, bounds_of(sizes)), "holders": as_lists(holders.astype(np.int32), bounds_of(sizes))}
+
+
+def _of_part(shard: pa.Table, columns: dict[str, np.ndarray | pa.Array]) -> pa.Table:
+    """The columns, after the shard's `PART` in every row."""
+    rows = len(next(iter(columns.values())))
+    return pa.table({name: pa.repeat(shard[name][0], rows) for name in PART} | columns)
+
+
+def _extracted(shard: pa.Table, blocks: _Blocks, unique: np.ndarray, rule: Boilerplate) -> pa.Table:
+    words, pages = blocks.words, blocks.pages
     kept = unique
     if rule.use_markup:
-        kept = unique & np.repeat(_in_article(notes, pages, run_sums(unique, words.bounds)), words.counts)
+        kept = unique & np.repeat(_in_article(blocks.notes, pages, run_sums(unique, words.bounds)), words.counts)
 
     kept_words = run_sums(kept, words.bounds)
-    blocks = pc.binary_join(as_lists(words.strings().filter(kept), bounds_of(kept_words[kept_words > 0])), " ")
-    texts = pc.binary_join(as_lists(blocks, bounds_of(run_sums(kept_words > 0, pages))), "\n")
+    lines = pc.binary_join(as_lists(words.strings().filter(kept), bounds_of(kept_words[kept_words > 0])), " ")
+    texts = pc.binary_join(as_lists(lines, bounds_of(run_sums(kept_words > 0, pages))), "\n")
     return pa.table(
         {
             "page_id": shard["page_id"],
@@ -111,71 +313,67 @@ def _extracted(shard: pa.Table, rule: Boilerplate) -> pa.Table:
     )
 
 
-def _boilerplate(words: Words, notes: np.ndarray, pages: np.ndarray, rule: Boilerplate) -> np.ndarray:
-    """Whether each word is covered by boilerplate."""
-    hashes, block_of = words.hashes(), owners_of(words.bounds)
-    page_of = _distinct_pages(run_sums(hashes.view(np.int64), words.bounds), words.counts, notes, pages)
-    holders, lengths = _runs(hashes, words.bounds, page_of, rule.run_words)
+def _slot_counts(blocks: _Blocks, page_of: np.ndarray, repeated: np.ndarray) -> dict[str, np.ndarray]:
+    """Per `slot`, and for `ANY_SLOT`: its distinct `pages`, its `words`, and how many of those are `repeated`."""
+    slot_ids = np.concatenate([blocks.notes["slot"], np.full(len(page_of), ANY_SLOT)])
+    slots, firsts, slot_of = np.unique(slot_ids, return_index=True, return_inverse=True)
+    sizes = {"words": blocks.words.counts, "repeated": run_sums(repeated, blocks.words.bounds)}
+    sums = {name: np.bincount(slot_of, np.tile(size, 2)).astype(np.int64) for name, size in sizes.items()}
+    return {"slot": slots, "pages": _distinct_counts(slot_of, np.tile(page_of, 2))[firsts], **sums}
 
-    def held_by(least_pages: np.ndarray | int) -> np.ndarray:
-        starts = np.flatnonzero(holders >= least_pages)
-        return covered(starts, starts + lengths[starts], len(hashes))
 
+def _boilerplate(
+    blocks: _Blocks, runs: _Runs, holders: np.ndarray, slots: dict[str, np.ndarray], rule: Boilerplate
+) -> np.ndarray:
+    """Whether each word is covered by boilerplate. The `holders` and `slots` are counted over the whole host."""
+    words, notes, block_of = blocks.words, blocks.notes, owners_of(blocks.words.bounds)
     in_article = np.isin(notes["zone"], [Zone.MAIN, Zone.ARTICLE]) & rule.use_markup
     evidence = np.where(in_article, rule.article_pages, 2)
-    repeated = held_by(2)
-    site_wide = held_by(np.maximum(evidence, rule.site_share * (page_of.max() + 1))[block_of])
+    host_pages = slots["pages"][slots["slot"] == ANY_SLOT].max(initial=0)
+    repeated = runs.covering(holders > 1)
+    site_wide = runs.covering(holders >= np.maximum(evidence, rule.site_share * host_pages)[runs.blocks])
 
-    slot_of, _ = pd.factorize(notes["slot"])
+    slot_of = pd.Index(slots["slot"]).get_indexer(notes["slot"].astype(np.int64))
     repeated_words = run_sums(repeated, words.bounds)
-    slot_repeats = (np.bincount(slot_of, repeated_words) / np.bincount(slot_of, words.counts))[slot_of]
+    slot_repeats = slots["repeated"][slot_of] / slots["words"][slot_of]
     in_template = (slot_repeats >= np.where(in_article, rule.site_share, rule.slot_share)) & (
-        _distinct_counts(slot_of, page_of) >= evidence
+        slots["pages"][slot_of] >= evidence
     )
     # What a mostly repeated block of the template has besides, such as a date, goes with it.
     whole_blocks = in_template & (2 * repeated_words >= words.counts) & (words.counts - repeated_words < rule.run_words)
     return site_wide | repeated & in_template[block_of] | whole_blocks[block_of]
 
 
-def _runs(hashes: np.ndarray, bounds: np.ndarray, page_of: np.ndarray, run_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each word, how many distinct pages hold the long run that starts there, 0 for none, and its length."""
-    depth = 1 << (run_words - 1).bit_length()
-    block_of, counts = owners_of(bounds), np.diff(bounds)
-    # Short blocks are padded to the length of a run, so that they match only as a whole.
-    padded_bounds = bounds_of(np.maximum(counts, depth))
-    offsets = np.arange(len(hashes)) - bounds[block_of]
-    places = padded_bounds[block_of] + offsets
-    tokens = np.zeros(padded_bounds[-1], np.uint64)
-    tokens[places] = hashes
-
-    # The suffixes that begin with one run are neighbours in the suffix array, and have one rank.
-    starts = np.flatnonzero(offsets <= np.maximum(counts - depth, 0)[block_of])
-    ranks = SuffixArray.of(tokens, depth).ranks[places[starts]]
-    holders = np.zeros(len(hashes), np.int64)
-    holders[starts] = _distinct_counts(ranks, page_of[block_of[starts]])
-    return holders, np.minimum(counts, depth)[block_of]
-
-
 def _distinct_counts(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
     """For each element, the number of distinct values in its group. Both are small non-negative integers."""
     pairs = np.sort(groups.astype(np.int64) << 32 | values)
     return np.bincount(pairs[differs(pairs)] >> 32)[groups]
 
 
-def _distinct_pages(block_hashes: np.ndarray, sizes: np.ndarray, notes: np.ndarray, pages: np.ndarray) -> np.ndarray:
-    """For each block, a number that pages share if they have the same title and the same longest block.
+def _fingerprints(blocks: _Blocks) -> dict[str, np.ndarray]:
+    """Hashes of each page: of its `title`, of that and its longest block (`by_title`), and of all (`by_blocks`)."""
+    words, pages, is_title = blocks.words, blocks.pages, blocks.notes["is_title"]
+    block_hashes, page_of = run_sums(words.hashes().view(np.int64), words.bounds), owners_of(pages)
+    longest = np.zeros(len(pages) - 1, np.int64)
+    np.maximum.at(longest, page_of, words.counts)
+    mixed = scramble(block_hashes).view(np.int64)
+    return {
+        "title": run_sums(block_hashes * is_title, pages),
+        "by_title": run_sums(mixed * (is_title | (words.counts == longest[page_of])), pages),
+        "by_blocks": run_sums(mixed, pages),
+    }
+
+
+def _articles(host: pa.Table) -> np.ndarray:
+    """For each page of a host, a number that pages share if they have the same title and the same longest block.
 
     Without a title, only pages with the same blocks throughout share one.
     """
-    page_of = owners_of(pages)
-    longest = np.zeros(len(pages) - 1, np.int64)
-    np.maximum.at(longest, page_of, sizes)
-    titles = run_sums(block_hashes * notes["is_title"], pages)
+    titles = host["title"].to_numpy()
     # A title that most pages have names the site.
     places, _ = pd.factorize(titles)
     untitled = (titles == 0) | ((2 * np.bincount(places) > len(titles))[places] & (len(titles) > 3))
-    telling = untitled[page_of] | notes["is_title"] | (sizes == longest[page_of])
-    return pd.factorize(run_sums(scramble(block_hashes).view(np.int64) * telling, pages)[page_of])[0]
+    return np.where(untitled, host["by_blocks"].to_numpy(), host["by_title"].to_numpy())
 
 
 def _in_article(notes: np.ndarray, pages: np.ndarray, sizes: np.ndarray) -> np.ndarray:

@@ -74,6 +74,40 @@ def test_repetition_alone_reveals_a_template(spark, rule):
     assert extracted(spark, pages, rule, hosts=2) == ["\n".join(article) for article in articles]
 
 
+@pytest.mark.parametrize("rule", [Boilerplate(), Boilerplate(shard_pages=6), Boilerplate(shard_bytes=2000)])
+def test_notices_are_found_across_the_parts_of_a_host(spark, rule):
+    random = Random(4)
+    notices = [sentence(random) for _ in range(30)]
+    articles = [(sentence(random, 3), sentence(random, 40)) for _ in range(60)]
+    pages = [
+        f"<article><h1>{title}</h1><p>{body}</p><div class=n>{notices[number // 2]}</div></article>"
+        for number, (title, body) in enumerate(articles)
+    ]
+    assert extracted(spark, pages, rule) == ["\n".join(article) for article in articles]
+
+
+def test_the_size_of_parts_changes_no_text(either_spark):
+    random = Random(5)
+    stock, copied = [sentence(random, random.randint(2, 20)) for _ in range(25)], sentence(random, 40)
+
+    def page(title: str) -> str:
+        texts = [random.choice(stock) if random.random() < share else sentence(random) for share in (0.3, 0.7, 0.9)]
+        return f"<h1>{title}</h1>" + "".join(f"<div class={name}>{text}</div>" for name, text in zip("abc", texts))
+
+    hosts = {
+        "//titled.example": [page(sentence(random, 3)) for _ in range(50)] + [None, "", "<br>"] * 4,
+        "//one-title.example": [page("Site") for _ in range(40)] * 2,
+        "//copies.example": [f"<h1>Title</h1><p>{copied}"] * 20,
+        "//visits.example": [*(f"<h1>Title</h1><p>{copied}<div>visit {n}" for n in range(20)), *map(page, stock)],
+        "": [page("Site") for _ in range(10)],
+    }
+    rows = [(number, url, page) for url, pages in hosts.items() for number, page in enumerate(pages)]
+    pages = local_frame(either_spark, rows, PAGE_COLUMNS)
+    whole = rows_of(main_text(pages))
+    for rule in (Boilerplate(shard_pages=7), Boilerplate(shard_bytes=900)):
+        assert rows_of(main_text(pages, rule)) == whole
+
+
 def test_markup_removes_what_does_not_repeat(spark):
     pages = [
         "<nav>menu</nav>motto<article><h1>Title</h1><p>Body</p><div class='ad-box'>buy</div></article><aside>more",
