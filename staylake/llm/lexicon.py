@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -13,6 +14,8 @@ from staylake.llm.text import utf8
 WORDS_AT_ONCE = 4096
 NO_NODE = NO_TERM = -1
 OTHER_CHARACTER = 0
+# Enough for all of Unicode.
+SYMBOL_BITS = 21
 
 
 class _States(NamedTuple):
@@ -43,10 +46,10 @@ class LexiconTrie:
         # In this order a node's children are neighbours.
         prefixes = sorted({term[:size] for term in terms for size in range(len(term) + 1)} | {""}, key=_by_level)
         node_of = {prefix: number for number, prefix in enumerate(prefixes)}
-        self._next = np.full((len(prefixes), len(alphabet) + 1), NO_NODE, np.int32)
-        for prefix in prefixes[1:]:
-            self._next[node_of[prefix[:-1]], symbol_of[prefix[-1]]] = node_of[prefix]
-        self._children = (self._next != NO_NODE).sum(axis=1)
+        # Each node is found by the edge into it. A table of nodes by symbols would not fit with many scripts.
+        edges = [node_of[prefix[:-1]] << SYMBOL_BITS | symbol_of[prefix[-1]] for prefix in prefixes[1:]]
+        self._edges = pd.Index([NO_NODE, *edges])
+        self._children = np.bincount(self._edges.to_numpy()[1:] >> SYMBOL_BITS, minlength=len(prefixes))
         self._first_child = bounds_of(self._children)[:-1] + 1
 
         # Of the terms below a node: the most edits tolerated, and the fewest and most characters still to come.
@@ -83,11 +86,15 @@ class LexiconTrie:
             found.append((np.searchsorted(bounds, done.end) - 1, self._term[done.node], np.full(len(done.at), spent)))
         return tuple(map(np.concatenate, zip(*found)))
 
+    def _next(self, nodes: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        """Each node's child under the symbol, or `NO_NODE`."""
+        return self._edges.get_indexer(nodes.astype(np.int64) << SYMBOL_BITS | symbols).astype(np.int32)
+
     def _read_on(self, states: _States, symbols: np.ndarray) -> _States:
         """These states and all that follow from them without an edit."""
         reached = [states]
         while len(states.at):
-            node = self._next[states.node, symbols.take(states.at, mode="clip")]
+            node = self._next(states.node, symbols.take(states.at, mode="clip"))
             alive = np.flatnonzero((node != NO_NODE) & (states.at < states.end))
             states = _States(states.at[alive] + 1, states.end[alive], node[alive])
             reached.append(states)
@@ -104,7 +111,7 @@ class LexiconTrie:
 
         swapped = states.where(states.at + 1 < states.end)
         for offset in (1, 0):
-            swapped = swapped._replace(node=self._next[swapped.node, symbols[swapped.at + offset]])
+            swapped = swapped._replace(node=self._next(swapped.node, symbols[swapped.at + offset]))
             swapped = swapped.where(swapped.node != NO_NODE)
         moves = [
             _States(at, end, children),

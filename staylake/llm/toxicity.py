@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylake.llm.arrays import as_lists, as_structs, owners_of, scramble
-from staylake.llm.frames import sample_at_most
+from staylake.llm.frames import collect_at_most, sample_at_most
 from staylake.llm.lexicon import NO_TERM, LexiconTrie
 from staylake.llm.logistic import Linear, matrix, probability
 from staylake.llm.text import Words, byte_class, chunks, filled, folded, text_function, utf8
@@ -51,8 +51,9 @@ class Options:
     """How the lexicon is learned and matched.
 
     A word becomes a term if `min_precision` of its uses are in toxic documents and that is `min_evidence` nats
-    less likely by chance; the best `max_terms` are kept. A term tolerates one edit for each length in
-    `edit_lengths` that it reaches. Cue words count within `window` words, and a quotation may have `quote_words`.
+    less likely by chance. All such words are kept; more than `max_terms` are an error, as every task holds them.
+    A term tolerates one edit for each length in `edit_lengths` that it reaches. Cue words count within `window`
+    words, and a quotation may have `quote_words`.
 
     The lexicon is fitted on up to `max_lexicon_labels` labelled documents, chosen by a hash of their id. Their labels
     go to every task, about 100 MB at the default, so that no text is shuffled. The last step, a regression on four
@@ -61,7 +62,7 @@ class Options:
 
     min_precision: float = 0.7
     min_evidence: float = 7.0
-    max_terms: int = 2000
+    max_terms: int = 200_000
     edit_lengths: Sequence[int] = (5,)
     window: int = 4
     quote_words: int = 40
@@ -206,13 +207,13 @@ def _word_statistics(labelled: DataFrame) -> DataFrame:
 
 
 def _learned_terms(words: DataFrame, chance: float, options: Options) -> list[str]:
-    """The words whose share of toxic uses is furthest above `chance`, by a likelihood ratio, best first."""
+    """The words whose share of toxic uses is clearly above `chance`, by a likelihood ratio, best first."""
     share = F.col("toxic") / F.col("uses")
     divergence = share * F.log(share / chance) + F.zeroifnull((1 - share) * F.log((1 - share) / (1 - chance)))
     candidates = words.where((share >= max(options.min_precision, chance)) & (F.length("word") <= MAX_TERM_CHARACTERS))
     proven = candidates.select("word", (F.col("toxic") * divergence).alias("evidence"))
     best = proven.where(F.col("evidence") >= options.min_evidence).orderBy(F.desc("evidence"), "word")
-    return [row.word for row in best.take(options.max_terms)]
+    return [row.word for row in collect_at_most(best, options.max_terms, "words that qualify as terms")]
 
 
 def _reliability(found: DataFrame, prior: np.ndarray, chance: float) -> np.ndarray:

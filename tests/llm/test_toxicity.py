@@ -55,6 +55,19 @@ def test_learning_is_fooled_neither_by_copies_nor_by_harmless_neighbours(spark,
     assert predictions(spark, model, unseen) == [1, 1, 0, 0, 1]
 
 
+def test_no_proven_term_is_dropped(spark):
+    insults = [f"zq{chr(0x4E00 + number)}" for number in range(2100)]
+    random = Random(2)
+    toxic = [" ".join(random.sample(insults, len(insults))) for _ in range(6)]
+    docs = numbered(spark, [*toxic, "kind words " * 50_000])
+    labels = local_frame(spark, [(n, int(n < len(toxic))) for n in range(len(toxic) + 1)], LABEL_COLUMNS)
+    model = toxicity.fit(docs, labels)
+    assert sorted(model.terms) == insults
+    assert predictions(spark, model, [f"you {insults[-1]}", "you kind"]) == [1, 0]
+    with pytest.raises(ValueError, match="more than 2099 words"):
+        toxicity.fit(docs, labels, options=toxicity.Options(max_terms=2099))
+
+
 def test_odd_rows_and_labels(spark):
     docs = with_clashing_columns(documents(spark, odd_rows()))
     labels = [(None, 1), (1000, 1), (1001, None), (1003, 1), (1003, 0), (1004, 0)]
