@@ -12,8 +12,11 @@ from staylake.llm.arrays import bounds_of, differs, ranges
 from staylake.llm.text import utf8
 
 WORDS_AT_ONCE = 4096
+# Up to this many terms, it is quicker to rule words out by their letters first. That changes no result.
+SCREENED_TERMS = 1024
 NO_NODE = NO_TERM = -1
 OTHER_CHARACTER = 0
+MASK = "*"
 # Enough for all of Unicode.
 SYMBOL_BITS = 21
 
@@ -34,11 +37,11 @@ class LexiconTrie:
 
     A word's Levenshtein automaton has the states (characters read, edits spent). `match` explores its product
     with the trie, so only the branches that the word can still reach are visited. An edit inserts, deletes or
-    replaces a character, or swaps two neighbours.
+    replaces a character, or swaps two neighbours. A `MASK` in a word stands for any character, and costs no edit.
     """
 
     def __init__(self, terms: Sequence[str], tolerances: Sequence[int]):
-        alphabet = sorted({character for term in terms for character in term})
+        alphabet = sorted({character for term in terms for character in term} | {MASK})
         symbol_of = {character: number for number, character in enumerate(alphabet, 1)}
         self._symbol_of = np.full(ord(max(alphabet, default="\0")) + 2, OTHER_CHARACTER, np.int32)
         self._symbol_of[[ord(character) for character in alphabet]] = list(symbol_of.values())
@@ -63,6 +66,9 @@ class LexiconTrie:
             self._longest[path] = np.maximum(self._longest[path], to_come)
             self._shortest[path] = np.minimum(self._shortest[path], to_come)
 
+        self._lengths = np.array([len(term) for term in terms], np.int32)
+        self._letters = np.array([sum({1 << symbol_of[letter] % 32 for letter in term}) for term in terms], np.uint32)
+
     def match(self, words: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """For each non-empty word, its nearest term's number, or `NO_TERM`, and the edits. Earlier terms win ties."""
         terms, edits = np.full(len(words), NO_TERM), np.zeros(len(words), np.int64)
@@ -79,6 +85,8 @@ class LexiconTrie:
         symbols = self._symbol_of.take(code_points, mode="clip")
         bounds = bounds_of(pc.utf8_length(words).to_numpy()).astype(np.int32)
         states, found = _States(bounds[:-1], bounds[1:], np.zeros(len(words), np.int32)), []
+        if len(self._lengths) <= SCREENED_TERMS:
+            states = states.where(self._within_reach(symbols, bounds))
         for spent in range(max(self._tolerance[0], 0) + 1):
             states = self._read_on(self._edited(states, symbols, spent) if spent else states, symbols)
             done = states.where((states.at == states.end) & (self._term[states.node] != NO_TERM))
@@ -86,41 +94,64 @@ class LexiconTrie:
             found.append((np.searchsorted(bounds, done.end) - 1, self._term[done.node], np.full(len(done.at), spent)))
         return tuple(map(np.concatenate, zip(*found)))
 
+    def _within_reach(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """False only for words that match no term: an edit brings in one letter at most, and takes out one at most."""
+        letters = np.bitwise_or.reduceat(1 << (symbols % 32).astype(np.uint32), bounds[:-1])
+        word, term = np.nonzero(np.bitwise_count(letters[:, None] & ~self._letters) <= self._tolerances)
+        missing = np.bitwise_count(self._letters[term] & ~letters[word])
+        least_edits = np.maximum(missing, np.abs(np.diff(bounds)[word] - self._lengths[term]))
+        reachable = np.logical_or.reduceat(symbols == self._symbol_of[ord(MASK)], bounds[:-1])
+        reachable[word[least_edits <= self._tolerances[term]]] = True
+        return reachable
+
     def _next(self, nodes: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         """Each node's child under the symbol, or `NO_NODE`."""
         return self._edges.get_indexer(nodes.astype(np.int64) << SYMBOL_BITS | symbols).astype(np.int32)
 
+    def _descended(self, states: _States, symbols: np.ndarray) -> _States:
+        """The states one level deeper, each under its symbol. A mask leads to every child."""
+        masked = symbols == self._symbol_of[ord(MASK)]
+        node = self._next(states.node, symbols)
+        plain = states._replace(node=node).where((node != NO_NODE) & ~masked)
+        return _joined([plain, self._fanned(states.where(masked))]) if masked.any() else plain
+
+    def _fanned(self, states: _States) -> _States:
+        """The states at every child of their node."""
+        fan = self._children[states.node]
+        children = ranges(self._first_child[states.node], fan).astype(np.int32)
+        return _States(np.repeat(states.at, fan), np.repeat(states.end, fan), children)
+
     def _read_on(self, states: _States, symbols: np.ndarray) -> _States:
         """These states and all that follow from them without an edit."""
         reached = [states]
         while len(states.at):
-            node = self._next(states.node, symbols.take(states.at, mode="clip"))
-            alive = np.flatnonzero((node != NO_NODE) & (states.at < states.end))
-            states = _States(states.at[alive] + 1, states.end[alive], node[alive])
+            states = states.where(states.at < states.end)
+            states = self._descended(states._replace(at=states.at + 1), symbols[states.at])
             reached.append(states)
-        return _States(*map(np.concatenate, zip(*reached)))
+        return _joined(reached)
 
     def _edited(self, states: _States, symbols: np.ndarray, spent: int) -> _States:
         """The states that one more edit, making `spent` in all, leads to, where some term's length still fits."""
         unread, slack = states.end - states.at, self._tolerance[states.node] - spent + 1
         fits = (unread + slack >= self._shortest[states.node]) & (unread - slack <= self._longest[states.node])
         states = states.where(fits & (slack > 0))
-        fan = self._children[states.node]
-        children = ranges(self._first_child[states.node], fan).astype(np.int32)
-        at, end = np.repeat(states.at, fan), np.repeat(states.end, fan)
+        children = self._fanned(states)
 
         swapped = states.where(states.at + 1 < states.end)
         for offset in (1, 0):
-            swapped = swapped._replace(node=self._next(swapped.node, symbols[swapped.at + offset]))
-            swapped = swapped.where(swapped.node != NO_NODE)
+            swapped = self._descended(swapped, symbols[swapped.at + offset])
         moves = [
-            _States(at, end, children),
-            _States(at + 1, end, children),
+            children,
+            children._replace(at=children.at + 1),
             states._replace(at=states.at + 1),
             swapped._replace(at=swapped.at + 2),
         ]
         # A move past the word's end leaves a state that neither reads on nor accepts.
-        return _States(*map(np.concatenate, zip(*moves)))
+        return _joined(moves)
+
+
+def _joined(states: Sequence[_States]) -> _States:
+    return _States(*map(np.concatenate, zip(*states)))
 
 
 def _by_level(prefix: str) -> tuple[int, str]:

@@ -15,19 +15,24 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staylake.llm.arrays import as_lists, as_structs, owners_of, scramble
+from staylake.llm.arrays import as_lists, as_structs, bounds_of, differs, owners_of, run_sums, scramble
 from staylake.llm.frames import collect_at_most, sample_at_most
-from staylake.llm.lexicon import NO_TERM, LexiconTrie
+from staylake.llm.lexicon import MASK, NO_TERM, LexiconTrie
 from staylake.llm.logistic import Linear, matrix, probability
-from staylake.llm.text import Words, byte_class, chunks, filled, folded, text_function, utf8
+from staylake.llm.text import ALPHABETIC, Words, byte_class, chunks, filled, folded, text_function, utf8
 from staylake.operators.sizing import materialize
 
+# The `_outlines` of the terms, and the terms' lengths.
+Outlines = tuple[pa.StringArray, np.ndarray]
+
 # Large, because a word is matched once per chunk however often it occurs.
 CHUNK_BYTES = 6 * 2**20
 MAX_TERM_CHARACTERS = 40
-# A symbol between two letters, as in "id!ot", masks a letter. It is read as "_", which no term has there.
-MASKED_LETTER = r"([a-z])[!#$*@]([a-z])"
-WORD_BYTES = byte_class(rb"[0-9_a-z\x80-\xff]")
+# Between two letters, one of these symbols masks a letter, as in "id!ot", and so does each of several asterisks.
+MASKING_BYTES = byte_class(rb"[!#$*@]")
+WORD_BYTES = byte_class(rb"[*0-9_a-z\x80-\xff]")
+# For each byte, the letter that it stands in for, as in "1d10t".
+LOOKALIKES = np.frombuffer(bytes.maketrans(b"01345789", b"oieastbg"), np.uint8)
 QUOTATION_MARKS = "[“”„«»‹›「」]"
 
 # Cue words in English, German, French and Spanish: those that report or deny what follows, and those that address
@@ -52,8 +57,9 @@ class Options:
 
     A word becomes a term if `min_precision` of its uses are in toxic documents and that is `min_evidence` nats
     less likely by chance. All such words are kept; more than `max_terms` are an error, as every task holds them.
-    A term tolerates one edit for each length in `edit_lengths` that it reaches. Cue words count within `window`
-    words, and a quotation may have `quote_words`.
+    A term tolerates one edit for each length in `edit_lengths` that it reaches. Whatever its length, masked letters
+    cost nothing, and a spelling that only stretches letters or writes them as digits counts as one edit. Cue words
+    count within `window` words, and a quotation may have `quote_words`.
 
     The lexicon is fitted on up to `max_lexicon_labels` labelled documents, chosen by a hash of their id. Their labels
     go to every task, about 100 MB at the default, so that no text is shuffled. The last step, a regression on four
@@ -63,7 +69,7 @@ class Options:
     min_precision: float = 0.7
     min_evidence: float = 7.0
     max_terms: int = 200_000
-    edit_lengths: Sequence[int] = (5,)
+    edit_lengths: Sequence[int] = (5, 9)
     window: int = 4
     quote_words: int = 40
     max_lexicon_labels: int = 2_000_000
@@ -83,8 +89,10 @@ class ToxicityModel:
         """A struct of the text's `hits`, each a `word` number, `term` number, `edits` and `abuse`, and `n_words`."""
         lengths = self.options.edit_lengths
         trie = LexiconTrie(self.terms, [sum(len(term) >= length for length in lengths) for term in self.terms])
+        plain_terms = pa.array(self.terms, pa.string())
+        outlines = _outlines(plain_terms), pc.utf8_length(plain_terms).to_numpy()
         returns = "hits array<struct<word: long, term: long, edits: long, abuse: double>>, n_words long"
-        return text_function(lambda texts: _hits(texts, trie, self.options), returns, CHUNK_BYTES)(text)
+        return text_function(lambda texts: _hits(texts, trie, outlines, self.options), returns, CHUNK_BYTES)(text)
 
     def features(self, found: Column) -> Column:
         """From `hits`: the strongest hit, all hits, hits per hundred words, and the length of a text that has any."""
@@ -142,16 +150,53 @@ def _labelled(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
 
 
 def _normalized(texts: pa.Array) -> pa.StringArray:
+    """The `folded` texts with plain quotation marks, a `MASK` for each masked letter, and no other asterisk."""
     plain_quotes = pc.replace_substring_regex(filled(texts), QUOTATION_MARKS, '"')
-    return pc.replace_substring_regex(folded(plain_quotes), MASKED_LETTER, r"\1_\2")
-
-
-def _hits(texts: pa.StringArray, trie: LexiconTrie, options: Options) -> pa.StructArray:
+    plain = folded(plain_quotes)
+    (data, bounds), symbols = utf8(plain), Words.of(plain, MASKING_BYTES)
+    lengths = symbols.ends - symbols.starts
+    masks = (lengths == 1) | (run_sums(data[symbols.inside] == ord(MASK), bounds_of(lengths)) == lengths)
+    for edge, neighbour in ((symbols.starts, symbols.starts - 1), (symbols.ends, symbols.ends)):
+        masks &= ALPHABETIC[data.take(neighbour, mode="clip")] & ~np.isin(edge, bounds)
+    data = data.copy()
+    data[symbols.inside] = np.repeat(np.where(masks, ord(MASK), ord(" ")), lengths)
+    return _strings(data, bounds)
+
+
+def _outlines(words: pa.StringArray) -> pa.StringArray:
+    """The words with `LOOKALIKES` read as letters, and each run of one character written once."""
+    data, bounds = utf8(words)
+    characters = np.frombuffer(LOOKALIKES[data].tobytes().decode().encode("utf-32-le"), np.uint32)
+    character_of = np.cumsum(data & 0xC0 != 0x80) - 1
+    is_new = differs(characters)
+    is_new[character_of[bounds[:-1]]] = True
+    kept = is_new[character_of]
+    return _strings(LOOKALIKES[data[kept]], bounds_of(run_sums(kept, bounds)))
+
+
+def _strings(data: np.ndarray, bounds: np.ndarray) -> pa.StringArray:
+    return pa.StringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data))
+
+
+def _matched(words: pa.StringArray, trie: LexiconTrie, outlines: Outlines, options: Options) -> tuple[np.ndarray, ...]:
+    """As `LexiconTrie.match`, but a word that is no number and disguises a term is one edit from it."""
+    terms, edits = trie.match(words)
+    if options.edit_lengths:
+        term_outlines, term_lengths = outlines
+        alike = pc.index_in(_outlines(words), term_outlines).fill_null(NO_TERM).to_numpy()
+        is_number = pc.utf8_is_digit(words).to_numpy(zero_copy_only=False)
+        at = np.flatnonzero((alike != NO_TERM) & ~is_number & ((terms == NO_TERM) | (edits > 1)))
+        at = at[pc.utf8_length(words).to_numpy()[at] >= term_lengths[alike[at]]]
+        terms[at], edits[at] = alike[at], 1
+    return terms, edits
+
+
+def _hits(texts: pa.StringArray, trie: LexiconTrie, outlines: Outlines, options: Options) -> pa.StructArray:
     normalized = _normalized(texts)
     words = Words.of(normalized, WORD_BYTES)
     encoded = words.strings().dictionary_encode()
     spelling = encoded.indices.to_numpy()
-    terms, edits = trie.match(encoded.dictionary)
+    terms, edits = _matched(encoded.dictionary, trie, outlines, options)
     at = np.flatnonzero((terms != NO_TERM)[spelling])
     hit_bounds = np.searchsorted(at, words.bounds)
     text_of = owners_of(hit_bounds)

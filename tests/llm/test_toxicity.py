@@ -27,7 +27,8 @@ def test_misspellings_are_caught_and_quotations_spared(spark):
         "oaf": 1,
         'He is 6" tall and an oaf': 1,
         '"Hello", oaf, "goodbye"': 1,
-        "An old oak, and a nincmpop two edits away": 0,
+        "a nincmpop two edits away": 1,
+        "An old oak, and a nincmpp three edits away": 0,
         'The sign read "go home, oaf" in red': 0,
         "Il a crié « nincompoop » hier": 0,
         "She was called an oaf": 0,
@@ -39,6 +40,24 @@ def test_misspellings_are_caught_and_quotations_spared(spark):
     assert hit.asDict() == {"word": 1, "term": "nincompoop", "edits": 1, "abuse": 1.0}
 
 
+def test_masked_stretched_and_twice_misspelled_terms_are_hit(spark):
+    cases = {
+        "sc*m s**m s!c*m": [("scum", 0), ("scum", 0)],
+        "i*i#t bl*d": [("idiot", 0), ("blöd", 0)],
+        "scuum 5cuuuum blööd": [("scum", 1), ("scum", 1), ("blöd", 1)],
+        "1d10t a55": [("idiot", 1), ("ass", 1)],
+        "nincmpop n*ncmpop": [("nincompoop", 2), ("nincompoop", 2)],
+        "**scum** idiot!!!go": [("scum", 0), ("idiot", 0)],
+        "**** ____ 455 as scam idol sc*": [],
+        "m": [],
+    }
+    model = toxicity.from_lexicon(["scum", "idiot", "nincompoop", "ass", "blöd"])
+    scores = toxicity.score(numbered(spark, list(cases)), model).orderBy("doc_id").collect()
+    assert dict(zip(cases, ([(hit.term, hit.edits) for hit in row.hits] for row in scores))) == cases
+    strict = toxicity.from_lexicon(["nincompoop", "oaf"], toxicity.Options(edit_lengths=(5,)))
+    assert predictions(spark, strict, ["An old oak, and a nincmpop two edits away"]) == [0]
+
+
 @pytest.mark.parametrize("max_labels", [10**6, 400])
 def test_learning_is_fooled_neither_by_copies_nor_by_harmless_neighbours(spark, max_labels):
     random = Random(1)
