@@ -14,9 +14,13 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext, cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from staylake.operators.merge import union_all
+from staylake.operators.sizing import materialize
+
 # Task code travels with its job, so the package need not be installed on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -24,6 +28,7 @@ Batches = Iterator[pa.RecordBatch]
 
 STORED_NAME = "stored_name"
 LISTING = pa.schema({STORED_NAME: pa.string(), "size_bytes": pa.int64(), "landed_at": pa.timestamp("us")})
+ENTRIES = LISTING.append(pa.field("is_folder", pa.bool_()))
 READ_BYTES = 2**20
 
 # What cannot stand in an escaped name: unusual characters, and whatever would make a path segment hidden,
@@ -37,19 +42,30 @@ def escaped(name: str) -> str:
 
 
 def listing(spark: SparkSession, uri: str, subfolder: str = "") -> DataFrame:
-    """All files under a subfolder, with their modification times in UTC. Names with a leading dot are not seen."""
+    """All files under a subfolder, with their modification times in UTC. Names with a leading dot are not seen.
+
+    The tree is walked at once, level by level. A level's folders are spread over tasks, and their entries stored.
+    """
 
-    def walk(_: Batches) -> Batches:
+    def entries_of(batches: Batches) -> Batches:
         store, base = _reach(uri)
-        folders = [f"{base}/{subfolder}".rstrip("/")]
-        while folders:
-            entries = store.get_file_info(fs.FileSelector(folders.pop(), allow_not_found=True))
+        for name in (name for batch in batches for name in batch[STORED_NAME].to_pylist()):
+            entries = store.get_file_info(fs.FileSelector(f"{base}/{name}".rstrip("/"), allow_not_found=True))
             entries = [entry for entry in entries if not entry.base_name.startswith(".")]
-            folders += [entry.path for entry in entries if entry.type == fs.FileType.Directory]
-            if rows := [(e.path[len(base) + 1 :], e.size, e.mtime_ns // 1000) for e in entries if e.is_file]:
-                yield pa.record_batch(list(zip(*rows)), schema=LISTING)
-
-    return spark.range(1, numPartitions=1).mapInArrow(walk, from_arrow_schema(LISTING, prefer_timestamp_ntz=True))
+            rows = [(e.path[len(base) + 1 :], e.size, e.mtime_ns // 1000, False) for e in entries if e.is_file]
+            rows += [(e.path[len(base) + 1 :], None, None, True) for e in entries if e.type == fs.FileType.Directory]
+            if rows:
+                yield pa.record_batch(list(zip(*rows)), schema=ENTRIES)
+
+    folders, levels = spark.range(1, numPartitions=1).select(F.lit(subfolder).alias(STORED_NAME)), []
+    while True:
+        found, level = Observation(), folders.mapInArrow(entries_of, from_arrow_schema(ENTRIES, True))
+        level = materialize(level.observe(found, F.count_if("is_folder").alias("folders")))
+        levels.append(level)
+        if not found.get["folders"]:
+            return union_all(levels).where("NOT is_folder").drop("is_folder")
+        tasks = min(found.get["folders"], spark.sparkContext.defaultParallelism)
+        folders = level.where("is_folder").select(STORED_NAME).repartition(tasks, STORED_NAME)
 
 
 def with_digests(files: DataFrame, uri: str) -> DataFrame:

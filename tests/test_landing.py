@@ -10,11 +10,13 @@ from random import Random
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from staylake.audits import files as file_audits
 from staylake.feeds import HOSTS, SOURCE_FILE, Feed
 from staylake.sources import csv
+from staylake.sources import files as file_work
 from staylake.sources.archive import Archive, restore
 from staylake.sources.csv import BAD_VALUE, CsvDialect
 from staylake.sources.exports import ARCHIVE_COLUMNS, Exports
@@ -175,6 +177,21 @@ def test_a_feed_may_lack_its_folder_but_the_root_must_exist(landing):
         replace(landing, root=f"{landing.root}/mistyped").scheduled_files(HOSTS)
 
 
+def test_the_folders_of_a_deep_tree_are_listed_by_several_tasks(landing, tmp_path, monkeypatch):
+    names = sorted(["top.csv", *(f"a/b/c/day {number}/hosts.csv" for number in range(24))])
+    for name in (*names, "a/.uploading/hosts.csv"):
+        land(landing, name, "1")
+    reach = file_work._reach
+
+    def noted(uri):
+        (tmp_path / f"task-{TaskContext.get().partitionId()}").touch()
+        return reach(uri)
+
+    monkeypatch.setattr(file_work, "_reach", noted)
+    assert rows_of(landing.files(), SOURCE_FILE) == [(name,) for name in names]
+    assert len(list(tmp_path.glob("task-*"))) > 1
+
+
 def test_a_folder_is_audited_with_its_empty_and_its_large_files(landing):
     landing = replace(landing, dialect=CsvDialect(split_above=1000))
     land(landing, "hosts/hosts.csv", *(f"{number},Ann" for number in range(2500)), "x,Ann")
