@@ -1,6 +1,7 @@
 """Finding the terms of a lexicon within a few edits of many words at once."""
 
 from collections.abc import Sequence
+from itertools import combinations
 from typing import NamedTuple
 
 import numpy as np
@@ -8,12 +9,15 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from staylake.llm.arrays import bounds_of, differs, ranges
+from staylake.llm.arrays import bounds_of, differs, ranges, scramble
 from staylake.llm.text import utf8
 
 WORDS_AT_ONCE = 4096
-# Up to this many terms, it is quicker to rule words out by their letters first. That changes no result.
-SCREENED_TERMS = 1024
+# The sorted terms are cut into this many sections, so that a set of sections is one integer.
+SECTIONS = 64
+EVERY_SECTION = np.uint64(2**SECTIONS - 1)
+# So many characters of a word tell in which sections to look for it. That changes no result.
+HEAD = 12
 NO_NODE = NO_TERM = -1
 OTHER_CHARACTER = 0
 MASK = "*"
@@ -22,14 +26,50 @@ SYMBOL_BITS = 21
 
 
 class _States(NamedTuple):
-    """States of the product automaton: a word is read from `at` to `end`, while the trie stands at `node`."""
+    """States of the product automaton: a word is read from `at` to `end`, while the trie stands at `node`.
+
+    All terms that the word matches are in its `sections`.
+    """
 
     at: np.ndarray
     end: np.ndarray
     node: np.ndarray
+    sections: np.ndarray
 
     def where(self, chosen: np.ndarray) -> "_States":
-        return _States(*(field[chosen] for field in self))
+        return self.take(np.flatnonzero(chosen))
+
+    def take(self, numbers: np.ndarray) -> "_States":
+        return _States(*(field.take(numbers) for field in self))
+
+
+class _Signposts:
+    """Tells in which sections a word can match a term of one `tolerance`, in a time independent of their number.
+
+    Two words within so many edits become equal when up to so many characters are deleted from each. So they
+    share one of their `_remnants`.
+    """
+
+    def __init__(self, heads: np.ndarray, lengths: np.ndarray, sections: np.ndarray, tolerance: int):
+        self._tolerance, self._shortest, self._longest = tolerance, lengths.min() - tolerance, lengths.max() + tolerance
+        remnants = _remnants(heads, tolerance)
+        number_of, distinct = pd.factorize(remnants.ravel())
+        self._known, self._sections = pd.Index(distinct), np.zeros(len(distinct), np.uint64)
+        np.bitwise_or.at(self._sections, number_of, np.tile(sections, len(remnants)))
+        # Most remnants are turned away by their leading bits, which is quicker than looking them up.
+        self._shift = 32 - min(len(distinct).bit_length() + 3, 24)
+        self._leads = np.zeros(2 ** (32 - self._shift), bool)
+        self._leads[distinct >> self._shift] = True
+
+    def sections(self, heads: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """For each word, at least the sections of the terms that it matches."""
+        fitting = np.flatnonzero((lengths >= self._shortest) & (lengths <= self._longest))
+        remnants = _remnants(heads.take(fitting, axis=1), self._tolerance).ravel()
+        at = np.flatnonzero(self._leads.take(remnants >> self._shift))
+        known = self._known.get_indexer(remnants[at])
+        sections = np.zeros(len(lengths), np.uint64)
+        np.bitwise_or.at(sections, fitting[at[known >= 0] % len(fitting)], self._sections[known[known >= 0]])
+        return sections
 
 
 class LexiconTrie:
@@ -38,6 +78,9 @@ class LexiconTrie:
     A word's Levenshtein automaton has the states (characters read, edits spent). `match` explores its product
     with the trie, so only the branches that the word can still reach are visited. An edit inserts, deletes or
     replaces a character, or swaps two neighbours. A `MASK` in a word stands for any character, and costs no edit.
+
+    Near the root of a large trie, almost every branch is within an edit or two. So a word enters only those that
+    lead to a section which the `_Signposts` name for it.
     """
 
     def __init__(self, terms: Sequence[str], tolerances: Sequence[int]):
@@ -59,15 +102,22 @@ class LexiconTrie:
         self._tolerance, self._longest = np.full((2, len(prefixes)), -1)
         self._shortest = np.full(len(prefixes), np.iinfo(np.int32).max)
         self._term, self._tolerances = np.full(len(prefixes), NO_TERM), np.array(tolerances, np.int64)
+        places = np.argsort(sorted(range(len(terms)), key=terms.__getitem__))
+        sections = 1 << (places * SECTIONS // max(len(terms), 1)).astype(np.uint64)
+        self._sections = np.zeros(len(prefixes), np.uint64)
         for number, term in enumerate(terms):
             path, to_come = [node_of[term[:size]] for size in range(len(term) + 1)], np.arange(len(term), -1, -1)
             self._term[path[-1]] = number
+            self._sections[path] |= sections[number]
             self._tolerance[path] = np.maximum(self._tolerance[path], tolerances[number])
             self._longest[path] = np.maximum(self._longest[path], to_come)
             self._shortest[path] = np.minimum(self._shortest[path], to_come)
 
-        self._lengths = np.array([len(term) for term in terms], np.int32)
-        self._letters = np.array([sum({1 << symbol_of[letter] % 32 for letter in term}) for term in terms], np.uint32)
+        symbols, bounds = self._spelled(pa.array(terms, pa.string()))
+        heads, lengths, self._signposts = _heads(symbols, bounds), np.diff(bounds), []
+        for tolerance in sorted(set(tolerances)):
+            alike = self._tolerances == tolerance
+            self._signposts.append(_Signposts(heads[:, alike], lengths[alike], sections[alike], tolerance))
 
     def match(self, words: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """For each non-empty word, its nearest term's number, or `NO_TERM`, and the edits. Earlier terms win ties."""
@@ -80,29 +130,31 @@ class LexiconTrie:
         return terms, edits
 
     def _accepted(self, words: pa.StringArray) -> tuple[np.ndarray, ...]:
-        """Every word, term and number of edits with which the product automaton accepts."""
-        code_points = np.frombuffer(utf8(words)[0].tobytes().decode().encode("utf-32-le"), np.uint32)
-        symbols = self._symbol_of.take(code_points, mode="clip")
-        bounds = bounds_of(pc.utf8_length(words).to_numpy()).astype(np.int32)
-        states, found = _States(bounds[:-1], bounds[1:], np.zeros(len(words), np.int32)), []
-        if len(self._lengths) <= SCREENED_TERMS:
-            states = states.where(self._within_reach(symbols, bounds))
+        """Every word, term and number of edits with which the product automaton accepts, at the word's fewest."""
+        symbols, bounds = self._spelled(words)
+        states = _States(bounds[:-1], bounds[1:], np.zeros(len(words), np.int32), self._within_reach(symbols, bounds))
+        states, found = states.where(states.sections != 0), []
         for spent in range(max(self._tolerance[0], 0) + 1):
             states = self._read_on(self._edited(states, symbols, spent) if spent else states, symbols)
             done = states.where((states.at == states.end) & (self._term[states.node] != NO_TERM))
             done = done.where(self._tolerances[self._term[done.node]] >= spent)
             found.append((np.searchsorted(bounds, done.end) - 1, self._term[done.node], np.full(len(done.at), spent)))
+            states = states.where(~np.isin(states.end, done.end))
         return tuple(map(np.concatenate, zip(*found)))
 
+    def _spelled(self, words: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        """The symbols of all words, and each word's bounds in them."""
+        code_points = np.frombuffer(utf8(words)[0].tobytes().decode().encode("utf-32-le"), np.uint32)
+        bounds = bounds_of(pc.utf8_length(words).to_numpy()).astype(np.int32)
+        return self._symbol_of.take(code_points, mode="clip"), bounds
+
     def _within_reach(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """False only for words that match no term: an edit brings in one letter at most, and takes out one at most."""
-        letters = np.bitwise_or.reduceat(1 << (symbols % 32).astype(np.uint32), bounds[:-1])
-        word, term = np.nonzero(np.bitwise_count(letters[:, None] & ~self._letters) <= self._tolerances)
-        missing = np.bitwise_count(self._letters[term] & ~letters[word])
-        least_edits = np.maximum(missing, np.abs(np.diff(bounds)[word] - self._lengths[term]))
-        reachable = np.logical_or.reduceat(symbols == self._symbol_of[ord(MASK)], bounds[:-1])
-        reachable[word[least_edits <= self._tolerances[term]]] = True
-        return reachable
+        """For each word, the sections in which it may match a term. With a mask, that is all of them."""
+        is_masked = np.logical_or.reduceat(symbols == self._symbol_of[ord(MASK)], bounds[:-1])
+        heads, sections = _heads(symbols, bounds), is_masked * EVERY_SECTION
+        for signposts in self._signposts:
+            sections |= signposts.sections(heads, np.diff(bounds))
+        return sections
 
     def _next(self, nodes: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         """Each node's child under the symbol, or `NO_NODE`."""
@@ -116,10 +168,12 @@ class LexiconTrie:
         return _joined([plain, self._fanned(states.where(masked))]) if masked.any() else plain
 
     def _fanned(self, states: _States) -> _States:
-        """The states at every child of their node."""
+        """The states at every child of their node that leads to one of their sections."""
         fan = self._children[states.node]
         children = ranges(self._first_child[states.node], fan).astype(np.int32)
-        return _States(np.repeat(states.at, fan), np.repeat(states.end, fan), children)
+        parents = np.repeat(np.arange(len(fan)), fan)
+        on_course = np.flatnonzero(self._sections[children] & states.sections[parents])
+        return states.take(parents[on_course])._replace(node=children[on_course])
 
     def _read_on(self, states: _States, symbols: np.ndarray) -> _States:
         """These states and all that follow from them without an edit."""
@@ -132,9 +186,7 @@ class LexiconTrie:
 
     def _edited(self, states: _States, symbols: np.ndarray, spent: int) -> _States:
         """The states that one more edit, making `spent` in all, leads to, where some term's length still fits."""
-        unread, slack = states.end - states.at, self._tolerance[states.node] - spent + 1
-        fits = (unread + slack >= self._shortest[states.node]) & (unread - slack <= self._longest[states.node])
-        states = states.where(fits & (slack > 0))
+        states = self._fitting(states, spent - 1)
         children = self._fanned(states)
 
         swapped = states.where(states.at + 1 < states.end)
@@ -147,7 +199,33 @@ class LexiconTrie:
             swapped._replace(at=swapped.at + 2),
         ]
         # A move past the word's end leaves a state that neither reads on nor accepts.
-        return _joined(moves)
+        return self._fitting(_joined(moves), spent)
+
+    def _fitting(self, states: _States, spent: int) -> _States:
+        """The states from which the edits that are left can make up the length of some term."""
+        unread, slack = states.end - states.at, self._tolerance[states.node] - spent
+        fits = (unread + slack >= self._shortest[states.node]) & (unread - slack <= self._longest[states.node])
+        return states.where(fits & (slack >= 0))
+
+
+def _heads(symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """A column per word with its first `HEAD` symbols, and zeros after its end."""
+    places = bounds[:-1] + np.arange(HEAD)[:, None]
+    return (np.append(symbols, 0).take(places, mode="clip") * (places < bounds[1:])).astype(np.uint32)
+
+
+def _remnants(heads: np.ndarray, deletions: int) -> np.ndarray:
+    """A row for each way to delete so many symbols from the `_heads`, with a 32-bit hash of what is left of each.
+
+    The hash weighs each symbol by its place, and a deletion moves all later symbols one place forward.
+    """
+    deletions, weights = min(deletions, HEAD), scramble(np.arange(HEAD)).astype(np.uint32)[:, None]
+    weighed = [heads * np.roll(weights, moved) for moved in range(deletions + 1)]
+    sums = [np.cumsum(values, axis=0, dtype=np.uint32) for values in weighed]
+    hashes = sums[-1][-1:]
+    for moved, places in enumerate(zip(*combinations(range(HEAD), deletions))):
+        hashes = hashes + (sums[moved] - weighed[moved] - sums[moved + 1])[list(places)]
+    return hashes
 
 
 def _joined(states: Sequence[_States]) -> _States:
