@@ -42,7 +42,7 @@ class Salting:
         """`measure` several keys of the same rows in one pass."""
         pieces: list[dict[int, int]] = [{} for _ in key_lists]
         if key_lists and not is_small(rows):
-            size, partitions = input_bytes(rows), _partitions(rows.sparkSession)
+            size, partitions = input_bytes(rows), hash_partitions(rows.sparkSession)
             fraction = SAMPLE_BYTES / size if SAMPLE_BYTES < size < UNKNOWN_SIZE else 1.0
             hashes = F.posexplode(F.array(*(F.xxhash64(*keys) for keys in key_lists))).alias("which", "key")
             counts = rows.sample(fraction, seed=0).select(hashes).groupingSets([["which", "key"], []], "which", "key")
@@ -106,9 +106,10 @@ def colocated(rows: DataFrame, key: str) -> DataFrame:
 
 def is_hot(spark: SparkSession, key_rows: int, all_rows: int) -> bool:
     """Whether a key whose number of rows is known would overload its task in a shuffle of them all."""
-    return key_rows > HOT_LOAD * all_rows / _partitions(spark)
+    return key_rows > HOT_LOAD * all_rows / hash_partitions(spark)
 
 
-def _partitions(spark: SparkSession) -> int:
+def hash_partitions(spark: SparkSession) -> int:
+    """Into how many partitions a shuffle by key deals its rows, before small ones are put together."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from staylake.feeds import BOOKINGS, HOSTS, LISTINGS, SOURCE_FILE, STAMP, Feed
 from staylake.operators.history import history_changes
+from staylake.operators.skew import hash_partitions
 from staylake.plans import models
 from staylake.plans.warehouse import Warehouse
 from staylake.sources.tables import Table
@@ -30,7 +31,9 @@ def update_bronze(warehouse: Warehouse, feed: Feed, raw: Table | DataFrame) -> i
 def update_silver(warehouse: Warehouse, feed: Feed, deliveries: Table | DataFrame) -> int:
     """Upsert the latest new delivery of each id. Being above the mark, it beats whatever is stored."""
     silver = warehouse.silver(feed)
-    return 0 if silver.has_caught_up(deliveries) else silver.upsert(models.silver(feed, silver.pending(deliveries)))
+    if silver.has_caught_up(deliveries):
+        return 0
+    return silver.upsert(models.silver(feed, silver.pending(deliveries)), dealt=hash_partitions(warehouse.spark))
 
 
 def update_dimension(warehouse: Warehouse, feed: Feed) -> int:
@@ -38,7 +41,7 @@ def update_dimension(warehouse: Warehouse, feed: Feed) -> int:
     silver, dimension = warehouse.silver(feed), warehouse.dimension(feed)
     if dimension.has_caught_up(silver):
         return 0
-    return dimension.upsert(models.dimension(feed, dimension.pending(silver)))
+    return dimension.upsert(models.dimension(feed, dimension.pending(silver)), dealt=silver.contents().buckets)
 
 
 def fact_rows(warehouse: Warehouse, bookings: DataFrame) -> DataFrame:

@@ -37,16 +37,19 @@ class Layout:
     bucket_by: Sequence[str] = ()
     buckets: int = 0
 
-    def arranged(self, rows: DataFrame) -> DataFrame:
+    def arranged(self, rows: DataFrame, dealt: int = 0) -> DataFrame:
         """The rows dealt so that each task writes few files.
 
         A rebalance splits a large bucket or partition over many tasks and, unlike a range shuffle, takes no sample.
+        It is spared where the rows are already `dealt` into so many hash partitions. For buckets, those must be the
+        buckets themselves. For `partition_by` any will do, and each task then writes a file per folder.
         """
-        if self.buckets:
+        if self.buckets and self.buckets != dealt:
             bucket = F.pmod(F.hash(*self.bucket_by), self.buckets)
             return rows.withColumn("_bucket", bucket).hint("rebalance", "_bucket")
         if self.partition_by:
-            return rows.hint("rebalance", *self.partition_by).sortWithinPartitions(*self.partition_by, *self.sort_by)
+            spread = rows if dealt else rows.hint("rebalance", *self.partition_by)
+            return spread.sortWithinPartitions(*self.partition_by, *self.sort_by)
         return rows
 
     def write(self, rows: DataFrame, part: str) -> None:

@@ -57,7 +57,7 @@ class Table:
     `stamp` is the column that the high-water mark follows. With `partition_by`, each part has a folder per
     value of those columns, whose files are ordered by `sort_by`. A write may carry a `label`, such as the id
     of a micro-batch; it is skipped if that is the `last_label`, which makes a retry harmless. Once `max_parts`
-    have piled up, the next write compacts them.
+    have piled up, the next write compacts them. `dealt` spares a write its shuffle; see `Layout.arranged`.
     """
 
     spark: SparkSession
@@ -148,18 +148,18 @@ class Table:
         """
         return self._write(rows, accept=accept)
 
-    def replace(self, rows: DataFrame, label: str = "") -> int:
+    def replace(self, rows: DataFrame, label: str = "", dealt: int = 0) -> int:
         """Make the rows the table's only content, and return their number. They may be read from it."""
-        return self._write(rows, label, whole=True)
+        return self._write(rows, label, whole=True, dealt=dealt)
 
-    def stage(self, rows: DataFrame, label: str = "", after: Contents | None = None) -> Contents:
+    def stage(self, rows: DataFrame, label: str = "", after: Contents | None = None, dealt: int = 0) -> Contents:
         """Write the part that comes `after` these contents, by default the present ones. No reader sees it yet."""
         after, rows = after or self.contents(), rows.selectExpr(*self.columns)
         if dict(rows.dtypes) != dict(self.columns):
             raise TypeError(f"{self.name} takes ({ddl(self.columns)}), not ({ddl(dict(rows.dtypes))}).")
         name, written = f"{after.number + 1:09d}-{uuid.uuid4().hex}", Observation()
         layout = self.layout(after.buckets if after.parts else self._buckets_for(rows))
-        rows = layout.arranged(rows).observe(
+        rows = layout.arranged(rows, dealt).observe(
             written,
             F.count("*").alias("rows"),
             F.count_if(self._is_keyless()).alias("keyless"),
@@ -198,7 +198,12 @@ class Table:
         return NumberedNotes(self.spark, f"{self.path}/{PUBLISHED}")
 
     def _write(
-        self, rows: DataFrame, label: str = "", whole: bool = False, accept: Callable[[], bool] = lambda: True
+        self,
+        rows: DataFrame,
+        label: str = "",
+        whole: bool = False,
+        accept: Callable[[], bool] = lambda: True,
+        dealt: int = 0,
     ) -> int:
         now = self.contents()
         if label and label == now.label:
@@ -206,7 +211,7 @@ class Table:
         if not whole and len(now.parts) >= self.max_parts:
             self.compact()
             now = self.contents()
-        staged = self.stage(rows, label, now._replace(parts=()) if whole else now)
+        staged = self.stage(rows, label, now._replace(parts=()) if whole else now, dealt)
         part = staged.parts[-1]
         # Adding no rows to an existing table leaves it, and its version, as it is.
         if accept() and (part.rows or len(staged.parts) == 1):
@@ -256,9 +261,9 @@ class KeyedTable(Table):
         """Refuse, because an append could store a key twice."""
         raise TypeError(f"{self.name} is kept by upserts.")
 
-    def upsert(self, rows: DataFrame, label: str = "") -> int:
+    def upsert(self, rows: DataFrame, label: str = "", dealt: int = 0) -> int:
         """Replace or insert the rows, which hold each non-null key once at most; return their number."""
-        written, now = self._write(rows, label), self.contents()
+        written, now = self._write(rows, label, dealt=dealt), self.contents()
         if written and len(now.parts) > 1 and not now.buckets and self._buckets_for(self.read_unmerged()):
             self._rewrite_from(0, now)
         return written
@@ -306,9 +311,9 @@ class LatestTable(KeyedTable):
     never has to read the table.
     """
 
-    def upsert(self, rows: DataFrame, label: str = "") -> int:
+    def upsert(self, rows: DataFrame, label: str = "", dealt: int = 0) -> int:
         """Offer the rows, which may repeat keys, and return the number of keys. Rows without one are left out."""
-        return super().upsert(self._merged(rows, rows), label)
+        return super().upsert(self._merged(rows, rows), label, dealt)
 
     def _merged(self, rows: DataFrame, later: DataFrame) -> DataFrame:
         return greatest_per_key(rows.selectExpr(*self.columns), self.keys, [self.stamp])
