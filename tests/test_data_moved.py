@@ -1,17 +1,20 @@
 """How much the jobs shuffle and store on their plans for large data. All rows are made up for the tests."""
 
+import json
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import replace
+from pathlib import Path
 from threading import Lock
 from unittest.mock import patch
 
 import pytest
 
 from staylake.feeds import BOOKINGS
-from staylake.plans import refresh
+from staylake.plans import refresh, steps
 from staylake.plans.warehouse import Warehouse
 from staylake.sources.layout import Layout
-from tests.helpers import booking, host, listing, physical_plan, raw_tables, rows_of
+from tests.helpers import at, booking, host, listing, physical_plan, raw_tables, rows_of
 
 FIRST_LOAD = [
     host(1, "03-01", host_name="Ann"),
@@ -57,3 +60,28 @@ def test_bookings_are_shuffled_once_on_their_way_to_the_dimension(large, shuffle
 def test_rows_in_another_number_of_partitions_are_dealt_anew(spark):
     layout = Layout(spark, "unused", {"id": "bigint"}, bucket_by=["id"], buckets=3)
     assert [exchanges(layout.arranged(spark.range(9), dealt)) for dealt in (0, 3, 8)] == [1, 0, 1]
+
+
+def take_snapshot(warehouse: Warehouse, *rows: dict) -> None:
+    steps.update_silver(warehouse, BOOKINGS, raw_tables(warehouse.spark, *rows)[BOOKINGS])
+    steps.update_snapshot(warehouse, BOOKINGS)
+
+
+def test_a_history_is_kept_and_read_without_a_shuffle(large, shuffles):
+    take_snapshot(large, booking("a", "03-01"), booking("b", "03-01"))
+    take_snapshot(large, booking("a", "04-01"))
+    history = large.snapshot(BOOKINGS).read()
+    assert (shuffles["bookings_snapshot"], exchanges(history.groupBy("booking_id").count())) == (0, 0)
+    assert rows_of(history, "booking_id", "valid_from") == [("a", at("03-01")), ("a", at("04-01")), ("b", at("03-01"))]
+
+
+def test_a_history_stored_in_buckets_of_its_whole_key_goes_on_in_those(large):
+    by_whole_key = replace(large.snapshot(BOOKINGS), bucket_by=())
+    with patch.object(Warehouse, "snapshot", return_value=by_whole_key):
+        take_snapshot(large, *(booking(name, "03-01") for name in "abcdef"))
+    stored, note = by_whole_key.contents(), Path(by_whole_key.path, "_published", "2", "note")
+    note.parent.mkdir()
+    note.write_text(json.dumps([2, stored.version, stored.label, stored.buckets, stored.parts], default=str))
+    take_snapshot(large, *(booking(name, "04-01") for name in "abcdef"))
+    versions = large.snapshot(BOOKINGS).read().groupBy("booking_id").count()
+    assert rows_of(versions) == [(name, 2) for name in "abcdef"]
