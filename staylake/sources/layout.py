@@ -15,6 +15,8 @@ from staylake.operators.sizing import UNMARKED
 
 PART = "part"
 BUCKETS_SETTING = "spark.staylake.buckets"
+# Snappy, the default, leaves ids and hashes as long as they are.
+COMPRESSION = "zstd"
 
 # Steps run side by side, and `IF NOT EXISTS` does not keep two of them from creating the same table.
 _CREATING = Lock()
@@ -58,7 +60,8 @@ class Layout:
             table = self.registered([])
             rows.withColumn(PART, F.lit(part)).select(self.spark.table(table).columns).write.insertInto(table)
         else:
-            rows.write.options(**UNMARKED).partitionBy(*self.partition_by).parquet(f"{self.path}/{PART}={part}")
+            writer = rows.write.options(**UNMARKED, compression=COMPRESSION)
+            writer.partitionBy(*self.partition_by).parquet(f"{self.path}/{PART}={part}")
 
     def scan(self, parts: Sequence[str]) -> DataFrame:
         """The rows of these parts, with their `PART`. Spark knows of buckets only through its catalog."""
@@ -73,7 +76,7 @@ class Layout:
         keys = ", ".join(self.bucket_by)
         definition = (
             f"({ddl({**self.columns, PART: 'string'})}) USING parquet LOCATION '{location}' "
-            f"PARTITIONED BY ({', '.join([PART, *self.partition_by])}) "
+            f"OPTIONS (compression '{COMPRESSION}') PARTITIONED BY ({', '.join([PART, *self.partition_by])}) "
             + f"CLUSTERED BY ({keys}) SORTED BY ({keys}) INTO {self.buckets} BUCKETS" * bool(self.buckets)
         )
         folder = re.sub(r"\W", "_", self.path.split("/")[-1], flags=re.ASCII)

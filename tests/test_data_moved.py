@@ -8,6 +8,7 @@ from pathlib import Path
 from threading import Lock
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 
 from staylake.feeds import BOOKINGS
@@ -85,3 +86,10 @@ def test_a_history_stored_in_buckets_of_its_whole_key_goes_on_in_those(large):
     take_snapshot(large, *(booking(name, "04-01") for name in "abcdef"))
     versions = large.snapshot(BOOKINGS).read().groupBy("booking_id").count()
     assert rows_of(versions) == [(name, 2) for name in "abcdef"]
+
+
+def test_plain_bucketed_and_partitioned_tables_are_all_stored_compactly(large):
+    refresh.update_all(large, raw_tables(large.spark, *FIRST_LOAD))
+    for table in (large.bronze(BOOKINGS), large.fact(), large.mart()):
+        footers = [pq.read_metadata(file) for file in Path(table.path).rglob("*.parquet")]
+        assert {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows} == {"ZSTD"}
