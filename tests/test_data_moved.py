@@ -93,3 +93,17 @@ def test_plain_bucketed_and_partitioned_tables_are_all_stored_compactly(large):
     for table in (large.bronze(BOOKINGS), large.fact(), large.mart()):
         footers = [pq.read_metadata(file) for file in Path(table.path).rglob("*.parquet")]
         assert {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows} == {"ZSTD"}
+
+
+def test_the_mart_shuffles_its_bookings_once(large, shuffles):
+    refresh.update_all(large, raw_tables(large.spark, *FIRST_LOAD))
+    sold = [listing(1, "04-01", host_id=2, city="Bergen"), booking("e", "04-01", listing_id=1)]
+    refresh.update_all(large, raw_tables(large.spark, *sold))
+    assert shuffles["obt"] == 1
+    assert rows_of(large.read_mart(), "booking_id", "city", "host_name") == [
+        ("a", "Bergen", "Ann"),
+        ("b", "Rome", "Bo"),
+        ("c", "Bern", None),
+        ("d", None, None),
+        ("e", "Bergen", "Bo"),
+    ]
