@@ -107,3 +107,18 @@ def test_the_mart_shuffles_its_bookings_once(large, shuffles):
         ("d", None, None),
         ("e", "Bergen", "Bo"),
     ]
+
+
+def test_a_large_patch_shuffles_once_and_writes_only_what_changed(large, shuffles):
+    patching = refresh.RunOptions(patch_mart=True)
+    refresh.update_all(large, raw_tables(large.spark, *FIRST_LOAD), patching)
+    changes = [host(2, "04-01", host_name="Bob"), listing(3, "04-01", city="Biel"), booking("e", "04-01", listing_id=1)]
+    written = refresh.update_all(large, raw_tables(large.spark, *changes), patching)
+    assert (written["obt"], shuffles["obt"]) == (3, 1)
+    assert rows_of(large.read_mart(), "booking_id", "city", "host_name") == [
+        ("a", "Oslo", "Ann"),
+        ("b", "Rome", "Bob"),
+        ("c", "Biel", None),
+        ("d", None, None),
+        ("e", "Oslo", "Ann"),
+    ]
