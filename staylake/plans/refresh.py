@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from staylake.feeds import BOOKINGS, FEEDS, HOSTS, LISTINGS, Feed
 from staylake.operators.checks import CheckSuite, all_of
 from staylake.operators.sizing import scratch_space
+from staylake.operators.skew import hash_partitions
 from staylake.plans import gates, models, steps
 from staylake.plans.load import Load, LoadStatus, load_all_feeds
 from staylake.plans.mart import patch_mart, replace_mart
@@ -179,10 +180,12 @@ def rebuild(warehouse: Warehouse, raw: Mapping[Feed, DataFrame] | None = None) -
     def rebuild_silver(feed: Feed) -> int:
         bronze = warehouse.bronze(feed)
         bronze.replace(warehouse.raw(feed).read() if raw is None else steps.as_bronze(raw[feed]))
-        return warehouse.silver(feed).replace(models.silver(feed, bronze.read()))
+        rows = models.silver(feed, bronze.read())
+        return warehouse.silver(feed).replace(rows, dealt=hash_partitions(warehouse.spark))
 
     def rebuild_dimension(feed: Feed) -> int:
-        return warehouse.dimension(feed).replace(models.dimension(feed, warehouse.silver(feed).read()))
+        silver = warehouse.silver(feed)
+        return warehouse.dimension(feed).replace(models.dimension(feed, silver.read()), dealt=silver.contents().buckets)
 
     def rebuild_fact() -> int:
         return warehouse.fact().replace(steps.fact_rows(warehouse, warehouse.silver(BOOKINGS).read()))

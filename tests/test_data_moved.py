@@ -122,3 +122,9 @@ def test_a_large_patch_shuffles_once_and_writes_only_what_changed(large, shuffle
         ("d", None, None),
         ("e", "Oslo", "Ann"),
     ]
+
+
+def test_a_rebuild_shuffles_no_more_than_a_refresh(large, shuffles):
+    refresh.rebuild(large, raw_tables(large.spark, *FIRST_LOAD))
+    assert [shuffles[name] for name in ("silver_bookings", "dim_bookings", "obt")] == [1, 0, 1]
+    assert large.mart().count() == 4
