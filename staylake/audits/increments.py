@@ -14,7 +14,6 @@ from staylake.operators.high_water import floored, high_water
 from staylake.operators.joins import lookup
 from staylake.operators.running import highest, lowest, with_running
 from staylake.operators.sizing import reusable
-from staylake.operators.skew import colocated
 from staylake.operators.timeline import Timeline
 from staylake.plans.quarantine import with_host_match
 
@@ -61,10 +60,10 @@ def missed_by_snapshots(feed: Feed, deliveries: DataFrame, cutoffs: Sequence[dat
     an id's versions that are new to it.
     """
     run_no = sum(((F.col(STAMP) >= timestamp_literal(cutoff)).cast("int") for cutoff in cutoffs), F.lit(1))
-    versions = colocated(deliveries.select(feed.key, STAMP), feed.key).distinct()
+    timeline = Timeline.of(deliveries, feed.key, STAMP)
     # Among later versions, those of the earliest run come first, and among them the latest.
-    ahead = Timeline.of(deliveries, feed.key, STAMP).looking_ahead(
-        versions,
+    ahead = timeline.looking_ahead(
+        timeline.moments(deliveries),
         overwritten_at=lowest(STAMP),
         next_capture=highest(F.struct((-run_no).alias("earliness"), STAMP)),
     )

@@ -38,6 +38,18 @@ class Timeline:
         times = deliveries.agg(F.approx_count_distinct(time)).first()[0]
         return cls(key, time, by_minute=times > MAX_VERSIONS_PER_WINDOW)
 
+    def moments(self, deliveries: DataFrame) -> DataFrame:
+        """The key and time of each version in the deliveries.
+
+        Repeats are dropped in the sort that `looking_ahead` needs anyway, so a task holds no hash table beside it.
+        Only where a key is hot are they dropped before that shuffle, in a stage of their own.
+        """
+        rows = deliveries.select(self.key, self.time).dropna()
+        if self.by_minute or Salting.measure(rows, [self.key]).pieces:
+            return rows.distinct()
+        later = F.lag(self.time).over(Window.partitionBy(self.key).orderBy(F.desc(self.time)))
+        return rows.withColumn("_repeats", later.eqNullSafe(F.col(self.time))).where("NOT _repeats").drop("_repeats")
+
     def looking_back(self, versions: DataFrame, **measures: Measure) -> DataFrame:
         """Add measures over the key's earlier versions."""
         return with_running(versions, [self.key], self.time, self._block(), **measures)

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from staylake.audits.increments import missed_by_snapshots
 from staylake.feeds import BOOKINGS
 from staylake.operators.skew import colocated
 from staylake.queries import building_blocks, files, histories, quality, reports
@@ -63,3 +64,11 @@ def test_steps_by_one_key_share_a_shuffle_unless_the_key_is_hot(spark_at_scale,
     rows = spark_at_scale.range(10_000).selectExpr(f"if(id % 3 = 0, {every_third_key}, id) AS key", "id % 5 AS load")
     plan = physical_plan(colocated(rows, "key").distinct().groupBy("key").count())
     assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == shuffles
+
+
+@pytest.mark.parametrize(("key", "hash_tables", "missed"), [("id div 4", 0, 1000), ("least(id div 4, 499)", 2, 500)])
+def test_missed_versions_take_one_sort_and_hash_tables_only_for_a_hot_id(spark_at_scale, key, hash_tables, missed):
+    stamp = "make_timestamp_ntz(2026, 3, int(1 + id % 2), 0, 0, 0) AS created_at"
+    found = missed_by_snapshots(BOOKINGS, spark_at_scale.range(4000).selectExpr(f"{key} AS booking_id", stamp), [])
+    plan = physical_plan(found)
+    assert (plan.count(") Sort\n"), plan.count(") HashAggregate"), found.count()) == (1, hash_tables, missed)
