@@ -11,7 +11,7 @@ from staylake.feeds import SOURCE_FILE, Feed
 from staylake.folders import Folder
 from staylake.functions.parsing import matches
 from staylake.operators.merge import union_all
-from staylake.operators.sizing import materialize, scratch_folder
+from staylake.operators.sizing import BYTES_PER_TASK, materialize, scratch_folder
 from staylake.session import empty_frame, local_frame, tuned
 from staylake.sources import csv
 from staylake.sources.csv import BAD_VALUE, FILE_URI, CsvDialect
@@ -24,6 +24,9 @@ PIPE_PATTERN = r".*{feed}.*\.csv"
 
 # By default a file stream ignores files that are a week older than the newest, and has no batch limit.
 STREAM_OPTIONS = {"maxFileAge": "36500d", "maxFilesPerTrigger": "20000"}
+# Opening a file costs about as much as parsing this many bytes. Spark assumes 4 MB, and so starts a task, which later
+# writes a file of its own, for every 32 hourly files.
+OPENING_BYTES = 16 * 2**10
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _RECORD_COLUMNS = {SOURCE_FILE: "string", "record_no": "bigint", "record": "string"}
@@ -85,7 +88,8 @@ class LandingArea:
     def records(self, files: DataFrame) -> DataFrame:
         """The `source_file`, `record_no` and text of each `record` in some of the `files`, headers included."""
         # Only names are collected, which Spark needs in one place anyway to plan the scan.
-        sizes = dict(files.where("size_bytes > 0").select(STORED_NAME, "size_bytes").collect())
+        named = files.where("size_bytes > 0").select(STORED_NAME, "size_bytes")
+        sizes = dict(named.coalesce(self.spark.sparkContext.defaultParallelism).collect())
         with tuned(self.spark):
             return union_all([empty_frame(self.spark, _RECORD_COLUMNS), *self._scans(sizes)])
 
@@ -118,9 +122,15 @@ class LandingArea:
             paths[csv.read_split if sizes[name] > self.dialect.split_above else csv.read_whole].append(f"{root}/{name}")
         for read in filter(paths.get, paths):
             records = read(self.spark, paths[read], self.dialect).select("*", self._stored_name(F.col(FILE_URI)))
+            if read is csv.read_whole:
+                records = records.coalesce(self._tasks_for_whole_files(sizes))
             scans.append(self._named(records).select(*_RECORD_COLUMNS))
         return scans
 
+    def _tasks_for_whole_files(self, sizes: dict[str, int]) -> int:
+        work = sum(size + OPENING_BYTES for size in sizes.values() if size <= self.dialect.split_above)
+        return max(self.spark.sparkContext.defaultParallelism, work // BYTES_PER_TASK)
+
     def _stored_name(self, uri: Column) -> Column:
         # Spark spells the scheme in more than one way, so the root is looked for without it.
         address = urlsplit(self._folder.uri)
