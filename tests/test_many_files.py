@@ -2,6 +2,9 @@
 
 from staylake.feeds import HOSTS
 from staylake.plans.load import load_new_files
+from staylake.plans.warehouse import Warehouse
+from staylake.streaming.job import await_all
+from staylake.streaming.pipes import running_pipes
 from tests.helpers import at, land, rows_of
 
 
@@ -17,3 +20,15 @@ def test_many_small_files_are_stored_as_few(spark, landing, warehouse):
     raw = warehouse.raw(HOSTS).read()
     assert len(raw.inputFiles()) <= cores
     assert rows_of(raw, "host_id") == [(number,) for number in range(64 * cores)]
+
+
+def test_pipes_on_a_disk_start_no_jobs_to_fetch_file_statuses(spark, landing, tmp_path):
+    def jobs_for(files: int) -> int:
+        land_hosts(landing, files)
+        warehouse = Warehouse(spark, str(tmp_path / f"warehouse-{files}"))
+        with running_pipes(landing, warehouse, every=None) as pipes:
+            await_all(pipes)
+        assert warehouse.raw(HOSTS).count() == files
+        return sum(len(spark.sparkContext.statusTracker().getJobIdsForGroup(str(pipe.runId))) for pipe in pipes)
+
+    assert jobs_for(5) == jobs_for(50) > 0
