@@ -57,8 +57,11 @@ def fact_is_linked(fact: DataFrame, dim_listings: DataFrame, dim_hosts: DataFram
 
 def history_checks(feed: Feed, history: DataFrame, silver: DataFrame) -> CheckSuite:
     """Checks of a snapshot: each id's versions form one chain, and its open version is silver's row."""
-    still_open = history.where(F.col("valid_to") == open_end())
-    behind = silver.dropna(subset=[feed.key]).join(still_open, [feed.key, STAMP], "left_anti")
+    still_open = history.where(F.col("valid_to") == open_end()).select(feed.key, STAMP).toDF("open_id", "opened")
+    # As a range, the stamp is no join key, so tables that are bucketed by id are not shuffled.
+    is_recorded = (F.col(feed.key) == F.col("open_id")) & F.col(STAMP).between(F.col("opened"), F.col("opened"))
+    current = silver.dropna(subset=[feed.key]).select(feed.key, STAMP, *silver.drop(feed.key, STAMP).columns)
+    behind = current.join(still_open, is_recorded, "left_anti")
     return checks.all_of(
         checks.no_rows(f"{feed.name}_snapshot_unbroken", broken_chains(history, feed.key)),
         checks.no_rows(f"{feed.name}_snapshot_current", behind),

@@ -13,6 +13,7 @@ import pytest
 
 from staylake.feeds import BOOKINGS
 from staylake.plans import refresh, steps
+from staylake.plans.snapshots import stored_history_checks
 from staylake.plans.warehouse import Warehouse
 from staylake.sources.layout import Layout
 from tests.helpers import at, booking, host, listing, physical_plan, raw_tables, rows_of
@@ -128,3 +129,10 @@ def test_a_rebuild_shuffles_no_more_than_a_refresh(large, shuffles):
     refresh.rebuild(large, raw_tables(large.spark, *FIRST_LOAD))
     assert [shuffles[name] for name in ("silver_bookings", "dim_bookings", "obt")] == [1, 0, 1]
     assert large.mart().count() == 4
+
+
+def test_a_history_is_compared_with_silver_without_a_shuffle(large):
+    take_snapshot(large, booking("a", "03-01"), booking("b", "03-01"))
+    steps.update_silver(large, BOOKINGS, raw_tables(large.spark, booking("a", "04-01"))[BOOKINGS])
+    behind = stored_history_checks(large).violations("bookings_snapshot_current")
+    assert (exchanges(behind), rows_of(behind, "booking_id")) == (0, [("a",)])
