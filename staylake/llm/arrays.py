@@ -1,5 +1,6 @@
 """NumPy idioms for ragged data: one flat array, cut into runs by ascending `bounds` from 0 to its length."""
 
+import zlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -57,6 +58,18 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return mixed
 
 
+def packed(ascending: np.ndarray) -> bytes:
+    """Ascending integers below 2**32 as their compressed gaps. Bytes of like significance are put together."""
+    gaps = np.diff(ascending, prepend=0).astype("<u4")
+    return zlib.compress(gaps.view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    """The integers that were `packed`."""
+    gaps = np.frombuffer(zlib.decompress(data), np.uint8).reshape(4, -1).T.tobytes()
+    return np.cumsum(np.frombuffer(gaps, "<u4"), dtype=np.int64)
+
+
 def as_lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
     """The runs as an Arrow column of lists."""
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)

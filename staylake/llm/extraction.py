@@ -6,12 +6,14 @@ boilerplate if nearly all pages hold it, or if several do and it stands in a slo
 mostly repeated, like a rotating advert. A passage that a few articles share is neither, and stays.
 
 A host too large for one task gets a suffix array per part. The parts' counts are summed over the host before
-anything is decided, so the text does not depend on how the host was cut.
+anything is decided, so the text does not depend on how the host was cut. Most runs occur only once. The parts
+rule those out by exchanging short tags, and send whole hashes and counts only for the rest.
 
 What repetition cannot reveal, such as reader comments or the menu of a host with one page, is then removed by
 what the markup says about it.
 """
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Self
@@ -23,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from staylake.llm.arrays import as_lists, bounds_of, covered, differs, owners_of, run_sums, scramble
+from staylake.llm.arrays import as_lists, bounds_of, covered, differs, owners_of, packed, run_sums, scramble, unpacked
 from staylake.llm.markup import Zone, text_blocks
 from staylake.llm.suffixes import SuffixArray
 from staylake.llm.text import Words, chunks, filled
@@ -41,6 +43,8 @@ RUN_COLUMNS = "runs array<long>, holders array<int>"
 SLOT_COLUMNS = "slot long, pages long, words long, repeated long"
 # Stands among the slots for the page as a whole.
 ANY_SLOT = -1
+# A tag is this much of a run's hash. Runs that share one by chance are still told apart by the whole hash.
+TAG_BITS = 24
 
 
 @dataclass(frozen=True)
@@ -94,27 +98,32 @@ def _parts(size: Column, rule: Boilerplate) -> Column:
 
 
 def _parsed(pages: DataFrame) -> DataFrame:
-    """In place of the HTML, the blocks' text as `lines`, the `NOTES` on each, and the page's `_fingerprints`."""
+    """In place of the HTML, the blocks' text as `lines`, the `NOTES` on each, and the page's `_fingerprints`.
+
+    The lines are compressed, as a shuffle's own codec hardly shrinks prose. `size` is that of both before.
+    """
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             blocks = [text_blocks(page) for page in filled(chunk["text"]).to_pylist()]
             lines = pa.array(["".join([block.text + "\n" for block in page]) for page in blocks])
             notes = pa.array([np.array([block[1:] for block in page], NOTES).tobytes() for page in blocks])
-            parsed = chunk.drop_columns("text").append_column("lines", lines).append_column("notes", notes)
-            for name, hashes in _fingerprints(_Blocks.of(parsed)).items():
-                parsed = parsed.append_column(name, pa.array(hashes))
-            yield parsed
-
-    added = "lines string, notes binary, title long, by_title long, by_blocks long"
+            content = {
+                "lines": pa.array([zlib.compress(page, 4) for page in lines.cast(pa.binary()).to_pylist()]),
+                "notes": notes,
+                "size": pc.add(pc.binary_length(lines), pc.binary_length(notes)),
+            }
+            others = {name: chunk[name] for name in chunk.column_names if name != "text"}
+            yield pa.record_batch(others | content | _fingerprints(_Blocks.of_lines(lines, notes)))
+
+    added = "lines binary, notes binary, size int, title long, by_title long, by_blocks long"
     return pages.mapInArrow(parse, f"{pages.drop('text').schema.toDDL()}, {added}")
 
 
 def _dealt(parsed: DataFrame, rule: Boilerplate) -> DataFrame:
     """The pages of large hosts with their `PART`, and their `article` as `_articles` defines it."""
     # Parsing twice spares storing the text beside its shuffle.
-    size = F.octet_length("lines") + F.octet_length("notes")
-    prints = materialize(parsed.select("host", "rows", "title", "by_title", "by_blocks", size.alias("size")))
+    prints = materialize(parsed.select("host", "rows", "title", "by_title", "by_blocks", "size"))
     titles = prints.groupBy("host", "rows", F.col("title").alias("site_title")).agg(F.count("*").alias("uses"))
     site_titles = materialize(titles.where("2 * uses > rows AND rows > 3").select("host", "site_title"))
     untitled = (F.col("title") == 0) | (F.col("title") == F.col("site_title"))
@@ -134,10 +143,14 @@ def _dealt(parsed: DataFrame, rule: Boilerplate) -> DataFrame:
 def _split_host_texts(dealt: DataFrame, columns: str, rule: Boilerplate) -> DataFrame:
     """Sum the pages per run over each host, then the repeated words per slot, and decide by both totals.
 
-    The three passes are one query, so that they share one shuffle of the text.
+    The four passes are one query, so that they share one shuffle of the text.
     """
-    counts = _by_part(dealt).applyInArrow(
-        lambda shard: _run_counts(shard, rule), f"{PART_COLUMNS}, bucket long, {RUN_COLUMNS}"
+    tag_columns = f"{PART_COLUMNS}, bucket long, tags binary"
+    tags = _by_part(dealt).applyInArrow(lambda shard: _run_tags(shard, rule), tag_columns)
+    shared_tags = tags.groupBy("host", "bucket").applyInArrow(_shared_tags, tag_columns)
+    with_tags = _by_part(dealt).cogroup(_by_part(shared_tags))
+    counts = with_tags.applyInArrow(
+        lambda shard, shared: _run_counts(shard, shared, rule), f"{PART_COLUMNS}, bucket long, {RUN_COLUMNS}"
     )
     runs = counts.groupBy("host", "bucket").applyInArrow(_run_totals, f"{PART_COLUMNS}, {RUN_COLUMNS}")
     with_runs = _by_part(dealt).cogroup(_by_part(runs))
@@ -171,11 +184,16 @@ class _Blocks:
     pages: np.ndarray
 
     @classmethod
-    def of(cls, shard: pa.Table | pa.RecordBatch) -> Self:
-        lines = pc.list_flatten(pc.split_pattern(filled(shard["lines"]), "\n"))
+    def of(cls, shard: pa.Table) -> Self:
+        texts = pa.array([zlib.decompress(page) for page in shard["lines"].to_pylist()], pa.binary())
+        return cls.of_lines(texts, shard["notes"])
+
+    @classmethod
+    def of_lines(cls, texts: pa.Array, page_notes: pa.Array | pa.ChunkedArray) -> Self:
+        lines = pc.list_flatten(pc.split_pattern(filled(texts), "\n"))
         words = Words.of(lines.filter(pc.not_equal(lines, "")))
-        notes = np.frombuffer(b"".join(shard["notes"].to_pylist()), NOTES)
-        return cls(words, notes, bounds_of(pc.binary_length(shard["notes"]).to_numpy() // NOTES.itemsize))
+        notes = np.frombuffer(b"".join(page_notes.to_pylist()), NOTES)
+        return cls(words, notes, bounds_of(pc.binary_length(page_notes).to_numpy() // NOTES.itemsize))
 
     def page_numbers(self, articles: np.ndarray) -> np.ndarray:
         """For each block, a small number that the pages of one article share."""
@@ -242,13 +260,43 @@ def _host_texts(shard: pa.Table, rule: Boilerplate) -> pa.Table:
     return _extracted(shard, blocks, ~removed, rule)
 
 
-def _run_counts(shard: pa.Table, rule: Boilerplate) -> pa.Table:
-    """A part's distinct `runs` with their `holders` in it, as a row per `bucket`. A host has a bucket per part."""
+def _tagged(hashes: np.ndarray, shard: pa.Table) -> np.ndarray:
+    """Each run's bucket, followed by the `TAG_BITS` of its tag. A host has a bucket per part."""
+    return (hashes >> TAG_BITS) % shard["parts"][0].as_py() << TAG_BITS | hashes % 2**TAG_BITS
+
+
+def _run_tags(shard: pa.Table, rule: Boilerplate) -> pa.Table:
+    """The distinct `tags` of a part's runs, `packed` into a row per `bucket`."""
+    tagged = np.sort(_tagged(_Runs.of(_Blocks.of(shard).words, rule.run_words).hashes(), shard))
+    tagged = tagged[differs(tagged)]
+    firsts = np.flatnonzero(differs(tagged >> TAG_BITS))
+    tags = [packed(bucket) for bucket in np.split(tagged % 2**TAG_BITS, firsts)[1:]]
+    return _of_part(shard, {"bucket": tagged[firsts] >> TAG_BITS, "tags": pa.array(tags, pa.binary())})
+
+
+def _shared_tags(bucket: pa.Table) -> pa.Table:
+    """From one bucket of `_run_tags`, each part's tags that another part has too."""
+    own = [unpacked(tags) for tags in bucket["tags"].to_pylist()]
+    every, is_shared = np.sort(np.concatenate(own)), np.zeros(2**TAG_BITS, bool)
+    is_shared[every[~differs(every)]] = True
+    shared = [tags[is_shared[tags]] for tags in own]
+    answers = pa.array([packed(tags) if len(tags) else None for tags in shared], pa.binary())
+    return bucket.drop_columns("tags").append_column("tags", answers).drop_null()
+
+
+def _run_counts(shard: pa.Table, shared: pa.Table, rule: Boilerplate) -> pa.Table:
+    """A part's distinct `runs` with their `holders` in it, as a row per `bucket`.
+
+    A run of one page is left out unless its tag is among the part's `_shared_tags`, as no other page can hold it.
+    """
     blocks = _Blocks.of(shard)
     runs = _Runs.of(blocks.words, rule.run_words)
     hashes, firsts = np.unique(runs.hashes(), return_index=True)
     holders = runs.holders(blocks.page_numbers(shard["article"].to_numpy()))[firsts]
-    bucket_of = hashes % shard["parts"][0].as_py()
+    elsewhere = [row["bucket"] << TAG_BITS | unpacked(row["tags"]) for row in shared.to_pylist()]
+    may_repeat = (holders > 1) | pd.Index(_tagged(hashes, shard)).isin(np.concatenate([hashes[:0], *elsewhere]))
+    hashes, holders = hashes[may_repeat], holders[may_repeat]
+    bucket_of = _tagged(hashes, shard) >> TAG_BITS
     order = np.argsort(bucket_of)
     buckets, sizes = np.unique(bucket_of, return_counts=True)
     return _of_part(shard, {"bucket": buckets, **_run_lists(hashes[order], holders[order], sizes)})

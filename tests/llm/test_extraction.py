@@ -5,9 +5,10 @@ import re
 import time
 from random import Random
 
+import pyarrow as pa
 import pytest
 
-from staylake.llm import queries
+from staylake.llm import extraction, queries
 from staylake.llm.extraction import Boilerplate, main_text
 from staylake.llm.markup import Zone, text_blocks
 from staylake.llm.tables import read_table
@@ -108,6 +109,22 @@ def test_the_size_of_parts_changes_no_text(either_spark):
         assert rows_of(main_text(pages, rule)) == whole
 
 
+def test_parts_exchange_far_less_than_their_text(spark):
+    random, rule = Random(6), Boilerplate()
+    notice = sentence(random, rule.run_words + 2)
+    texts = [(number, f"<p>{sentence(random, 5000)}<p>{notice}") for number in range(2)]
+    pages = extraction._parsed(local_frame(spark, texts, {"family": "long", "text": "string"}))
+    dealt = pages.selectExpr("*", "'site' AS host", "0L AS piece", "1L AS parts", "family AS article").toArrow()
+    parts = [dealt[:1], dealt[1:]]
+    tags = pa.concat_tables(extraction._run_tags(part, rule) for part in parts)
+    assert dealt["lines"].nbytes < 0.7 * sum(len(text) for _, text in texts)
+    assert tags["tags"].nbytes < 2 * 10_000
+    shared = extraction._shared_tags(tags)
+    counts = pa.concat_tables(extraction._run_counts(part, shared[n : n + 1], rule) for n, part in enumerate(parts))
+    assert sum(map(len, counts["runs"].to_pylist())) < 30
+    assert extraction._run_totals(counts)["holders"].to_pylist() == [[2, 2, 2]] * 2
+
+
 def test_markup_removes_what_does_not_repeat(spark):
     pages = [
         "<nav>menu</nav>motto<article><h1>Title</h1><p>Body</p><div class='ad-box'>buy</div></article><aside>more",
