@@ -16,8 +16,8 @@ from staylake.operators.skew import gathered
 
 PART = "part"
 BUCKETS_SETTING = "spark.staylake.buckets"
-# Snappy, the default, leaves ids and hashes as long as they are.
-COMPRESSION = "zstd"
+# Snappy, the default, leaves ids and hashes as long as they are. Zstandard's fastest level stores them smallest.
+COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
 
 # Steps run side by side, and `IF NOT EXISTS` does not keep two of them from creating the same table.
 _CREATING = Lock()
@@ -60,7 +60,7 @@ class Layout:
             table = self.registered([])
             rows.withColumn(PART, F.lit(part)).select(self.spark.table(table).columns).write.insertInto(table)
         else:
-            writer = rows.write.options(**UNMARKED, compression=COMPRESSION)
+            writer = rows.write.options(**UNMARKED, **COMPRESSION)
             writer.partitionBy(*self.partition_by).parquet(f"{self.path}/{PART}={part}")
 
     def scan(self, parts: Sequence[str]) -> DataFrame:
@@ -74,9 +74,10 @@ class Layout:
         """The name of the external table, which the session's catalog knows from now on, with these parts at least."""
         location = Folder(self.spark, self.path).location.replace("\\", "\\\\").replace("'", "\\'")
         keys = ", ".join(self.bucket_by)
+        options = ", ".join(f"'{name}' '{value}'" for name, value in COMPRESSION.items())
         definition = (
             f"({ddl({**self.columns, PART: 'string'})}) USING parquet LOCATION '{location}' "
-            f"OPTIONS (compression '{COMPRESSION}') PARTITIONED BY ({', '.join([PART, *self.partition_by])}) "
+            f"OPTIONS ({options}) PARTITIONED BY ({', '.join([PART, *self.partition_by])}) "
             + f"CLUSTERED BY ({keys}) SORTED BY ({keys}) INTO {self.buckets} BUCKETS" * bool(self.buckets)
         )
         folder = re.sub(r"\W", "_", self.path.split("/")[-1], flags=re.ASCII)

@@ -29,6 +29,8 @@ from staylake.sources.layout import PART, Layout, wanted_buckets
 PUBLISHED = "_published"
 # A table that is this many times the size of a batch is searched for the batch's ids rather than joined whole.
 SEARCH_RATIO = 10
+# A task holds up to this many replacing keys in a hash table, which cannot spill.
+HASHED_KEYS = 500_000
 
 
 class Part(NamedTuple):
@@ -306,6 +308,9 @@ class KeyedTable(Table):
         if len(parts) < 2:
             return super()._read(contents)
         rows, later = self._scan(contents), self._scan(contents._replace(parts=parts[1:]))
+        if contents.buckets and sum(part.rows for part in parts[1:]) <= HASHED_KEYS * contents.buckets:
+            # Each bucket looks up its own later keys, so the table is not sorted and the keys are not broadcast.
+            later = later.hint("shuffle_hash")
         if not is_hot(self.spark, sum(part.keyless for part in parts), sum(part.rows for part in parts)):
             return self._merged(rows, later, contents.bucket_by)
         # Nothing replaces a row without an id, and in the join all of them would meet in one task.

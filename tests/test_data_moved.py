@@ -15,6 +15,7 @@ from staylake.feeds import BOOKINGS
 from staylake.plans import refresh, steps
 from staylake.plans.snapshots import stored_history_checks
 from staylake.plans.warehouse import Warehouse
+from staylake.sources import tables
 from staylake.sources.layout import Layout
 from tests.helpers import at, booking, host, listing, physical_plan, raw_tables, rows_of
 
@@ -96,6 +97,23 @@ def test_plain_bucketed_and_partitioned_tables_are_all_stored_compactly(large):
         assert {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows} == {"ZSTD"}
 
 
+@pytest.mark.parametrize(("hashed_keys", "sorts"), [(tables.HASHED_KEYS, 0), (0, 2)])
+def test_replaced_rows_are_dropped_without_a_sort_unless_too_many(large, monkeypatch, hashed_keys, sorts):
+    monkeypatch.setattr(tables, "HASHED_KEYS", hashed_keys)
+    take_snapshot(large, booking("a", "03-01"), booking("b", "03-01"))
+    take_snapshot(large, booking("a", "04-01"))
+    for table, size in ((large.silver(BOOKINGS), 2), (large.snapshot(BOOKINGS), 3)):
+        rows = table.read()
+        assert (physical_plan(rows).count(") Sort\n"), exchanges(rows), table.count()) == (sorts, 0, size)
+
+
+@pytest.mark.parametrize("buckets", [0, 1])
+def test_random_ids_are_stored_in_little_more_than_their_bytes(spark, tmp_path, buckets):
+    layout = Layout(spark, str(tmp_path), {"id": "string"}, bucket_by=["id"], buckets=buckets)
+    layout.write(spark.range(100_000, numPartitions=1).selectExpr("md5(string(id)) AS id"), "only")
+    assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 17.5 * 100_000
+
+
 def test_the_mart_shuffles_its_bookings_once(large, shuffles):
     refresh.update_all(large, raw_tables(large.spark, *FIRST_LOAD))
     sold = [listing(1, "04-01", host_id=2, city="Bergen"), booking("e", "04-01", listing_id=1)]
