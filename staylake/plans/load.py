@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from staylake.feeds import FEEDS, SOURCE_FILE, STAMP, Feed
 from staylake.functions.clock import timestamp_literal
 from staylake.operators.merge import stack
-from staylake.operators.sizing import scratch_space
+from staylake.operators.sizing import materialize, scratch_space
 from staylake.plans.warehouse import Warehouse
-from staylake.session import concurrently, empty_frame, local_frame, tuned
+from staylake.session import concurrently, empty_frame, tuned
 from staylake.sources.csv import BAD_VALUE
 from staylake.sources.landing import LandingArea, is_first_extract
 from staylake.sources.tables import Table
@@ -128,19 +128,18 @@ def _load_once(
 
 
 def _load(landing: LandingArea, warehouse: Warehouse, feed: Feed, files: DataFrame, at: datetime) -> Load:
-    names = files.collect()
-    if not names:
+    files = materialize(files)
+    if not (files_taken := files.count()):
         return Load(feed.name)
-    files = local_frame(warehouse.spark, names, dict(files.dtypes))
     raw, ledger = warehouse.raw(feed), warehouse.loaded_files(feed)
 
     found = Observation()
     with scratch_space(warehouse.spark):
         records = stamped(landing.read(feed, files), at).observe(found, files_with_bad_values())
         records_read = raw.append_if(records, lambda: not found.get["bad_files"])
-    load = Load(feed.name, len(names), records_read, tuple(found.get["bad_files"]))
+    load = Load(feed.name, files_taken, records_read, tuple(found.get["bad_files"]))
     if load.status is LoadStatus.LOADED:
-        ledger.append(stamped(files, at).coalesce(1))
+        ledger.append(stamped(files, at))
     else:
         logger.warning("Nothing was loaded into %s; bad values in: %s", raw.name, ", ".join(load.bad_files))
     return load

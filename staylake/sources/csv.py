@@ -52,18 +52,18 @@ def literal_path(path: str) -> str:
     return path.translate(_GLOB_ESCAPES)
 
 
-def read_whole(spark: SparkSession, paths: Sequence[str], dialect: CsvDialect) -> DataFrame:
-    """The `FILE_URI`, `record_no` and text of every `record` in the files. Headers have the numbers up to 0."""
-    files = spark.read.load([*map(literal_path, paths)], "binaryFile", recursiveFileLookup=True)
+def read_whole(files: DataFrame, dialect: CsvDialect) -> DataFrame:
+    """Turn each file's `content` into the `record_no` and text of every `record`. Headers have the numbers up to 0."""
+    names = files.drop("content").columns
     text = without_byte_order_mark(F.col("content").cast("string"))
     records = F.posexplode_outer(dialect.split_records(text)).alias("offset", "record")
     record_no = F.col("offset").cast("bigint") + 1 - dialect.header_records
     # With a plain explode, Spark would first split each file just to see whether it has any record.
-    return files.select(file_uri(), records).dropna().select(FILE_URI, record_no.alias("record_no"), "record")
+    return files.select(*names, records).dropna().select(*names, record_no.alias("record_no"), "record")
 
 
 def read_split(spark: SparkSession, paths: Sequence[str], dialect: CsvDialect) -> DataFrame:
-    """As `read_whole`, with each file spread over as many tasks as its size calls for.
+    """As `read_whole`, with each file known by its `FILE_URI` and spread over as many tasks as its size calls for.
 
     Whether a line starts inside quotes depends on all lines before it. But each line can only keep that state,
     flip it or reset it, and so can each block of lines that a task reads. These effects are composed first

@@ -1,4 +1,4 @@
-"""File work that tasks do, where Spark's readers and writers offer none: listing, hashing, copying and writing.
+"""File work that tasks do, where Spark's readers and writers offer none: listing, reading, hashing and writing.
 
 Spark's own listing is collected whole, and leaves out empty files and names that start with an underscore.
 These functions reach a folder through Arrow: on a shared disk, HDFS, S3, GCS or Azure. Files are known by their
@@ -10,6 +10,7 @@ import os
 import re
 import sys
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyarrow import fs
@@ -87,6 +88,27 @@ def with_digests(files: DataFrame, uri: str) -> DataFrame:
     return spread.mapInArrow(hashed, f"{files.schema.toDDL()}, md5 string, sha256 string")
 
 
+def contents(files: DataFrame, uri: str) -> DataFrame:
+    """Each file's `stored_name` and binary `content`, read by the task that has its name. For small files."""
+    schema = pa.schema({STORED_NAME: pa.string(), "content": pa.binary()})
+
+    def read(batches: Batches) -> Batches:
+        store, base = _reach(uri)
+        rows, size = [], 0
+        for name in (name for batch in batches for name in batch[STORED_NAME].to_pylist()):
+            with store.open_input_file(f"{base}/{name}") as source:
+                content = source.read()
+            rows.append((name, content))
+            size += len(name) + len(content)
+            if size >= READ_BYTES:
+                yield pa.record_batch(list(zip(*rows)), schema=schema)
+                rows, size = [], 0
+        if rows:
+            yield pa.record_batch(list(zip(*rows)), schema=schema)
+
+    return files.select(STORED_NAME).mapInArrow(read, from_arrow_schema(schema))
+
+
 def copy_escaped(files: DataFrame, uri: str, target_uri: str) -> None:
     """Copy the files to another folder, under their `escaped` names."""
 
@@ -118,12 +140,12 @@ def _create(rows: DataFrame, uri: str, fill: Callable[[dict, pa.NativeFile], obj
 
     def create(batches: Batches) -> Batches:
         store, base = _reach(uri)
-        partial = f"{base}/.partial-{TaskContext.get().taskAttemptId()}"
+        partial, create_dir = f"{base}/.partial-{TaskContext.get().taskAttemptId()}", lru_cache(store.create_dir)
         for batch in batches:
             for row in batch.to_pylist():
                 target = f"{base}/{escaped(row['name'])}"
                 if not store.get_file_info(target).is_file:
-                    store.create_dir(target.rpartition("/")[0])
+                    create_dir(target.rpartition("/")[0])
                     with store.open_output_stream(partial, compression=None) as sink:
                         fill(row, sink)
                     if "modified_micros" in row:

@@ -1,5 +1,6 @@
 """The landing area: the folder in which senders drop CSV files. Files appear whole, stay and never change."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 from urllib.parse import urlsplit
@@ -15,7 +16,7 @@ from staylake.operators.sizing import BYTES_PER_TASK, materialize, scratch_folde
 from staylake.session import empty_frame, local_frame, tuned
 from staylake.sources import csv
 from staylake.sources.csv import BAD_VALUE, FILE_URI, CsvDialect
-from staylake.sources.files import STORED_NAME, copy_escaped, escaped, listing, with_digests
+from staylake.sources.files import STORED_NAME, contents, copy_escaped, escaped, listing, with_digests
 
 # The paths, relative to the landing root, that each way of loading takes for a feed.
 FIRST_EXTRACT_PATH = "{feed}/{feed}.csv"
@@ -99,11 +100,21 @@ class LandingArea:
 
     def records(self, files: DataFrame) -> DataFrame:
         """The `source_file`, `record_no` and text of each `record` in some of the `files`, headers included."""
-        # Only names are collected, which Spark needs in one place anyway to plan the scan.
-        named = files.where("size_bytes > 0").select(STORED_NAME, "size_bytes")
-        sizes = dict(named.coalesce(self.spark.sparkContext.defaultParallelism).collect())
-        with tuned(self.spark, self.settings):
-            return union_all([empty_frame(self.spark, _RECORD_COLUMNS), *self._scans(sizes)])
+        cores = self.spark.sparkContext.defaultParallelism
+        filled = files.where("size_bytes > 0").select(STORED_NAME, "size_bytes").coalesce(cores)
+        is_whole = F.col("size_bytes") <= self.dialect.split_above
+        whole_files, work, split_files = filled.agg(
+            F.count_if(is_whole),
+            F.sum(F.when(is_whole, F.col("size_bytes") + OPENING_BYTES)),
+            F.collect_set(F.when(~is_whole, F.col(STORED_NAME))),
+        ).first()
+        scans = self._split_scans(split_files)
+        if whole_files:
+            # Spark's own readers need every name and status in one place to plan a scan, so tasks open these.
+            tasks = min(whole_files, max(cores, work // BYTES_PER_TASK))
+            names = filled.where(is_whole).select(STORED_NAME).repartition(tasks, STORED_NAME).distinct()
+            scans.append(self._named(csv.read_whole(contents(names, self._folder.uri), self.dialect)))
+        return union_all(rows.select(*_RECORD_COLUMNS) for rows in (empty_frame(self.spark, _RECORD_COLUMNS), *scans))
 
     def read_text(self, feed: Feed, files: DataFrame) -> DataFrame:
         """The fields in some of the `files` as text, with their `source_file` and null tokens in place."""
@@ -121,28 +132,21 @@ class LandingArea:
     def _folder(self) -> Folder:
         return Folder(self.spark, self.root)
 
-    def _scans(self, sizes: dict[str, int]) -> list[DataFrame]:
-        scans, paths = [], {csv.read_whole: [], csv.read_split: []}
+    def _split_scans(self, names: Sequence[str]) -> list[DataFrame]:
+        scans = []
         # Spark opens no file whose own name starts with an underscore, so those are read from copies.
-        if refused := {name for name in sizes if name.rpartition("/")[2].startswith("_")}:
+        if refused := {name for name in names if name.rpartition("/")[2].startswith("_")}:
             copies = replace(self, root=scratch_folder(self.spark), escaped_names=True)
-            names = local_frame(self.spark, zip(refused), {STORED_NAME: "string"})
-            copy_escaped(names, self._folder.uri, copies._folder.uri)
-            scans += copies._scans({escaped(name): sizes[name] for name in refused})
+            originals = local_frame(self.spark, zip(refused), {STORED_NAME: "string"})
+            copy_escaped(originals, self._folder.uri, copies._folder.uri)
+            scans += copies._split_scans([escaped(name) for name in refused])
         root = self._folder.location
-        for name in sorted(sizes.keys() - refused):
-            paths[csv.read_split if sizes[name] > self.dialect.split_above else csv.read_whole].append(f"{root}/{name}")
-        for read in filter(paths.get, paths):
-            records = read(self.spark, paths[read], self.dialect).select("*", self._stored_name(F.col(FILE_URI)))
-            if read is csv.read_whole:
-                records = records.coalesce(self._tasks_for_whole_files(sizes))
-            scans.append(self._named(records).select(*_RECORD_COLUMNS))
+        if paths := [f"{root}/{name}" for name in sorted(set(names) - refused)]:
+            with tuned(self.spark, self.settings):
+                records = csv.read_split(self.spark, paths, self.dialect)
+            scans.append(self._named(records.select("*", self._stored_name(F.col(FILE_URI)))))
         return scans
 
-    def _tasks_for_whole_files(self, sizes: dict[str, int]) -> int:
-        work = sum(size + OPENING_BYTES for size in sizes.values() if size <= self.dialect.split_above)
-        return max(self.spark.sparkContext.defaultParallelism, work // BYTES_PER_TASK)
-
     def _stored_name(self, uri: Column) -> Column:
         # Spark spells the scheme in more than one way, so the root is looked for without it.
         address = urlsplit(self._folder.uri)

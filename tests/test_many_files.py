@@ -22,6 +22,21 @@ def test_many_small_files_are_stored_as_few(spark, landing, warehouse):
     assert rows_of(raw, "host_id") == [(number,) for number in range(64 * cores)]
 
 
+def test_a_load_of_small_files_collects_none_of_their_names(spark, landing, warehouse, monkeypatch):
+    land_hosts(landing, 40)
+    frame_type, collected = type(spark.range(0)), []
+    collect = frame_type.collect
+
+    def noted(rows):
+        collected.append(collect(rows))
+        return collected[-1]
+
+    monkeypatch.setattr(frame_type, "collect", noted)
+    load = load_new_files(landing, warehouse, HOSTS, at("03-01"))
+    assert ".csv" not in str(collected)
+    assert (load.files_taken, load.rows_added, warehouse.loaded_files(HOSTS).count()) == (40, 40, 40)
+
+
 def test_pipes_on_a_disk_start_no_jobs_to_fetch_file_statuses(spark, landing, tmp_path):
     def jobs_for(files: int) -> int:
         land_hosts(landing, files)
